@@ -1,0 +1,63 @@
+"""Work out the columns of delivered tables that nobody has declared."""
+
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from itertools import chain, count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.functions.csv_fields import fits
+from forecourt.functions.labels import first_match
+from forecourt.schemas import AUDIT_COLUMNS, Columns
+
+# Tried in this order. A column that fits none of them, or has no values, is text.
+INFERRED_TYPES = ("bigint", "double", "boolean")
+
+DELIVERED_AS = "delivered_as"
+"""The metadata key under which a renamed column keeps its header name."""
+
+
+def infer_tables(blocks: DataFrame) -> dict[str, Columns]:
+    """The columns of each table: every header name, typed by all its values in all members.
+
+    The blocks must hold complete records only. Each is reduced to one row per column before the shuffle.
+    """
+
+    def evidence(name: Column, place: Column) -> Column:
+        def all_fit(data_type: str) -> Column:
+            return F.forall("records", lambda fields: fits(F.get(fields, place), data_type))
+
+        verdicts = (F.when(F.size("records") > 0, all_fit(kind)).alias(kind) for kind in INFERRED_TYPES)
+        return F.struct(name.alias("name"), place.alias("place"), *verdicts)
+
+    data_type = first_match(((F.bool_and(kind), kind) for kind in INFERRED_TYPES), "string")
+    columns = (
+        blocks.select("table_name", F.inline_outer(F.transform("header", evidence)))
+        .groupBy("table_name", "name")
+        .agg(F.min("place").alias("place"), data_type.alias("data_type"))
+    )
+    tables = defaultdict(dict)
+    for column in sorted(columns.collect(), key=lambda row: (row.place, row.name)):
+        tables[column.table_name][column.name] = column.data_type
+    return tables
+
+
+def stored_names(delivered: Iterable[str], known: Mapping[str, str]) -> list[str]:
+    """The column name for each header name, given the ``known`` ones of earlier loads.
+
+    Spark and most databases ignore case, so a name that differs from another only in case gets a number.
+    """
+    names = dict(known)
+    taken = {name.lower() for name in chain(AUDIT_COLUMNS, names.values())}
+    for name in sorted(set(delivered) - set(known), key=lambda name: (name != name.lower(), name)):
+        candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+        names[name] = next(candidate for candidate in candidates if candidate.lower() not in taken)
+        taken.add(names[name].lower())
+    return [names[name] for name in delivered]
+
+
+def delivered_names(table: DataFrame) -> dict[str, str]:
+    """A stored table's column names by header name, without the audit columns."""
+    fields = (field for field in table.schema if field.name not in AUDIT_COLUMNS)
+    return {field.metadata.get(DELIVERED_AS, field.name): field.name for field in fields}
