@@ -12,10 +12,16 @@ from forecourt.functions.numbers import ratio_or_zero
 from forecourt.operators.groups import with_totals
 from forecourt.operators.joins import attach
 
+_WELL_PICTURED = f"photo_count > {rules.FEW_PHOTOS}"
 
-def is_well_pictured() -> Column:
-    """Whether an ad has more than a few photos."""
-    return F.col("photo_count") > rules.FEW_PHOTOS
+# What one recent ad adds to each of its dealer's counts, as SQL.
+PHOTO_COUNTS = {
+    "recent_ads": "1",
+    "recent_photos": "photo_count",
+    "pictured_ads": "int(photo_count > 0)",
+    "well_pictured_ads": f"int({_WELL_PICTURED})",
+    "well_pictured_photos": f"IF({_WELL_PICTURED}, photo_count, 0)",
+}
 
 
 def photo_counts(ads: DataFrame, as_of: date, weight: int = 1) -> DataFrame:
@@ -24,15 +30,8 @@ def photo_counts(ads: DataFrame, as_of: date, weight: int = 1) -> DataFrame:
     Counting for both rules means that ads can be totalled before anyone looks up the dealer's realm.
     A ``weight`` of -1 takes ads back out of the totals.
     """
-    one, photos = F.lit(weight), F.col("photo_count") * weight
-    return ads.where(is_recent("create_date", as_of)).select(
-        "dealer_id",
-        one.alias("recent_ads"),
-        photos.alias("recent_photos"),
-        F.when(F.col("photo_count") > 0, one).alias("pictured_ads"),
-        F.when(is_well_pictured(), one).alias("well_pictured_ads"),
-        F.when(is_well_pictured(), photos).alias("well_pictured_photos"),
-    )
+    counts = (f"{weight} * {amount} AS {name}" for name, amount in PHOTO_COUNTS.items())
+    return ads.where(is_recent("create_date", as_of)).selectExpr("dealer_id", *counts)
 
 
 def photo_measures() -> dict[str, Column]:
@@ -77,7 +76,7 @@ def ad_features(ads: DataFrame, realm_map: DataFrame, as_of: date) -> DataFrame:
         lookup_like=realm_map,
     )
     realm = F.col("realm_id")
-    qualifies = is_recent("create_date", as_of) & ((realm == rules.ANY_AD_REALM) | is_well_pictured())
+    qualifies = is_recent("create_date", as_of) & ((realm == rules.ANY_AD_REALM) | F.expr(_WELL_PICTURED))
     mean_columns = [
         F.when(qualifies & (realm == realm_id), F.col("photo_mean")).otherwise(0.0).alias(name)
         for realm_id, name in rules.PHOTO_MEAN_COLUMNS.items()

@@ -1,0 +1,71 @@
+"""A table that a stream updates by key."""
+
+from collections.abc import Sequence
+from itertools import takewhile
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from forecourt.sources.parts import PartFolder
+
+_BATCH = "_batch_id"
+_WHOLE = "_whole"
+
+
+class UpsertTable:
+    """Each batch writes only the keys that it changes, and its rows replace all earlier rows of those keys.
+
+    Reading picks each key's newest rows. Every ``compact_every`` batches the table is written out whole, so
+    that a read never has more parts than that to merge.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, compact_every: int = 16):
+        self._parts = PartFolder(spark, path, f"{schema}, {_BATCH} bigint")
+        self._keys = list(keys)
+        self._compact_every = compact_every
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, once however often it is repeated, and return them as stored."""
+        label, finished = _label(batch_id), self._parts.finished()
+        if label in finished:
+            # Spark saves the state of a streaming aggregation only as its output is consumed.
+            rows.write.format("noop").mode("append").save()
+        written = self._parts.write(label, rows.selectExpr("*", f"{batch_id}L AS {_BATCH}"))
+        if (batch_id + 1) % self._compact_every == 0 and label + _WHOLE not in finished:
+            self._compact(batch_id)
+        return self._parts.read([written]).drop(_BATCH)
+
+    def read(self) -> DataFrame:
+        """The current rows of all keys."""
+        return self._merge(self._live_parts()).drop(_BATCH)
+
+    def lookup(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that the keys in ``touched`` had before a batch. Other keys are dropped at the scan."""
+        return self._merge(self._live_parts(before=batch_id), touched).drop(_BATCH)
+
+    def _live_parts(self, before: int | None = None) -> list[str]:
+        live = []
+        for label, path in self._parts.finished().items():
+            if before is None or label < _label(before):
+                live = [path] if label.endswith(_WHOLE) else [*live, path]
+        return live
+
+    def _merge(self, parts: Sequence[str], touched: DataFrame | None = None) -> DataFrame:
+        rows = self._parts.read(parts)
+        if touched is not None:
+            rows = rows.join(touched.select(*self._keys).distinct(), self._keys, "semi")
+        if len(parts) <= 1:
+            return rows
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _compact(self, batch_id: int) -> None:
+        """Write the table out whole. The parts just merged are kept for readers that are under way."""
+        merged = self._live_parts()
+        for path in takewhile(lambda path: path != merged[0], self._parts.finished().values()):
+            self._parts.discard_own(path)
+        self._parts.write(_label(batch_id) + _WHOLE, self._merge(merged))
+
+
+def _label(batch_id: int) -> str:
+    return f"batch{batch_id:010d}"
