@@ -2,11 +2,9 @@
 
 Spark's CSV reader takes one schema for all its files, knows one spelling of null and can't tell a short
 record from a long one. Deliveries need all three per file, so records are split with expressions.
+The functions take and return SQL text, because they are mostly used inside SQL lambdas.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The spellings of a missing value, quoted or not.
 MISSING_TOKENS = (
     "",
@@ -41,32 +39,29 @@ TYPE_PATTERNS = {
 # Possessive quantifiers keep Java's matcher from recursing, so a field may have any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}")?+[^,]*+)'
+# The opening quote, the first of two doubled ones, or the closing one. Group 1 is what stays.
 _QUOTES = r'\A"|"("|(?s:.*+))'
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: str) -> str:
     """The fields of one record, with quoting undone. A quote inside an unquoted field is plain text."""
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(record, ","))
+    raw_fields = f"regexp_extract_all(',' || {record}, r'{_FIELD_AFTER_COMMA}')"
+    unquoted = f"""IF(startswith(raw, '"'), regexp_replace(raw, r'{_QUOTES}', '$1'), raw)"""
+    return f"""IF(contains({record}, '"'), transform({raw_fields}, raw -> {unquoted}), split({record}, ','))"""
 
 
-def is_missing(field: Column) -> Column:
+def is_missing(field: str) -> str:
     """Whether a field spells a missing value, or is null because its record was too short."""
-    return F.coalesce(field.isin(*MISSING_TOKENS), F.lit(True))
+    return f"coalesce({field} IN ({', '.join(map(repr, MISSING_TOKENS))}), true)"
 
 
-def is_complete(fields: Column, header: Column) -> Column:
+def is_complete(fields: str, header: str) -> str:
     """Whether a record has a value for every column of its header."""
-    return (F.size(fields) == F.size(header)) & ~F.exists(fields, is_missing)
-
-
-def fits(field: Column, data_type: str) -> Column:
-    """Whether a field can be stored as ``data_type``, which is 'string' or one of ``TYPE_PATTERNS``."""
-    if data_type == "string":
-        return F.lit(True)
-    return field.rlike(rf"\A{TYPE_PATTERNS[data_type]}\z") & field.try_cast(data_type).isNotNull()
+    return f"(size({fields}) = size({header}) AND NOT exists({fields}, field -> {is_missing('field')}))"
 
 
-def _unquote(field: Column) -> Column:
-    """Drop the opening quote, halve doubled ones, and drop the closing one but keep what follows it."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTES, "$1")).otherwise(field)
+def fits(field: str, data_type: str) -> str:
+    """Whether a field can be stored as ``data_type``. Types outside ``TYPE_PATTERNS`` need only cast."""
+    casts = f"try_cast({field} AS {data_type}) IS NOT NULL"
+    pattern = TYPE_PATTERNS.get(data_type)
+    return rf"({field} RLIKE r'\A{pattern}\z' AND {casts})" if pattern else f"({casts})"

@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.csv_fields import is_missing
-from forecourt.functions.labels import first_match
 from forecourt.operators.joins import salted_join
 from forecourt.schemas import DECLARED_TABLES, Columns
 from forecourt.session import checkpoint
@@ -16,15 +15,15 @@ from forecourt.sources.deliveries import checked_blocks, declared_types, records
 
 def dropped_records(blocks: DataFrame) -> DataFrame:
     """The incomplete records, with the names of their missing fields and their fields as a JSON array."""
-    missing = F.filter("header", lambda name, place: is_missing(F.get("fields", place)))
-    described = records(blocks.where("rows_dropped > 0")).select(
+    missing = f"filter(header, (name, place) -> {is_missing('get(fields, place)')})"
+    incomplete = records(blocks.where("rows_dropped > 0")).where("NOT complete")
+    return incomplete.selectExpr(
         *MEMBER_KEY,
         "record_no",
         "table_name",
-        F.array_join(missing, ",").alias("missing_columns"),
-        F.to_json("fields").alias("record_text"),
+        f"array_join({missing}, ',') AS missing_columns",
+        "to_json(fields) AS record_text",
     )
-    return described.where("missing_columns != ''")
 
 
 def schema_drift(objects: DataFrame, declared: Mapping[str, Columns] = DECLARED_TABLES) -> DataFrame:
@@ -32,29 +31,18 @@ def schema_drift(objects: DataFrame, declared: Mapping[str, Columns] = DECLARED_
 
     An absent column is loaded as null. The other two problems fail the member.
     """
-
-    def finding(name: Column, problem: Column, bad_records: Column) -> Column:
-        return F.struct(name.alias("column_name"), problem.alias("problem"), bad_records.alias("bad_records"))
-
-    def in_header(name: Column, misfits: Column) -> Column:
-        problems = [(~F.map_contains_key("types", name), "unexpected"), (misfits > 0, "bad_value")]
-        return finding(name, first_match(problems), misfits)
-
-    absent = F.array_except(F.map_keys("types"), "header")
-    findings = F.concat(
-        F.filter(F.zip_with("header", "misfits", in_header), lambda found: found["problem"].isNotNull()),
-        F.transform(absent, lambda name: finding(name, F.lit("absent"), F.lit(0))),
-    )
-    blocks = checkpoint(
-        checked_blocks(objects, declared, lambda name: name in declared)
-        .withColumn("types", declared_types(declared))
-        .select(*MEMBER_KEY, "table_name", "malformed", findings.alias("findings"))
-    )
+    findings = """concat(
+        zip_with(header, misfits, (name, bad) -> (name, IF(map_contains_key(types, name), 'bad_value', 'unexpected'), bad)),
+        transform(array_except(map_keys(types), header), name -> (name, 'absent', 0 AS bad))
+    )"""
+    blocks = checkpoint(checked_blocks(objects, declared, lambda name: name in declared).drop("records"))
     return (
-        blocks.select(*MEMBER_KEY, "table_name", F.inline("findings"))
+        blocks.withColumn("types", declared_types(declared))
+        .selectExpr(*MEMBER_KEY, "table_name", f"inline_outer({findings}) AS (column_name, problem, bad_records)")
+        .where("problem != 'bad_value' OR bad_records > 0")
         .groupBy(*MEMBER_KEY, "table_name", "column_name", "problem")
         .agg(F.sum("bad_records").alias("bad_records"))
-        .join(blocks.where(F.isnotnull("malformed")).select(*MEMBER_KEY).distinct(), MEMBER_KEY, "anti")
+        .join(blocks.where("malformed IS NOT NULL").select(*MEMBER_KEY).distinct(), MEMBER_KEY, "anti")
     )
 
 

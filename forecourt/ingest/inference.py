@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.csv_fields import fits
@@ -21,19 +21,16 @@ DELIVERED_AS = "delivered_as"
 def infer_tables(blocks: DataFrame) -> dict[str, Columns]:
     """The columns of each table: every header name, typed by all its values in all members.
 
-    The blocks must hold complete records only. Each is reduced to one row per column before the shuffle.
+    The blocks must be parsed and hold complete records only. Only one row per column is collected.
     """
-
-    def evidence(name: Column, place: Column) -> Column:
-        def all_fit(data_type: str) -> Column:
-            return F.forall("records", lambda fields: fits(F.get(fields, place), data_type))
-
-        verdicts = (F.when(F.size("records") > 0, all_fit(kind)).alias(kind) for kind in INFERRED_TYPES)
-        return F.struct(name.alias("name"), place.alias("place"), *verdicts)
-
+    verdicts = ", ".join(
+        f"IF(size(records) > 0, forall(records, fields -> {fits('fields[place]', kind)}), NULL) AS {kind}"
+        for kind in INFERRED_TYPES
+    )
+    evidence = f"transform(header, (name, place) -> struct(name AS name, place AS place, {verdicts}))"
     data_type = first_match(((F.bool_and(kind), kind) for kind in INFERRED_TYPES), "string")
     columns = (
-        blocks.select("table_name", F.inline_outer(F.transform("header", evidence)))
+        blocks.selectExpr("table_name", f"inline_outer({evidence})")
         .groupBy("table_name", "name")
         .agg(F.min("place").alias("place"), data_type.alias("data_type"))
     )

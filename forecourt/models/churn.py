@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt import rules
 from forecourt.features.billing import is_low
 from forecourt.features.dimensions import dealers_with_realm, has_cancelled, under_contract
 from forecourt.features.payments import paid_late

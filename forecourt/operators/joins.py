@@ -20,7 +20,12 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a flat table, text included, and mark it for broadcast only if the session allows its size."""
+    """Measure a flat table, text included, and mark it for broadcast only if the session allows its size.
+
+    Spark's own estimate ignores filters. Where even that estimate is small, Spark needs no hint.
+    """
+    if is_small(rows):
+        return rows
     texts = [F.octet_length(name) for name, data_type in rows.dtypes if data_type == "string"]
     row_bytes = sum(map(or_zero, texts), F.lit(_fixed_row_bytes(rows)))
     return F.broadcast(rows) if fits_broadcast(rows.sparkSession, rows.agg(total(row_bytes)).first()[0]) else rows

@@ -5,7 +5,7 @@ A member fails as a whole, so verdicts must be gathered per member and joined ba
 keeps the records themselves out of both shuffles.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ BLOCK_COLUMNS: Columns = {
     "mismatched": "string",
 }
 
+_COMPLETE = is_complete("fields", "header")
+
 
 def checked_blocks(
     objects: DataFrame, declared: Mapping[str, Columns] = DECLARED_TABLES, wanted: TableFilter | None = None
@@ -46,18 +48,16 @@ def checked_blocks(
     """
     parsed = text_blocks(objects, wanted).withColumns(
         {
-            "header": split_fields(F.col("header")),
-            "records": F.transform("records", split_fields),
+            "header": F.expr(split_fields("header")),
+            "records": F.expr(f"transform(records, record -> {split_fields('record')})"),
             "types": declared_types(declared),
         }
     )
-    data_types = sorted({data_type for columns in declared.values() for data_type in columns.values()})
-    counted = parsed.withColumns(
-        {
-            "rows_read": F.size("records"),
-            "rows_dropped": F.size(F.filter("records", lambda fields: ~is_complete(fields, F.col("header")))),
-            "misfits": F.transform("header", lambda name, place: _misfits(name, place, data_types)),
-        }
+    counted = parsed.selectExpr(
+        "*",
+        "size(records) AS rows_read",
+        f"size(filter(records, fields -> NOT {_COMPLETE})) AS rows_dropped",
+        f"transform(header, (name, place) -> {_count_misfits(declared)}) AS misfits",
     )
     return counted.withColumns({"malformed": _malformed(), "mismatched": _mismatched()}).select(*BLOCK_COLUMNS)
 
@@ -89,14 +89,15 @@ def sound_blocks(blocks: DataFrame) -> DataFrame:
 
 def drop_incomplete(blocks: DataFrame) -> DataFrame:
     """Remove the records that have any missing field. The others keep their order but not their numbers."""
-    complete = F.filter("records", lambda fields: is_complete(fields, F.col("header")))
-    return blocks.withColumn("records", F.when(F.col("rows_dropped") > 0, complete).otherwise(F.col("records")))
+    kept = f"IF(rows_dropped > 0, filter(records, fields -> {_COMPLETE}), records)"
+    return blocks.withColumn("records", F.expr(kept))
 
 
 def records(blocks: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no`` and ``fields``."""
-    exploded = blocks.selectExpr("*", "posexplode(records) AS (position, fields)")
-    return exploded.selectExpr("*", "first_record_no + position AS record_no")
+    """One row per record, with its ``record_no``, its ``fields`` and whether it is ``complete``."""
+    # Before a plain explode the optimizer adds a test for empty arrays, which computes the array again.
+    exploded = blocks.selectExpr("*", "posexplode_outer(records) AS (position, fields)").where("position >= 0")
+    return exploded.selectExpr("*", "first_record_no + position AS record_no", f"{_COMPLETE} AS complete")
 
 
 def typed_records(blocks: DataFrame, columns: Columns, stored_as: Sequence[str] | None = None) -> DataFrame:
@@ -120,40 +121,39 @@ def table_blocks(objects: DataFrame, table: str, columns: Columns) -> DataFrame:
 
 def read_zipped_csv(objects: DataFrame, table: str, columns: Columns) -> DataFrame:
     """Read one table straight out of the archives, with each record's origin. Missing fields are null."""
-    blanked = F.transform("records", lambda fields: F.transform(fields, lambda f: F.when(~is_missing(f), f)))
-    blocks = table_blocks(objects, table, columns).withColumn("records", blanked)
+    blanked = f"transform(records, fields -> transform(fields, field -> IF({is_missing('field')}, NULL, field)))"
+    blocks = table_blocks(objects, table, columns).withColumn("records", F.expr(blanked))
     return typed_records(blocks, columns).select(*MEMBER_KEY, "record_no", "value.*")
 
 
-def _misfits(name: Column, place: Column, data_types: Collection[str]) -> Column:
-    def count(data_type: str) -> Column:
-        def misfit(fields: Column) -> Column:
-            field = F.get(fields, place)
-            return ~fits(field, data_type) & ~is_missing(field)
-
-        return F.size(F.filter("records", misfit))
-
-    declared_type = F.try_element_at("types", name)
-    return first_match(((declared_type == data_type, count(data_type)) for data_type in data_types), 0)
+def _count_misfits(declared: Mapping[str, Columns]) -> str:
+    """SQL for the number of a block's fields at ``place`` that don't fit the type of the column ``name``."""
+    field = "get(fields, place)"
+    checked_types = {data_type for columns in declared.values() for data_type in columns.values()} - {"string"}
+    counts = " ".join(
+        f"WHEN '{kind}' THEN size(filter(records, fields -> NOT {fits(field, kind)} AND NOT {is_missing(field)}))"
+        for kind in sorted(checked_types)
+    )
+    return f"CASE try_element_at(types, name) {counts} ELSE 0 END" if counts else "0"
 
 
 def _malformed() -> Column:
-    width = F.size("header")
-    forbidden = F.array(*map(F.lit, ["", *AUDIT_COLUMNS]))
-    return first_match(
-        [
-            (F.isnotnull("fault"), F.col("fault")),
-            (F.arrays_overlap("header", forbidden), "malformed: a header name is empty or an audit column's"),
-            (F.size(F.array_distinct("header")) < width, "malformed: a header name is repeated"),
-            (F.exists("records", lambda fields: F.size(fields) > width), "malformed: a record is too long"),
-        ]
-    )
+    forbidden = ", ".join(f"'{name}'" for name in ["", *AUDIT_COLUMNS])
+    faults = {
+        f"arrays_overlap(header, array({forbidden}))": "a header name is empty or that of an audit column",
+        "size(array_distinct(header)) < size(header)": "a header name is repeated",
+        "exists(records, fields -> size(fields) > size(header))": "a record has more fields than the header",
+    }
+    found = first_match((F.expr(condition), f"malformed: {text}") for condition, text in faults.items())
+    return F.coalesce("fault", found)
 
 
 def _mismatched() -> Column:
-    unexpected = F.array_except("header", F.map_keys("types"))
-    unfit = F.filter("header", lambda name, place: F.get("misfits", place) > 0)
+    problems = {
+        "array_except(header, map_keys(types))": "the table has no column",
+        "filter(header, (name, place) -> misfits[place] > 0)": "values of the wrong type in",
+    }
     return first_match(
-        (F.size(names) > 0, F.concat(F.lit(f"mismatched: {problem} "), F.array_join(names, ", ")))
-        for problem, names in [("the table has no column", unexpected), ("values of the wrong type in", unfit)]
+        (F.expr(f"size({names}) > 0"), F.expr(f"'mismatched: {text} ' || array_join({names}, ', ')"))
+        for names, text in problems.items()
     )
