@@ -7,15 +7,16 @@ it is 600. "Previous month" in a column name means the previous invoice, however
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import rules
 from forecourt.functions.dates import year_month
 from forecourt.functions.labels import by_realm, first_match, flag, parameter_name
 from forecourt.functions.numbers import or_zero
+from forecourt.functions.sorting import nulls_last
 from forecourt.operators.joins import attach
-from forecourt.operators.ordering import OrderedGroups, nulls_last
+from forecourt.operators.ordering import OrderedGroups
 from forecourt.periods import previous_month_end
 
 INVOICE_ORDER = ["invoice_date", "invoice_no", "invoice_amount"]
@@ -25,7 +26,7 @@ CHANGE, STATUS, LAST_AMOUNT = "billing_change_previous_month", "dealer_change_st
 def invoice_history(invoices: DataFrame) -> OrderedGroups:
     """Each dealer's invoices in order, undated ones last, with the ``previous_amount``."""
     order = [*INVOICE_ORDER, *(name for name in ["payment_due_date", "payment_date"] if name in invoices.columns)]
-    return OrderedGroups.of(invoices, "dealer_id", order).with_previous("previous_amount", F.col("invoice_amount"))
+    return OrderedGroups.of(invoices, "dealer_id", order).with_previous(previous_amount="invoice_amount")
 
 
 def dealer_invoices(billing: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def invoice_changes(invoices: DataFrame) -> DataFrame:
 
     Invoices without a dealer belong to no history: they are unchanged and have no standing amount.
     """
-    return _changes(invoices).drop("final_amount").withColumn(STATUS, change_status(F.col(CHANGE)))
+    return _with_changes(_history_with_outcome(invoices).rows()).select(*invoices.columns, CHANGE, STATUS, LAST_AMOUNT)
 
 
 def billing_features(billing: DataFrame, realm_map: DataFrame, as_of: date) -> DataFrame:
@@ -78,7 +79,7 @@ def billing_features(billing: DataFrame, realm_map: DataFrame, as_of: date) -> D
             "realm_id",
             *_low_billing_flags([2, 3, 4]),
             CHANGE,
-            change_status(F.col(CHANGE)).alias(STATUS),
+            STATUS,
             LAST_AMOUNT,
             *_low_billing_flags([1]),
             F.lit(previous_month_end(as_of)).alias("event_date"),
@@ -103,13 +104,12 @@ def billing_parameters(billing: DataFrame, realm_map: DataFrame) -> DataFrame:
 
 def billing_point_in_time(billing: DataFrame, realm_map: DataFrame) -> DataFrame:
     """The standing amount and flag as they were at each invoice, for training data that mustn't see ahead."""
-    invoices = dealer_invoices(billing)
     history = (
-        invoice_history(invoices)
+        invoice_history(dealer_invoices(billing))
         .with_latest("standing_amount", F.col("invoice_amount"), where=amount_change() >= 0)
         .with_row_number("row_no")
     )
-    return attach(history.rows(), realm_map, "dealer_id", "left", facts_like=invoices).select(
+    return attach(history.rows(), realm_map, "dealer_id", "left", hot=history.hot_keys).select(
         "dealer_id",
         "row_no",
         "invoice_no",
@@ -121,14 +121,16 @@ def billing_point_in_time(billing: DataFrame, realm_map: DataFrame) -> DataFrame
     )
 
 
-def _changes(invoices: DataFrame) -> DataFrame:
-    amount, has_dealer = F.col("invoice_amount"), F.isnotnull("dealer_id")
-    history = invoice_history(invoices).with_final(amount, {LAST_AMOUNT: amount_change() >= 0, "final_amount": F.lit(True)})
-    return history.rows().select(
-        *invoices.columns,
-        or_zero(F.when(has_dealer, amount_change())).alias(CHANGE),
-        *(F.when(has_dealer, F.col(name)).alias(name) for name in [LAST_AMOUNT, "final_amount"]),
-    )
+def _history_with_outcome(invoices: DataFrame) -> OrderedGroups:
+    history = invoice_history(invoices)
+    return history.with_final(F.col("invoice_amount"), standing_amount=amount_change() >= 0, final_amount=None)
+
+
+def _with_changes(rows: DataFrame) -> DataFrame:
+    has_dealer = F.isnotnull("dealer_id")
+    change = or_zero(F.when(has_dealer, amount_change()))
+    last_amount = F.when(has_dealer, F.col("standing_amount"))
+    return rows.withColumns({CHANGE: change, STATUS: change_status(change), LAST_AMOUNT: last_amount})
 
 
 def _changes_in_realm(invoices: DataFrame, realm_map: DataFrame) -> DataFrame:
@@ -138,15 +140,17 @@ def _changes_in_realm(invoices: DataFrame, realm_map: DataFrame) -> DataFrame:
     The repeat is no change, which makes even a final decrease the standing amount. Applying that rule
     after the join lets the history be ordered straight from the stored table.
     """
-    same_dealer = Window.partitionBy("dealer_id").orderBy(F.asc_nulls_last("realm_id"))
-    whole = same_dealer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    listed = realm_map.withColumns({"listing_no": F.row_number().over(same_dealer), "listings": F.count("*").over(whole)})
-    return attach(_changes(invoices), listed, "dealer_id", "left", facts_like=invoices).withColumns(
-        {
-            CHANGE: F.expr(f"IF(listing_no > 1, 0, {CHANGE})"),
-            LAST_AMOUNT: F.expr(f"IF(listings > 1, final_amount, {LAST_AMOUNT})"),
-        }
+    listed = realm_map.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY dealer_id ORDER BY realm_id NULLS LAST) AS listing_no",
+        "count(*) OVER (PARTITION BY dealer_id) AS listings",
     )
+    history = _history_with_outcome(invoices)
+    repeats = {
+        "previous_amount": F.expr("IF(listing_no > 1, invoice_amount, previous_amount)"),
+        "standing_amount": F.expr("IF(listings > 1, final_amount, standing_amount)"),
+    }
+    return _with_changes(attach(history.rows(), listed, "dealer_id", "left", hot=history.hot_keys).withColumns(repeats))
 
 
 def _low_billing_flags(realms: Iterable[int]) -> list[Column]:

@@ -14,6 +14,17 @@ from forecourt.sources.parts import empty_table
 from forecourt.sources.store import FileStore
 
 
+def table_outcomes(report: DataFrame) -> DataFrame:
+    """Total a load's report by table, with one of its errors. Unreadable archives have no table name."""
+    return report.groupBy("table_name").agg(
+        F.expr("count_if(status = 'loaded') AS loaded_members"),
+        F.expr("count_if(status = 'failed') AS failed_members"),
+        F.sum("rows_written").alias("rows_written"),
+        F.sum("rows_dropped").alias("rows_dropped"),
+        F.min("error").alias("error"),
+    )
+
+
 def loaded_tables(store: FileStore) -> list[str]:
     """The names of the tables that loads have written to."""
     loaded = journal.audit(store).read().where("status = 'loaded'").select("table_name").distinct()

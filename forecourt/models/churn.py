@@ -15,16 +15,18 @@ from forecourt.features.dimensions import dealers_with_realm, has_cancelled, und
 from forecourt.features.payments import paid_late
 from forecourt.functions.labels import flag
 from forecourt.functions.literals import json_literal
-from forecourt.functions.numbers import cents
+from forecourt.functions.numbers import cents, money_total
 from forecourt.models.logistic import LogisticModel, fit_logistic
 from forecourt.operators.groups import with_totals
 from forecourt.periods import add_months
+from forecourt.reports.sales import assignments_on
 from forecourt.session import checkpoint
 from forecourt.sources.tables import Tables
 
 HORIZON_MONTHS = 3
 TRAINING_DAYS = 2
 PENALTY = 0.01
+SCORE_BANDS = (0.0, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
 
 # The features, as SQL over a dealer's totals, grouped by the indicator that they describe. Each volume is
 # given for the last month, the last quarter and the quarter before, which lets the model see a decline.
@@ -34,7 +36,7 @@ INDICATORS = {
     "web_hits": ["log1p(hits_month)", "log1p(hits_quarter)", "log1p(hits_before)"],
     "ad_photos": ["log1p(photos / greatest(ads_quarter + ads_before, 1))"],
     "billing": ["log1p(cents_quarter / 100)", "log1p(cents_before / 100)", "low_billing"],
-    "payments": ["late_invoices / (invoices_quarter + invoices_before + 1)", "log1p(overdue_invoices)"],
+    "payments": ["late_invoices / (invoices + 1)", "overdue_invoices / (invoices + 1)"],
     "tenure": ["log1p(datediff(day, signup_date))"],
 }
 _FEATURES = {
@@ -67,12 +69,40 @@ def churn_reasons(tables: Tables, day: date, most: int = 3) -> DataFrame:
     )
 
 
+def score_calibration(scores: DataFrame) -> DataFrame:
+    """For each band of ``churn_scores``, the predicted and the actual churn, to see if scores can be trusted."""
+    band = first_match((F.col("churn_score") >= lowest, lowest) for lowest in sorted(SCORE_BANDS, reverse=True))
+    return scores.groupBy(band.alias("score_from")).agg(
+        F.count("*").alias("dealers"),
+        F.count_if("churned").alias("churned"),
+        F.round(F.avg("churn_score"), 6).alias("mean_score"),
+        F.expr("avg(int(churned)) AS churn_rate"),
+    )
+
+
+def revenue_at_risk(tables: Tables, day: date) -> DataFrame:
+    """Per manager and rep: their dealers' billing of the last quarter, and the part expected to cancel."""
+    dealers, model = _train(tables, day)
+    return (
+        dealers.withColumn("churn_score", model.probability())
+        .join(assignments_on(tables["dealer_rep_manager_mapping"], day), "dealer_id", "left")
+        .groupBy("manager_id", "rep_id")
+        .agg(
+            F.count("*").alias("dealers"),
+            F.round(F.sum("churn_score"), 6).alias("expected_cancellations"),
+            money_total("charged").alias("quarterly_billing"),
+            money_total(F.col("charged") * F.col("churn_score")).alias("billing_at_risk"),
+        )
+    )
+
+
 def _train(tables: Tables, day: date) -> tuple[DataFrame, LogisticModel]:
     """The examples of ``day``, and a model that has seen none of their outcomes."""
     days = [add_months(day, -HORIZON_MONTHS * back) for back in range(TRAINING_DAYS + 1)]
     features = {name: formula for formulas in _FEATURES.values() for name, formula in formulas.items()}
     columns = [f"double({formula}) AS {name}" for name, formula in features.items()]
-    examples = checkpoint(_dealer_days(tables, days).selectExpr("dealer_id", "realm_id", "day", "churned", *columns))
+    shown = ["dealer_id", "realm_id", "day", "churned", "cents_quarter / 100 AS charged"]
+    examples = checkpoint(_dealer_days(tables, days).selectExpr(*shown, *columns))
     model = fit_logistic(examples.where(F.col("day") < day), list(features), "churned", PENALTY)
     return examples.where(F.col("day") == day), model
 
@@ -115,6 +145,7 @@ def _dealer_days(tables: Tables, days: Sequence[date]) -> DataFrame:
             "billing_data",
             "invoice_date",
             {"invoices": one, "cents": cents("invoice_amount")},
+            invoices=one,
             late_invoices=flag(paid_by_then & paid_late()),
             overdue_invoices=flag(~paid_by_then & F.expr("payment_due_date < day")),
         ),

@@ -20,7 +20,8 @@ def status_outlook(billing: DataFrame, realm_map: DataFrame, invoices_ahead: int
     3 x 3 matrix, and its powers are computed within that row.
     """
     status = change_status(amount_change())
-    steps = invoice_history(dealer_invoices(billing)).with_previous("before", status).rows().withColumn("after", status)
+    history = invoice_history(dealer_invoices(billing)).with_latest("before", status, inclusive=False)
+    steps = history.rows().withColumn("after", status)
     pairs = {f"{a}_to_{b}": f"before = '{a}' AND after = '{b}'" for a, b in product(STATUSES, repeat=2)}
     chains = (
         steps.groupBy("dealer_id")

@@ -22,6 +22,16 @@ def churn_risk_reasons(spark: SparkSession, folder: str, as_of: date = DEFAULT_A
     return churn.churn_reasons(read_tables(spark, folder), as_of)
 
 
+def churn_score_calibration(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Predicted against actual churn over the last three months, by band of score."""
+    return churn.score_calibration(churn_risk_model(spark, folder, as_of))
+
+
+def churn_revenue_at_risk(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How much quarterly billing each manager and rep must expect to lose to cancellations."""
+    return churn.revenue_at_risk(read_tables(spark, folder), as_of)
+
+
 def late_payment_model(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How likely each invoice of the reporting year is to be paid late, judging by earlier years."""
     tables = read_tables(spark, folder)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import total
+from forecourt.functions.sorting import nulls_last
 from forecourt.operators.columns import union_by_name
 from forecourt.operators.joins import salted_join
-from forecourt.operators.ordering import nulls_last
 from forecourt.schemas import AUDIT_COLUMNS
 
 

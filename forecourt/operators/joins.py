@@ -38,30 +38,29 @@ def attach(
     how: str,
     *,
     lookup_like: DataFrame | None = None,
-    facts_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join facts to a lookup with fixed-width columns. ``how`` is 'inner', 'left', 'semi' or 'anti'.
 
     The lookup's rows are counted first. If they are few enough it is broadcast and the facts stay where
-    they are; otherwise it goes through ``salted_join``. Where a side is costly to compute, name a cheaper
-    table to measure instead: ``lookup_like`` has at least as many rows, ``facts_like`` the same keys.
+    they are; otherwise it goes through ``salted_join``. Where the lookup is costly to compute, pass as
+    ``lookup_like`` a cheaper table with at least as many rows.
     """
-    if is_small(facts_like or facts):
+    if is_small(facts):
         return _join(facts, lookup, key, how)
     if fits_broadcast(facts.sparkSession, (lookup_like or lookup).count() * _fixed_row_bytes(lookup)):
         return _join(facts, F.broadcast(lookup), key, how)
-    return salted_join(facts, lookup, key, how, facts_like=facts_like)
+    return salted_join(facts, lookup, key, how, hot)
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str, *, facts_like: DataFrame | None = None
-) -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys | None = None) -> DataFrame:
     """Join on ``key``, dealing each hot key's facts out to as many tasks as they need.
 
     Only the lookup rows of hot keys are repeated, so the shuffle hardly grows. Spark's own skew handling
     is no substitute: it skips full joins and joins whose lookup is an aggregate on the same key.
+    The facts are sampled for hot keys unless ``hot`` already names them.
     """
-    hot = find_hot_keys(facts_like or facts, key)
+    hot = find_hot_keys(facts, key) if hot is None else hot
     if not hot:
         return _join(facts, lookup, key, how)
     salts = F.coalesce("_salts", F.lit(1))

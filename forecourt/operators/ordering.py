@@ -1,46 +1,33 @@
 """Window functions over groups of any size.
 
-``Window.partitionBy(key)`` sends a whole group to one task. Here a sample first finds the groups that
-are too large for that and cuts each into slices of consecutive rows. The window runs per slice, and a
-table with one summary row per slice carries counts and values across the cuts. Other groups form one
-slice each and need no summary, and a table without large groups gets a plain window.
+``Window.partitionBy(key)`` sends a whole group to one task. Here the groups that are too large for that
+are cut into slices of consecutive rows (see ``slices``). The window runs per slice, and a table with one
+summary row per slice carries counts and values across the cuts. Other groups form one slice each and need
+no summary, so a table without large groups gets a plain window.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from forecourt.functions.literals import json_literal
 from forecourt.functions.numbers import or_zero
-from forecourt.operators.skew import HotKeys, find_hot_keys, sample_slices, shuffle_partitions
+from forecourt.functions.sorting import nulls_last
+from forecourt.operators.skew import HotKeys, find_hot_keys
+from forecourt.operators.slices import COPIES, SLICE, Slices
 from forecourt.session import checkpoint
 
-_SLICE, _COPY_NO, _COPIES = "_slice", "_copy_no", "_copies"
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
-# From the third copy of a row onwards, every copy has the same two rows before it.
-_DISTINCT_COPIES = 3
-_MAX_COPIES_PER_ARRAY = 1_000_000
-
-
-def nulls_last(columns: Sequence[str]) -> Column:
-    """A struct that sorts like ``columns`` in ascending order with nulls last, and holds their values."""
-    return F.struct(*(field for name in columns for field in (F.isnull(name), name)))
-
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within their groups. Start with ``of``, add columns, and end with ``rows``."""
 
-    _sliced: DataFrame
+    _slices: Slices
+    _window: WindowSpec
     _rows: DataFrame
-    _order: Sequence[str]
-    _hot: HotKeys
     _row_numbers: Sequence[str] = ()
 
     @classmethod
@@ -48,106 +35,89 @@ class OrderedGroups:
         """Group by ``key``, null being one group, and sort each by ``order``, ascending with nulls last.
 
         Ties in ``order`` are broken by the remaining columns, left to right, so results are repeatable.
+        A large table is read several times, so pass a stored one.
         """
-        order = [*order, *(name for name in rows.columns if name != key and name not in order)]
-        hot = find_hot_keys(rows, key)
-        if not hot:
-            rows = rows.withColumns({_SLICE: F.lit(0), _COPIES: F.lit(1)})
-            return cls(rows, rows, order, hot)
-        place = nulls_last([key, *order])
-        cuts, crowded = _sample_cuts(rows, place, hot)
-        if crowded:
-            rows, order = _fold_copies(rows, crowded), [*order, _COPY_NO]
-        else:
-            rows = rows.withColumn(_COPIES, F.lit(1))
-        rows = _with_slice(rows, place, cuts)
-        return cls(rows, rows, order, hot)
+        tie_breakers = [name for name in rows.columns if name != key and name not in order]
+        slices = Slices(rows, [*order, *tie_breakers], find_hot_keys(rows, key))
+        return cls(slices, Window.partitionBy(key, SLICE).orderBy(*map(F.asc_nulls_last, slices.order)), slices.rows)
+
+    @property
+    def hot_keys(self) -> HotKeys:
+        """The keys of the large groups, so that a later join on the key needn't look for them again."""
+        return self._slices.hot
 
     def with_row_number(self, name: str) -> Self:
         """Number each group's rows from 1, as a bigint."""
-        rows = self._with_carried(self._sliced, {name: F.sum(_COPIES)}, F.sum, until=-1)
-        through = F.sum(_COPIES).over(self._frame(until=Window.currentRow))
-        number = or_zero(_carried(name)) + through - F.col(_COPIES) + 1
-        return replace(self._with(rows, {name: number}), _row_numbers=(*self._row_numbers, name))
-
-    def with_previous(self, name: str, value: Column) -> Self:
-        """Add the previous row's ``value``, null on a group's first row.
-
-        ``value`` may itself use a column from ``with_previous``, but must look back no further than that.
-        """
-        boxed = _boxed(value)
-        rows = self._with_carried(self._rows, {name: self._last_in_slice(boxed)}, _last, until=-1)
-        return self._with(rows, {name: _unboxed(F.lag(boxed).over(self._window), _carried(name))})
-
-    def with_latest(self, name: str, value: Column, where: Column) -> Self:
-        """Add the ``value``, even null, of the last row up to this one that meets ``where``."""
-        boxed = F.when(where, _boxed(value))
-        rows = self._with_carried(self._rows, {name: self._last_in_slice(boxed)}, _last, until=-1)
-        in_slice = _last(boxed).over(self._frame(until=Window.currentRow))
+        rows = self._with_carried(self._slices.rows, {name: F.col(COPIES)}, F.sum, F.sum, until=-1)
+        before = F.sum(COPIES).over(self._frame(until=-1))
+        numbered = self._with(rows, {name: or_zero(_carried(name)) + or_zero(before) + 1})
+        return replace(numbered, _row_numbers=(*self._row_numbers, name))
+
+    def with_previous(self, **columns: str) -> Self:
+        """Add input columns' values from the previous row, under new names. A group's first row gets nulls."""
+        first_in_slice = F.row_number().over(self._window) == 1
+        previous = {
+            name: F.when(first_in_slice, self._slices.before_slice(column)).otherwise(F.lag(column).over(self._window))
+            for name, column in columns.items()
+        }
+        return self._with(self._rows, previous)
+
+    def with_latest(self, name: str, value: Column, where: Column | None = None, inclusive: bool = True) -> Self:
+        """Add the ``value``, even null, of the last row that meets ``where``, up to or before this one."""
+        boxed = _boxed(value, where)
+        rows = self._with_carried(self._rows, {name: boxed}, self._last_in_slice, _last, until=-1)
+        in_slice = _last(boxed).over(self._frame(until=Window.currentRow if inclusive else -1))
         return self._with(rows, {name: _unboxed(in_slice, _carried(name))})
 
-    def with_final(self, value: Column, conditions: Mapping[str, Column]) -> Self:
+    def with_final(self, value: Column, **conditions: Column | None) -> Self:
         """For each named condition, add the ``value``, even null, of the group's last row that meets it."""
-        boxes = {name: F.when(where, _boxed(value)) for name, where in conditions.items()}
-        summaries = {name: self._last_in_slice(boxed) for name, boxed in boxes.items()}
-        rows = self._with_carried(self._rows, summaries, _last, until=Window.unboundedFollowing)
+        boxes = {name: _boxed(value, where) for name, where in conditions.items()}
+        rows = self._with_carried(self._rows, boxes, self._last_in_slice, _last, until=Window.unboundedFollowing)
         whole = self._frame(until=Window.unboundedFollowing)
-        return self._with(rows, {name: _unboxed(_carried(name), _last(boxed).over(whole)) for name, boxed in boxes.items()})
+        return self._with(rows, {name: _unboxed(_carried(name), _last(box).over(whole)) for name, box in boxes.items()})
 
     def rows(self) -> DataFrame:
         """One row per input row, with the added columns."""
-        rows = self._unfold_copies() if _COPY_NO in self._order else self._rows
-        return rows.drop(_SLICE, _COPY_NO, _COPIES)
-
-    @property
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(self._hot.key, _SLICE).orderBy(*map(F.asc_nulls_last, self._order))
+        return self._slices.restore(self._rows, self._row_numbers)
 
     def _frame(self, until: int) -> WindowSpec:
         return self._window.rowsBetween(Window.unboundedPreceding, until)
 
     def _last_in_slice(self, boxed: Column) -> Column:
-        return F.max_by(boxed, F.when(F.isnotnull(boxed), nulls_last(self._order)))
+        return F.max_by(boxed, F.when(F.isnotnull(boxed), nulls_last(self._slices.order)))
 
     def _with(self, rows: DataFrame, columns: dict[str, Column]) -> Self:
         return replace(self, _rows=rows.withColumns(columns).drop(*map(_carried, columns)))
 
     def _with_carried(
-        self, source: DataFrame, summaries: Mapping[str, Column], combine: Callable[[str], Column], until: int
+        self,
+        source: DataFrame,
+        values: Mapping[str, Column],
+        within_slice: Callable[[Column], Column],
+        across_slices: Callable[[str], Column],
+        until: int,
     ) -> DataFrame:
-        """Give each row of a large group the combined summaries of its group's slices up to ``until``.
+        """Give each row of a large group the values aggregated over its group's slices up to ``until``.
 
         The broadcast has one row per cut and hot key, and ``MAX_SLICES`` bounds both.
         """
-        if not self._hot:
-            return self._rows.withColumns({_carried(name): F.lit(None) for name in summaries})
-        key = self._hot.key
+        if not self.hot_keys:
+            return self._rows.withColumns({_carried(name): F.lit(None) for name in values})
+        key = self.hot_keys.key
         slices = Window.partitionBy("_key").orderBy("_key_slice").rowsBetween(Window.unboundedPreceding, until)
         carried = (
-            source.where(self._hot.is_hot)
-            .groupBy(F.col(key).alias("_key"), F.col(_SLICE).alias("_key_slice"))
-            .agg(*(summary.alias(_carried(name)) for name, summary in summaries.items()))
-            .withColumns({_carried(name): combine(_carried(name)).over(slices) for name in summaries})
+            source.where(self.hot_keys.is_hot)
+            .groupBy(F.col(key).alias("_key"), F.col(SLICE).alias("_key_slice"))
+            .agg(*(within_slice(value).alias(_carried(name)) for name, value in values.items()))
+            .withColumns({_carried(name): across_slices(_carried(name)).over(slices) for name in values})
         )
-        same_slice = F.col(key).eqNullSafe(F.col("_key")) & (F.col(_SLICE) == F.col("_key_slice"))
+        same_slice = F.equal_null(key, "_key") & (F.col(SLICE) == F.col("_key_slice"))
         return self._rows.join(F.broadcast(carried), same_slice, "left").drop("_key", "_key_slice")
 
-    def _unfold_copies(self) -> DataFrame:
-        """Turn each folded row back into its copies, spread over all tasks."""
-        copies, step = F.col(_COPIES), min(self._hot.slice_rows, _MAX_COPIES_PER_ARRAY)
-        unfolded = (
-            self._rows.where(copies > 1)
-            .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(step))))
-            .repartition(shuffle_partitions(self._rows.sparkSession), _SLICE, "_first")
-            .withColumn("_offset", F.explode(F.sequence("_first", F.least(F.col("_first") + step, copies) - 1)))
-            .withColumns({name: F.col(name) + F.col("_offset") for name in self._row_numbers})
-        )
-        return self._rows.where(copies == 1).unionByName(unfolded.drop("_first", "_offset"))
-
 
 def sort_within_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``row_no``, each row's place among those of its key. Rows without a key are left out."""
-    return OrderedGroups.of(rows.where(F.col(key).isNotNull()), key, order).with_row_number("row_no").rows()
+    return OrderedGroups.of(rows.where(F.isnotnull(key)), key, order).with_row_number("row_no").rows()
 
 
 def sort_global(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -173,9 +143,10 @@ def sort_global(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return ranges.select((F.col("_id") + shift).alias("row_no"), *rows.columns)
 
 
-def _boxed(value: Column) -> Column:
-    """Wrap a value, so that a null value differs from there being none."""
-    return F.struct(value.alias("value"))
+def _boxed(value: Column, where: Column | None) -> Column:
+    """Wrap the value of the rows that meet a condition, so that a null value differs from there being none."""
+    box = F.struct(value.alias("value"))
+    return box if where is None else F.when(where, box)
 
 
 def _unboxed(*boxes: Column | str) -> Column:
@@ -188,48 +159,3 @@ def _carried(name: str) -> str:
 
 def _last(value: Column | str) -> Column:
     return F.last(value, ignorenulls=True)
-
-
-def _sample_cuts(rows: DataFrame, place: Column, hot: HotKeys) -> tuple[list[str], list[int]]:
-    """The rows at which to cut the hot groups, in order and as JSON, and the hashes of crowded rows.
-
-    A row that is picked for two cuts is crowded: it has more exact copies than a slice should hold.
-    """
-    sample, per_slice = sample_slices(rows.where(hot.is_hot), hot.slice_rows)
-    picked = (
-        sample.select(hot.key, place.alias("cut"), F.xxhash64("*").alias("hash"))
-        .withColumn("position", F.row_number().over(Window.partitionBy(hot.key).orderBy("cut")))
-        .where(F.col("position") % per_slice == 0)
-        .agg(F.sort_array(F.collect_list(F.struct("cut", "hash"))).alias("cuts"))
-        .select(F.inline("cuts"))
-        .select(F.to_json("cut", _JSON_OPTIONS).alias("cut"), "hash")
-        .collect()
-    )
-    picks = Counter(picked)
-    return [row.cut for row in picks], [row.hash for row, times in picks.items() if times > 1]
-
-
-def _with_slice(rows: DataFrame, place: Column, cuts: Sequence[str]) -> DataFrame:
-    """Count the cuts at or before each row by binary search, with one projection per halving."""
-    rows = rows.withColumns({_SLICE: F.lit(0), "_place": place})
-    cut_list = ArrayType(rows.schema["_place"].dataType)
-    for level in reversed(range(len(cuts).bit_length())):
-        step = 2**level
-        midpoints = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_list, _JSON_OPTIONS)
-        upper_half = F.when(F.get(midpoints, _SLICE) <= F.col("_place"), 1).otherwise(0)
-        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + upper_half)
-    return rows.drop("_place")
-
-
-def _fold_copies(rows: DataFrame, hashes: Sequence[int]) -> DataFrame:
-    """No cut can part equal rows, so keep a crowded row's first copies and let one stand for the rest."""
-    crowded = F.xxhash64("*").isin(list(hashes))
-    copy_no, count = F.col(_COPY_NO), F.col(_COPIES)
-    folded = (
-        rows.where(crowded)
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias(_COPIES))
-        .withColumn(_COPY_NO, F.explode(F.sequence(F.lit(1), F.least(count, F.lit(_DISTINCT_COPIES)))))
-        .withColumn(_COPIES, F.when(copy_no == _DISTINCT_COPIES, count - copy_no + 1).otherwise(1))
-    )
-    return rows.where(~crowded).withColumns({_COPY_NO: F.lit(1), _COPIES: F.lit(1)}).unionByName(folded)

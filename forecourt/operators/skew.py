@@ -8,8 +8,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.session import materialize
+
 SMALL_TABLE_SETTING = "spark.forecourt.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 2 * 1024 * 1024
+DEFAULT_SMALL_TABLE_BYTES = 1024 * 1024
 
 # Slices are hashed to partitions, so they must be a good deal smaller than one to fill them evenly.
 SLICES_PER_PARTITION = 4
@@ -46,6 +48,11 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < limit
 
 
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Write out a computed table that is about to be sampled, unless it is too small to be."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Count the rows and sample their keys. That reads ``rows`` twice, so pass a stored table."""
     if is_small(rows):

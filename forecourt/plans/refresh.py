@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.features.billing import CHANGE, LAST_AMOUNT, STATUS, dealer_invoices, invoice_changes
 from forecourt.functions.dates import zoneless
 from forecourt.operators.joins import attach
+from forecourt.operators.skew import stored_if_large
 from forecourt.sources.versions import VersionedTable
 
 
@@ -22,10 +23,10 @@ def refresh_billing_changes(target: VersionedTable, billing: DataFrame, since: d
     A late invoice may fall anywhere in its dealer's history, so the dealer is the unit of work. Touched
     dealers are recomputed from ``billing`` alone, which makes a repeated refresh harmless.
     """
-    touched = billing.where(F.col("created_at") >= zoneless(since)).select("dealer_id").distinct()
+    touched = stored_if_large(billing.where(F.col("created_at") >= zoneless(since)).select("dealer_id").distinct())
     carried = attach(target.read(), touched, "dealer_id", "anti").withColumn("refreshed", F.lit(False))
-    redone = _changes(attach(dealer_invoices(billing), touched, "dealer_id", "semi"), refreshed=True)
-    target.replace(carried.unionByName(redone))
+    redone = stored_if_large(attach(dealer_invoices(billing), touched, "dealer_id", "semi"))
+    target.replace(carried.unionByName(_changes(redone, refreshed=True)))
 
 
 def _changes(invoices: DataFrame, refreshed: bool) -> DataFrame:

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.literals import json_literal
 from forecourt.operators.columns import union_by_name
+from forecourt.operators.joins import attach
+from forecourt.operators.skew import stored_if_large
 from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, FACT_DATES, quoted, row_id
+from forecourt.session import run_concurrently
 from forecourt.sources.tables import Tables
 
 # A fact is on time if the load of the night after its day brings it.
@@ -42,18 +45,23 @@ def column_completeness(tables: Tables) -> DataFrame:
 
 
 def repeated_keys(tables: Tables) -> DataFrame:
-    """The row ids that a fact table holds more than once. ``versions`` is 1 where they are plain copies."""
+    """The row ids that a fact table holds more than once. ``versions`` is 1 where they are plain copies.
+
+    Few ids repeat, so they are found from the id column alone and only their rows are compared in full.
+    """
 
     def versions(name: str) -> DataFrame:
-        rows = tables[name]
+        rows, key = tables[name], row_id(name)
+        repeated = rows.groupBy(key).count().where("count > 1").select(key)
         return (
-            rows.groupBy(*(column for column in rows.columns if column not in AUDIT_COLUMNS))
-            .agg(F.expr("count(*) AS copies"), F.expr("min(created_at) AS first"), F.expr("max(created_at) AS last"))
-            .selectExpr(f"'{name}' AS table_name", f"{row_id(name)} AS row_id", "copies", "first", "last")
+            attach(rows, stored_if_large(repeated), key, "semi")
+            .groupBy(*(column for column in rows.columns if column not in AUDIT_COLUMNS))
+            .agg(F.count("*").alias("copies"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+            .selectExpr(f"'{name}' AS table_name", f"{key} AS row_id", "copies", "first", "last")
         )
 
     return (
-        union_by_name(map(versions, FACT_DATES))
+        union_by_name(run_concurrently(tables["ads_data"].sparkSession, versions, FACT_DATES))
         .groupBy("table_name", "row_id")
         .agg(
             F.sum("copies").alias("row_count"),
@@ -61,7 +69,6 @@ def repeated_keys(tables: Tables) -> DataFrame:
             F.min("first").alias("first_loaded_at"),
             F.max("last").alias("last_loaded_at"),
         )
-        .where("row_count > 1")
     )
 
 

@@ -21,6 +21,12 @@ def receivables_aging(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS
     return revenue.receivables_aging(read_table(spark, folder, "billing_data"), as_of)
 
 
+def billing_contract_mismatches(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Months in which a dealer under contract wasn't billed, or one without a contract was."""
+    tables = read_tables(spark, folder)
+    return revenue.contract_mismatches(tables["dealer_master"], tables["billing_data"], as_of)
+
+
 def co_op_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each dealer's monthly co-op claims against what it was billed."""
     tables = read_tables(spark, folder)
@@ -39,6 +45,11 @@ def approx_billing_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.billing_quantiles(tables["billing_data"], dealer_realm_map(tables))
 
 
+def dealer_assignment_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rep and manager held each dealer, from when to when."""
+    return sales.assignment_periods(read_table(spark, folder, "dealer_rep_manager_mapping"))
+
+
 def low_billing_call_list(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each sales rep's ranked list of current dealers whose billing is below the realm's threshold."""
     return sales.low_billing_call_list(read_tables(spark, folder), as_of)
@@ -71,6 +82,11 @@ def ad_hits_by_photo_count(spark: SparkSession, folder: str, as_of: date = DEFAU
     return traffic.hits_by_photo_count(tables["ads_data"], tables["omniture_data"], dealer_realm_map(tables), as_of)
 
 
+def dealer_click_quality(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How many of each dealer's hits two to three months ago were redelivered or came from crawlers."""
+    return traffic.click_quality(read_table(spark, folder, "omniture_data"), as_of)
+
+
 def approx_dealer_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct shoppers per dealer, by month and over the trailing three months."""
     return traffic.dealer_visitors(read_table(spark, folder, "omniture_data"))

@@ -9,11 +9,12 @@ from forecourt import rules
 from forecourt.features.payments import payment_time
 from forecourt.functions.dates import is_recent, month_start, whole_days, year_month
 from forecourt.functions.labels import first_match
+from forecourt.functions.literals import json_literal
 from forecourt.functions.numbers import cents, money_total, total
 from forecourt.operators.groups import current_versions, sum_per_key, with_totals
 from forecourt.operators.hierarchy import find_roots
 from forecourt.operators.joins import attach
-from forecourt.periods import previous_month_end
+from forecourt.periods import month_ends, previous_month_end
 
 # Each band of open invoices with the greatest age, in days past the due date, that it holds.
 AGE_BANDS = {"not_due": 0, "in_grace": rules.GRACE_DAYS, "31_60": 60, "61_90": 90}
@@ -79,6 +80,36 @@ def receivables_aging(billing: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def contract_mismatches(dealers: DataFrame, billing: DataFrame, as_of: date, months: int = 12) -> DataFrame:
+    """The finished months of the last year in which a dealer's billing and its contract disagree.
+
+    A month is 'unbilled' if the contract covered all of it and nothing was charged, and 'outside_contract'
+    if the contract covered none of it and something was. Credit notes are no charge.
+    """
+    ends = month_ends(as_of, months)
+    charges = billing.where("invoice_amount > 0").where(F.to_date("invoice_date").between(ends[0].replace(day=1), ends[-1]))
+    totals = with_totals(
+        dealers.withColumn("month_end", F.explode(json_literal(ends, "array<date>"))),
+        ["dealer_id", "month_end"],
+        charges.select(
+            "dealer_id",
+            F.last_day(F.to_date("invoice_date")).alias("month_end"),
+            F.lit(1).alias("invoices"),
+            cents("invoice_amount").alias("billed"),
+        ),
+    )
+    findings = {
+        "unbilled": "invoices = 0 AND signup_date <= month_start AND coalesce(cancel_date > month_end, true)",
+        "outside_contract": "invoices > 0 AND (signup_date > month_end OR cancel_date < month_start)",
+    }
+    return (
+        totals.withColumn("month_start", month_start("month_end"))
+        .withColumn("finding", first_match((F.expr(condition), name) for name, condition in findings.items()))
+        .where("finding IS NOT NULL")
+        .selectExpr("dealer_id", "month_start", "finding", "invoices", "billed / 100 AS billed")
+    )
+
+
 def co_op_monthly_totals(claims: DataFrame, billing: DataFrame) -> DataFrame:
     """Each dealer's co-op claims per month, set against what it was billed in that month."""
     keys = ["dealer_id", "co_op_year", "co_op_month"]

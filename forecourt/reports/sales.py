@@ -14,6 +14,7 @@ from forecourt.functions.numbers import cents, total
 from forecourt.operators.columns import union_by_name
 from forecourt.operators.joins import salted_join
 from forecourt.operators.ordering import OrderedGroups
+from forecourt.operators.skew import HotKeys, find_hot_keys
 from forecourt.session import materialize
 from forecourt.sources.tables import Tables
 
@@ -25,6 +26,25 @@ def assignments_on(mapping: DataFrame, day: date) -> DataFrame:
     return latest.select("dealer_id", "latest.rep_id", "latest.manager_id")
 
 
+def assignment_periods(mapping: DataFrame) -> DataFrame:
+    """Each unbroken period for which one rep and manager held a dealer. The current one has no ``valid_to``.
+
+    The mapping only lists first days, with repeats and with rivals for the same day. It is reduced to one
+    assignment per dealer and day first, so the calendar bounds the window.
+    """
+    days = (
+        mapping.dropna(subset=["dealer_id", "assigned_date"])
+        .groupBy("dealer_id", F.col("assigned_date").alias("valid_from"))
+        .agg(F.max(F.struct("rep_id", "manager_id")).alias("holder"))
+    )
+    history = Window.partitionBy("dealer_id").orderBy("valid_from")
+    return (
+        days.withColumn("unchanged", F.equal_null("holder", F.lag("holder").over(history)))
+        .where("NOT unchanged")
+        .select("dealer_id", "holder.*", "valid_from", F.date_sub(F.lead("valid_from").over(history), 1).alias("valid_to"))
+    )
+
+
 def low_billing_call_list(tables: Tables, as_of: date) -> DataFrame:
     """Each rep's current dealers whose billing is low, ranked by how far it is below the threshold."""
     shortfall = cents(by_realm(rules.BILLING_THRESHOLDS) - F.col("standing_amount")) / 100
@@ -36,11 +56,14 @@ def low_billing_call_list(tables: Tables, as_of: date) -> DataFrame:
         .select("dealer_id", "realm_id", "standing_amount", F.negative(shortfall).alias("surplus"))
         .join(assignments_on(tables["dealer_rep_manager_mapping"], as_of), "dealer_id", "left")
     )
-    ranked = OrderedGroups.of(calls, "rep_id", ["surplus", "dealer_id"]).with_row_number("call_rank").rows()
-    for role in ("rep", "manager"):
-        names = tables[f"{role}_master"].selectExpr(f"{role}_id", f"name AS {role}_name").dropna(subset=f"{role}_id")
-        ranked = salted_join(ranked, names, f"{role}_id", "left", facts_like=calls)
-    return ranked.selectExpr(
+    lists = OrderedGroups.of(calls, "rep_id", ["surplus", "dealer_id"]).with_row_number("call_rank")
+
+    def named(rows: DataFrame, role: str, hot: HotKeys) -> DataFrame:
+        names = tables[f"{role}_master"].where(F.isnotnull(hot.key)).selectExpr(hot.key, f"name AS {role}_name")
+        return salted_join(rows, names, hot.key, "left", hot)
+
+    with_reps = named(lists.rows(), "rep", lists.hot_keys)
+    return named(with_reps, "manager", find_hot_keys(calls, "manager_id")).selectExpr(
         "dealer_id",
         "realm_id",
         "standing_amount AS last_amount",

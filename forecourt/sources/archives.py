@@ -1,6 +1,5 @@
 """Open the landing area's ZIP archives on the executors."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.operators.columns import select_existing
 from forecourt.sources import unzip
 from forecourt.sources.landing import is_archive
 
@@ -43,7 +43,7 @@ def text_blocks(objects: DataFrame, wanted: unzip.TableFilter | None = None) ->
     return blocks.repartition(*MEMBER_KEY, "first_record_no")
 
 
-def _map_archives(objects: DataFrame, read: Callable, columns: str) -> DataFrame:
+def _map_archives(objects: DataFrame, read: unzip.ArchiveReader, columns: str) -> DataFrame:
     schema = StructType.fromDDL(f"{_ORIGIN_SCHEMA}, {columns}")
-    archives = objects.where(is_archive()).select("object_key", "last_modified", "content")
+    archives = select_existing(objects.where(is_archive()), ["object_key", "last_modified", "content", "location"])
     return archives.mapInArrow(partial(unzip.map_archives, read=read, schema=to_arrow_schema(schema)), schema)

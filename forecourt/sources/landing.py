@@ -3,26 +3,38 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.sources.parts import qualified_uri
+from forecourt.operators.columns import union_by_name
+from forecourt.sources.parts import qualified_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Spark can't hold a value of 2 GB, and long before that it is wasteful to.
+MAX_INLINE_BYTES = 512 * 1024 * 1024
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder or bucket as a landing object, keyed by its path below that folder.
 
-    Spark passes over empty files and names that start with '.' or '_', and reads at most 2 GB per file.
+def read_landing_folder(
+    spark: SparkSession, folder: str, pattern: str = "", max_inline_bytes: int = MAX_INLINE_BYTES
+) -> DataFrame:
+    """The files under a folder or bucket as landing objects, keyed by their path below that folder.
+
+    ``pattern`` is a glob such as '*/2024-06-14' that picks files or subfolders. A very large file has a
+    ``location`` in place of its ``content``, and is streamed from there through PyArrow's file systems.
+    Spark passes over empty files and names that start with '.' or '_'.
     """
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    return _as_objects(files, folder)
+    files = spark.read.load(f"{folder.rstrip('/')}/{pattern}", format="binaryFile", recursiveFileLookup=True)
+    return _as_objects(files, folder, max_inline_bytes)
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The same objects as a stream that picks up each new file once."""
-    files = spark.readStream.load(
-        folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    )
-    return _as_objects(files, folder)
+    files = stream_files(spark, folder, "binaryFile", _BINARY_FILE_SCHEMA, files_per_batch)
+    return _as_objects(files, folder, MAX_INLINE_BYTES)
+
+
+def stream_files(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
+    """Stream every file that appears under a folder. By default Spark would skip those dated over a week back."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.load(folder, file_format, schema, **options)
 
 
 def is_archive() -> Column:
@@ -32,23 +44,25 @@ def is_archive() -> Column:
 
 def manifest(objects: DataFrame) -> DataFrame:
     """List every object with its size and the segments of its key, empty ones included."""
+    size = F.col("size_bytes") if "size_bytes" in objects.columns else F.octet_length("content")
     segments = F.split("object_key", "/")
     return objects.select(
         "object_key",
         "last_modified",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        size.cast("bigint").alias("size_bytes"),
         segments.alias("path_segments"),
         F.element_at(segments, -1).alias("file_name"),
         is_archive().alias("is_archive"),
     )
 
 
-def _as_objects(files: DataFrame, folder: str) -> DataFrame:
-    prefix = qualified_uri(files.sparkSession, folder).rstrip("/") + "/"
-    encoded_key = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
-    arrival = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    return files.select(
-        F.url_decode(F.replace(encoded_key, F.lit("+"), F.lit("%2B"))).alias("object_key"),
-        arrival.alias("last_modified"),
-        "content",
-    )
+def _as_objects(files: DataFrame, folder: str, max_inline_bytes: int) -> DataFrame:
+    prefix = qualified_path(files.sparkSession, folder).rstrip("/") + "/"
+    origin = [
+        f"substr(path, {len(prefix) + 1}) AS object_key",
+        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(modificationTime) AS last_modified",
+        "length AS size_bytes",
+    ]
+    inline = F.col("length") <= max_inline_bytes
+    in_place = files.where(~inline).selectExpr(*origin, "path AS location")
+    return union_by_name([files.where(inline).selectExpr(*origin, "content"), in_place])

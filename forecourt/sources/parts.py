@@ -5,6 +5,7 @@ So readers never see half a write, and a job that is run again skips what it has
 renamed or overwritten, which makes this as safe on an object store as on HDFS.
 """
 
+import re
 import uuid
 from collections.abc import Iterable
 from posixpath import basename, dirname
@@ -24,14 +25,20 @@ class PartFolder:
         self._schema = schema
         self._written: dict[str, StructType] = {}
 
-    def finished(self) -> dict[str, str]:
-        """The path of each finished part by label, in label order."""
-        paths = sorted(map(dirname, list_paths(self.spark, f"{self.path}/*/_SUCCESS")))
+    def finished(self, labels: str = "*") -> dict[str, str]:
+        """The path of each finished part whose label matches a glob pattern, in label order."""
+        paths = sorted(map(dirname, list_paths(self.spark, f"{self.path}/{labels}.*/_SUCCESS")))
         return {basename(path).rpartition(".")[0]: path for path in paths}
 
+    def find(self, label: str) -> str | None:
+        """The path of the part with this label, if it is finished."""
+        return self.finished(label).get(label)
+
     def write(self, label: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write a part unless one with this label is finished already, and return its path."""
-        if done := self.finished().get(label):
+        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", label):
+            raise ValueError(f"{label!r} can't name a folder: use letters, digits, '-' and '_'")
+        if done := self.find(label):
             return done
         path = f"{self.path}/{label}.{uuid.uuid4().hex[:12]}"
         rows.write.option(_MARK_SUCCESS, "true").parquet(path, partitionBy=partition_by)
@@ -71,10 +78,10 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The full, percent-encoded URI of a path, as Spark's file metadata spells it."""
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """An existing path with its scheme, as Spark spells it."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getPath().toUri().toString()
+    return file_system.getFileStatus(location).getPath().toString()
 
 
 def _locate(spark: SparkSession, path: str):

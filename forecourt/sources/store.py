@@ -64,7 +64,7 @@ class FileStore:
 
     def has_load(self, table: str, load_id: str) -> bool:
         """Whether the table has taken a load's rows."""
-        return load_id in self._folder(table).finished()
+        return self._folder(table).find(load_id) is not None
 
     def read(self, table: str) -> DataFrame:
         """Scan a table. A declared table that nothing was loaded into is empty."""

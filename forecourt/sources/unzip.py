@@ -10,9 +10,14 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import quote
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+ArchiveReader = Callable[[ZipFile], Iterable[dict]]
+"""Turns an open archive into rows."""
 
 TableFilter = Callable[[str], bool]
 """Tells by its table name whether a member is wanted."""
@@ -20,6 +25,7 @@ TableFilter = Callable[[str], bool]
 # Blocks are kept small because Spark's Parquet reader holds some thousand rows in memory at once.
 BLOCK_CHARS = 32 * 1024
 _ROWS_PER_BATCH = 512
+_FETCH_BYTES = 8 * 1024 * 1024
 
 # What the standard library raises on damaged, encrypted or undecodable content.
 _DAMAGE = (
@@ -38,14 +44,12 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _ALL_QUOTES_CLOSED = re.compile(rf"{_FIELD}(?:,{_FIELD})*+")
 
 
-def map_archives(
-    batches: Iterable[pa.RecordBatch], read: Callable[[ZipFile], Iterable[dict]], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def map_archives(batches: Iterable[pa.RecordBatch], read: ArchiveReader, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Turn each archive into the rows that ``read`` gives, or into a fault of member 0 if it won't open."""
     rows = []
     for batch in batches:
         for archive in batch.to_pylist():
-            for row in _read_archive(archive.pop("content"), read):
+            for row in _read_archive(archive.pop("content"), archive.pop("location", None), read):
                 rows.append(archive | row)
                 if len(rows) == _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, schema)
@@ -69,7 +73,8 @@ def digests(archive: ZipFile) -> Iterator[dict]:
     for entry, member in _members(archive):
         try:
             with archive.open(entry) as stream:
-                yield member | {"digest": hashlib.file_digest(stream, "sha256").digest(), "size_bytes": stream.tell()}
+                digest = hashlib.file_digest(stream, "sha256").digest()
+                yield member | {"digest": digest, "size_bytes": stream.tell()}
         except _DAMAGE as error:
             yield member | _fault("malformed", error)
 
@@ -95,12 +100,32 @@ def table_name(entry_name: str) -> str | None:
     return entry_name.replace(".csv", "") if entry_name.endswith(".csv") else None
 
 
-def _read_archive(content: bytes, read: Callable[[ZipFile], Iterable[dict]]) -> Iterable[dict]:
-    try:
-        archive = ZipFile(io.BytesIO(content))
-    except _DAMAGE as error:
-        return [{"member_no": 0} | _fault("unreadable", error)]
-    return read(archive)
+class StorageFailure(Exception):
+    """A file couldn't be fetched. That fails the task, which Spark retries, and not the archive."""
+
+
+class _StoredFile(io.BufferedReader):
+    """An archive that is read where it lies."""
+
+    def __init__(self, location: str):
+        file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(location, safe="/:@")))
+        super().__init__(file_system.open_input_file(path), _FETCH_BYTES)
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+
+
+def _read_archive(content: bytes | None, location: str | None, read: ArchiveReader) -> Iterator[dict]:
+    with _StoredFile(location) if location else io.BytesIO(content) as source:
+        try:
+            archive = ZipFile(source)
+        except _DAMAGE as error:
+            yield {"member_no": 0} | _fault("unreadable", error)
+        else:
+            yield from read(archive)
 
 
 def _members(archive: ZipFile) -> Iterator[tuple[ZipInfo, dict]]:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from forecourt.ingest import journal
 from forecourt.ingest.load import Load
 from forecourt.operators.groups import sum_per_key
+from forecourt.schemas import LANDING_COLUMNS
 from forecourt.sources.landing import is_archive
 from forecourt.sources.store import FileStore
+from forecourt.sources.tables import LANDING_TABLE
 from forecourt.streaming.job import StreamingJob
 
 
@@ -19,6 +21,9 @@ class ContinuousLoad(StreamingJob):
     same store need different names.
     """
 
+    TABLE = LANDING_TABLE
+    COLUMNS = tuple(LANDING_COLUMNS)
+
     def __init__(self, store: FileStore, name: str = "landing", run_ts: datetime | None = None):
         super().__init__(f"{store.root}/streams/{name}")
         self._store = store
@@ -35,7 +40,7 @@ class ContinuousLoad(StreamingJob):
         journal.archive_audit(self._store).add(load.load_id, run_ts, outcomes)
 
     def read(self) -> DataFrame:
-        return journal.archive_audit(self._store).read().drop("run_ts")
+        return journal.archive_audit(self._store).read(f"{self._name}-[0-9]*").drop("run_ts")
 
 
 def archive_outcomes(archives: DataFrame, report: DataFrame) -> DataFrame:

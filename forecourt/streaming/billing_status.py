@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.features.billing import INVOICE_ORDER, LAST_AMOUNT, STATUS, change_status, dealer_invoices, is_low
+from forecourt.features.billing import (
+    INVOICE_ORDER,
+    LAST_AMOUNT,
+    STATUS,
+    amount_change,
+    change_status,
+    dealer_invoices,
+    is_low,
+)
 from forecourt.functions.labels import flag
-from forecourt.functions.numbers import or_zero
+from forecourt.functions.sorting import nulls_last
 from forecourt.operators.groups import with_totals
-from forecourt.operators.ordering import OrderedGroups, nulls_last
+from forecourt.operators.ordering import OrderedGroups
+from forecourt.operators.skew import stored_if_large
 from forecourt.streaming.job import StreamingJob
 from forecourt.streaming.upserts import UpsertTable
 
@@ -20,6 +29,9 @@ class BillingStatus(StreamingJob):
     earlier can matter again. Only this *tail*, usually two or three invoices, is stored and reordered.
     """
 
+    TABLE = "billing_data"
+    COLUMNS = ("dealer_id", *INVOICE_ORDER)
+
     def __init__(self, spark: SparkSession, path: str, realm_map: DataFrame):
         super().__init__(path)
         self._realm_map = realm_map
@@ -60,12 +72,12 @@ class BillingStatus(StreamingJob):
 
 def history_tails(invoices: DataFrame) -> DataFrame:
     """Each dealer's distinct invoices from the one before its last non-decrease on, with their change."""
-    place = nulls_last(INVOICE_ORDER)
-    change = or_zero(F.col("invoice_amount") - F.col("previous.invoice_amount"))
+    previous = dict(zip(["previous_date", "previous_no", "previous_amount"], INVOICE_ORDER))
+    place, change = nulls_last(INVOICE_ORDER), amount_change()
     history = (
-        OrderedGroups.of(invoices, "dealer_id", INVOICE_ORDER)
-        .with_previous("previous", place)
-        .with_final(F.coalesce("previous", place), {"tail_start": change >= 0})
+        OrderedGroups.of(stored_if_large(invoices), "dealer_id", INVOICE_ORDER)
+        .with_previous(**previous)
+        .with_final(F.least(nulls_last(list(previous), INVOICE_ORDER), place), tail_start=change >= 0)
     )
     repeated = F.count("*") > 1
     return (

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.schemas import Columns, ddl
+from forecourt.sources.landing import stream_files
 from forecourt.sources.parts import list_paths
 
 
 def read_feed(spark: SparkSession, folder: str, columns: Columns, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under a folder, each file once."""
-    reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return stream_files(spark, folder, "parquet", ddl(columns), files_per_batch)
 
 
 def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:

@@ -1,6 +1,8 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,12 @@ class StreamingJob(ABC):
     that id, so starting one again with the same path loses and doubles nothing.
     """
 
+    TABLE: ClassVar[str]
+    """The table whose new rows the job takes."""
+
+    COLUMNS: ClassVar[Sequence[str]]
+    """The columns of that table that it needs."""
+
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 

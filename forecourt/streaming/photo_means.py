@@ -18,11 +18,15 @@ class AdPhotoMeans(StreamingJob):
     """Mean photos per qualifying ad for one reporting date, counting only each ad's newest version.
 
     A newer version is added to its dealer's totals and the one that it replaces is taken out of its own
-    dealer's. So a correction costs the same for a national dealer as for any other.
+    dealer's. So a correction costs the same for a national dealer as for any other. Totals only hold for
+    their reporting date, so each date has a folder of its own.
     """
 
+    TABLE = "ads_data"
+    COLUMNS = ("ad_id", "created_at", "dealer_id", "photo_count", "create_date")
+
     def __init__(self, spark: SparkSession, path: str, realm_map: DataFrame, as_of: date):
-        super().__init__(path)
+        super().__init__(f"{path.rstrip('/')}/as_of={as_of}")
         self._ruled_dealers = realm_map.where(has_photo_rule())
         self._as_of = as_of
         self._ads = UpsertTable(

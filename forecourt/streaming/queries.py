@@ -8,10 +8,11 @@ from forecourt.features.queries import dealer_realm_map
 from forecourt.periods import DEFAULT_AS_OF, midnight
 from forecourt.session import materialize, scratch_folder
 from forecourt.sources.store import FileStore
-from forecourt.sources.tables import LANDING_TABLE, read_table
+from forecourt.sources.tables import read_table
 from forecourt.streaming.archives import ContinuousLoad
 from forecourt.streaming.billing_status import BillingStatus
 from forecourt.streaming.feeds import replay
+from forecourt.streaming.job import StreamingJob
 from forecourt.streaming.photo_means import AdPhotoMeans
 from forecourt.streaming.sessions import VisitorSessions
 from forecourt.streaming.totals import ActivityWindows, DailyHits
@@ -24,31 +25,31 @@ def stream_ingest_archives(
 ) -> DataFrame:
     """Load archives batch by batch, each exactly once, and report each archive's outcome."""
     job = ContinuousLoad(FileStore(spark, scratch_folder(spark, "store")), run_ts=midnight(as_of))
-    return job.catch_up(_replay(spark, folder, LANDING_TABLE, batches))
+    return _replay_into(job, spark, folder, batches)
 
 
 def stream_web_hits_daily(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Daily web hit counts per dealer and realm, with and without redelivered hits."""
     job = DailyHits(spark, scratch_folder(spark, "daily-hits"), _stored_realm_map(spark, folder))
-    return job.catch_up(_replay(spark, folder, "omniture_data", batches))
+    return _replay_into(job, spark, folder, batches)
 
 
 def stream_activity_windows(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Each dealer's portal visits and time spent over sliding 90-day windows."""
     job = ActivityWindows(spark, scratch_folder(spark, "activity-windows"))
-    return job.catch_up(_replay(spark, folder, "dealer_activity", batches))
+    return _replay_into(job, spark, folder, batches)
 
 
 def stream_visitor_sessions(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Web hits grouped into shoppers' visits to each dealer."""
     job = VisitorSessions(spark, scratch_folder(spark, "visitor-sessions"))
-    return job.catch_up(_replay(spark, folder, "omniture_data", batches))
+    return _replay_into(job, spark, folder, batches)
 
 
 def stream_billing_status(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Each dealer's current billing status and low-billing flag."""
     job = BillingStatus(spark, scratch_folder(spark, "billing-status"), _stored_realm_map(spark, folder))
-    return job.catch_up(_replay(spark, folder, "billing_data", batches))
+    return _replay_into(job, spark, folder, batches)
 
 
 def stream_ad_photo_means(
@@ -56,11 +57,12 @@ def stream_ad_photo_means(
 ) -> DataFrame:
     """Each dealer's photo indicator over the newest version of each ad."""
     job = AdPhotoMeans(spark, scratch_folder(spark, "photo-means"), _stored_realm_map(spark, folder), as_of)
-    return job.catch_up(_replay(spark, folder, "ads_data", batches))
+    return _replay_into(job, spark, folder, batches)
 
 
-def _replay(spark: SparkSession, folder: str, table: str, batches: int) -> DataFrame:
-    return replay(read_table(spark, folder, table), scratch_folder(spark, "feed"), batches)
+def _replay_into(job: StreamingJob, spark: SparkSession, folder: str, batches: int) -> DataFrame:
+    history = read_table(spark, folder, job.TABLE).select(*job.COLUMNS)
+    return job.catch_up(replay(history, scratch_folder(spark, "feed"), batches))
 
 
 def _stored_realm_map(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,13 +17,16 @@ class VisitorSessions(StreamingJob):
     stored sessions are the state: a late hit extends one or unites two, and only its visitor is rewritten.
     """
 
+    TABLE = "omniture_data"
+    COLUMNS = (*_VISITOR, "hit_date")
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         columns = "dealer_id bigint, visitor_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, hits bigint"
         self._sessions = UpsertTable(spark, f"{self.path}/sessions", _VISITOR, columns)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select(*_VISITOR, "hit_date").dropna()
+        return arrivals.select(*self.COLUMNS).dropna()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         pieces = session_pieces(batch).unionByName(self._sessions.lookup(batch, batch_id))

@@ -12,6 +12,8 @@ from forecourt.streaming.upserts import UpsertTable
 class DailyHits(StreamingJob):
     """Web hits per dealer and day, both with and without hits that were delivered again."""
 
+    TABLE = "omniture_data"
+    COLUMNS = ("id", "dealer_id", "hit_date")
     KEYS = ("dealer_id", "hit_day")
 
     def __init__(self, spark: SparkSession, path: str, realm_map: DataFrame):
@@ -39,6 +41,9 @@ class DailyHits(StreamingJob):
 class ActivityWindows(StreamingJob):
     """Each dealer's portal visits and time spent over 90-day windows that start every 30 days."""
 
+    TABLE = "dealer_activity"
+    COLUMNS = ("dealer_id", "date", "total_visits", "total_time_spend")
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         columns = "dealer_id bigint, window_start date, window_end date, row_count bigint, visits bigint, time_spent bigint"

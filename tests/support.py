@@ -4,7 +4,7 @@ import io
 import math
 import warnings
 import zipfile
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 
 import duckdb
@@ -52,7 +52,18 @@ def assert_same_rows(actual, expected):
     actual, expected = sorted(actual, key=order), sorted(expected, key=order)
     for left, right in zip(actual, expected):
         assert len(left) == len(right) and all(map(same, left, right)), f"got {left}, expected {right}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"extra {actual[len(expected):][:5]}, lacking {expected[len(actual):][:5]}"
+
+
+def plan_of(table):
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
+def files_under(folder):
+    """Every file below a folder, with the time of its last change."""
+    return {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
 def duckdb_over(folder):
