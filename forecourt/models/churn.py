@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.features.billing import is_low
 from forecourt.features.dimensions import dealers_with_realm, has_cancelled, under_contract
 from forecourt.features.payments import paid_late
-from forecourt.functions.labels import flag
+from forecourt.functions.labels import first_match, flag
 from forecourt.functions.literals import json_literal
 from forecourt.functions.numbers import cents, money_total
 from forecourt.models.logistic import LogisticModel, fit_logistic
