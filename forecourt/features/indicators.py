@@ -80,6 +80,7 @@ def health_index(tables: Tables, as_of: date) -> DataFrame:
     )
     scored = rows.where(F.isnotnull(value)).join(F.broadcast(peers), ["realm_id", "parameter_name"])
     index, loss = F.col("health_index"), F.round((1 - score) * F.col("weight"), 9)
+    band = first_match([(index >= HEALTHY_FROM, "healthy"), (index >= WATCH_FROM, "watch")], "at_risk")
     return (
         scored.withColumn("loss", loss)
         .groupBy("dealer_id", "realm_id")
@@ -88,7 +89,7 @@ def health_index(tables: Tables, as_of: date) -> DataFrame:
             F.count("*").alias("indicators"),
             F.expr("max(IF(loss > 0, struct(loss, parameter_name), NULL)).parameter_name AS weakest_parameter"),
         )
-        .withColumn("health_band", first_match([(index >= HEALTHY_FROM, "healthy"), (index >= WATCH_FROM, "watch")], "at_risk"))
+        .withColumn("health_band", band)
     )
 
 

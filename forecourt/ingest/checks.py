@@ -32,7 +32,9 @@ def schema_drift(objects: DataFrame, declared: Mapping[str, Columns] = DECLARED_
     An absent column is loaded as null. The other two problems fail the member.
     """
     findings = """concat(
-        zip_with(header, misfits, (name, bad) -> (name, IF(map_contains_key(types, name), 'bad_value', 'unexpected'), bad)),
+        zip_with(
+            header, misfits, (name, bad) -> (name, IF(map_contains_key(types, name), 'bad_value', 'unexpected'), bad)
+        ),
         transform(array_except(map_keys(types), header), name -> (name, 'absent', 0 AS bad))
     )"""
     blocks = checkpoint(checked_blocks(objects, declared, lambda name: name in declared).drop("records"))

@@ -10,6 +10,7 @@ from forecourt.ingest import journal
 from forecourt.ingest.load import Load
 from forecourt.operators.columns import union_by_name
 from forecourt.operators.ordering import sort_global
+from forecourt.sources.archives import ARRIVAL_ORDER
 
 
 def run_logged(load: Load, objects: DataFrame, quarantine: bool = False) -> DataFrame:
@@ -27,7 +28,7 @@ def run_logged(load: Load, objects: DataFrame, quarantine: bool = False) -> Data
 def log_entries(audit: DataFrame, log_name: str, started: datetime, ended: datetime) -> DataFrame:
     """A load's failures, newest first, followed by its start and end time."""
     failures = audit.where("status = 'failed'").selectExpr(
-        "0 AS section", "'failure' AS kind", "last_modified", "object_key", "member_no", "table_name", "error AS message"
+        "0 AS section", "'failure' AS kind", *ARRIVAL_ORDER, "table_name", "error AS message"
     )
     times = [
         {"section": section, "kind": kind, "message": f"{kind} : {moment:%Y-%m-%d %H:%M:%S.%f}"}
@@ -36,7 +37,7 @@ def log_entries(audit: DataFrame, log_name: str, started: datetime, ended: datet
     closing = audit.sparkSession.range(0, 1, numPartitions=1).select(
         F.inline(json_literal(times, "array<struct<section: int, kind: string, message: string>>"))
     )
-    order = [F.asc("section"), F.desc("last_modified"), F.desc("object_key"), F.desc("member_no")]
+    order = [F.asc("section"), *map(F.desc, ARRIVAL_ORDER)]
     return sort_global(union_by_name([failures, closing]), order).select(
         F.lit(log_name).alias("log_name"),
         F.col("row_no").alias("entry_no"),

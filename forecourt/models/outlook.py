@@ -31,7 +31,8 @@ def status_outlook(billing: DataFrame, realm_map: DataFrame, invoices_ahead: int
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in pairs))
         .select("realm_id", F.expr(_matrix(_one_step_chance)).alias("step"))
     )
-    next_power = _matrix(lambda i, j: " + ".join(f"element_at(powers, -1)[{i}][{k}] * step[{k}][{j}]" for k in _INDICES))
+    latest = "element_at(powers, -1)"
+    next_power = _matrix(lambda i, j: " + ".join(f"{latest}[{i}][{k}] * step[{k}][{j}]" for k in _INDICES))
     powers = (
         f"aggregate(array_repeat(0, {invoices_ahead - 1}), CAST(array(step) AS array<array<array<double>>>), "
         f"(powers, _) -> array_append(powers, {next_power}))"

@@ -47,7 +47,8 @@ def _standardised_point(dealers: DataFrame) -> Column | None:
 def _fit_centres(points: DataFrame, wanted: int) -> list[Point]:
     """Centres that each have a dealer nearest to them: ``wanted`` many, if there are that many points."""
     kmeans = KMeans(k=wanted, seed=0, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
-    centres = [c.tolist() for c in kmeans.fit(points.select(array_to_vector("point").alias("features"))).clusterCenters()]
+    fitted = kmeans.fit(points.select(array_to_vector("point").alias("features")))
+    centres = [centre.tolist() for centre in fitted.clusterCenters()]
     while True:
         # Among many equal points k-means can leave a segment empty. The worst-served point then founds one.
         farthest = (

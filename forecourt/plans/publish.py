@@ -30,7 +30,11 @@ NEEDED_COLUMNS = {
     "dealer_master": ["dealer_id", "realm_name", "category_name"],
     "omniture_data": ["dealer_id", "hit_date"],
     "co_op_data": ["co_op_date"],
-    **{name: DECLARED_TABLES[name] for name in ["realm_type", "category", "ads_data", "dealer_activity", "billing_data"]},
+    "realm_type": DECLARED_TABLES["realm_type"],
+    "category": DECLARED_TABLES["category"],
+    "ads_data": DECLARED_TABLES["ads_data"],
+    "dealer_activity": DECLARED_TABLES["dealer_activity"],
+    "billing_data": DECLARED_TABLES["billing_data"],
 }
 
 

@@ -87,7 +87,8 @@ def contract_mismatches(dealers: DataFrame, billing: DataFrame, as_of: date, mon
     if the contract covered none of it and something was. Credit notes are no charge.
     """
     ends = month_ends(as_of, months)
-    charges = billing.where("invoice_amount > 0").where(F.to_date("invoice_date").between(ends[0].replace(day=1), ends[-1]))
+    in_span = F.to_date("invoice_date").between(ends[0].replace(day=1), ends[-1])
+    charges = billing.where(in_span & (F.col("invoice_amount") > 0))
     totals = with_totals(
         dealers.withColumn("month_end", F.explode(json_literal(ends, "array<date>"))),
         ["dealer_id", "month_end"],
@@ -134,9 +135,9 @@ def co_op_monthly_totals(claims: DataFrame, billing: DataFrame) -> DataFrame:
 def ownership_groups(dealers: DataFrame, billing: DataFrame, as_of: date) -> DataFrame:
     """Each dealer's top owner, and the size and recent billing of that owner's whole group."""
     members = find_roots(dealers, "dealer_id", "parent_dealer_id").withColumnRenamed("root", "root_dealer_id")
-    recent = billing.where(is_recent("invoice_date", as_of)).select("dealer_id", cents("invoice_amount").alias("billed"))
+    recent = billing.where(is_recent("invoice_date", as_of))
     groups = (
-        with_totals(members, ["dealer_id"], recent)
+        with_totals(members, ["dealer_id"], recent.select("dealer_id", cents("invoice_amount").alias("billed")))
         .groupBy("root_dealer_id")
         .agg(F.count("*").alias("group_dealers"), (total("billed") / 100).alias("group_billed"))
     )

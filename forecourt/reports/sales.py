@@ -41,7 +41,8 @@ def assignment_periods(mapping: DataFrame) -> DataFrame:
     return (
         days.withColumn("unchanged", F.equal_null("holder", F.lag("holder").over(history)))
         .where("NOT unchanged")
-        .select("dealer_id", "holder.*", "valid_from", F.date_sub(F.lead("valid_from").over(history), 1).alias("valid_to"))
+        .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(history), 1))
+        .select("dealer_id", "holder.*", "valid_from", "valid_to")
     )
 
 
@@ -117,7 +118,11 @@ def _credited_days(billing: DataFrame, mapping: DataFrame) -> DataFrame:
         union_by_name([invoices, handovers])
         .where(F.isnotnull("day"))
         .groupBy("dealer_id", "day")
-        .agg(F.count("invoice").alias("invoices"), F.sum("billed").alias("billed"), F.max("assignment").alias("assignment"))
+        .agg(
+            F.count("invoice").alias("invoices"),
+            F.sum("billed").alias("billed"),
+            F.max("assignment").alias("assignment"),
+        )
     )
     in_force = F.last("assignment", ignorenulls=True).over(Window.partitionBy("dealer_id").orderBy("day"))
     return (

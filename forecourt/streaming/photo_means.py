@@ -46,7 +46,8 @@ class AdPhotoMeans(StreamingJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         known = self._ads.lookup(batch, batch_id).selectExpr("ad_id", "version AS replaced")
         newest = batch.groupBy("ad_id").agg(F.max("version").alias("version"))
-        changed = self._ads.upsert(batch_id, newest.join(known, "ad_id", "left").where("replaced IS NULL OR version > replaced"))
+        newer = newest.join(known, "ad_id", "left").where("replaced IS NULL OR version > replaced")
+        changed = self._ads.upsert(batch_id, newer)
 
         added = photo_counts(changed.select("version.*"), self._as_of)
         deltas = added.unionByName(photo_counts(changed.select("replaced.*"), self._as_of, weight=-1))

@@ -22,7 +22,9 @@ class VisitorSessions(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        columns = "dealer_id bigint, visitor_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, hits bigint"
+        columns = (
+            "dealer_id bigint, visitor_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, hits bigint"
+        )
         self._sessions = UpsertTable(spark, f"{self.path}/sessions", _VISITOR, columns)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -43,7 +45,11 @@ def session_pieces(hits: DataFrame) -> DataFrame:
     """
     return (
         hits.groupBy(*_VISITOR, F.window("hit_date", f"{GAP_MINUTES} minutes"))
-        .agg(F.min("hit_date").alias("session_start"), F.max("hit_date").alias("session_end"), F.count("*").alias("hits"))
+        .agg(
+            F.min("hit_date").alias("session_start"),
+            F.max("hit_date").alias("session_end"),
+            F.count("*").alias("hits"),
+        )
         .drop("window")
     )
 
@@ -57,6 +63,10 @@ def unite_sessions(pieces: DataFrame) -> DataFrame:
         pieces.withColumn("starts_anew", starts_anew)
         .withColumn("session_no", F.count_if("starts_anew").over(in_order))
         .groupBy(*_VISITOR, "session_no")
-        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("hits").alias("hits"))
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("hits").alias("hits"),
+        )
         .drop("session_no")
     )

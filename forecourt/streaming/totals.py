@@ -46,7 +46,9 @@ class ActivityWindows(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        columns = "dealer_id bigint, window_start date, window_end date, row_count bigint, visits bigint, time_spent bigint"
+        columns = (
+            "dealer_id bigint, window_start date, window_end date, row_count bigint, visits bigint, time_spent bigint"
+        )
         self._windows = UpsertTable(spark, f"{self.path}/windows", ["dealer_id", "window_start"], columns)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:

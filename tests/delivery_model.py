@@ -106,7 +106,7 @@ class Member:
         """Fill in the records, each as a dict of the fields that aren't missing."""
         try:
             self.content = archive.read(entry)
-            header, *rows = parse_csv(self.content.decode("utf-8").removeprefix("﻿"))
+            header, *rows = parse_csv(self.content.decode("utf-8").removeprefix("\ufeff"))
         except (zipfile.BadZipFile, ValueError):
             return self
         usable_names = set(header) - {"", *AUDIT_COLUMNS}

@@ -89,7 +89,8 @@ def test_run_log(spark, folder):
 def test_repeat_run(spark, folder):
     deliveries = read_deliveries(folder)
     sizes = {table: len(deliveries.kept(table)) for table in deliveries.loaded_tables}
-    expected = [(RUN_TS + timedelta(hours=hours), table, size, size) for hours in (0, 6) for table, size in sizes.items()]
+    runs = [RUN_TS, RUN_TS + timedelta(hours=6)]
+    expected = [(run_ts, table, size, size) for run_ts in runs for table, size in sizes.items()]
     assert_same_rows(rows_of(queries.ingest_repeat_run(spark, folder)), expected)
 
 

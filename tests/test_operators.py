@@ -109,7 +109,8 @@ def test_sort_global_delivers_rows_in_order(spark):
 
 
 def test_keyed_operators_leave_out_rows_without_a_key(spark):
-    rows = frame(spark, SCHEMA, [(1, None, 1.0), (1, 9, 2.0), (2, 3, None), (2, 3, 4.0), (3, 1, 1.0), (None, 1, 1.0)] * 2)
+    distinct = [(1, None, 1.0), (1, 9, 2.0), (2, 3, None), (2, 3, 4.0), (3, 1, 1.0), (None, 1, 1.0)]
+    rows = frame(spark, SCHEMA, distinct * 2)
     assert_same_rows(rows_of(groups.latest_per_key(rows, "key", ["day"])), [(1, None, 1.0), (2, 3, None), (3, 1, 1.0)])
     assert set(rows_of(groups.filter_groups(rows, "key", more_than=2), "key", "group_rows")) == {(1, 4), (2, 4)}
     assert rows_of(groups.most_frequent(rows, "key")) == [(1,)]

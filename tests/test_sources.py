@@ -55,10 +55,10 @@ def test_fields_split_as_a_naive_parser_splits_them(spark):
 
 
 def test_fields_fit_only_their_exact_forms(spark):
-    texts = """1 +1 -0 007 1. .5 1.5 1e5 1E-5 1e 1e999 1d 1_0 0x1 ١ inf Infinity TRUE fAlse yes t -9223372036854775808
+    texts = """1 +1 -0 007 1. .5 1.5 1e5 1E-5 1e 1e999 1d 1_0 0x1 \u0661 inf Infinity TRUE fAlse yes t -9223372036854775808
         9223372036854775807 9223372036854775808 00000000000000000000001 2024 2024-02-29 2023-02-29 2024-2-9 0000-01-01
         0001-01-01 9999-12-31 1582-10-10 2024-01-01T10:00:00""".split()
-    texts += [" 1", "1\n", "2024-01-01 ", *(f"2024-01-01 {time}" for time in "23:59:59 24:00:00 23:59:60 10:00".split())]
+    texts += [" 1", "1\n", *(f"2024-01-01 {time}" for time in ["", "23:59:59", "24:00:00", "23:59:60", "10:00"])]
     rows = frame(spark, "field string", [(text,) for text in texts])
     assert_same_rows(
         rows_of(rows.selectExpr("field", *(fits("field", kind) for kind in TYPE_PATTERNS))),

@@ -96,9 +96,11 @@ def test_billing_status_holds_for_every_arrival_order(spark, tmp_path):
     histories = product([None, 1.0, 2.0, 3.0], repeat=4)
     dealers = list(product(histories, permutations(range(4))))
     job = BillingStatus(spark, str(tmp_path), frame(spark, "dealer_id bigint, realm_id bigint", []))
+    schema = "dealer_id bigint, invoice_date date, invoice_no bigint, invoice_amount double"
     for batch_id in range(4):
-        rows = [(dealer, None, order[batch_id], amounts[order[batch_id]]) for dealer, (amounts, order) in enumerate(dealers)]
-        job.write_batch(frame(spark, "dealer_id bigint, invoice_date date, invoice_no bigint, invoice_amount double", rows), batch_id)
+        arriving = [(amounts, order[batch_id]) for amounts, order in dealers]
+        rows = [(dealer, None, number, amounts[number]) for dealer, (amounts, number) in enumerate(arriving)]
+        job.write_batch(frame(spark, schema, rows), batch_id)
 
     def standing(amounts):
         return [now for before, now in pairwise([None, *amounts]) if None in (before, now) or now >= before][-1]

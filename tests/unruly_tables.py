@@ -55,7 +55,8 @@ def write_unruly_tables(folder, seed=1):
         return date(2023, 3, 1) + timedelta(days=draw.randrange(520))
 
     def moment():
-        return midnight(day()) + timedelta(minutes=draw.choice([0, 0, 30, 60, 90, 720]), microseconds=draw.choice([0, 0, 1, -1]))
+        minutes, microseconds = draw.choice([0, 0, 30, 60, 90, 720]), draw.choice([0, 0, 1, -1])
+        return midnight(day()) + timedelta(minutes=minutes, microseconds=microseconds)
 
     def stamped(rows):
         stamps = [datetime(2024, 6, 12) - timedelta(days=back) for back in range(0, 400, 5)]
@@ -88,8 +89,8 @@ def write_unruly_tables(folder, seed=1):
         return draw.choice([None, None, 999, 70, draw.randrange(DEALERS)])
 
     def dealer_row(dealer_id):
-        realm = REALM_NAMES[0] if dealer_id == HOT_DEALER else maybe(draw.choice([*REALM_NAMES, " Bikes ", "", "trucks\t"]))
-        category = maybe(draw.choice(["gold", "outlet", "OUTLET", "", "café", "café"]))
+        realm = "bikes" if dealer_id == HOT_DEALER else maybe(draw.choice([*REALM_NAMES, " Bikes ", "", "trucks\t"]))
+        category = maybe(draw.choice(["gold", "outlet", "OUTLET", "", "café", "cafe\u0301"]))
         signup = day() - timedelta(days=draw.choice([0, 400, 400]))
         return dealer_id, maybe(text()), realm, category, parent(dealer_id), maybe(signup), draw.choice([None, day()])
 
@@ -135,18 +136,26 @@ def arrow_table(name, rows):
 
 def _deliveries():
     """Archives with every kind of fault. The damage is deliberate."""
-    invoices = "".join(f"{n},{n % 9},{n % 700}.50,2024-06-0{n % 9 + 1},2024-06-20,2024-07-25 08:00:00\n" for n in range(1500))
-    bad_checksum = zipped(("ads_data.csv", "ad_id\n12345\n"), compression=zipfile.ZIP_STORED).replace(b"12345", b"12346")
+    invoices = "".join(
+        f"{n},{n % 9},{n % 700}.50,2024-06-0{n % 9 + 1},2024-06-20,2024-07-25 08:00:00\n" for n in range(1500)
+    )
+    uncompressed = zipped(("ads_data.csv", "ad_id\n12345\n"), compression=zipfile.ZIP_STORED)
     plain = zipped(
         ("docs/", ""),
         ("docs/readme.txt", "not a table"),
         ("ads_data.CSV", "ad_id\n1\n"),
-        ("ads_data.csv", "﻿photo_count,ad_id,create_date\r\n+07,1,0001-01-01\r\n\r\nNA,2,2024-04-01\r\n3,3,2023-09-03"),
+        (
+            "ads_data.csv",
+            "\ufeffphoto_count,ad_id,create_date\r\n+07,1,0001-01-01\r\n\r\nNA,2,2024-04-01\r\n3,3,2023-09-03",
+        ),
         ("ads_data.csv.csv", "ad_id,dealer_id\n-9223372036854775808,1\n4\n"),
         ("billing_data.csv", 'invoice_amount,invoice_no\n1e2,7\n"2.5",7\n,8\n-3,5000\n'),
         ("billing_data.csv", "dealer_id,invoice_amount\n2,1\n"),
         ("category.csv", "id,name\n"),
-        ("co_op_data.csv", f'id,remark\n1,"a,""b""\r\n\n c"\n2,5" wheel\\\n3,None\n4,"NA"\n5, \n6,a\rb\n7,"{"x," * 30000}"\n'),
+        (
+            "co_op_data.csv",
+            f'id,remark\n1,"a,""b""\r\n\n c"\n2,5" wheel\\\n3,None\n4,"NA"\n5, \n6,a\rb\n7,"{"x," * 30000}"\n',
+        ),
     )
     contents = {
         "a/plain.zip": plain,
@@ -171,11 +180,18 @@ def _deliveries():
             ("ads_data.csv", "ad_id,created_at\n1,1\n"),
             ("ads_data.csv", "ad_id\n1\n1,\n"),
             ("ads_data.csv", "AD_ID, dealer_id,photo_count\n1,1,x\n"),
-            ("ads_data.csv", 'ad_id,create_date\n9223372036854775808,2024-1-1\n 1,0000-01-01\n١,\n"1\n",2024-01-01 00:00:00\n1.0\n'),
+            (
+                "ads_data.csv",
+                'ad_id,create_date\n9223372036854775808,2024-1-1\n'
+                ' 1,0000-01-01\n\u0661,\n"1\n",2024-01-01 00:00:00\n1.0\n',
+            ),
             ("always_fails.csv", ""),
         ),
         "c/new.zip": zipped(
-            ("leads.csv", "id,rate,flag,zone,day,a.b `c`\n001,1,TRUE,7,2024-01-01,x\n2,1e-3,false,Z,2024-01-02,y\nx,,,,,\n"),
+            (
+                "leads.csv",
+                "id,rate,flag,zone,day,a.b `c`\n001,1,TRUE,7,2024-01-01,x\n2,1e-3,false,Z,2024-01-02,y\nx,,,,,\n",
+            ),
             ("leads.csv", "ID,id,Created_At,huge,fields\n1,2,true,9223372036854775808,3\n"),
             ("leads.csv", "unused\n"),
             ("Leads.csv", "id\n1\n"),
@@ -184,7 +200,7 @@ def _deliveries():
             (".csv", "id\n1\n"),
             ("only_header.csv", "id,text"),
         ),
-        "c/checksum.zip": bad_checksum,
+        "c/checksum.zip": uncompressed.replace(b"12345", b"12346"),
         "c/cut off.zip": plain[: len(plain) // 2],
         "c/no entries.zip": zipped(),
         "c/no bytes.zip": b"",
