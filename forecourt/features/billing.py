@@ -69,11 +69,14 @@ def invoice_changes(invoices: DataFrame) -> DataFrame:
 
 
 def billing_features(billing: DataFrame, realm_map: DataFrame, as_of: date) -> DataFrame:
-    """Every invoice with change, status, standing amount, flags and calendar fields, in date order."""
+    """Every invoice with change, status, standing amount, flags and calendar fields, in date order.
+
+    The partition id ends the sort key so that a mass of copies of one invoice can span several ranges.
+    """
     return (
         _changes_in_realm(billing, realm_map)
         .withColumns(year_month("invoice_date", "invoice"))
-        .orderBy(F.asc_nulls_last("invoice_date"), F.asc_nulls_last("invoice_no"))
+        .orderBy(F.asc_nulls_last("invoice_date"), F.asc_nulls_last("invoice_no"), F.spark_partition_id())
         .select(
             *(name for name in billing.columns if name != "invoice_date"),
             "realm_id",

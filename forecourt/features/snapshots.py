@@ -13,8 +13,9 @@ from forecourt.functions.labels import flag
 from forecourt.functions.literals import json_literal
 from forecourt.functions.numbers import cents, ratio_or_zero
 from forecourt.operators.groups import with_totals
+from forecourt.operators.joins import salted_join
 from forecourt.periods import band_cutoff, previous_month_end, recent_cutoff
-from forecourt.session import checkpoint
+from forecourt.session import materialize
 from forecourt.sources.tables import Tables
 
 
@@ -37,9 +38,9 @@ def with_recent_measures(dealers: DataFrame, tables: Tables, as_of: date) -> Dat
 
 def feature_snapshot(tables: Tables, as_of: date) -> DataFrame:
     """One row per dealer with its recent measures, and the share of its realm that has fewer hits."""
-    dealers = checkpoint(with_recent_measures(dealer_realm_map(tables), tables, as_of))
-    same_standing = F.expr("realm_id <=> ranked_realm AND hits = ranked_hits")
-    return dealers.join(_hit_percentiles(dealers), same_standing).select(
+    measured = with_recent_measures(dealer_realm_map(tables), tables, as_of)
+    dealers = materialize(measured.withColumn("standing", F.concat_ws("/", "realm_id", "hits")))
+    return salted_join(dealers, _hit_percentiles(dealers), "standing", "inner").select(
         "dealer_id",
         "realm_id",
         "ads",
@@ -87,10 +88,7 @@ def each_period(dates: Sequence[date]) -> Column:
 
 def _hit_percentiles(dealers: DataFrame) -> DataFrame:
     """Rank the distinct hit counts, not the dealers: n hits allow at most about sqrt(2n) different counts."""
-    realm = Window.partitionBy("ranked_realm")
-    fewer = F.sum("count").over(realm.orderBy("ranked_hits")) - F.col("count")
-    return (
-        dealers.groupBy(F.col("realm_id").alias("ranked_realm"), F.col("hits").alias("ranked_hits"))
-        .count()
-        .withColumn("hits_percentile", fewer / F.sum("count").over(realm))
-    )
+    realm = Window.partitionBy("realm_id")
+    fewer = F.sum("count").over(realm.orderBy("hits")) - F.col("count")
+    counts = dealers.groupBy("realm_id", "hits", "standing").count()
+    return counts.select("standing", (fewer / F.sum("count").over(realm)).alias("hits_percentile"))

@@ -10,7 +10,7 @@ from forecourt.periods import band_cutoff, recent_cutoff
 
 def zoneless(moment: datetime) -> Column:
     """A timestamp literal that keeps its wall-clock reading in any time zone."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def is_recent(column: str, as_of: date) -> Column:

@@ -20,6 +20,7 @@ from forecourt.models.logistic import LogisticModel, fit_logistic
 from forecourt.operators.groups import with_totals
 from forecourt.periods import add_months
 from forecourt.reports.sales import assignments_on
+from forecourt.schemas import FACT_DATES, ddl
 from forecourt.session import checkpoint
 from forecourt.sources.tables import Tables
 
@@ -44,6 +45,9 @@ _FEATURES = {
     for indicator, formulas in INDICATORS.items()
 }
 
+_MONTH_OFFSETS = {"day": 0, "month_ago": -1, "quarter_ago": -3, "half_year_ago": -6, "horizon": HORIZON_MONTHS}
+_SPANS = {"month": "dated > month_ago", "quarter": "dated > quarter_ago", "before": "dated <= quarter_ago"}
+
 
 def churn_scores(tables: Tables, day: date) -> DataFrame:
     """Each dealer under contract on ``day``, its ``churn_score``, and whether it has since ``churned``."""
@@ -109,47 +113,43 @@ def _train(tables: Tables, day: date) -> tuple[DataFrame, LogisticModel]:
 
 def _dealer_days(tables: Tables, days: Sequence[date]) -> DataFrame:
     """The six-month totals of each dealer on each day, from one scan of each table."""
-    offsets = {"day": 0, "month_ago": -1, "quarter_ago": -3, "half_year_ago": -6, "horizon": HORIZON_MONTHS}
-    each_day = F.inline(
-        json_literal(
-            [{name: add_months(day, months) for name, months in offsets.items()} for day in days],
-            f"array<struct<{', '.join(f'{name}: date' for name in offsets)}>>",
-        )
-    )
+    each_day = _each_day(days)
 
-    def facts(table: str, date_column: str, volumes: dict[str, Column], **others: Column) -> DataFrame:
-        dated = F.to_date(date_column)
-        spans = {"month": "dated > month_ago", "quarter": "dated > quarter_ago", "before": "dated <= quarter_ago"}
-        amounts = {
-            f"{name}_{span}": F.when(F.expr(condition), F.greatest(volume, F.lit(0)))
-            for name, volume in volumes.items()
-            for span, condition in spans.items()
-        }
-        return (
-            tables[table]
-            .where((dated > add_months(min(days), offsets["half_year_ago"])) & (dated <= max(days)))
-            .select("*", dated.alias("dated"), each_day)
-            .where("dated > half_year_ago AND dated <= day")
-            .withColumns(amounts | others)
-            .select("dealer_id", "day", *amounts, *others)
-        )
+    def facts(table: str) -> DataFrame:
+        """A table's rows, once for each day whose last six months hold them."""
+        dated = F.to_date(FACT_DATES[table])
+        in_any = (dated > add_months(min(days), _MONTH_OFFSETS["half_year_ago"])) & (dated <= max(days))
+        repeated = tables[table].where(in_any).select("*", dated.alias("dated"), each_day)
+        return repeated.where("dated > half_year_ago AND dated <= day")
 
-    one, paid_by_then = F.lit(1), F.expr("coalesce(to_date(payment_date) <= day, false)")
+    keys, paid_by_then = ["dealer_id", "day"], "coalesce(to_date(payment_date) <= day, false)"
+    invoices = facts("billing_data").withColumns({"late": paid_late(), "cents": cents("invoice_amount")})
     totals = with_totals(
         dealers_with_realm(tables).select("*", each_day).where(under_contract(F.col("day"))),
-        ["dealer_id", "day"],
-        facts("dealer_activity", "date", {"visits": F.col("total_visits")}),
-        facts("ads_data", "create_date", {"ads": one}, photos=F.greatest("photo_count", F.lit(0))),
-        facts("omniture_data", "hit_date", {"hits": one}),
-        facts(
-            "billing_data",
-            "invoice_date",
-            {"invoices": one, "cents": cents("invoice_amount")},
-            invoices=one,
-            late_invoices=flag(paid_by_then & paid_late()),
-            overdue_invoices=flag(~paid_by_then & F.expr("payment_due_date < day")),
+        keys,
+        facts("dealer_activity").selectExpr(*keys, *_by_span("visits", "total_visits")),
+        facts("ads_data").selectExpr(*keys, *_by_span("ads", "1"), "greatest(photo_count, 0) AS photos"),
+        facts("omniture_data").selectExpr(*keys, *_by_span("hits", "1")),
+        invoices.selectExpr(
+            *keys,
+            *_by_span("invoices", "1"),
+            *_by_span("cents", "cents"),
+            "1 AS invoices",
+            f"int({paid_by_then} AND late) AS late_invoices",
+            f"int(NOT {paid_by_then} AND payment_due_date < day) AS overdue_invoices",
         ),
     )
     return totals.withColumn("mean_invoice", F.expr("try_divide(cents_quarter / 100, invoices_quarter)")).withColumns(
         {"low_billing": flag(is_low("mean_invoice")), "churned": has_cancelled(F.col("horizon"))}
     )
+
+
+def _each_day(days: Sequence[date]) -> Column:
+    """Repeat a row for each day, with the dates of ``_MONTH_OFFSETS``."""
+    dates = [{name: add_months(day, months) for name, months in _MONTH_OFFSETS.items()} for day in days]
+    return F.inline(json_literal(dates, f"array<struct<{ddl(dict.fromkeys(_MONTH_OFFSETS, 'date'))}>>"))
+
+
+def _by_span(name: str, amount: str) -> list[str]:
+    """SQL for what a fact adds to ``<name>_month``, ``<name>_quarter`` and ``<name>_before``. Negatives add 0."""
+    return [f"IF({condition}, greatest({amount}, 0), 0) AS {name}_{span}" for span, condition in _SPANS.items()]

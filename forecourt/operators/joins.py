@@ -67,9 +67,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
     # The partition id parts exact copies. Unlike a random number, it is the same when a task is retried.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts).cast("int")
     dealt = _with_salt_counts(facts, hot).withColumn("_salt", salt).drop("_salts")
-    repeated = _with_salt_counts(lookup, hot).withColumn(
-        "_lookup_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    repeated = _with_salt_counts(lookup, hot).withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = _join(dealt, repeated, key, how, salted=True)
     if how == "full":
         # A hot key has facts by definition, so a repeat that met none is not an unmatched lookup row.
@@ -80,7 +78,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
 def resolve_lookup(rows: DataFrame, lookup: DataFrame, name_column: str, id_column: str) -> DataFrame:
     """Replace a name by its id in an ``(id, name)`` table: null if unknown, one row per id if repeated."""
     ids = lookup.select(F.col("name").alias(name_column), F.col("id").alias(id_column))
-    return _join(rows, ids, name_column, "left").drop(name_column)
+    if is_small(ids):
+        return _join(rows, F.broadcast(ids), name_column, "left").drop(name_column)
+    return salted_join(rows, ids, name_column, "left").drop(name_column)
 
 
 def merge_features(base: DataFrame, features: DataFrame, key: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH facts AS (
         dense_rank() OVER (ORDER BY dealer_id, photo_count, create_date) AS version
     FROM ads_data
     UNION ALL
-    SELECT 'dealer_activity', id, created_at, dense_rank() OVER (ORDER BY dealer_id, total_time_spend, total_visits, date)
+    SELECT 'dealer_activity', id, created_at,
+        dense_rank() OVER (ORDER BY dealer_id, total_time_spend, total_visits, date)
     FROM dealer_activity
     UNION ALL
     SELECT 'billing_data', invoice_no, created_at,

@@ -1,6 +1,6 @@
 """Parse delivered CSV members, judge them against the declared tables, and type their records.
 
-The unit of work is a block: one row that holds a few hundred records of one member, and their header.
+The unit of work is a block: one row that holds a hundred or so records of one member, and their header.
 A member fails as a whole, so verdicts must be gathered per member and joined back. Doing that on blocks
 keeps the records themselves out of both shuffles.
 """
@@ -34,6 +34,9 @@ BLOCK_COLUMNS: Columns = {
     "mismatched": "string",
 }
 
+# Whether a block itself has no fault. Another block of its member still may.
+IS_CLEAN = "(malformed IS NULL AND mismatched IS NULL)"
+
 _COMPLETE = is_complete("fields", "header")
 
 
@@ -73,18 +76,14 @@ def member_verdicts(blocks: DataFrame) -> DataFrame:
         F.sum("rows_read").alias("rows_read"),
         F.sum("rows_dropped").alias("rows_dropped"),
         F.coalesce(F.min("malformed"), F.min("mismatched")).alias("error"),
-        F.bool_or(is_clean()).alias("has_clean_block"),
+        F.bool_or(F.expr(IS_CLEAN)).alias("has_clean_block"),
     )
 
 
-def is_clean() -> Column:
-    """Whether a block itself has no fault. Another block of its member still may."""
-    return F.isnull(F.coalesce("malformed", "mismatched"))
-
-
 def sound_blocks(blocks: DataFrame) -> DataFrame:
     """The blocks of members without any fault. ``blocks`` is read more than once, so pass a stored table."""
-    return blocks.join(broadcast_if_small(blocks.where(~is_clean()).select(*MEMBER_KEY)), MEMBER_KEY, "anti")
+    failed = blocks.where(f"NOT {IS_CLEAN}").select(*MEMBER_KEY)
+    return blocks.join(broadcast_if_small(failed), MEMBER_KEY, "anti")
 
 
 def drop_incomplete(blocks: DataFrame) -> DataFrame:
@@ -105,8 +104,8 @@ def typed_records(blocks: DataFrame, columns: Columns, stored_as: Sequence[str]
 
     A column that a header lacks is null. ``stored_as`` gives the struct's fields other names.
     """
-    wanted = json_literal(list(columns), "array<string>")
-    located = blocks.withColumn("places", F.transform(wanted, lambda name: F.array_position("header", name)))
+    named = blocks.withColumn("names", json_literal(list(columns), "array<string>"))
+    located = named.selectExpr("*", "transform(names, name -> array_position(header, name)) AS places")
     values = ", ".join(
         f"CAST(get(fields, places[{number}] - 1) AS {data_type}) AS {quoted(name)}"
         for number, (name, data_type) in enumerate(zip(stored_as or columns, columns.values()))

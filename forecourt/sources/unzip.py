@@ -10,6 +10,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from typing import TextIO
 from urllib.parse import quote
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
@@ -23,7 +24,7 @@ TableFilter = Callable[[str], bool]
 """Tells by its table name whether a member is wanted."""
 
 # Blocks are kept small because Spark's Parquet reader holds some thousand rows in memory at once.
-BLOCK_CHARS = 32 * 1024
+BLOCK_CHARS = 8 * 1024
 _ROWS_PER_BATCH = 512
 _FETCH_BYTES = 8 * 1024 * 1024
 
@@ -88,8 +89,8 @@ def blocks(archive: ZipFile, wanted: TableFilter | None = None) -> Iterator[dict
         if wanted and not wanted(member["table_name"]):
             continue
         try:
-            with io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", newline="\n") as lines:
-                for block in _cut_into_blocks(_record_texts(lines)):
+            with io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", newline="\n") as text:
+                for block in _cut_into_blocks(text):
                     yield member | block
         except _DAMAGE as error:
             yield member | _fault("malformed", error)
@@ -138,32 +139,29 @@ def _fault(kind: str, error: Exception) -> dict:
     return {"fault": f"{kind}: {str(error) or type(error).__name__}"}
 
 
-def _record_texts(lines: Iterable[str]) -> Iterator[str]:
-    """Join the lines of records that hold quoted line breaks, strip line ends and skip empty lines."""
-    unfinished = []
-    for line in lines:
-        if unfinished or '"' in line:
-            # A line that continues a record starts inside a quoted field.
-            closed = _ALL_QUOTES_CLOSED.fullmatch('"' + line if unfinished else line)
-            unfinished.append(line)
-            if not closed:
-                continue
-            line, unfinished = "".join(unfinished), []
-        if text := line[:-2] if line.endswith("\r\n") else line.removesuffix("\n"):
-            yield text
-    if unfinished:
-        raise ValueError("a quote is never closed")
-
-
-def _cut_into_blocks(texts: Iterator[str]) -> Iterator[dict]:
-    header = next(texts, None)
+def _cut_into_blocks(text: TextIO) -> Iterator[dict]:
+    """Read whole records a block at a time, without their line ends and without empty lines."""
+    header, next_record_no = None, 1
+    while lines := text.read(BLOCK_CHARS) + text.readline():
+        found = _quoted_records(lines, text) if '"' in lines else lines.replace("\r\n", "\n").split("\n")
+        if records := list(filter(None, found)):
+            header = header or records.pop(0)
+            yield {"header": header, "first_record_no": next_record_no, "records": records}
+            next_record_no += len(records)
     if header is None:
         raise ValueError("there is no header")
-    block, size, first_record_no = [], 0, 1
-    for text in texts:
-        if size >= BLOCK_CHARS:
-            yield {"header": header, "first_record_no": first_record_no, "records": block}
-            block, size, first_record_no = [], 0, first_record_no + len(block)
-        block.append(text)
-        size += len(text)
-    yield {"header": header, "first_record_no": first_record_no, "records": block}
+
+
+def _quoted_records(lines: str, rest: TextIO) -> Iterator[str]:
+    """The records that start in ``lines``. A quoted line break may carry the last one on into ``rest``."""
+    unread = io.StringIO(lines, newline="\n")
+    for line in unread:
+        pieces = [line]
+        while not _ALL_QUOTES_CLOSED.fullmatch(line):
+            pieces.append(unread.readline() or rest.readline())
+            if not pieces[-1]:
+                raise ValueError("a quote is never closed")
+            # A line that continues a record starts inside a quoted field.
+            line = '"' + pieces[-1]
+        record = "".join(pieces)
+        yield record[:-2] if record.endswith("\r\n") else record.removesuffix("\n")

@@ -23,7 +23,10 @@ class DailyHits(StreamingJob):
         self._days = UpsertTable(spark, f"{self.path}/days", self.KEYS, columns)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """Streams have no distinct count, so first sightings of a hit are counted beside all sightings."""
+        """Streams have no distinct count, so first sightings of a hit are counted beside all sightings.
+
+        Sightings are shuffled by hit id, so a large dealer's are spread over all tasks.
+        """
         hits = arrivals.selectExpr("dealer_id", "to_date(hit_date) AS hit_day", "id").dropna(subset=self.KEYS)
         return sum_per_key(
             self.KEYS,

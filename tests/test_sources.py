@@ -6,6 +6,7 @@ import re
 import zipfile
 from datetime import UTC, datetime
 from io import BytesIO
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -34,15 +35,18 @@ def parsed_or_none(text):
 
 
 @settings(max_examples=2000, database=None)
-@given(st.text('a,"\n\r', max_size=14))
-def test_records_end_where_a_naive_parser_ends_them(text):
-    with zipfile.ZipFile(BytesIO(zipped(("t.csv", text)))) as archive:
-        *_, block = unzip.blocks(archive)
+@given(st.text('a,"\n\r', max_size=14), st.integers(1, 15))
+def test_records_end_where_a_naive_parser_ends_them(text, block_chars):
+    with zipfile.ZipFile(BytesIO(zipped(("t.csv", text)))) as archive, patch.object(unzip, "BLOCK_CHARS", block_chars):
+        blocks = list(unzip.blocks(archive))
     expected = parsed_or_none(text)
     if not expected:
-        assert block["fault"].startswith("malformed")
-    else:
-        assert [parsed_or_none(record) for record in [block["header"], *block["records"]]] == [[r] for r in expected]
+        assert blocks[-1]["fault"].startswith("malformed")
+        return
+    numbered = [(0, blocks[-1]["header"])]
+    for block in blocks:
+        numbered += enumerate(block["records"], start=block["first_record_no"])
+    assert [(number, *parsed_or_none(record)) for number, record in numbered] == list(enumerate(expected))
 
 
 def test_fields_split_as_a_naive_parser_splits_them(spark):
@@ -55,9 +59,9 @@ def test_fields_split_as_a_naive_parser_splits_them(spark):
 
 
 def test_fields_fit_only_their_exact_forms(spark):
-    texts = """1 +1 -0 007 1. .5 1.5 1e5 1E-5 1e 1e999 1d 1_0 0x1 \u0661 inf Infinity TRUE fAlse yes t -9223372036854775808
-        9223372036854775807 9223372036854775808 00000000000000000000001 2024 2024-02-29 2023-02-29 2024-2-9 0000-01-01
-        0001-01-01 9999-12-31 1582-10-10 2024-01-01T10:00:00""".split()
+    texts = """1 +1 -0 007 1. .5 1.5 1e5 1E-5 1e 1e999 1d 1_0 0x1 \u0661 inf Infinity TRUE fAlse yes t
+        -9223372036854775808 9223372036854775807 9223372036854775808 00000000000000000000001 2024 2024-02-29
+        2023-02-29 2024-2-9 0000-01-01 0001-01-01 9999-12-31 1582-10-10 2024-01-01T10:00:00""".split()
     texts += [" 1", "1\n", *(f"2024-01-01 {time}" for time in ["", "23:59:59", "24:00:00", "23:59:60", "10:00"])]
     rows = frame(spark, "field string", [(text,) for text in texts])
     assert_same_rows(
