@@ -16,14 +16,21 @@ from forecourt.periods import DEFAULT_AS_OF, midnight
 from forecourt.schemas import DECLARED_TABLES
 from forecourt.session import scratch_folder
 from forecourt.sources.database import DatabaseStore, embedded_database
+from forecourt.sources.landing import read_landing_folder
 from forecourt.sources.store import FileStore
 from forecourt.sources.tables import LANDING_TABLE, read_table
 from forecourt.sources.versions import VersionedTable
 
 
-def ingest_archives(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Load every delivery into an empty store and report each member's outcome."""
-    return Load(_new_store(spark), midnight(as_of)).run(read_table(spark, folder, LANDING_TABLE))
+def ingest_archives(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, landing_folder: str | None = None
+) -> DataFrame:
+    """Load every delivery into an empty store and report each member's outcome.
+
+    The deliveries are the landing table's, or the archive files under ``landing_folder`` if it is given.
+    """
+    objects = read_landing_folder(spark, landing_folder) if landing_folder else read_table(spark, folder, LANDING_TABLE)
+    return Load(_new_store(spark), midnight(as_of)).run(objects)
 
 
 def ingest_billing_append(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -76,9 +76,8 @@ def publish_features(tables: Tables, output: str, as_of: date) -> Publication:
     Inputs are checked before anything is written. The realm map goes first and is read back, so that the
     other outputs share one copy of known size; they are then written side by side.
     """
-    for name, columns in NEEDED_COLUMNS.items():
-        require_columns(tables[name], name, columns)
     spark = tables["dealer_master"].sparkSession
+    run_concurrently(spark, lambda name: require_columns(tables[name], name, NEEDED_COLUMNS[name]), NEEDED_COLUMNS)
     publication = Publication(spark, output, as_of)
     publication.write("dealer_realm_map", dimensions.dealer_realm_map(tables))
     realm_map, invoices = publication.read("dealer_realm_map"), tables["billing_data"]

@@ -5,8 +5,10 @@ So readers never see half a write, and a job that is run again skips what it has
 renamed or overwritten, which makes this as safe on an object store as on HDFS.
 """
 
+import hashlib
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from posixpath import basename, dirname
 
@@ -17,7 +19,7 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class PartFolder:
-    """Labelled parts under one path, each in ``<label>.<attempt>/``."""
+    """Labelled parts under one path, each in ``<label>.<schema digest>-<attempt>/``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
@@ -40,7 +42,8 @@ class PartFolder:
             raise ValueError(f"{label!r} can't name a folder: use letters, digits, '-' and '_'")
         if done := self.find(label):
             return done
-        path = f"{self.path}/{label}.{uuid.uuid4().hex[:12]}"
+        schema_digest = hashlib.sha256(rows.schema.json().encode()).hexdigest()[:12]
+        path = f"{self.path}/{label}.{schema_digest}-{uuid.uuid4().hex[:12]}"
         rows.write.option(_MARK_SUCCESS, "true").parquet(path, partitionBy=partition_by)
         self._written[basename(path)] = rows.schema
         return path
@@ -59,6 +62,13 @@ class PartFolder:
         """Scan every finished part."""
         return self.read(self.finished().values())
 
+    def read_by_schema(self) -> list[DataFrame]:
+        """Scan every finished part, with one scan for each schema that they were written with."""
+        alike = defaultdict(list)
+        for path in self.finished().values():
+            alike[path.rpartition(".")[2].partition("-")[0]].append(path)
+        return [self.read(paths) for paths in alike.values() or [[]]]
+
     def discard_own(self, path: str) -> None:
         """Remove a part if this very object wrote it. Parts of earlier runs are never removed."""
         name = basename(path)

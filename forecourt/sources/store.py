@@ -68,16 +68,14 @@ class FileStore:
 
     def read(self, table: str) -> DataFrame:
         """Scan a table. A declared table that nothing was loaded into is empty."""
-        folder = self._folder(table)
-        loads = list(folder.finished().values())
         if table not in DECLARED_TABLES:
-            return _widened([folder.read([path]) for path in loads]) if len(loads) > 1 else folder.read(loads)
+            return _widened(self._folder(table).read_by_schema())
         if self._history is None or not list_paths(self.spark, table_path(self._history, table)):
-            return folder.read(loads)
+            return self._folder(table).read_all()
         earlier = self.spark.read.parquet(table_path(self._history, table))
-        if not loads:
+        if not self.exists(table):
             return earlier
-        return union_by_name([require_columns(earlier, table, stored_columns(table)), folder.read(loads)])
+        return union_by_name([require_columns(earlier, table, DECLARED_TABLES[table]), self._folder(table).read_all()])
 
     def tables(self) -> Tables:
         """The store's tables as input for a job."""
@@ -117,6 +115,8 @@ def _check_declared_types(table: str, rows: DataFrame) -> None:
 
 def _widened(loads: Sequence[DataFrame]) -> DataFrame:
     """Stack loads whose types were inferred one by one. Mixed numbers become double, other mixes text."""
+    if len(loads) == 1:
+        return loads[0]
     seen = defaultdict(set)
     for rows in loads:
         for name, data_type in rows.dtypes:
