@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -44,6 +45,8 @@ STREAMING_JOBS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("forecourt").setLevel(logging.INFO)
     options.run(SparkSession.getActiveSession() or build_session(), options)
 
 

@@ -16,7 +16,7 @@ from forecourt.functions.labels import by_realm, first_match, flag, parameter_na
 from forecourt.functions.numbers import or_zero
 from forecourt.functions.sorting import nulls_last
 from forecourt.operators.joins import attach
-from forecourt.operators.ordering import OrderedGroups
+from forecourt.operators.ordering import OrderedGroups, sort_table
 from forecourt.periods import previous_month_end
 
 INVOICE_ORDER = ["invoice_date", "invoice_no", "invoice_amount"]
@@ -69,26 +69,20 @@ def invoice_changes(invoices: DataFrame) -> DataFrame:
 
 
 def billing_features(billing: DataFrame, realm_map: DataFrame, as_of: date) -> DataFrame:
-    """Every invoice with change, status, standing amount, flags and calendar fields, in date order.
-
-    The partition id ends the sort key so that a mass of copies of one invoice can span several ranges.
-    """
-    return (
-        _changes_in_realm(billing, realm_map)
-        .withColumns(year_month("invoice_date", "invoice"))
-        .orderBy(F.asc_nulls_last("invoice_date"), F.asc_nulls_last("invoice_no"), F.spark_partition_id())
-        .select(
-            *(name for name in billing.columns if name != "invoice_date"),
-            "realm_id",
-            *_low_billing_flags([2, 3, 4]),
-            CHANGE,
-            STATUS,
-            LAST_AMOUNT,
-            *_low_billing_flags([1]),
-            F.lit(previous_month_end(as_of)).alias("event_date"),
-            "invoice_year",
-            "invoice_month",
-        )
+    """Every invoice with change, status, standing amount, flags and calendar fields, in date order."""
+    changes = _changes_in_realm(billing, realm_map).select(*billing.columns, "realm_id", CHANGE, STATUS, LAST_AMOUNT)
+    ordered = sort_table(changes, [F.asc_nulls_last("invoice_date"), F.asc_nulls_last("invoice_no")])
+    return ordered.withColumns(year_month("invoice_date", "invoice")).select(
+        *(name for name in billing.columns if name != "invoice_date"),
+        "realm_id",
+        *_low_billing_flags([2, 3, 4]),
+        CHANGE,
+        STATUS,
+        LAST_AMOUNT,
+        *_low_billing_flags([1]),
+        F.lit(previous_month_end(as_of)).alias("event_date"),
+        "invoice_year",
+        "invoice_month",
     )
 
 

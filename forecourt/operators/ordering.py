@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.literals import json_literal
 from forecourt.functions.numbers import or_zero
 from forecourt.functions.sorting import nulls_last
-from forecourt.operators.skew import HotKeys, find_hot_keys
+from forecourt.operators.skew import HotKeys, find_hot_keys, is_small, shuffle_partitions
 from forecourt.operators.slices import COPIES, SLICE, Slices
 from forecourt.session import checkpoint
 
@@ -120,19 +120,27 @@ def sort_within_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
     return OrderedGroups.of(rows.where(F.isnotnull(key)), key, order).with_row_number("row_no").rows()
 
 
+def sort_table(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Like ``orderBy``, but a mass of equal rows is spread over several tasks.
+
+    The partition that a row came from breaks ties. The number of ranges is fixed, because equal rows
+    compress so well that adaptive execution would merge theirs again.
+    """
+    if is_small(rows):
+        return rows.orderBy(*order)
+    ranges = shuffle_partitions(rows.sparkSession)
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(ranges, *order, "_origin")
+    return spread.drop("_origin").sortWithinPartitions(*order)
+
+
 def sort_global(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort the whole table and put ``row_no``, each row's place in it, first.
 
     Each range of rows is numbered by its own task and then shifted by the sizes of the ranges before it.
-    The checkpoint pins the ranges, whose bounds are sampled, between counting and shifting. The
-    partition that a row came from breaks ties, so that a mass of equal rows can span several ranges.
+    The checkpoint pins the ranges, whose bounds are sampled, between counting and shifting.
     """
-    ranges = checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranges = checkpoint(sort_table(rows, order).withColumns(places))
     extents = ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
     shifts, next_row_no = {}, 1
     for number, first_id, size in sorted(extents):

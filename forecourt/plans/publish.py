@@ -1,5 +1,6 @@
 """Derive the nine dealer outputs for one reporting date and write them."""
 
+import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -13,6 +14,8 @@ from forecourt.session import run_concurrently
 from forecourt.sources.tables import Tables
 from forecourt.sources.versions import VersionedTable
 
+log = logging.getLogger(__name__)
+
 OUTPUT_TABLES = (
     "dealer_dimension",
     "dealer_realm_map",
@@ -50,6 +53,7 @@ class Publication:
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace one output. Readers keep getting the earlier one until the new one is whole."""
         self._tables[name].replace(rows)
+        log.info("published %s", name)
 
     def read(self, name: str) -> DataFrame:
         """One output as stored."""

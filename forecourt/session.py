@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job that runs for weeks must let go of the checkpoints that it no longer uses.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with history, so it belongs on disk, with only its changes sent to the checkpoint.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -16,7 +16,8 @@ from forecourt.functions.labels import flag
 from forecourt.functions.sorting import nulls_last
 from forecourt.operators.groups import with_totals
 from forecourt.operators.ordering import OrderedGroups
-from forecourt.operators.skew import stored_if_large
+from forecourt.operators.skew import is_small
+from forecourt.session import checkpoint
 from forecourt.streaming.job import StreamingJob
 from forecourt.streaming.upserts import UpsertTable
 
@@ -75,7 +76,7 @@ def history_tails(invoices: DataFrame) -> DataFrame:
     previous = dict(zip(["previous_date", "previous_no", "previous_amount"], INVOICE_ORDER))
     place, change = nulls_last(INVOICE_ORDER), amount_change()
     history = (
-        OrderedGroups.of(stored_if_large(invoices), "dealer_id", INVOICE_ORDER)
+        OrderedGroups.of(invoices if is_small(invoices) else checkpoint(invoices), "dealer_id", INVOICE_ORDER)
         .with_previous(**previous)
         .with_final(F.least(nulls_last(list(previous), INVOICE_ORDER), place), tail_start=change >= 0)
     )

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,19 @@ class TestHotKey:
             assert largest_share(sort_global(rows, [F.asc("key")])) < 0.2
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_thousands_of_cuts_across_many_hot_keys(spark):
+    rows, expected = skewed_rows(7), []
+    for _, group in groupby(in_order(rows), key=lambda row: row[0]):
+        history = list(group)
+        previous = [None, *(value for _, _, value in history)]
+        expected += [(*row, number + 1, previous[number]) for number, row in enumerate(history)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        groups_in_order = OrderedGroups.of(frame(spark, SCHEMA, rows), "key", ["day"])
+    assert len(groups_in_order.hot_keys.slices) > 90
+    assert_same_rows(rows_of(groups_in_order.with_row_number("row_no").with_previous(before="value").rows()), expected)
+
+
 def test_a_lookup_is_broadcast_only_while_it_fits(spark):
     facts, lookup = frame(spark, SCHEMA, skewed_rows(4)), spark.range(1000).toDF("key")
 
@@ -101,10 +115,12 @@ def test_a_lookup_is_broadcast_only_while_it_fits(spark):
     assert [is_salted(threshold) for threshold in ["16KB", "15k", "-1"]] == [False, True, True]
 
 
-def test_sort_global_delivers_rows_in_order(spark):
+@pytest.mark.usefixtures("at_scale")
+def test_sort_global_delivers_rows_in_order_and_keeps_copies_apart(spark):
     rows = skewed_rows(5, copies=2000)
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        ledger = sort_global(frame(spark, SCHEMA, rows), [F.asc_nulls_last(name) for name in ["key", "day", "value"]])
+    order = [F.asc_nulls_last(name) for name in ["key", "day", "value"]]
+    ledger = sort_global(materialize(frame(spark, SCHEMA, rows)), order)
+    assert largest_share(ledger) < 0.25
     assert rows_of(ledger) == [(number, *row) for number, row in enumerate(in_order(rows), start=1)]
 
 
