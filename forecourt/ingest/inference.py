@@ -1,7 +1,6 @@
 """Work out the columns of delivered tables that nobody has declared."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
 from itertools import chain, count
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.csv_fields import fits
 from forecourt.functions.labels import first_match
-from forecourt.schemas import AUDIT_COLUMNS, Columns
+from forecourt.schemas import AUDIT_COLUMNS, Columns, quoted, widest_type
+from forecourt.sources.deliveries import typed_records
 
 # Tried in this order. A column that fits none of them, or has no values, is text.
 INFERRED_TYPES = ("bigint", "double", "boolean")
@@ -40,18 +40,24 @@ def infer_tables(blocks: DataFrame) -> dict[str, Columns]:
     return tables
 
 
-def stored_names(delivered: Iterable[str], known: Mapping[str, str]) -> list[str]:
-    """The column name for each header name, given the ``known`` ones of earlier loads.
+def table_rows(blocks: DataFrame, columns: Columns, existing: DataFrame | None = None) -> DataFrame:
+    """The blocks' records as rows of a table, fitted to what earlier loads inferred for an ``existing`` one.
 
     Spark and most databases ignore case, so a name that differs from another only in case gets a number.
+    A column never gets a narrower type than it has, so text that only looks like a number stays as it is.
     """
-    names = dict(known)
+    names, types = (delivered_names(existing), dict(existing.dtypes)) if existing is not None else ({}, {})
     taken = {name.lower() for name in chain(AUDIT_COLUMNS, names.values())}
-    for name in sorted(set(delivered) - set(known), key=lambda name: (name != name.lower(), name)):
+    for name in sorted(set(columns) - set(names), key=lambda name: (name != name.lower(), name)):
         candidates = chain([name], (f"{name}_{number}" for number in count(2)))
         names[name] = next(candidate for candidate in candidates if candidate.lower() not in taken)
         taken.add(names[name].lower())
-    return [names[name] for name in delivered]
+    widened = {name: widest_type({kind, types.get(names[name], kind)}) for name, kind in columns.items()}
+    rows = typed_records(blocks, widened, stored_as=[names[name] for name in columns]).select("value.*")
+    for name in columns:
+        if (stored := names[name]) != name:
+            rows = rows.withColumn(stored, F.col(quoted(stored)).alias(stored, metadata={DELIVERED_AS: name}))
+    return rows
 
 
 def delivered_names(table: DataFrame) -> dict[str, str]:

@@ -1,6 +1,6 @@
 """The declared columns of the stored tables and of the landing area."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Set
 
 Columns = Mapping[str, str]
 """Column names, in order, with their Spark SQL types."""
@@ -93,3 +93,10 @@ def quoted(name: str) -> str:
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
+def widest_type(data_types: Set[str]) -> str:
+    """The type that holds values of all the given ones: double for mixed numbers, text for any other mix."""
+    if len(data_types) == 1:
+        return next(iter(data_types))
+    return "double" if data_types == {"bigint", "double"} else "string"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.literals import json_literal
 from forecourt.operators.columns import require_columns, union_by_name
-from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, ddl, quoted, stored_columns
+from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, ddl, quoted, stored_columns, widest_type
 from forecourt.sources.parts import PartFolder, empty_table, list_paths
 from forecourt.sources.tables import LazyTables, Tables, table_path
 
@@ -114,18 +114,15 @@ def _check_declared_types(table: str, rows: DataFrame) -> None:
 
 
 def _widened(loads: Sequence[DataFrame]) -> DataFrame:
-    """Stack loads whose types were inferred one by one. Mixed numbers become double, other mixes text."""
+    """Stack loads whose types were inferred one by one, giving each column its widest type."""
     if len(loads) == 1:
         return loads[0]
-    seen = defaultdict(set)
-    for rows in loads:
-        for name, data_type in rows.dtypes:
-            seen[name.lower()].add(data_type)
-
-    def widest(name: str) -> str:
-        types = seen[name.lower()]
-        if len(types) == 1:
-            return quoted(name)
-        return f"CAST({quoted(name)} AS {'double' if types == {'bigint', 'double'} else 'string'})"
-
-    return union_by_name(rows.selectExpr(*map(widest, rows.columns)) for rows in loads)
+    types, metadata = defaultdict(set), {}
+    for field in (field for rows in loads for field in rows.schema):
+        types[field.name].add(field.dataType.simpleString())
+        metadata[field.name] = field.metadata
+    stacked = union_by_name(
+        rows.selectExpr(*(f"CAST({quoted(name)} AS {widest_type(types[name])})" for name in rows.columns))
+        for rows in loads
+    )
+    return stacked.select(*(F.col(quoted(name)).alias(name, metadata=metadata[name]) for name in types))
