@@ -119,11 +119,13 @@ def billing_point_in_time(billing: DataFrame, realm_map: DataFrame) -> DataFrame
 
 
 def _history_with_outcome(invoices: DataFrame) -> OrderedGroups:
+    """The history with the dealer's last ``standing_amount`` and its very last invoice's ``final_amount``."""
     history = invoice_history(invoices)
     return history.with_final(F.col("invoice_amount"), standing_amount=amount_change() >= 0, final_amount=None)
 
 
 def _with_changes(rows: DataFrame) -> DataFrame:
+    """Add the published change, status and last amount to the rows of such a history."""
     has_dealer = F.isnotnull("dealer_id")
     change = or_zero(F.when(has_dealer, amount_change()))
     last_amount = F.when(has_dealer, F.col("standing_amount"))

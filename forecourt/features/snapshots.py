@@ -13,7 +13,7 @@ from forecourt.functions.labels import flag
 from forecourt.functions.literals import json_literal
 from forecourt.functions.numbers import cents, ratio_or_zero
 from forecourt.operators.groups import with_totals
-from forecourt.operators.joins import salted_join
+from forecourt.operators.joins import attach
 from forecourt.periods import band_cutoff, previous_month_end, recent_cutoff
 from forecourt.session import materialize
 from forecourt.sources.tables import Tables
@@ -40,7 +40,7 @@ def feature_snapshot(tables: Tables, as_of: date) -> DataFrame:
     """One row per dealer with its recent measures, and the share of its realm that has fewer hits."""
     measured = with_recent_measures(dealer_realm_map(tables), tables, as_of)
     dealers = materialize(measured.withColumn("standing", F.concat_ws("/", "realm_id", "hits")))
-    return salted_join(dealers, _hit_percentiles(dealers), "standing", "inner").select(
+    return attach(dealers, _hit_percentiles(dealers), "standing", "inner").select(
         "dealer_id",
         "realm_id",
         "ads",

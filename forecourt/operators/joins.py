@@ -12,25 +12,6 @@ from forecourt.operators.skew import HotKeys, find_hot_keys, is_small
 _LOOKUP_KEY = "_lookup_key"
 
 
-def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether the session's ``spark.sql.autoBroadcastJoinThreshold`` allows broadcasting that much."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return size_bytes <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a flat table, text included, and mark it for broadcast only if the session allows its size.
-
-    Spark's own estimate ignores filters. Where even that estimate is small, Spark needs no hint.
-    """
-    if is_small(rows):
-        return rows
-    texts = [F.octet_length(name) for name, data_type in rows.dtypes if data_type == "string"]
-    row_bytes = sum(map(or_zero, texts), F.lit(_fixed_row_bytes(rows)))
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, rows.agg(total(row_bytes)).first()[0]) else rows
-
-
 def attach(
     facts: DataFrame,
     lookup: DataFrame,
@@ -40,15 +21,16 @@ def attach(
     lookup_like: DataFrame | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join facts to a lookup with fixed-width columns. ``how`` is 'inner', 'left', 'semi' or 'anti'.
+    """Join facts to a flat lookup table. ``how`` is 'inner', 'left', 'semi' or 'anti'.
 
-    The lookup's rows are counted first. If they are few enough it is broadcast and the facts stay where
-    they are; otherwise it goes through ``salted_join``. Where the lookup is costly to compute, pass as
-    ``lookup_like`` a cheaper table with at least as many rows.
+    The lookup is measured first. If ``spark.sql.autoBroadcastJoinThreshold`` allows its size, it is
+    broadcast and the facts stay where they are; otherwise it goes through ``salted_join``. Where the lookup
+    is costly to count, pass as ``lookup_like`` a cheaper table with at least as many rows.
     """
     if is_small(facts):
         return _join(facts, lookup, key, how)
-    if fits_broadcast(facts.sparkSession, (lookup_like or lookup).count() * _fixed_row_bytes(lookup)):
+    limit = _broadcast_limit(facts.sparkSession)
+    if limit > 0 and _measured_bytes(lookup, lookup if lookup_like is None else lookup_like) <= limit:
         return _join(facts, F.broadcast(lookup), key, how)
     return salted_join(facts, lookup, key, how, hot)
 
@@ -80,7 +62,7 @@ def resolve_lookup(rows: DataFrame, lookup: DataFrame, name_column: str, id_colu
     ids = lookup.select(F.col("name").alias(name_column), F.col("id").alias(id_column))
     if is_small(ids):
         return _join(rows, F.broadcast(ids), name_column, "left").drop(name_column)
-    return salted_join(rows, ids, name_column, "left").drop(name_column)
+    return attach(rows, ids, name_column, "left").drop(name_column)
 
 
 def merge_features(base: DataFrame, features: DataFrame, key: str) -> DataFrame:
@@ -92,9 +74,17 @@ def merge_features(base: DataFrame, features: DataFrame, key: str) -> DataFrame:
     return merged.withColumn("side", side).drop("_in_base", "_in_features")
 
 
-def _fixed_row_bytes(rows: DataFrame) -> int:
-    """Spark's rows take one 8-byte word per column and one for the null bits."""
-    return 8 * (len(rows.columns) + 1)
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def _measured_bytes(lookup: DataFrame, counted: DataFrame) -> int:
+    """A lookup's size in memory: a word per column and one for the null bits in each row, plus its texts."""
+    fixed = 8 * (len(lookup.columns) + 1)
+    texts = [or_zero(F.octet_length(name)) for name, data_type in lookup.dtypes if data_type in ("string", "binary")]
+    return lookup.agg(total(sum(texts, F.lit(fixed)))).first()[0] if texts else counted.count() * fixed
 
 
 def _join(facts: DataFrame, lookup: DataFrame, key: str, how: str, salted: bool = False) -> DataFrame:

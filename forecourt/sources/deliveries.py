@@ -1,8 +1,8 @@
 """Parse delivered CSV members, judge them against the declared tables, and type their records.
 
 The unit of work is a block: one row that holds a hundred or so records of one member, and their header.
-A member fails as a whole, so verdicts must be gathered per member and joined back. Doing that on blocks
-keeps the records themselves out of both shuffles.
+A member fails as a whole, so verdicts must be gathered per member and joined back. That is done on
+blocks, before they are split into records.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.csv_fields import fits, is_complete, is_missing, split_fields
 from forecourt.functions.labels import first_match
 from forecourt.functions.literals import json_literal
-from forecourt.operators.joins import broadcast_if_small
+from forecourt.operators.joins import attach
 from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, Columns, quoted
 from forecourt.session import checkpoint
 from forecourt.sources.archives import MEMBER_KEY, text_blocks
@@ -82,8 +82,8 @@ def member_verdicts(blocks: DataFrame) -> DataFrame:
 
 def sound_blocks(blocks: DataFrame) -> DataFrame:
     """The blocks of members without any fault. ``blocks`` is read more than once, so pass a stored table."""
-    failed = blocks.where(f"NOT {IS_CLEAN}").select(*MEMBER_KEY)
-    return blocks.join(broadcast_if_small(failed), MEMBER_KEY, "anti")
+    keyed = blocks.withColumn("member", F.concat_ws("#", *MEMBER_KEY))
+    return attach(keyed, keyed.where(f"NOT {IS_CLEAN}").select("member").distinct(), "member", "anti").drop("member")
 
 
 def drop_incomplete(blocks: DataFrame) -> DataFrame:

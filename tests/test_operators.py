@@ -14,7 +14,7 @@ from forecourt.operators.ordering import OrderedGroups, sort_global, sort_within
 from forecourt.operators.queries import filter_equal
 from forecourt.operators.skew import SMALL_TABLE_SETTING, find_hot_keys
 from forecourt.session import materialize
-from tests.support import RUN_TS, assert_same_rows, frame, plan_of, rows_of, session_settings
+from tests.support import RUN_TS, assert_same_rows, frame, largest_share, plan_of, rows_of, session_settings
 
 SCHEMA = "key bigint, day int, value double"
 
@@ -39,12 +39,6 @@ def in_order(rows):
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def largest_share(table):
-    """The share of a result's rows that its fullest task produces."""
-    tasks = [row[0] for row in rows_of(table, F.spark_partition_id(), "*")]
-    return max(map(tasks.count, set(tasks))) / len(tasks)
-
-
 @pytest.mark.parametrize("hot_key, copies", [(1, 0), (None, 0), (1, 2000), (None, 2000)])
 @pytest.mark.usefixtures("at_scale")
 class TestHotKey:

@@ -24,7 +24,7 @@ from forecourt.sources.parts import PartFolder
 from forecourt.sources.store import RejectedWrite, folder_name
 from forecourt.sources.versions import VersionedTable
 from tests import delivery_model
-from tests.support import assert_same_rows, frame, landing, rows_of, session_settings, zipped
+from tests.support import assert_same_rows, frame, landing, largest_share, rows_of, session_settings, zipped
 
 
 def parsed_or_none(text):
@@ -97,10 +97,12 @@ def test_no_damage_to_an_archive_fails_the_job(spark):
     assert set(rows_of(loaded, "total")) == {(3,)}
 
 
-def test_a_bulk_member_is_parsed_by_all_tasks(spark):
-    objects = landing(spark, zipped(("t.csv", "id\n" + "1234567890\n" * 300_000)))
+@pytest.mark.usefixtures("at_scale")
+def test_a_bulk_member_is_parsed_and_typed_by_all_tasks(spark):
+    objects = landing(spark, zipped(("t.csv", "id\n" + "1234567890\n" * 100_000), ("t.csv", "id\nx\n")))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert len(set(rows_of(text_blocks(objects), F.spark_partition_id()))) == 8
+        assert largest_share(text_blocks(objects)) < 0.3
+        assert largest_share(read_zipped_csv(objects, "t", {"id": "bigint"})) < 0.3
 
 
 @pytest.mark.parametrize("max_inline_bytes", [0, 10**6])
