@@ -5,25 +5,29 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.csv_fields import is_missing
+from forecourt.functions.csv_fields import is_complete, is_missing
 from forecourt.operators.joins import salted_join
 from forecourt.schemas import DECLARED_TABLES, Columns
 from forecourt.session import checkpoint
 from forecourt.sources.archives import ARRIVAL_ORDER, MEMBER_KEY, member_digests
-from forecourt.sources.deliveries import checked_blocks, declared_types, records
+from forecourt.sources.deliveries import checked_blocks, declared_types, sound_blocks
 
 
 def dropped_records(blocks: DataFrame) -> DataFrame:
-    """The incomplete records, with the names of their missing fields and their fields as a JSON array."""
+    """The incomplete records of sound members, with the names of their missing fields and their fields as JSON.
+
+    Blocks are cut down to those records first, so that little is left to store and to join with verdicts.
+    """
     missing = f"filter(header, (name, place) -> {is_missing('get(fields, place)')})"
-    incomplete = records(blocks.where("rows_dropped > 0")).where("NOT complete")
-    return incomplete.selectExpr(
-        *MEMBER_KEY,
-        "record_no",
-        "table_name",
-        f"array_join({missing}, ',') AS missing_columns",
-        "to_json(fields) AS record_text",
-    )
+    described = f"""IF({is_complete('fields', 'header')}, NULL, struct(
+        first_record_no + position AS record_no,
+        table_name,
+        array_join({missing}, ',') AS missing_columns,
+        to_json(fields) AS record_text
+    ))"""
+    dropped = f"IF(rows_dropped > 0, array_compact(transform(records, (fields, position) -> {described})), NULL)"
+    reduced = checkpoint(blocks.selectExpr(*MEMBER_KEY, "malformed", "mismatched", f"{dropped} AS dropped"))
+    return sound_blocks(reduced).selectExpr(*MEMBER_KEY, "inline(dropped)")
 
 
 def schema_drift(objects: DataFrame, declared: Mapping[str, Columns] = DECLARED_TABLES) -> DataFrame:

@@ -16,6 +16,7 @@ from forecourt.periods import DEFAULT_AS_OF, midnight
 from forecourt.schemas import DECLARED_TABLES
 from forecourt.session import scratch_folder
 from forecourt.sources.database import DatabaseStore, embedded_database
+from forecourt.sources.deliveries import checked_blocks
 from forecourt.sources.landing import read_landing_folder
 from forecourt.sources.store import FileStore
 from forecourt.sources.tables import LANDING_TABLE, read_table
@@ -76,10 +77,10 @@ def ingest_resume(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF)
 
 def ingest_quarantine(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Write the records that a load drops as incomplete to the quarantine table, and return it."""
-    load = Load(_new_store(spark), midnight(as_of))
-    load.stage(read_table(spark, folder, LANDING_TABLE))
-    load.quarantine_dropped_records()
-    return journal.quarantine(load.store).read().drop("run_ts")
+    quarantine = journal.quarantine(_new_store(spark))
+    dropped = checks.dropped_records(checked_blocks(read_table(spark, folder, LANDING_TABLE)))
+    quarantine.add("check", midnight(as_of), dropped)
+    return quarantine.read().drop("run_ts")
 
 
 def sql_store_load(

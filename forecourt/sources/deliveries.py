@@ -92,17 +92,10 @@ def drop_incomplete(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("records", F.expr(kept))
 
 
-def records(blocks: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no``, its ``fields`` and whether it is ``complete``."""
-    # Before a plain explode the optimizer adds a test for empty arrays, which computes the array again.
-    exploded = blocks.selectExpr("*", "posexplode_outer(records) AS (position, fields)").where("position >= 0")
-    return exploded.selectExpr("*", "first_record_no + position AS record_no", f"{_COMPLETE} AS complete")
-
-
 def typed_records(blocks: DataFrame, columns: Columns, stored_as: Sequence[str] | None = None) -> DataFrame:
-    """The ``records`` of sound blocks with ``value``, a struct of the ``columns`` matched by header name.
+    """One row per record of sound blocks, with ``record_no`` and ``value``, a struct of the ``columns``.
 
-    A column that a header lacks is null. ``stored_as`` gives the struct's fields other names.
+    Columns are matched by header name, and one that a header lacks is null. ``stored_as`` renames them.
     """
     named = blocks.withColumn("names", json_literal(list(columns), "array<string>"))
     located = named.selectExpr("*", "transform(names, name -> array_position(header, name)) AS places")
@@ -110,7 +103,9 @@ def typed_records(blocks: DataFrame, columns: Columns, stored_as: Sequence[str]
         f"CAST(get(fields, places[{number}] - 1) AS {data_type}) AS {quoted(name)}"
         for number, (name, data_type) in enumerate(zip(stored_as or columns, columns.values()))
     )
-    return records(located).selectExpr("*", f"struct({values}) AS value")
+    # Before a plain explode the optimizer adds a test for empty arrays, which computes the array again.
+    exploded = located.selectExpr("*", "posexplode_outer(records) AS (position, fields)").where("position >= 0")
+    return exploded.selectExpr("*", "first_record_no + position AS record_no", f"struct({values}) AS value")
 
 
 def table_blocks(objects: DataFrame, table: str, columns: Columns) -> DataFrame:
