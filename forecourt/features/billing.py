@@ -68,12 +68,42 @@ def invoice_changes(invoices: DataFrame) -> DataFrame:
     return _with_changes(_history_with_outcome(invoices).rows()).select(*invoices.columns, CHANGE, STATUS, LAST_AMOUNT)
 
 
+def changes_in_realm(invoices: DataFrame, realm_map: DataFrame) -> DataFrame:
+    """The ``invoice_changes`` with ``realm_id``, one row per invoice and listing of its dealer.
+
+    Loads only append, so the map may list a dealer twice, and then its history holds each invoice twice.
+    The repeat is no change, which makes even a final decrease the standing amount. Applying that rule
+    after the join lets the history be ordered straight from the stored table.
+    """
+    listed = realm_map.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY dealer_id ORDER BY realm_id NULLS LAST) AS listing_no",
+        "count(*) OVER (PARTITION BY dealer_id) AS listings",
+    )
+    history = _history_with_outcome(invoices)
+    repeats = {
+        "previous_amount": F.expr("IF(listing_no > 1, invoice_amount, previous_amount)"),
+        "standing_amount": F.expr("IF(listings > 1, final_amount, standing_amount)"),
+    }
+    rows = attach(history.rows(), listed, "dealer_id", "left", hot=history.hot_keys).withColumns(repeats)
+    return _with_changes(rows).select(*invoices.columns, "realm_id", CHANGE, STATUS, LAST_AMOUNT)
+
+
 def billing_features(billing: DataFrame, realm_map: DataFrame, as_of: date) -> DataFrame:
     """Every invoice with change, status, standing amount, flags and calendar fields, in date order."""
-    changes = _changes_in_realm(billing, realm_map).select(*billing.columns, "realm_id", CHANGE, STATUS, LAST_AMOUNT)
+    return features_from_changes(changes_in_realm(billing, realm_map), as_of)
+
+
+def billing_parameters(billing: DataFrame, realm_map: DataFrame) -> DataFrame:
+    """Every invoice with its dealer's standing amount, the low-billing flags and its realm's label."""
+    return parameters_from_changes(changes_in_realm(billing.select("dealer_id", *INVOICE_ORDER), realm_map))
+
+
+def features_from_changes(changes: DataFrame, as_of: date) -> DataFrame:
+    """Lay out ``changes_in_realm`` as the ``billing_features`` table."""
     ordered = sort_table(changes, [F.asc_nulls_last("invoice_date"), F.asc_nulls_last("invoice_no")])
     return ordered.withColumns(year_month("invoice_date", "invoice")).select(
-        *(name for name in billing.columns if name != "invoice_date"),
+        *changes.drop("invoice_date", "realm_id", CHANGE, STATUS, LAST_AMOUNT).columns,
         "realm_id",
         *_low_billing_flags([2, 3, 4]),
         CHANGE,
@@ -86,9 +116,9 @@ def billing_features(billing: DataFrame, realm_map: DataFrame, as_of: date) -> D
     )
 
 
-def billing_parameters(billing: DataFrame, realm_map: DataFrame) -> DataFrame:
-    """Every invoice with its dealer's standing amount, the low-billing flags and its realm's label."""
-    return _changes_in_realm(billing.select("dealer_id", *INVOICE_ORDER), realm_map).select(
+def parameters_from_changes(changes: DataFrame) -> DataFrame:
+    """Lay out ``changes_in_realm`` as the ``billing_parameters`` table."""
+    return changes.select(
         "invoice_no",
         "dealer_id",
         "realm_id",
@@ -132,26 +162,6 @@ def _with_changes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({CHANGE: change, STATUS: change_status(change), LAST_AMOUNT: last_amount})
 
 
-def _changes_in_realm(invoices: DataFrame, realm_map: DataFrame) -> DataFrame:
-    """The changes with ``realm_id``, one row per invoice and listing of its dealer.
-
-    Loads only append, so the map may list a dealer twice, and then its history holds each invoice twice.
-    The repeat is no change, which makes even a final decrease the standing amount. Applying that rule
-    after the join lets the history be ordered straight from the stored table.
-    """
-    listed = realm_map.selectExpr(
-        "*",
-        "row_number() OVER (PARTITION BY dealer_id ORDER BY realm_id NULLS LAST) AS listing_no",
-        "count(*) OVER (PARTITION BY dealer_id) AS listings",
-    )
-    history = _history_with_outcome(invoices)
-    repeats = {
-        "previous_amount": F.expr("IF(listing_no > 1, invoice_amount, previous_amount)"),
-        "standing_amount": F.expr("IF(listings > 1, final_amount, standing_amount)"),
-    }
-    return _with_changes(attach(history.rows(), listed, "dealer_id", "left", hot=history.hot_keys).withColumns(repeats))
-
-
 def _low_billing_flags(realms: Iterable[int]) -> list[Column]:
     """Each realm's 0/1 column. They are null, not 0, on invoices without a dealer."""
     low, has_dealer = is_low(LAST_AMOUNT), F.isnotnull("dealer_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.features import activity, ads, billing, dimensions, payments, web
 from forecourt.operators.columns import require_columns, select_existing, union_by_name
 from forecourt.schemas import DECLARED_TABLES
-from forecourt.session import run_concurrently
+from forecourt.session import materialize, run_concurrently
 from forecourt.sources.tables import Tables
 from forecourt.sources.versions import VersionedTable
 
@@ -78,22 +78,33 @@ def publish_features(tables: Tables, output: str, as_of: date) -> Publication:
     """Write all outputs for ``as_of``, replacing those of that date and no other.
 
     Inputs are checked before anything is written. The realm map goes first and is read back, so that the
-    other outputs share one copy of known size; they are then written side by side.
+    other outputs share one copy of known size; they are then written side by side. The two billing tables
+    share one ordering of the invoices.
     """
     spark = tables["dealer_master"].sparkSession
     run_concurrently(spark, lambda name: require_columns(tables[name], name, NEEDED_COLUMNS[name]), NEEDED_COLUMNS)
     publication = Publication(spark, output, as_of)
     publication.write("dealer_realm_map", dimensions.dealer_realm_map(tables))
     realm_map, invoices = publication.read("dealer_realm_map"), tables["billing_data"]
-    outputs: dict[str, Callable[[], DataFrame]] = {
-        "billing_features": lambda: billing.billing_features(invoices, realm_map, as_of),
-        "billing_parameters": lambda: billing.billing_parameters(invoices, realm_map),
-        "ad_features": lambda: ads.ad_features(tables["ads_data"], realm_map, as_of),
-        "activity_features": lambda: activity.activity_features(tables["dealer_activity"], realm_map, as_of),
-        "web_hits_60_90": lambda: web.web_hits_60_90(tables["omniture_data"], realm_map, as_of),
-        "payment_features": lambda: payments.payment_features(invoices, realm_map),
-        "dealer_dimension": lambda: dimensions.dealer_dimension(tables),
-        "co_op_calendar": lambda: dimensions.co_op_calendar(tables["co_op_data"]),
-    }
-    run_concurrently(spark, lambda name: publication.write(name, outputs[name]()), outputs)
+
+    def billing_outputs() -> Tables:
+        changes = materialize(billing.changes_in_realm(invoices, realm_map))
+        return {
+            "billing_features": billing.features_from_changes(changes, as_of),
+            "billing_parameters": billing.parameters_from_changes(changes),
+        }
+
+    def write(derive: Callable[[], Tables]) -> None:
+        run_concurrently(spark, lambda named: publication.write(*named), derive().items())
+
+    derivations = [
+        billing_outputs,
+        lambda: {"ad_features": ads.ad_features(tables["ads_data"], realm_map, as_of)},
+        lambda: {"activity_features": activity.activity_features(tables["dealer_activity"], realm_map, as_of)},
+        lambda: {"web_hits_60_90": web.web_hits_60_90(tables["omniture_data"], realm_map, as_of)},
+        lambda: {"payment_features": payments.payment_features(invoices, realm_map)},
+        lambda: {"dealer_dimension": dimensions.dealer_dimension(tables)},
+        lambda: {"co_op_calendar": dimensions.co_op_calendar(tables["co_op_data"])},
+    ]
+    run_concurrently(spark, write, derivations)
     return publication
