@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import or_zero, total
+from forecourt.functions.sorting import nulls_last
 from forecourt.operators.skew import HotKeys, find_hot_keys, is_small
 
 _LOOKUP_KEY = "_lookup_key"
@@ -46,9 +47,13 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
     if not hot:
         return _join(facts, lookup, key, how)
     salts = F.coalesce("_salts", F.lit(1))
-    # The partition id parts exact copies. Unlike a random number, it is the same when a task is retried.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts).cast("int")
-    dealt = _with_salt_counts(facts, hot).withColumn("_salt", salt).drop("_salts")
+    # Dealing by position parts exact copies too. Sorting first makes a retried task deal the same way.
+    dealt = (
+        _with_salt_counts(facts, hot)
+        .sortWithinPartitions(F.when(F.isnotnull("_salts"), F.xxhash64(nulls_last(facts.columns))))
+        .withColumn("_salt", F.pmod(F.monotonically_increasing_id(), salts).cast("int"))
+        .drop("_salts")
+    )
     repeated = _with_salt_counts(lookup, hot).withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = _join(dealt, repeated, key, how, salted=True)
     if how == "full":

@@ -12,7 +12,7 @@ from forecourt.operators.columns import MissingColumns, add_audit_columns, requi
 from forecourt.operators.hierarchy import find_roots
 from forecourt.operators.ordering import OrderedGroups, sort_global, sort_within_key
 from forecourt.operators.queries import filter_equal
-from forecourt.operators.skew import SMALL_TABLE_SETTING, find_hot_keys
+from forecourt.operators.skew import SMALL_TABLE_SETTING, HotKeys, find_hot_keys
 from forecourt.session import materialize
 from tests.support import RUN_TS, assert_same_rows, frame, largest_share, plan_of, rows_of, session_settings
 
@@ -99,6 +99,18 @@ def test_thousands_of_cuts_across_many_hot_keys(spark):
     assert_same_rows(rows_of(groups_in_order.with_row_number("row_no").with_previous(before="value").rows()), expected)
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_copies_within_one_partition_are_dealt_out_the_same_way_in_any_order(spark):
+    rows, lookup, placements = skewed_rows(8, copies=5000), spark.range(100).toDF("key"), []
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for arrival in (rows, rows[::-1]):
+            facts = frame(spark, SCHEMA, arrival).coalesce(1)
+            joined = joins.salted_join(facts, lookup, "key", "left", HotKeys("key", slices={1: 64}))
+            assert largest_share(joined) < 0.25
+            placements.append(rows_of(joined, F.spark_partition_id(), "*"))
+    assert_same_rows(*placements)
+
+
 def test_a_lookup_is_broadcast_only_while_it_fits(spark):
     facts, lookup = frame(spark, SCHEMA, skewed_rows(4)), spark.range(1000).toDF("key")
 
