@@ -86,10 +86,13 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _measured_bytes(lookup: DataFrame, counted: DataFrame) -> int:
-    """A lookup's size in memory: a word per column and one for the null bits in each row, plus its texts."""
+    """A lookup's size in memory: a word per column and one for the null bits in each row, plus what varies."""
     fixed = 8 * (len(lookup.columns) + 1)
-    texts = [or_zero(F.octet_length(name)) for name, data_type in lookup.dtypes if data_type in ("string", "binary")]
-    return lookup.agg(total(sum(texts, F.lit(fixed)))).first()[0] if texts else counted.count() * fixed
+    texts = [F.octet_length(name) for name, data_type in lookup.dtypes if data_type in ("string", "binary")]
+    nested = [F.octet_length(F.to_json(name)) for name, data_type in lookup.dtypes if "<" in data_type]
+    if not texts and not nested:
+        return counted.count() * fixed
+    return lookup.agg(total(sum(map(or_zero, texts + nested), F.lit(fixed)))).first()[0]
 
 
 def _join(facts: DataFrame, lookup: DataFrame, key: str, how: str, salted: bool = False) -> DataFrame:

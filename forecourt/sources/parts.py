@@ -73,7 +73,7 @@ class PartFolder:
         """Remove a part if this very object wrote it. Parts of earlier runs are never removed."""
         name = basename(path)
         if self._written.pop(name, None) is not None:
-            file_system, location = _locate(self.spark, f"{self.path}/{name}")
+            file_system, location = locate(self.spark, f"{self.path}/{name}")
             file_system.delete(location, True)
 
 
@@ -84,16 +84,17 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can reach."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """An existing path with its scheme, as Spark spells it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).getPath().toString()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, with Spark's settings and credentials, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
