@@ -15,7 +15,6 @@ from forecourt.functions.dates import year_month
 from forecourt.functions.labels import by_realm, first_match, flag, parameter_name
 from forecourt.functions.numbers import or_zero
 from forecourt.functions.sorting import nulls_last
-from forecourt.operators.joins import attach
 from forecourt.operators.ordering import OrderedGroups, sort_table
 from forecourt.periods import previous_month_end
 
@@ -80,12 +79,11 @@ def changes_in_realm(invoices: DataFrame, realm_map: DataFrame) -> DataFrame:
         "row_number() OVER (PARTITION BY dealer_id ORDER BY realm_id NULLS LAST) AS listing_no",
         "count(*) OVER (PARTITION BY dealer_id) AS listings",
     )
-    history = _history_with_outcome(invoices)
     repeats = {
         "previous_amount": F.expr("IF(listing_no > 1, invoice_amount, previous_amount)"),
         "standing_amount": F.expr("IF(listings > 1, final_amount, standing_amount)"),
     }
-    rows = attach(history.rows(), listed, "dealer_id", "left", hot=history.hot_keys).withColumns(repeats)
+    rows = _history_with_outcome(invoices).with_lookup(listed).rows().withColumns(repeats)
     return _with_changes(rows).select(*invoices.columns, "realm_id", CHANGE, STATUS, LAST_AMOUNT)
 
 
@@ -136,7 +134,7 @@ def billing_point_in_time(billing: DataFrame, realm_map: DataFrame) -> DataFrame
         .with_latest("standing_amount", F.col("invoice_amount"), where=amount_change() >= 0)
         .with_row_number("row_no")
     )
-    return attach(history.rows(), realm_map, "dealer_id", "left", hot=history.hot_keys).select(
+    return history.with_lookup(realm_map).rows().select(
         "dealer_id",
         "row_no",
         "invoice_no",

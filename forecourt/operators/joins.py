@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import or_zero, total
 from forecourt.functions.sorting import nulls_last
-from forecourt.operators.skew import HotKeys, find_hot_keys, is_small
+from forecourt.operators.skew import HotKeys, find_hot_keys
 
 _LOOKUP_KEY = "_lookup_key"
 
@@ -28,14 +28,17 @@ def attach(
     broadcast and the facts stay where they are; otherwise it goes through ``salted_join``. Where the lookup
     is costly to count, pass as ``lookup_like`` a cheaper table with at least as many rows.
     """
-    if is_small(facts):
-        return _join(facts, lookup, key, how)
-    limit = _broadcast_limit(facts.sparkSession)
-    if limit > 0 and _measured_bytes(lookup, lookup if lookup_like is None else lookup_like) <= limit:
-        return _join(facts, F.broadcast(lookup), key, how)
+    if fits_broadcast(lookup, lookup_like):
+        return null_safe_join(facts, F.broadcast(lookup), key, how)
     return salted_join(facts, lookup, key, how, hot)
 
 
+def fits_broadcast(lookup: DataFrame, lookup_like: DataFrame | None = None) -> bool:
+    """Whether a table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = _broadcast_limit(lookup.sparkSession)
+    return limit > 0 and _measured_bytes(lookup, lookup if lookup_like is None else lookup_like) <= limit
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys | None = None) -> DataFrame:
     """Join on ``key``, dealing each hot key's facts out to as many tasks as they need.
 
@@ -45,7 +48,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
     """
     hot = find_hot_keys(facts, key) if hot is None else hot
     if not hot:
-        return _join(facts, lookup, key, how)
+        return null_safe_join(facts, lookup, key, how)
     salts = F.coalesce("_salts", F.lit(1))
     # Dealing by position parts exact copies too. Sorting first makes a retried task deal the same way.
     dealt = (
@@ -55,7 +58,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
         .drop("_salts")
     )
     repeated = _with_salt_counts(lookup, hot).withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = _join(dealt, repeated, key, how, salted=True)
+    joined = null_safe_join(dealt, repeated, key, how, salted=True)
     if how == "full":
         # A hot key has facts by definition, so a repeat that met none is not an unmatched lookup row.
         joined = joined.where(F.col("_salt").isNotNull() | F.col("_salts").isNull())
@@ -65,8 +68,6 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
 def resolve_lookup(rows: DataFrame, lookup: DataFrame, name_column: str, id_column: str) -> DataFrame:
     """Replace a name by its id in an ``(id, name)`` table: null if unknown, one row per id if repeated."""
     ids = lookup.select(F.col("name").alias(name_column), F.col("id").alias(id_column))
-    if is_small(ids):
-        return _join(rows, F.broadcast(ids), name_column, "left").drop(name_column)
     return attach(rows, ids, name_column, "left").drop(name_column)
 
 
@@ -95,7 +96,8 @@ def _measured_bytes(lookup: DataFrame, counted: DataFrame) -> int:
     return lookup.agg(total(sum(map(or_zero, texts + nested), F.lit(fixed)))).first()[0]
 
 
-def _join(facts: DataFrame, lookup: DataFrame, key: str, how: str, salted: bool = False) -> DataFrame:
+def null_safe_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, salted: bool = False) -> DataFrame:
+    """A plain join on ``key``, and on the salts of ``salted_join`` if the sides have them."""
     matches = F.col(key).eqNullSafe(F.col(_LOOKUP_KEY))
     if salted:
         matches &= F.col("_salt") == F.col("_lookup_salt")
@@ -111,4 +113,4 @@ def _with_salt_counts(rows: DataFrame, hot: HotKeys) -> DataFrame:
         pa.table({hot.key: list(hot.slices), "_salts": list(hot.slices.values())}),
         rows.select(hot.key).schema.toNullable().add("_salts", "integer"),
     )
-    return _join(rows, F.broadcast(counts), hot.key, "left")
+    return null_safe_join(rows, F.broadcast(counts), hot.key, "left")

@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from forecourt.functions.literals import json_literal
 from forecourt.functions.numbers import or_zero
 from forecourt.functions.sorting import nulls_last
-from forecourt.operators.skew import HotKeys, find_hot_keys, is_small, shuffle_partitions
+from forecourt.operators.joins import fits_broadcast, null_safe_join
+from forecourt.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
 from forecourt.operators.slices import COPIES, SLICE, Slices
 from forecourt.session import checkpoint
 
+# The key and the slice as one value. It is never null, so a plain join on it can reuse the window's shuffle.
+_GROUP = "_group"
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -35,11 +39,12 @@ class OrderedGroups:
         """Group by ``key``, null being one group, and sort each by ``order``, ascending with nulls last.
 
         Ties in ``order`` are broken by the remaining columns, left to right, so results are repeatable.
-        A large table is read several times, so pass a stored one.
+        The table is read several times, so pass a stored one.
         """
         tie_breakers = [name for name in rows.columns if name != key and name not in order]
         slices = Slices(rows, [*order, *tie_breakers], find_hot_keys(rows, key))
-        return cls(slices, Window.partitionBy(key, SLICE).orderBy(*map(F.asc_nulls_last, slices.order)), slices.rows)
+        window = Window.partitionBy(_GROUP).orderBy(*map(F.asc_nulls_last, slices.order))
+        return cls(slices, window, _grouped(slices.rows, key))
 
     @property
     def hot_keys(self) -> HotKeys:
@@ -48,7 +53,8 @@ class OrderedGroups:
 
     def with_row_number(self, name: str) -> Self:
         """Number each group's rows from 1, as a bigint."""
-        rows = self._with_carried(self._slices.rows, {name: F.col(COPIES)}, F.sum, F.sum, until=-1)
+        source = _grouped(self._slices.rows, self.hot_keys.key)
+        rows = self._with_carried(source, {name: F.col(COPIES)}, F.sum, F.sum, until=-1)
         before = F.sum(COPIES).over(self._frame(until=-1))
         numbered = self._with(rows, {name: or_zero(_carried(name)) + or_zero(before) + 1})
         return replace(numbered, _row_numbers=(*self._row_numbers, name))
@@ -76,9 +82,21 @@ class OrderedGroups:
         whole = self._frame(until=Window.unboundedFollowing)
         return self._with(rows, {name: _unboxed(_carried(name), _last(box).over(whole)) for name, box in boxes.items()})
 
+    def with_lookup(self, lookup: DataFrame) -> Self:
+        """Left join a flat table on the key, as the last step and without shuffling the rows again.
+
+        It is broadcast if it fits. Otherwise its rows go to the tasks that hold their keys' slices.
+        """
+        key = self.hot_keys.key
+        if fits_broadcast(lookup):
+            return replace(self, _rows=null_safe_join(self._rows, F.broadcast(lookup), key, "left"))
+        typed = lookup.withColumn(key, F.col(key).cast(self._rows.schema[key].dataType))
+        sliced = _grouped(typed.withColumn(SLICE, F.explode(self._slices.of_key())), key)
+        return replace(self, _rows=self._rows.join(sliced.drop(key, SLICE), _GROUP, "left"))
+
     def rows(self) -> DataFrame:
         """One row per input row, with the added columns."""
-        return self._slices.restore(self._rows, self._row_numbers)
+        return self._slices.restore(self._rows.drop(_GROUP), self._row_numbers)
 
     def _frame(self, until: int) -> WindowSpec:
         return self._window.rowsBetween(Window.unboundedPreceding, until)
@@ -103,16 +121,15 @@ class OrderedGroups:
         """
         if not self.hot_keys:
             return self._rows.withColumns({_carried(name): F.lit(None) for name in values})
-        key = self.hot_keys.key
-        slices = Window.partitionBy("_key").orderBy("_key_slice").rowsBetween(Window.unboundedPreceding, until)
+        key = f"{_GROUP}.{self.hot_keys.key}"
+        slices = Window.partitionBy(key).orderBy(_GROUP).rowsBetween(Window.unboundedPreceding, until)
         carried = (
-            source.where(self.hot_keys.is_hot)
-            .groupBy(F.col(key).alias("_key"), F.col(SLICE).alias("_key_slice"))
+            source.where(replace(self.hot_keys, key=key).is_hot)
+            .groupBy(_GROUP)
             .agg(*(within_slice(value).alias(_carried(name)) for name, value in values.items()))
             .withColumns({_carried(name): across_slices(_carried(name)).over(slices) for name in values})
         )
-        same_slice = F.equal_null(key, "_key") & (F.col(SLICE) == F.col("_key_slice"))
-        return self._rows.join(F.broadcast(carried), same_slice, "left").drop("_key", "_key_slice")
+        return self._rows.join(F.broadcast(carried), _GROUP, "left")
 
 
 def sort_within_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -126,8 +143,6 @@ def sort_table(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     The partition that a row came from breaks ties. The number of ranges is fixed, because equal rows
     compress so well that adaptive execution would merge theirs again.
     """
-    if is_small(rows):
-        return rows.orderBy(*order)
     ranges = shuffle_partitions(rows.sparkSession)
     spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(ranges, *order, "_origin")
     return spread.drop("_origin").sortWithinPartitions(*order)
@@ -151,6 +166,10 @@ def sort_global(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return ranges.select((F.col("_id") + shift).alias("row_no"), *rows.columns)
 
 
+def _grouped(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn(_GROUP, F.struct(key, SLICE))
+
+
 def _boxed(value: Column, where: Column | None) -> Column:
     """Wrap the value of the rows that meet a condition, so that a null value differs from there being none."""
     box = F.struct(value.alias("value"))

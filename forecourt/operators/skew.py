@@ -8,11 +8,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.session import materialize
-
-SMALL_TABLE_SETTING = "spark.forecourt.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 1024 * 1024
-
 # Slices are hashed to partitions, so they must be a good deal smaller than one to fill them evenly.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
@@ -42,21 +37,8 @@ class HotKeys:
         return listed | F.col(self.key).isNull() if None in self.slices else listed
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether one task could take the whole table, going by the size that ``explain("cost")`` shows."""
-    limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < limit
-
-
-def stored_if_large(rows: DataFrame) -> DataFrame:
-    """Write out a computed table that is about to be sampled, unless it is too small to be."""
-    return rows if is_small(rows) else materialize(rows)
-
-
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Count the rows and sample their keys. That reads ``rows`` twice, so pass a stored table."""
-    if is_small(rows):
-        return HotKeys(key)
     slice_count = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     slice_rows = rows.count() // slice_count + 1
     sample, per_slice = sample_slices(rows.select(key), slice_rows)

@@ -1,7 +1,7 @@
 """Cut the groups of hot keys into slices of consecutive rows, at rows picked from a sample."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +52,18 @@ class Slices:
         cut = F.get(self._literal(self._cuts), F.col(SLICE) - 1)
         return F.when(F.equal_null(cut[self.hot.key], self.hot.key), cut[column])
 
+    def of_key(self) -> Column:
+        """The slices in which rows with this row's key may lie."""
+        if not self._cuts:
+            return F.array(F.lit(0))
+        cuts, key = self._literal(self._cuts), F.col(self.hot.key)
+
+        def count(condition: Callable[[Column], Column]) -> Column:
+            return F.size(F.filter(cuts, lambda cut: condition(cut[self.hot.key])))
+
+        first = count(lambda other: (other < key) | (other.isNotNull() & key.isNull()))
+        return F.when(self.hot.is_hot, F.sequence(first, first + count(key.eqNullSafe))).otherwise(F.array(F.lit(0)))
+
     def restore(self, rows: DataFrame, row_numbers: Sequence[str]) -> DataFrame:
         """Turn folded rows back into their copies, spread over all tasks, counting ``row_numbers`` up."""
         if _COPY_NO in self.order:

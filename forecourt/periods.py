@@ -36,3 +36,8 @@ def month_ends(as_of: date, count: int) -> list[date]:
 def midnight(day: date) -> datetime:
     """The first moment of ``day``."""
     return datetime.combine(day, time.min)
+
+
+def run_dates(first: date, nights: int) -> list[date]:
+    """The dates of so many successive nightly runs."""
+    return [first + timedelta(days=night) for night in range(nights)]

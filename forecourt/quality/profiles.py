@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.literals import json_literal
 from forecourt.operators.columns import union_by_name
 from forecourt.operators.joins import attach
-from forecourt.operators.skew import stored_if_large
-from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, FACT_DATES, quoted, row_id
-from forecourt.session import run_concurrently
+from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, FACT_DATES, row_id
+from forecourt.session import materialize, run_concurrently
 from forecourt.sources.tables import Tables
 
 # A fact is on time if the load of the night after its day brings it.
@@ -18,15 +17,12 @@ ON_TIME_LAG_DAYS = 1
 def column_completeness(tables: Tables) -> DataFrame:
     """Per column of each declared table: its nulls, and the rows that it alone makes incomplete.
 
-    Every row is reduced to a bit mask of its null columns, so one small aggregation serves all tables.
+    Every row is reduced to a text of ones and zeros for its null columns, so one small aggregation serves all.
     """
     names = list(DECLARED_TABLES)
-    masks = union_by_name(
-        tables[name].selectExpr(f"{number} AS table_no", f"{_null_mask(tables[name])} AS mask")
-        for number, name in enumerate(names)
-    )
+    masks = union_by_name(_null_masks(tables[name], number) for number, name in enumerate(names))
     even_if_empty = masks.sparkSession.range(0, len(names), numPartitions=1).selectExpr(
-        "int(id) AS table_no", "0L AS mask", "0L AS count"
+        "int(id) AS table_no", "'' AS mask", "0L AS count"
     )
     columns = json_literal([tables[name].columns for name in names], "array<array<string>>")
     return (
@@ -37,9 +33,9 @@ def column_completeness(tables: Tables) -> DataFrame:
         .groupBy(F.get(json_literal(names, "array<string>"), "table_no").alias("table_name"), "column_name")
         .agg(
             F.expr("sum(count) AS table_rows"),
-            F.expr("sum(IF(mask = 0, count, 0)) AS complete_rows"),
-            F.expr("sum(bit_get(mask, bit) * count) AS null_rows"),
-            F.expr("sum(IF(mask = shiftleft(1L, bit), count, 0)) AS only_null_rows"),
+            F.expr("sum(IF(contains(mask, '1'), 0, count)) AS complete_rows"),
+            F.expr("sum(IF(substr(mask, bit + 1, 1) = '1', count, 0)) AS null_rows"),
+            F.expr("sum(IF(trim(TRAILING '0' FROM mask) = repeat('0', bit) || '1', count, 0)) AS only_null_rows"),
         )
     )
 
@@ -54,7 +50,7 @@ def repeated_keys(tables: Tables) -> DataFrame:
         rows, key = tables[name], row_id(name)
         repeated = rows.groupBy(key).count().where("count > 1").select(key)
         return (
-            attach(rows, stored_if_large(repeated), key, "semi")
+            attach(rows, materialize(repeated), key, "semi")
             .groupBy(*(column for column in rows.columns if column not in AUDIT_COLUMNS))
             .agg(F.count("*").alias("copies"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
             .selectExpr(f"'{name}' AS table_name", f"{key} AS row_id", "copies", "first", "last")
@@ -92,7 +88,7 @@ def late_arrivals(tables: Tables) -> DataFrame:
     )
 
 
-def _null_mask(rows: DataFrame) -> str:
-    if len(rows.columns) > 64:
-        raise ValueError("a null mask holds at most 64 columns")
-    return " | ".join(f"shiftleft(bigint({quoted(name)} IS NULL), {bit})" for bit, name in enumerate(rows.columns))
+def _null_masks(rows: DataFrame, table_no: int) -> DataFrame:
+    places = [f"column_{place}" for place in range(len(rows.columns))]
+    mask = ", ".join(f"IF({place} IS NULL, '1', '0')" for place in places)
+    return rows.toDF(*places).selectExpr(f"{table_no} AS table_no", f"concat({mask}) AS mask")

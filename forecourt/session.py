@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,14 +39,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach and that outlives any of them."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reuse and lost executors don't repeat it."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
@@ -65,11 +66,18 @@ def run_concurrently(
         return [future.result() for future in running]
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def first_line(error: Exception) -> str:
+    """What an error of Python or of the JVM says, without its stack trace."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.strip().partition("\n")[0]
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The scratch folder that the cluster names. Only a session on one machine may do without."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return _single_machine_folder().name

@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from forecourt.operators.skew import SMALL_TABLE_SETTING
 from forecourt.session import CHECKPOINT_SETTING, build_session
 from forecourt.sources.store import FileStore
 from tests.support import session_settings
@@ -30,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -50,8 +51,8 @@ def empty(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Plan as for tables too large to broadcast or to give to one task."""
-    with session_settings(spark, {SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Plan as for tables too large to broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -12,7 +12,7 @@ from forecourt.operators.columns import MissingColumns, add_audit_columns, requi
 from forecourt.operators.hierarchy import find_roots
 from forecourt.operators.ordering import OrderedGroups, sort_global, sort_within_key
 from forecourt.operators.queries import filter_equal
-from forecourt.operators.skew import SMALL_TABLE_SETTING, HotKeys, find_hot_keys
+from forecourt.operators.skew import HotKeys, find_hot_keys
 from forecourt.session import materialize
 from tests.support import RUN_TS, assert_same_rows, frame, largest_share, plan_of, rows_of, session_settings
 
@@ -78,6 +78,12 @@ class TestHotKey:
             plain = plain.select(F.coalesce(facts.key, lookup.key), "day", "value", "tag")
         assert_same_rows(rows_of(joins.salted_join(facts, lookup, "key", how)), rows_of(plain))
 
+    def test_a_lookup_reaches_every_slice_of_its_key(self, spark, hot_key, copies):
+        facts = frame(spark, SCHEMA, skewed_rows(2, hot_key, copies))
+        lookup = frame(spark, "key int, tag int", [(1, 1), (1, 2), (None, 3), (5, 4), (1000, 5)])
+        plain = facts.join(lookup, facts.key.eqNullSafe(lookup.key), "left").drop(lookup.key)
+        assert_same_rows(rows_of(OrderedGroups.of(facts, "key", ["day"]).with_lookup(lookup).rows()), rows_of(plain))
+
     def test_no_task_gets_the_whole_key(self, spark, hot_key, copies):
         rows = materialize(frame(spark, SCHEMA, skewed_rows(3, hot_key, 5 * copies, count=10_000)))
         with session_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
@@ -115,7 +121,7 @@ def test_a_lookup_is_broadcast_only_while_it_fits(spark):
     facts, lookup = frame(spark, SCHEMA, skewed_rows(4)), spark.range(1000).toDF("key")
 
     def is_salted(threshold):
-        with session_settings(spark, {SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": threshold}):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
             return "_salt" in plan_of(joins.attach(facts, lookup, "key", "left"))
 
     assert [is_salted(threshold) for threshold in ["16KB", "15k", "-1"]] == [False, True, True]

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.catalog import ready_made_queries
 from forecourt.session import CHECKPOINT_SETTING, scratch_folder
@@ -15,7 +16,7 @@ ANALYSES = [
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_python_no_pairing_of_all_rows_and_no_single_task(spark, sample, name):
+def test_no_python_no_pairing_of_all_rows_and_no_single_task(spark, sample, at_scale, name):
     plan = plan_of(QUERIES[name](spark, sample))
     assert not re.findall("Python|InArrow|InPandas|CartesianProduct|NestedLoop|SinglePartition", plan)
 
@@ -31,5 +32,17 @@ def test_scans_read_only_the_needed_columns(spark, sample):
     assert "created_at" not in plan_of(QUERIES["billing_parameters"](spark, sample))
 
 
+@pytest.mark.parametrize("name, shuffles", [("billing_parameters", 1), ("billing_features", 2)])
+def test_invoices_are_shuffled_once_by_dealer_even_with_a_hot_dealer(spark, sample, at_scale, tmp_path, name, shuffles):
+    for table in ("billing_data", "dealer_master", "realm_type"):
+        rows = spark.read.parquet(f"{sample}/{table}.parquet")
+        hot = {"dealer_id": F.expr("IF(invoice_no % 3 = 0, 1, dealer_id)")} if table == "billing_data" else {}
+        rows.withColumns(hot).write.parquet(f"{tmp_path}/{table}.parquet")
+    plan = plan_of(QUERIES[name](spark, str(tmp_path)))
+    # The hot dealer's invoices alone are read and shuffled once more, for what is carried across its slices.
+    hot_scans = len(re.findall(r"PushedFilters: .*(?:EqualTo\(dealer_id,1\)|In\(dealer_id, \[1\b)", plan))
+    assert hot_scans == 1 and len(re.findall(r"\) Exchange\nInput .*\binvoice_no#", plan)) == shuffles + hot_scans
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.conf.get(CHECKPOINT_SETTING) + "/trial-")
