@@ -6,9 +6,11 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.catalog import ready_made_queries
 from forecourt.features.dimensions import dealer_realm_map
@@ -17,16 +19,18 @@ from forecourt.ingest.reconcile import table_outcomes
 from forecourt.ingest.run_log import run_logged
 from forecourt.periods import midnight, month_ends
 from forecourt.plans.backfill import backfill_features
-from forecourt.plans.nightly import run_nightly
+from forecourt.plans.compact import compact_facts
+from forecourt.plans.nightly import run_night, run_nightly
 from forecourt.plans.publish import publish_features
+from forecourt.plans.views import Views
 from forecourt.schemas import stored_columns
 from forecourt.session import build_session
 from forecourt.sources.database import DatabaseStore
-from forecourt.sources.landing import read_landing_folder, stream_landing_folder
+from forecourt.sources.landing import read_landing
 from forecourt.sources.store import FileStore, LoadTarget
 from forecourt.streaming.archives import ContinuousLoad
 from forecourt.streaming.billing_status import BillingStatus
-from forecourt.streaming.feeds import read_feed
+from forecourt.streaming.feeds import landing_feed, read_feed
 from forecourt.streaming.photo_means import AdPhotoMeans
 from forecourt.streaming.sessions import VisitorSessions
 from forecourt.streaming.totals import ActivityWindows, DailyHits
@@ -52,28 +56,45 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the waiting deliveries, then publish the feature tables."""
-    publication = run_nightly(
-        _landing(spark, options),
+    publication = (run_night if options.until_midnight else run_nightly)(
+        read_landing(spark, options.landing, options.pattern),
         _store(spark, options),
         options.as_of,
         output=options.output,
         run_ts=options.run_ts,
         target=_target(spark, options),
         quarantine=options.quarantine,
+        views=_views(spark, options),
     )
     publication.summary().show(truncate=False)
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the waiting deliveries."""
-    run = Load(_store(spark, options), options.run_ts or midnight(options.as_of), target=_target(spark, options))
-    run_logged(run, _landing(spark, options), options.quarantine)
-    table_outcomes(run.report()).orderBy("table_name").show(100, truncate=60)
+    """Load the waiting deliveries, and show the tables with the most failures first."""
+    store, run_ts = _store(spark, options), options.run_ts or midnight(options.as_of)
+    run = Load(store, run_ts, target=_target(spark, options), only_new=not options.again)
+    run_logged(run, read_landing(spark, options.landing, options.pattern), options.quarantine)
+    if views := _views(spark, options):
+        views.show_store(store)
+    outcomes = table_outcomes(run.report())
+    outcomes.orderBy(F.desc("failed_members"), "table_name").show(100, truncate=60)
+    totals = [f"sum({name}) AS {name}" for name in ("loaded_members", "failed_members", "rows_written", "rows_dropped")]
+    outcomes.selectExpr("count(table_name) AS tables", "count_if(failed_members > 0) AS with_failures", *totals).show()
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Derive the feature tables of one reporting date from the stored tables."""
-    publish_features(_target(spark, options).tables(), options.output, options.as_of).summary().show(truncate=False)
+    publication = publish_features(_target(spark, options).tables(), options.output, options.as_of)
+    if views := _views(spark, options):
+        views.show_publication(publication)
+    publication.summary().show(truncate=False)
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the store's fact tables with one current row per id."""
+    compact_facts(store := _store(spark, options))
+    if views := _views(spark, options):
+        views.show_store(store)
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,10 +107,10 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     store = _store(spark, options)
     job = STREAMING_JOBS[options.job](store, f"{store.root}/streams/{options.job}", options.as_of)
     if isinstance(job, ContinuousLoad):
-        arrivals = stream_landing_folder(spark, options.feed, options.files_per_batch)
+        feed = partial(landing_feed, spark, options.feed, f"{job.path}/listings", options.files_per_batch)
     else:
-        arrivals = read_feed(spark, options.feed, stored_columns(job.TABLE), options.files_per_batch)
-    job.start(arrivals, options.every).awaitTermination()
+        feed = partial(read_feed, spark, options.feed, stored_columns(job.TABLE), options.files_per_batch)
+    job.follow(feed, options.pause)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,24 +134,27 @@ def _target(spark: SparkSession, options: argparse.Namespace) -> LoadTarget:
     return DatabaseStore(spark, properties.pop("url"), properties)
 
 
-def _landing(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.landing.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(options.landing)
-    return read_landing_folder(spark, options.landing, options.pattern)
+def _views(spark: SparkSession, options: argparse.Namespace) -> Views | None:
+    return Views(spark, options.namespace, f"{options.store}/catalog") if options.namespace else None
 
 
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--store", required=True, help="shared folder for tables, audit, logs and progress")
     stored.add_argument("--history", help="folder of <table>.parquet files that the store's tables start from")
-    stored.add_argument("--as-of", required=True, type=date.fromisoformat, help="the reporting date")
+
+    dated = argparse.ArgumentParser(add_help=False, parents=[stored])
+    dated.add_argument("--as-of", required=True, type=date.fromisoformat, help="the reporting date")
+
+    catalog = argparse.ArgumentParser(add_help=False)
+    catalog.add_argument("--namespace", help="catalog namespace in which to keep a view of each table that is written")
 
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--database", type=Path, help="JSON file with the JDBC 'url' and properties of a SQL store")
 
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--landing", required=True, help="folder of archives, or a .parquet table of objects")
-    loading.add_argument("--pattern", default="", help="glob that picks files or subfolders of the landing folder")
+    loading.add_argument("--pattern", default="", help="glob that picks keys or folders of the landing area")
     loading.add_argument("--run-ts", type=datetime.fromisoformat, help="the run's stamp (default: midnight of --as-of)")
     loading.add_argument("--quarantine", action="store_true", help="keep the records dropped as incomplete")
 
@@ -142,19 +166,25 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command(nightly, loading, stored, database).add_argument("--output", help="default: <store>/features")
-    command(load, loading, stored, database)
-    command(publish, stored, database).add_argument("--output", required=True)
+    running = command(nightly, loading, dated, database, catalog)
+    running.add_argument("--output", help="default: <store>/features")
+    running.add_argument("--until-midnight", action="store_true", help="let what arrived on --as-of or later wait")
+
+    appending = command(load, loading, dated, database, catalog)
+    appending.add_argument("--again", action="store_true", help="also load the archives that earlier runs have taken")
+
+    command(publish, dated, database, catalog).add_argument("--output", required=True)
+    command(compact, stored, catalog)
 
-    backfilling = command(backfill, stored, database)
+    backfilling = command(backfill, dated, database)
     backfilling.add_argument("--output", required=True)
     backfilling.add_argument("--months", type=int, default=12)
 
-    streaming = command(stream, stored)
+    streaming = command(stream, dated)
     streaming.add_argument("job", choices=STREAMING_JOBS)
     streaming.add_argument("--feed", required=True, help="folder in which archives or Parquet files arrive")
     streaming.add_argument("--files-per-batch", type=int, default=1000)
-    streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    streaming.add_argument("--pause", type=float, help="keep running, with so many seconds between catch-ups")
 
     names = command(query).add_subparsers(dest="name", required=True, metavar="name")
     for name, function in ready_made_queries().items():

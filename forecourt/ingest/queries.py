@@ -3,24 +3,29 @@
 Each load fills a new store in the session's shared scratch folder and leaves the given tables as they are.
 """
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.functions.dates import zoneless
 from forecourt.ingest import checks, journal
-from forecourt.ingest.load import Load
-from forecourt.ingest.reconcile import describe_new_tables, reconcile
+from forecourt.ingest.history import DealerHistory
+from forecourt.ingest.load import REJECTED, Load
+from forecourt.ingest.reconcile import describe_new_tables, new_table_values, reconcile
 from forecourt.ingest.run_log import run_logged
-from forecourt.ingest.upsert import start_current_table, upsert_deliveries
-from forecourt.periods import DEFAULT_AS_OF, midnight
-from forecourt.schemas import DECLARED_TABLES
+from forecourt.ingest.upsert import CurrentTable
+from forecourt.operators.columns import union_by_name
+from forecourt.periods import DEFAULT_AS_OF, midnight, run_dates
+from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, ddl
 from forecourt.session import scratch_folder
 from forecourt.sources.database import DatabaseStore, embedded_database
 from forecourt.sources.deliveries import checked_blocks
 from forecourt.sources.landing import read_landing_folder
-from forecourt.sources.store import FileStore
-from forecourt.sources.tables import LANDING_TABLE, read_table
-from forecourt.sources.versions import VersionedTable
+from forecourt.sources.parts import empty_table
+from forecourt.sources.store import FileStore, RejectedWrite
+from forecourt.sources.tables import LANDING_HISTORY, LANDING_TABLE, read_table
 
 
 def ingest_archives(
@@ -89,15 +94,19 @@ def sql_store_load(
     """Load the delivered ads into a SQL database, by default an embedded one, and scan them back."""
     database, store = database or embedded_database(spark), _new_store(spark)
     load = Load(store, midnight(as_of), target=database, wanted=lambda table: table == "ads_data")
-    load.run(read_table(spark, folder, LANDING_TABLE))
-    return (database if database.exists("ads_data") else store).read("ads_data")
+    report = load.run(read_table(spark, folder, LANDING_TABLE))
+    if not load.is_finished():
+        raise RejectedWrite(report.where(F.col("error").startswith(REJECTED)).first().error)
+    if database.exists("ads_data"):
+        return database.read("ads_data")
+    return empty_table(spark, ddl({**AUDIT_COLUMNS, **DECLARED_TABLES["ads_data"]}))
 
 
 def billing_upsert(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Merge the delivered invoices into a stored table with one current row per invoice."""
-    invoices = VersionedTable(spark, scratch_folder(spark, "invoices"))
-    start_current_table(invoices, "billing_data", read_table(spark, folder, "billing_data"))
-    upsert_deliveries(invoices, "billing_data", read_table(spark, folder, LANDING_TABLE), midnight(as_of))
+    invoices = CurrentTable(spark, scratch_folder(spark, "invoices"), "billing_data")
+    invoices.start(read_table(spark, folder, "billing_data"))
+    invoices.merge(read_table(spark, folder, LANDING_TABLE), midnight(as_of))
     return invoices.read()
 
 
@@ -111,5 +120,34 @@ def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return checks.repeated_members(read_table(spark, folder, LANDING_TABLE))
 
 
+def ingest_new_table_widening(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, nights: int = 4
+) -> DataFrame:
+    """Load successive nights, and count after each the values of the undeclared tables under their types by then."""
+    store, seen = _new_store(spark), []
+    for run_date, archives in _nights(spark, folder, as_of, nights):
+        Load(store, midnight(run_date)).run(archives)
+        seen.append(new_table_values(store).select(F.lit(run_date).alias("run_date"), "*"))
+    return union_by_name(seen)
+
+
+def dealer_master_history(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, nights: int = 4) -> DataFrame:
+    """Each dealer's dated versions after the master deliveries of successive nights."""
+    history = DealerHistory(spark, scratch_folder(spark, "dealer-history"))
+    history.start(read_table(spark, folder, "dealer_master"))
+    for run_date, archives in _nights(spark, folder, as_of, nights):
+        history.apply(archives, run_date)
+    return history.read()
+
+
+def _nights(spark: SparkSession, folder: str, first: date, nights: int) -> Iterator[tuple[date, DataFrame]]:
+    """Each run date with the objects that arrived before its midnight, but not before that of the run before."""
+    waiting = read_table(spark, folder, LANDING_HISTORY)
+    for run_date in run_dates(first, nights):
+        has_arrived = F.col("last_modified") < zoneless(midnight(run_date))
+        yield run_date, waiting.where(has_arrived)
+        waiting = waiting.where(~has_arrived)
+
+
 def _new_store(spark: SparkSession) -> FileStore:
     return FileStore(spark, scratch_folder(spark, "store"))

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.literals import json_literal
+from forecourt.functions.labels import first_match
 from forecourt.functions.numbers import total
 from forecourt.ingest import journal
-from forecourt.ingest.inference import delivered_names
 from forecourt.operators.columns import union_by_name
-from forecourt.schemas import DECLARED_TABLES, quoted
-from forecourt.session import run_concurrently
-from forecourt.sources.parts import empty_table
+from forecourt.schemas import DECLARED_TABLES
+from forecourt.sources.inference import inferred_columns
 from forecourt.sources.store import FileStore
 
 
@@ -25,21 +23,20 @@ def table_outcomes(report: DataFrame) -> DataFrame:
     )
 
 
-def loaded_tables(store: FileStore) -> list[str]:
-    """The names of the tables that loads have written to."""
-    loaded = journal.audit(store).read().where("status = 'loaded'").select("table_name").distinct()
-    return sorted(row.table_name for row in loaded.collect())
-
-
 def reconcile(store: FileStore) -> DataFrame:
     """Per run and table name: the rows stored with the run's stamp, and the audited rows and members."""
     audited = journal.audit(store).read().where(F.isnotnull("table_name"))
-    stored = store.load_stamps(loaded_tables(store)).selectExpr("table_name", "created_at AS run_ts", "1 AS stored")
+    undeclared = store.undeclared.read_all().selectExpr("table_name", "created_at AS run_ts", "row_count")
+    declared = [
+        store.read(table).selectExpr(f"'{table}' AS table_name", "created_at AS run_ts", "1 AS row_count")
+        for table in DECLARED_TABLES
+        if store.exists(table)
+    ]
     return (
-        union_by_name([audited, stored])
+        union_by_name([audited, undeclared, *declared])
         .groupBy("run_ts", "table_name")
         .agg(
-            F.count("stored").alias("stored_rows"),
+            total("row_count").alias("stored_rows"),
             total("rows_written").alias("audited_rows"),
             F.count_if(F.col("status") == "loaded").alias("loaded_members"),
             F.count_if(F.col("status") == "failed").alias("failed_members"),
@@ -49,19 +46,30 @@ def reconcile(store: FileStore) -> DataFrame:
 
 def describe_new_tables(store: FileStore) -> DataFrame:
     """The delivered columns of the tables that loads have created by inference, and how full they are."""
+    blocks = store.undeclared.read_all()
+    sizes = blocks.groupBy("table_name").agg(F.sum("row_count").alias("table_rows"))
+    return inferred_columns(blocks).drop("position").join(sizes, "table_name")
 
-    def describe(table: str) -> DataFrame:
-        rows = store.read(table)
-        names, types = delivered_names(rows), dict(rows.dtypes)
-        columns = [{"column_name": delivered, "data_type": types[name]} for delivered, name in names.items()]
-        filled = ", ".join(f"count({quoted(name)})" for name in names.values())
-        listed = json_literal(columns, "array<struct<column_name: string, data_type: string>>")
-        return (
-            rows.selectExpr(f"array({filled}) AS filled", "count(*) AS table_rows")
-            .select("*", F.lit(table).alias("table_name"), F.posexplode(listed))
-            .selectExpr("table_name", "col.*", "filled[pos] AS filled_rows", "table_rows")
-        )
 
-    schema = "table_name string, column_name string, data_type string, filled_rows bigint, table_rows bigint"
-    new_tables = [table for table in loaded_tables(store) if table not in DECLARED_TABLES]
-    return union_by_name(run_concurrently(store.spark, describe, new_tables) or [empty_table(store.spark, schema)])
+def new_table_values(store: FileStore) -> DataFrame:
+    """How often each value, null included, stands in each column of the tables that were created by inference.
+
+    A double is given as ``value_number``, and any other value as ``value_text``.
+    """
+    blocks, column = store.undeclared.read_all(), ["table_name", "column_name"]
+    described = describe_new_tables(store)
+    texts = (
+        blocks.selectExpr("table_name", "header", "explode(records) AS fields")
+        .selectExpr("table_name", "inline(arrays_zip(header, fields)) AS (column_name, text)")
+        .groupBy(*column, "text")
+        .agg(F.count("*").alias("row_count"))
+    )
+    kind, text = F.col("data_type"), F.col("text")
+    spellings = [(kind == name, text.try_cast(name).cast("string")) for name in ("bigint", "boolean", "string")]
+    values = {"value_text": first_match(spellings), "value_number": F.when(kind == "double", text.try_cast("double"))}
+    nulls = described.withColumn("row_count", F.expr("table_rows - filled_rows")).where("row_count > 0")
+    return (
+        union_by_name([texts.join(described, column).withColumns(values), nulls])
+        .groupBy(*column, "data_type", *values)
+        .agg(F.sum("row_count").alias("row_count"))
+    )

@@ -11,17 +11,19 @@ from forecourt.ingest.load import Load
 from forecourt.operators.columns import union_by_name
 from forecourt.operators.ordering import sort_global
 from forecourt.sources.archives import ARRIVAL_ORDER
+from forecourt.sources.parts import list_paths, write_text
 
 
 def run_logged(load: Load, objects: DataFrame, quarantine: bool = False) -> DataFrame:
-    """Run a load, write its log under the run date and return that log as stored."""
+    """Run a load, write its log under the run date as a table and as a text file, and return that table's rows."""
     logs = journal.run_logs(load.store)
-    if not logs.has(load.load_id):
+    if not logs.has(load.load_id) or not load.is_finished():
         started = datetime.now(UTC)
         load.run(objects, quarantine)
         audit = journal.audit(load.store).read(load.load_id)
         entries = log_entries(audit, f"log_{load.run_ts:%Y-%m-%d}.txt", started, max(started, datetime.now(UTC)))
-        logs.add(load.load_id, load.run_ts, entries)
+        _write_readable(entries, f"{load.store.root}/logs/log_{load.run_ts:%Y-%m-%d}")
+        logs.revise(load.load_id, load.run_ts, entries)
     return logs.read(load.load_id).drop("run_ts")
 
 
@@ -47,3 +49,13 @@ def log_entries(audit: DataFrame, log_name: str, started: datetime, ended: datet
         "table_name",
         "message",
     )
+
+
+def _write_readable(entries: DataFrame, stem: str) -> None:
+    """Write a line per entry to ``<stem>.txt``, or to a numbered file for a later run of the same date."""
+    spark = entries.sparkSession
+    origin = F.format_string("%s (%s, member %d)", F.coalesce("table_name", F.lit("-")), "object_key", "member_no")
+    line = F.concat_ws(" : ", F.when(F.col("kind") == "failure", origin), "message")
+    lines = entries.select(F.regexp_replace(line, r"\R", " ")).toLocalIterator(prefetchPartitions=True)
+    earlier = len(list_paths(spark, f"{stem}*.txt"))
+    write_text(spark, f"{stem}.{earlier + 1}.txt" if earlier else f"{stem}.txt", (row[0] for row in lines))

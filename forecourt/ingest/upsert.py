@@ -2,26 +2,39 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import zoneless
 from forecourt.functions.labels import first_match
 from forecourt.operators.groups import current_versions
-from forecourt.schemas import DECLARED_TABLES, row_id
+from forecourt.schemas import DECLARED_TABLES, ddl, row_id, stored_columns
+from forecourt.session import materialize
 from forecourt.sources.archives import ARRIVAL_ORDER
 from forecourt.sources.deliveries import drop_incomplete, table_blocks, typed_records
-from forecourt.sources.versions import VersionedTable
+from forecourt.sources.upserts import DEFAULT_BUCKETS, UpsertTable
 
 
-def start_current_table(target: VersionedTable, table: str, appended: DataFrame) -> None:
-    """Fill the target with the newest version of each id in an append-only table."""
-    target.replace(current_versions(appended, row_id(table)).withColumn("outcome", F.lit("kept")))
+class CurrentTable:
+    """A declared table with one row per id. A merge reads only the buckets of its ids, and writes only those ids."""
 
+    def __init__(self, spark: SparkSession, path: str, table: str, buckets: int = DEFAULT_BUCKETS):
+        self._table, self._key = table, row_id(table)
+        self._rows = UpsertTable(spark, path, [self._key], ddl({**stored_columns(table), "outcome": "string"}), buckets)
 
-def upsert_deliveries(target: VersionedTable, table: str, objects: DataFrame, run_ts: datetime) -> None:
-    """Merge the delivered rows of a declared table into the target. Doing so again changes nothing."""
-    target.replace(merge_changes(target.read(), last_changes(objects, table), row_id(table), run_ts))
+    def start(self, appended: DataFrame) -> None:
+        """Store the newest version of each id in an append-only table, unless this one has been started."""
+        self._rows.upsert(0, current_versions(appended, self._key).withColumn("outcome", F.lit("kept")))
+
+    def merge(self, objects: DataFrame, run_ts: datetime) -> None:
+        """Merge the rows that archives deliver for the table. Doing so again changes nothing."""
+        batch_id, changes = self._rows.next_batch(), materialize(last_changes(objects, self._table))
+        self._rows.upsert(batch_id, merge_changes(self._rows.lookup(changes, batch_id), changes, self._key, run_ts))
+
+    def read(self) -> DataFrame:
+        """The current rows, with their ``outcome`` in the last merge."""
+        rows = self._rows.read(changed_as="merged")
+        return rows.withColumn("outcome", F.expr("IF(merged, outcome, 'kept')")).drop("merged")
 
 
 def last_changes(objects: DataFrame, table: str) -> DataFrame:

@@ -1,13 +1,21 @@
 """The nightly job: load the waiting deliveries, then publish the features."""
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from forecourt import rules
+from forecourt.functions.dates import zoneless
+from forecourt.functions.numbers import or_zero, total
 from forecourt.ingest.load import Load
 from forecourt.ingest.run_log import run_logged
+from forecourt.operators.columns import union_by_name
 from forecourt.periods import midnight
 from forecourt.plans.publish import Publication, publish_features
+from forecourt.plans.views import Views
+from forecourt.sources.landing import matching
 from forecourt.sources.store import FileStore, LoadTarget
 
 
@@ -20,12 +28,51 @@ def run_nightly(
     run_ts: datetime | None = None,
     target: LoadTarget | None = None,
     quarantine: bool = False,
+    views: Views | None = None,
 ) -> Publication:
-    """Append all deliveries, with audit and log, and publish every output from the enlarged tables.
+    """Append the archives that the store hasn't taken, with audit and log, and publish from the enlarged tables.
 
-    Failed members are recorded and stop nothing. Running the same ``run_ts`` again, by default midnight of
-    ``as_of``, finishes a stopped run and loads nothing twice. Outputs go to ``<store>/features`` unless
-    ``output`` is given.
+    Failed members and writes are recorded and stop nothing, and a run without archives still logs and publishes.
+    Running the same ``run_ts`` again, by default midnight of ``as_of``, finishes a stopped run and loads nothing
+    twice. Outputs go to ``<store>/features`` unless ``output`` is given. ``views`` are kept up to date.
     """
-    run_logged(Load(store, run_ts or midnight(as_of), target=target), objects, quarantine)
-    return publish_features((target or store).tables(), output or f"{store.root}/features", as_of)
+    run_logged(Load(store, run_ts or midnight(as_of), target=target, only_new=True), objects, quarantine)
+    if views:
+        views.show_store(store)
+    publication = publish_features((target or store).tables(), output or f"{store.root}/features", as_of)
+    if views:
+        views.show_publication(publication)
+    return publication
+
+
+def run_night(landing: DataFrame, store: FileStore, run_date: date, pattern: str = "", **options) -> Publication:
+    """``run_nightly`` on a landing area that keeps growing: what arrives from midnight on waits for the next night.
+
+    ``pattern`` narrows the night to some keys. The archives that it leaves out wait as well.
+    """
+    arrived = matching(landing, pattern).where(F.col("last_modified") < zoneless(midnight(run_date)))
+    return run_nightly(arrived, store, run_date, **options)
+
+
+def dealers_by_night(publications: Mapping[date, Publication]) -> DataFrame:
+    """What each night has published about each dealer of its realm map: its rows per output and its main measures."""
+    flags = " OR ".join(f"{name} = 1" for name in rules.BILLING_PARAMETERS.values())
+    means = ", ".join(rules.PHOTO_MEAN_COLUMNS.values())
+    measures = {
+        "dealer_realm_map": ["1 AS master_rows"],
+        "ad_features": ["1 AS ads", f"greatest({means}) AS photo_mean"],
+        "billing_parameters": ["1 AS invoices", f"int({flags}) AS flagged_invoices"],
+        "web_hits_60_90": ["1 AS hits"],
+        "activity_features": [f"{rules.VISITS_PARAMETER} AS visits"],
+    }
+    rows = union_by_name(
+        publication.read(name).selectExpr(f"DATE '{run_date}' AS run_date", "dealer_id", *columns)
+        for run_date, publication in publications.items()
+        for name, columns in measures.items()
+    )
+    dealers = rows.groupBy("run_date", "dealer_id").agg(
+        *(total(name).alias(name) for name in ("master_rows", "ads", "invoices", "hits")),
+        *(or_zero(F.max(name)).alias(name) for name in ("photo_mean", "visits")),
+        total("flagged_invoices").alias("flagged_invoices"),
+    )
+    return dealers.where("dealer_id IS NOT NULL AND master_rows > 0")

@@ -59,6 +59,10 @@ class Publication:
         """One output as stored."""
         return self._tables[name].read()
 
+    def folders(self, name: str) -> list[str]:
+        """Where one output's files lie."""
+        return self._tables[name].current()
+
     def summary(self) -> DataFrame:
         """The number of rows and of distinct dealers in each stored output."""
         stored = [

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import zoneless
-from forecourt.periods import DEFAULT_AS_OF, midnight, month_ends
+from forecourt.operators.columns import union_by_name
+from forecourt.periods import DEFAULT_AS_OF, midnight, month_ends, run_dates
 from forecourt.plans.backfill import backfill_features
-from forecourt.plans.nightly import run_nightly
+from forecourt.plans.compact import compact_facts, inflation_report
+from forecourt.plans.nightly import dealers_by_night, run_night, run_nightly
 from forecourt.plans.publish import publish_features
-from forecourt.plans.refresh import build_billing_changes, refresh_billing_changes
+from forecourt.plans.refresh import BillingChanges
+from forecourt.plans.views import Views, describe_views
 from forecourt.session import scratch_folder
 from forecourt.sources.store import FileStore
-from forecourt.sources.tables import LANDING_TABLE, read_table, read_tables
-from forecourt.sources.versions import VersionedTable
+from forecourt.sources.tables import LANDING_HISTORY, LANDING_TABLE, read_table, read_tables
 
 
 def nightly_run(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -42,7 +44,45 @@ def billing_incremental_refresh(
 ) -> DataFrame:
     """Store billing changes as they stood ``days`` earlier, then apply the loads since as an increment."""
     billing, since = read_table(spark, folder, "billing_data"), midnight(as_of - timedelta(days=days))
-    changes = VersionedTable(spark, scratch_folder(spark, "billing-changes"))
-    build_billing_changes(changes, billing.where(F.col("created_at") < zoneless(since)))
-    refresh_billing_changes(changes, billing, since)
+    changes = BillingChanges(spark, scratch_folder(spark, "billing-changes"))
+    changes.build(billing.where(F.col("created_at") < zoneless(since)))
+    changes.refresh(billing, since)
     return changes.read()
+
+
+def night_after_night(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, nights: int = 4) -> DataFrame:
+    """Run successive nights on one growing landing area, and show what each published about each dealer."""
+    store = FileStore(spark, scratch_folder(spark, "store"), history=folder)
+    landing = read_table(spark, folder, LANDING_HISTORY)
+    return dealers_by_night({day: run_night(landing, store, day) for day in run_dates(as_of, nights)})
+
+
+def catalog_by_name(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, namespace: str = "forecourt"
+) -> DataFrame:
+    """What another session sees under the tables' catalog names, the day before a nightly run and after it."""
+    store = FileStore(spark, scratch_folder(spark, "store"), history=folder)
+    views, reader, seen = Views(spark, namespace, f"{store.root}/catalog"), spark.newSession(), f"{store.root}/seen"
+
+    def look(day: date) -> None:
+        kinds = {"stored": views.stored, "published": views.published}
+        labelled = [
+            describe_views(reader, names).select(F.lit(day).alias("reporting_date"), F.lit(kind).alias("kind"), "*")
+            for kind, names in kinds.items()
+        ]
+        union_by_name(labelled).write.parquet(seen, mode="append")
+
+    day_before = as_of - timedelta(days=1)
+    views.show_store(store)
+    views.show_publication(publish_features(store.tables(), f"{store.root}/features", day_before))
+    look(day_before)
+    run_nightly(read_table(spark, folder, LANDING_TABLE), store, as_of, views=views)
+    look(as_of)
+    return spark.read.parquet(seen)
+
+
+def compact_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the fact tables with one row per id, and show how far repeats had inflated each dealer's totals."""
+    store = FileStore(spark, scratch_folder(spark, "store"), history=folder)
+    compact_facts(store)
+    return inflation_report(store)

@@ -2,33 +2,47 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.features.billing import CHANGE, LAST_AMOUNT, STATUS, dealer_invoices, invoice_changes
 from forecourt.functions.dates import zoneless
 from forecourt.operators.joins import attach
-from forecourt.operators.skew import stored_if_large
-from forecourt.sources.versions import VersionedTable
-
-
-def build_billing_changes(target: VersionedTable, billing: DataFrame) -> None:
-    """Store the change, status and standing amount of every invoice that has a dealer."""
-    target.replace(_changes(dealer_invoices(billing), refreshed=False))
-
-
-def refresh_billing_changes(target: VersionedTable, billing: DataFrame, since: datetime) -> None:
-    """Redo the dealers that have rows loaded at or after ``since``, and carry the others over.
-
-    A late invoice may fall anywhere in its dealer's history, so the dealer is the unit of work. Touched
-    dealers are recomputed from ``billing`` alone, which makes a repeated refresh harmless.
-    """
-    touched = stored_if_large(billing.where(F.col("created_at") >= zoneless(since)).select("dealer_id").distinct())
-    carried = attach(target.read(), touched, "dealer_id", "anti").withColumn("refreshed", F.lit(False))
-    redone = stored_if_large(attach(dealer_invoices(billing), touched, "dealer_id", "semi"))
-    target.replace(carried.unionByName(_changes(redone, refreshed=True)))
-
-
-def _changes(invoices: DataFrame, refreshed: bool) -> DataFrame:
-    columns = ["invoice_no", "dealer_id", "invoice_date", "invoice_amount", CHANGE, STATUS, LAST_AMOUNT]
-    return invoice_changes(invoices).select(*columns, F.lit(refreshed).alias("refreshed"))
+from forecourt.schemas import ddl
+from forecourt.session import materialize
+from forecourt.sources.upserts import DEFAULT_BUCKETS, UpsertTable
+
+_COLUMNS = {
+    "invoice_no": "bigint",
+    "dealer_id": "bigint",
+    "invoice_date": "date",
+    "invoice_amount": "double",
+    CHANGE: "double",
+    STATUS: "string",
+    LAST_AMOUNT: "double",
+}
+
+
+class BillingChanges:
+    """The change, status and standing amount of every invoice that has a dealer, stored by dealer."""
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        self._rows = UpsertTable(spark, path, ["dealer_id"], ddl(_COLUMNS), buckets, large_groups=True)
+
+    def build(self, billing: DataFrame) -> None:
+        """Store all dealers' rows, unless the table has been built."""
+        self._rows.upsert(0, invoice_changes(dealer_invoices(billing)).select(*_COLUMNS))
+
+    def refresh(self, billing: DataFrame, since: datetime) -> None:
+        """Redo the dealers that have rows loaded at or after ``since``. The others are neither read nor written.
+
+        A late invoice may fall anywhere in its dealer's history, so the dealer is the unit of work. Touched
+        dealers are recomputed from ``billing`` alone, which makes a repeated refresh harmless.
+        """
+        touched = materialize(billing.where(F.col("created_at") >= zoneless(since)).select("dealer_id").distinct())
+        redone = materialize(attach(dealer_invoices(billing), touched, "dealer_id", "semi"))
+        self._rows.upsert(self._rows.next_batch(), invoice_changes(redone).select(*_COLUMNS))
+
+    def read(self) -> DataFrame:
+        """All rows. ``refreshed`` marks those of the dealers that the last refresh has redone."""
+        return self._rows.read(changed_as="refreshed")

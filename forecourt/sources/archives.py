@@ -1,5 +1,10 @@
-"""Open the landing area's ZIP archives on the executors."""
+"""Open the landing area's ZIP archives on the executors.
 
+An archive's members are separate compressed streams. So one task reads only its directory, and the members are
+then dealt out, each with just its own bytes or their place in the file.
+"""
+
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark import cloudpickle
@@ -9,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.operators.columns import select_existing
+from forecourt.operators.skew import shuffle_partitions
 from forecourt.sources import unzip
 from forecourt.sources.landing import is_archive
 
@@ -18,32 +24,42 @@ MEMBER_KEY = ["object_key", "member_no"]
 ARRIVAL_ORDER = ["last_modified", "object_key", "member_no"]
 
 _ORIGIN_SCHEMA = "object_key string, last_modified timestamp_ntz, member_no int, table_name string, fault string"
+_PACKED_SCHEMA = "method int, crc bigint, size bigint, start bigint, length bigint, content binary, location string"
 
 
 def archive_entries(objects: DataFrame) -> DataFrame:
     """One row per entry of each readable archive, with the table that a CSV member is meant for."""
-    listed = _map_archives(objects, unzip.entries, "entry_name string, size_bytes bigint")
+    listed = _flat_map(_archives(objects), unzip.entries, "entry_name string, size_bytes bigint")
     return listed.where(F.isnull("fault")).select(*MEMBER_KEY, "entry_name", "size_bytes", "table_name")
 
 
 def member_digests(objects: DataFrame) -> DataFrame:
     """One row per CSV member that unpacks with a right checksum, with its ``digest`` and ``size_bytes``."""
-    hashed = _map_archives(objects, unzip.digests, "digest binary, size_bytes bigint")
+    hashed = _flat_map(_packed_members(objects), unzip.digests, "digest binary, size_bytes bigint")
     return hashed.where(F.isnull("fault")).drop("fault")
 
 
 def text_blocks(objects: DataFrame, wanted: unzip.TableFilter | None = None) -> DataFrame:
     """The CSV members, or the ``wanted`` ones, as blocks of record texts under their header's text.
 
-    A compressed stream can only be read from its start, so one task unpacks a whole archive. Its blocks
-    are then dealt out evenly, and parsing, checking and writing a bulk archive use the whole cluster.
+    A compressed stream can only be read from its start, so one task unpacks a whole member. Its blocks
+    are then dealt out evenly, and parsing, checking and writing a bulk member use the whole cluster.
     """
     columns = "header string, first_record_no bigint, records array<string>"
-    blocks = _map_archives(objects, partial(unzip.blocks, wanted=wanted), columns)
+    blocks = _flat_map(_packed_members(objects, wanted), unzip.blocks, columns)
     return blocks.repartition(*MEMBER_KEY, "first_record_no")
 
 
-def _map_archives(objects: DataFrame, read: unzip.ArchiveReader, columns: str) -> DataFrame:
+def _archives(objects: DataFrame) -> DataFrame:
+    return select_existing(objects.where(is_archive()), ["object_key", "last_modified", "content", "location"])
+
+
+def _packed_members(objects: DataFrame, wanted: unzip.TableFilter | None = None) -> DataFrame:
+    """The number of tasks is fixed, because the size of these rows says little about the work in them."""
+    members = _flat_map(_archives(objects), partial(unzip.packed_members, wanted=wanted), _PACKED_SCHEMA)
+    return members.repartition(shuffle_partitions(objects.sparkSession), *MEMBER_KEY)
+
+
+def _flat_map(rows: DataFrame, read: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
     schema = StructType.fromDDL(f"{_ORIGIN_SCHEMA}, {columns}")
-    archives = select_existing(objects.where(is_archive()), ["object_key", "last_modified", "content", "location"])
-    return archives.mapInArrow(partial(unzip.map_archives, read=read, schema=to_arrow_schema(schema)), schema)
+    return rows.mapInArrow(partial(unzip.flat_map, read=read, schema=to_arrow_schema(schema)), schema)

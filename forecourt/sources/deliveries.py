@@ -14,7 +14,7 @@ from forecourt.functions.csv_fields import fits, is_complete, is_missing, split_
 from forecourt.functions.labels import first_match
 from forecourt.functions.literals import json_literal
 from forecourt.operators.joins import attach
-from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, Columns, quoted
+from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, Columns
 from forecourt.session import checkpoint
 from forecourt.sources.archives import MEMBER_KEY, text_blocks
 from forecourt.sources.unzip import TableFilter
@@ -99,13 +99,14 @@ def typed_records(blocks: DataFrame, columns: Columns, stored_as: Sequence[str]
     """
     named = blocks.withColumn("names", json_literal(list(columns), "array<string>"))
     located = named.selectExpr("*", "transform(names, name -> array_position(header, name)) AS places")
-    values = ", ".join(
-        f"CAST(get(fields, places[{number}] - 1) AS {data_type}) AS {quoted(name)}"
+    # Names may come from a header, and Spark would expand a '${...}' in them if they stood in SQL text.
+    values = [
+        F.expr(f"CAST(get(fields, places[{number}] - 1) AS {data_type})").alias(name)
         for number, (name, data_type) in enumerate(zip(stored_as or columns, columns.values()))
-    )
+    ]
     # Before a plain explode the optimizer adds a test for empty arrays, which computes the array again.
     exploded = located.selectExpr("*", "posexplode_outer(records) AS (position, fields)").where("position >= 0")
-    return exploded.selectExpr("*", "first_record_no + position AS record_no", f"struct({values}) AS value")
+    return exploded.withColumns({"record_no": F.expr("first_record_no + position"), "value": F.struct(*values)})
 
 
 def table_blocks(objects: DataFrame, table: str, columns: Columns) -> DataFrame:

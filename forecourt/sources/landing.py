@@ -1,40 +1,52 @@
-"""The landing area: one row per delivered object, with its key, arrival time and bytes."""
+"""The landing area: one row per delivered object, with its key, its arrival time, and its bytes or their place."""
 
+import re
+from datetime import UTC
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.columns import union_by_name
 from forecourt.sources.parts import qualified_path
+from forecourt.sources.unzip import open_file_system
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Spark can't hold a value of 2 GB, and long before that it is wasteful to.
-MAX_INLINE_BYTES = 512 * 1024 * 1024
+_GLOB_SYNTAX = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 
-def read_landing_folder(
-    spark: SparkSession, folder: str, pattern: str = "", max_inline_bytes: int = MAX_INLINE_BYTES
-) -> DataFrame:
-    """The files under a folder or bucket as landing objects, keyed by their path below that folder.
-
-    ``pattern`` is a glob such as '*/2024-06-14' that picks files or subfolders. A very large file has a
-    ``location`` in place of its ``content``, and is streamed from there through PyArrow's file systems.
-    Spark passes over empty files and names that start with '.' or '_'.
-    """
-    files = spark.read.load(f"{folder.rstrip('/')}/{pattern}", format="binaryFile", recursiveFileLookup=True)
-    return _as_objects(files, folder, max_inline_bytes)
+def read_landing(spark: SparkSession, path: str, pattern: str = "") -> DataFrame:
+    """The objects of a ``.parquet`` table, or else the files of a folder, whose keys match a pattern."""
+    if path.rstrip("/").endswith(".parquet"):
+        return matching(spark.read.parquet(path), pattern)
+    return read_landing_folder(spark, path, pattern)
 
 
-def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The same objects as a stream that picks up each new file once."""
-    files = stream_files(spark, folder, "binaryFile", _BINARY_FILE_SCHEMA, files_per_batch)
-    return _as_objects(files, folder, MAX_INLINE_BYTES)
+def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "") -> DataFrame:
+    """All files under a folder or bucket as landing objects, keyed by their path below that folder.
 
-
-def stream_files(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
-    """Stream every file that appears under a folder. By default Spark would skip those dated over a week back."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.load(folder, file_format, schema, **options)
+    Spark's file sources pass over empty files and names that start with '.' or '_', and can't read part of a
+    binary file. So the folder is listed, and files of every size are read, through PyArrow's file systems, which
+    take their credentials from the environment. An object has a ``location`` in place of its ``content``.
+    """
+    root = qualified_path(spark, folder).rstrip("/")
+    file_system, path = open_file_system(root)
+    files = [entry for entry in file_system.get_file_info(FileSelector(path, recursive=True)) if entry.is_file]
+    keys = [file.path[len(path) + 1 :] for file in files]
+    arrivals = [file.mtime.astimezone(UTC).replace(tzinfo=None) for file in files]
+    listing = {
+        "object_key": pa.array(keys, pa.string()),
+        "last_modified": pa.array(arrivals, pa.timestamp("us")),
+        "size_bytes": pa.array([file.size for file in files], pa.int64()),
+        "location": pa.array([f"{root}/{key}" for key in keys], pa.string()),
+    }
+    schema = "object_key string, last_modified timestamp_ntz, size_bytes bigint, location string"
+    return matching(spark.createDataFrame(pa.table(listing), schema), pattern)
+
+
+def matching(objects: DataFrame, pattern: str) -> DataFrame:
+    """The objects whose key, or a folder of it, matches a glob such as '*/2024-06-1[45]'. An empty one keeps all."""
+    is_match = F.col("object_key").rlike(rf"(?s)\A{_regex(pattern.rstrip('/'))}(/|\z)")
+    return objects.where(is_match) if pattern else objects
 
 
 def is_archive() -> Column:
@@ -56,13 +68,12 @@ def manifest(objects: DataFrame) -> DataFrame:
     )
 
 
-def _as_objects(files: DataFrame, folder: str, max_inline_bytes: int) -> DataFrame:
-    prefix = qualified_path(files.sparkSession, folder).rstrip("/") + "/"
-    origin = [
-        f"substr(path, {len(prefix) + 1}) AS object_key",
-        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(modificationTime) AS last_modified",
-        "length AS size_bytes",
-    ]
-    inline = F.col("length") <= max_inline_bytes
-    in_place = files.where(~inline).selectExpr(*origin, "path AS location")
-    return union_by_name([files.where(inline).selectExpr(*origin, "content"), in_place])
+def _regex(glob: str) -> str:
+    def translated(piece: str) -> str:
+        if len(piece) > 1 and piece[0] == "{":
+            return f"(?:{'|'.join(map(_regex, piece[1:-1].split(',')))})"
+        if len(piece) > 1 and piece[0] == "[":
+            return piece.replace("[!", "[^", 1)
+        return _GLOB_SYNTAX.get(piece) or re.escape(piece)
+
+    return "".join(map(translated, re.findall(r"(?s)\*\*|\{[^{}]*\}|\[[^\[\]]+\]|.", glob)))

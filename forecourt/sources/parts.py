@@ -8,8 +8,8 @@ renamed or overwritten, which makes this as safe on an object store as on HDFS.
 import hashlib
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable
+from itertools import islice
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,10 @@ class PartFolder:
         paths = sorted(map(dirname, list_paths(self.spark, f"{self.path}/{labels}.*/_SUCCESS")))
         return {basename(path).rpartition(".")[0]: path for path in paths}
 
+    def has_attempts(self) -> bool:
+        """Whether any part has been begun."""
+        return bool(list_paths(self.spark, f"{self.path}/*.{'?' * 12}-{'?' * 12}"))
+
     def find(self, label: str) -> str | None:
         """The path of the part with this label, if it is finished."""
         return self.finished(label).get(label)
@@ -62,13 +66,6 @@ class PartFolder:
         """Scan every finished part."""
         return self.read(self.finished().values())
 
-    def read_by_schema(self) -> list[DataFrame]:
-        """Scan every finished part, with one scan for each schema that they were written with."""
-        alike = defaultdict(list)
-        for path in self.finished().values():
-            alike[path.rpartition(".")[2].partition("-")[0]].append(path)
-        return [self.read(paths) for paths in alike.values() or [[]]]
-
     def discard_own(self, path: str) -> None:
         """Remove a part if this very object wrote it. Parts of earlier runs are never removed."""
         name = basename(path)
@@ -94,6 +91,17 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.getFileStatus(location).getPath().toString()
 
 
+def write_text(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write lines to a new text file, a thousand at a time. A file that exists is never replaced."""
+    file_system, location = locate(spark, path)
+    stream, lines = file_system.create(location, False), iter(lines)
+    try:
+        while text := "".join(f"{line}\n" for line in islice(lines, 1000)):
+            stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system for a path, with Spark's settings and credentials, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,31 +1,42 @@
-"""The store that loads append to: one Parquet table per delivered name."""
+"""The store that loads append to."""
 
 import hashlib
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.literals import json_literal
 from forecourt.operators.columns import require_columns, union_by_name
-from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, ddl, quoted, stored_columns, widest_type
-from forecourt.sources.parts import PartFolder, empty_table, list_paths
+from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, ddl, stored_columns
+from forecourt.sources.inference import JUDGED_COLUMNS, inferred_tables, judged_blocks, table_rows
+from forecourt.sources.parts import PartFolder, list_paths, write_text
 from forecourt.sources.tables import LazyTables, Tables, table_path
 
+KEPT = "kept"
+"""The ``kind`` of the rows that stay in a table when it is rewritten."""
+
 
 class RejectedWrite(Exception):
     """A target refused a table's rows and kept none of them."""
 
 
+class MissingTable(LookupError):
+    """A job needs a table that the store doesn't have."""
+
+
 class LoadTarget(Protocol):
     """Where a load puts its rows."""
 
     def append(self, table: str, rows: DataFrame, load_id: str) -> None:
         """Add all the rows or none, once per ``load_id``, creating the table if it is absent."""
 
+    def append_undeclared(self, blocks: DataFrame, load_id: str) -> Mapping[str, str]:
+        """Add stamped blocks to the tables that they name, once per ``load_id``. Returns errors by table."""
+
     def exists(self, table: str) -> bool:
         """Whether the table has been created."""
 
@@ -33,14 +44,26 @@ class LoadTarget(Protocol):
         """Whether the table has taken a load's rows."""
 
     def read(self, table: str) -> DataFrame:
-        """Scan a table."""
+        """Scan a table, or raise ``MissingTable``."""
 
     def tables(self) -> Tables:
         """The tables as input for a job."""
 
 
+@dataclass(frozen=True)
+class TableFiles:
+    """Where a declared table's rows lie: its history or last rewrite, and the loads since, by id."""
+
+    start: str | None
+    loads: Mapping[str, str]
+    rewritten_loads: frozenset[str]
+
+
 class FileStore:
-    """Tables under ``<root>/tables``, each a folder with one part per load.
+    """Declared tables under ``<root>/tables``, each a folder with one part per load.
+
+    All other tables share ``<root>/undeclared``, so that a load needs one write however many names senders make
+    up. They keep the delivered text and are typed as they are read, so widening a column loses nothing.
 
     ``history`` may name a folder of tables that were stored before the first load. They are read in
     place as the start of the declared tables, and are neither copied nor changed.
@@ -49,80 +72,95 @@ class FileStore:
     def __init__(self, spark: SparkSession, root: str, history: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.undeclared = PartFolder(spark, f"{self.root}/undeclared", ddl(JUDGED_COLUMNS))
         self._history = history
-        self._folders: dict[str, PartFolder] = {}
 
     def append(self, table: str, rows: DataFrame, load_id: str) -> None:
-        """Add all the rows or none, once per ``load_id``. Columns are matched by name."""
-        if table in DECLARED_TABLES:
-            _check_declared_types(table, rows)
-        self._folder(table).write(load_id, rows)
+        """Add all the rows or none to a declared table, once per ``load_id``. Columns are matched by name."""
+        declared = stored_columns(table) if table in DECLARED_TABLES else {}
+        # Parquet would take any columns, and the mistake would only show when the table is read.
+        if wrong := [f"{name} {data_type}" for name, data_type in rows.dtypes if declared.get(name) != data_type]:
+            raise RejectedWrite(f"{table} has no column {', '.join(wrong)}")
+        absent = {name: F.lit(None).cast(data_type) for name, data_type in declared.items() if name not in rows.columns}
+        self._loads(table).write(load_id, rows.withColumns(absent))
+
+    def append_undeclared(self, blocks: DataFrame, load_id: str) -> Mapping[str, str]:
+        """Add stamped blocks, all or none. They are filed by table name, so that reading one skips the others."""
+        filed = judged_blocks(blocks).hint("rebalance", "table_name").sortWithinPartitions("table_name")
+        self.undeclared.write(load_id, filed)
+        return {}
 
     def exists(self, table: str) -> bool:
-        """Whether any load has created the table."""
-        return bool(self._folder(table).finished())
+        """Whether the history has the table, or any load has created it."""
+        if table not in DECLARED_TABLES:
+            return not self._blocks_of(table).isEmpty()
+        files = self.files(table)
+        return bool(files.start or files.loads)
 
     def has_load(self, table: str, load_id: str) -> bool:
         """Whether the table has taken a load's rows."""
-        return self._folder(table).find(load_id) is not None
+        return (self._loads(table) if table in DECLARED_TABLES else self.undeclared).find(load_id) is not None
 
-    def read(self, table: str) -> DataFrame:
-        """Scan a table. A declared table that nothing was loaded into is empty."""
+    def read(self, table: str, files: TableFiles | None = None) -> DataFrame:
+        """Scan a table, or a declared one as it was when its ``files`` were listed."""
         if table not in DECLARED_TABLES:
-            return _widened(self._folder(table).read_by_schema())
-        if self._history is None or not list_paths(self.spark, table_path(self._history, table)):
-            return self._folder(table).read_all()
-        earlier = self.spark.read.parquet(table_path(self._history, table))
-        if not self.exists(table):
-            return earlier
-        return union_by_name([require_columns(earlier, table, DECLARED_TABLES[table]), self._folder(table).read_all()])
+            blocks = self._blocks_of(table)
+            scans = [table_rows(blocks, columns) for _, columns in inferred_tables(blocks)]
+        else:
+            files = files or self.files(table)
+            scans = [self.spark.read.parquet(files.start)] if files.start else []
+            if files.loads:
+                scans = [require_columns(rows, table, DECLARED_TABLES[table]) for rows in scans]
+                scans.append(self._loads(table).read(files.loads.values()))
+        if not scans:
+            raise MissingTable(f"{table} is neither in {self.root} nor in its history")
+        return union_by_name(scans)
 
     def tables(self) -> Tables:
         """The store's tables as input for a job."""
         return LazyTables(self.read)
 
-    def load_stamps(self, tables: Sequence[str]) -> DataFrame:
-        """The ``table_name`` and ``created_at`` of every row loaded into the tables, in a single scan."""
-        parts = [path for table in tables for path in self._folder(table).finished().values()]
-        if not parts:
-            return empty_table(self.spark, "table_name string, created_at timestamp_ntz")
-        names = json_literal({folder_name(table): table for table in tables}, "map<string, string>")
-        table_folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
-        stamps = self.spark.read.schema("created_at timestamp_ntz").parquet(*parts)
-        return stamps.select(F.element_at(names, table_folder).alias("table_name"), "created_at")
+    def files(self, table: str) -> TableFiles:
+        """The finished, current folders of a declared table."""
+        loads, rewrites = self._loads(table).finished(), self._rewrites(table)
+        if finished := rewrites.finished():
+            label = max(finished)
+            covered = frozenset(row.value for row in self.spark.read.text(f"{rewrites.path}/{label}.txt").collect())
+            since = {load_id: path for load_id, path in loads.items() if load_id not in covered}
+            kept = list_paths(self.spark, f"{finished[label]}/kind={KEPT}")
+            return TableFiles(kept[0], since, covered)
+        earlier = list_paths(self.spark, table_path(self._history, table)) if self._history else []
+        return TableFiles(earlier[0] if earlier else None, loads, frozenset())
+
+    def rewrite(self, table: str, files: TableFiles, rows: DataFrame) -> None:
+        """Replace ``files`` by the one or more rows whose ``kind`` is 'kept', and set the others aside.
+
+        It is one write, so a stop leaves the table old or new. Loads that came after ``files`` stay as they are.
+        """
+        rewrites = self._rewrites(table)
+        label = f"v{len(rewrites.finished()) + 1:08d}-{uuid.uuid4().hex[:12]}"
+        write_text(self.spark, f"{rewrites.path}/{label}.txt", sorted(files.rewritten_loads.union(files.loads)))
+        rewrites.write(label, rows, partition_by="kind")
+
+    def set_aside(self, table: str) -> DataFrame:
+        """The rows that rewrites have taken out of a declared table, with their ``kind``."""
+        rewrites = self._rewrites(table)
+        scans = [rewrites.read([path]) for path in rewrites.finished().values()]
+        return union_by_name(scans or [rewrites.read([])]).where(F.col("kind") != KEPT)
 
-    def _folder(self, table: str) -> PartFolder:
-        schema = ddl({**AUDIT_COLUMNS, **DECLARED_TABLES[table]}) if table in DECLARED_TABLES else None
-        folder = PartFolder(self.spark, f"{self.root}/tables/{folder_name(table)}", schema)
-        return self._folders.setdefault(table, folder)
+    def _loads(self, table: str) -> PartFolder:
+        return PartFolder(self.spark, f"{self.root}/tables/{table}", ddl({**AUDIT_COLUMNS, **DECLARED_TABLES[table]}))
+
+    def _rewrites(self, table: str) -> PartFolder:
+        return PartFolder(self.spark, f"{self.root}/rewrites/{table}", ddl({**stored_columns(table), "kind": "string"}))
+
+    def _blocks_of(self, table: str) -> DataFrame:
+        return self.undeclared.read_all().where(F.col("table_name") == table)
 
 
 def folder_name(table: str) -> str:
-    """One harmless path segment per table name. Names come from archives and may be '../x' or worse."""
+    """One harmless name per table name. Names come from archives and may be '../x' or worse."""
     if re.fullmatch(r"[a-z][a-z0-9_]{0,63}", table):
         return table
     readable = re.sub(r"[^a-z0-9]+", "_", table.lower()).strip("_")[:64] or "table"
     return f"{readable}-{hashlib.sha256(table.encode()).hexdigest()[:16]}"
-
-
-def _check_declared_types(table: str, rows: DataFrame) -> None:
-    """Parquet would take any columns, and the mistake would only show when the table is read."""
-    declared = stored_columns(table)
-    wrong = [f"{name} {data_type}" for name, data_type in rows.dtypes if declared.get(name) != data_type]
-    if wrong:
-        raise RejectedWrite(f"{table} has no column {', '.join(wrong)}")
-
-
-def _widened(loads: Sequence[DataFrame]) -> DataFrame:
-    """Stack loads whose types were inferred one by one, giving each column its widest type."""
-    if len(loads) == 1:
-        return loads[0]
-    types, metadata = defaultdict(set), {}
-    for field in (field for rows in loads for field in rows.schema):
-        types[field.name].add(field.dataType.simpleString())
-        metadata[field.name] = field.metadata
-    stacked = union_by_name(
-        rows.selectExpr(*(f"CAST({quoted(name)} AS {widest_type(types[name])})" for name in rows.columns))
-        for rows in loads
-    )
-    return stacked.select(*(F.col(quoted(name)).alias(name, metadata=metadata[name]) for name in types))

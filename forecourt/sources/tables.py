@@ -4,12 +4,13 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.schemas import LANDING_COLUMNS, ddl, stored_columns
+from forecourt.schemas import LANDING_COLUMNS, stored_columns
 
 Tables = Mapping[str, DataFrame]
 """What the jobs read: DataFrames by table name. A plain dict will do."""
 
 LANDING_TABLE = "landing_objects"
+LANDING_HISTORY = "landing_history"
 
 
 class LazyTables(dict):
@@ -29,9 +30,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table with its declared schema. Filters and column choices reach the Parquet reader."""
-    columns = LANDING_COLUMNS if name == LANDING_TABLE else stored_columns(name)
-    return spark.read.schema(ddl(columns)).parquet(table_path(folder, name))
+    """Scan a table's declared columns. One that it lacks stays absent, so a job that needs it fails by its name."""
+    declared = LANDING_COLUMNS if name in (LANDING_TABLE, LANDING_HISTORY) else stored_columns(name)
+    rows = spark.read.parquet(table_path(folder, name))
+    present = [column for column in declared if column in rows.columns]
+    return rows.selectExpr(*(f"CAST({column} AS {declared[column]}) AS {column}" for column in present))
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:

@@ -10,23 +10,25 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from typing import TextIO
+from contextlib import contextmanager
+from typing import BinaryIO, TextIO
 from urllib.parse import quote
-from zipfile import BadZipFile, ZipFile, ZipInfo
+from zipfile import BadZipFile, ZipExtFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-ArchiveReader = Callable[[ZipFile], Iterable[dict]]
-"""Turns an open archive into rows."""
-
 TableFilter = Callable[[str], bool]
 """Tells by its table name whether a member is wanted."""
 
 # Blocks are kept small because Spark's Parquet reader holds some thousand rows in memory at once.
 BLOCK_CHARS = 8 * 1024
 _ROWS_PER_BATCH = 512
-_FETCH_BYTES = 8 * 1024 * 1024
+_BYTES_PER_BATCH = 16 * 1024 * 1024
+_FETCH_BYTES = 1024 * 1024
+
+# The fixed part of the header before a member's data, which ends with the lengths of its name and extra field.
+_LOCAL_HEADER = "<26xHH"
 
 # What the standard library raises on damaged, encrypted or undecodable content.
 _DAMAGE = (
@@ -45,55 +47,77 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _ALL_QUOTES_CLOSED = re.compile(rf"{_FIELD}(?:,{_FIELD})*+")
 
 
-def map_archives(batches: Iterable[pa.RecordBatch], read: ArchiveReader, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Turn each archive into the rows that ``read`` gives, or into a fault of member 0 if it won't open."""
-    rows = []
+def flat_map(
+    batches: Iterable[pa.RecordBatch], read: Callable[[dict], Iterable[dict]], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Turn each row into one for every change that ``read`` gives for it. A row with a fault stays as it is."""
+    rows, size = [], 0
     for batch in batches:
-        for archive in batch.to_pylist():
-            for row in _read_archive(archive.pop("content"), archive.pop("location", None), read):
-                rows.append(archive | row)
-                if len(rows) == _ROWS_PER_BATCH:
+        for number in range(len(batch)):
+            [given] = batch.slice(number, 1).to_pylist()
+            for change in [{}] if given.get("fault") else read(given):
+                rows.append(given | {"content": None} | change)
+                size += len(change.get("content") or b"")
+                if len(rows) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows = []
+                    rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def entries(archive: ZipFile) -> Iterator[dict]:
+def entries(archive: dict) -> Iterator[dict]:
     """Everything that the directory lists. Nothing is unpacked."""
-    for member_no, entry in enumerate(archive.infolist(), start=1):
-        yield {
-            "member_no": member_no,
-            "entry_name": entry.orig_filename,
-            "size_bytes": entry.file_size,
-            "table_name": table_name(entry.orig_filename),
-        }
 
+    def describe(opened: ZipFile, entry: ZipInfo) -> dict:
+        return {"entry_name": entry.orig_filename, "size_bytes": entry.file_size}
+
+    with _open(archive) as source:
+        yield from _map_entries(source, lambda table: True, describe)
+
+
+def packed_members(archive: dict, wanted: TableFilter | None = None) -> Iterator[dict]:
+    """Each CSV member with what it takes to unpack it alone: its own bytes, or their place in the archive's file."""
+
+    def extract(opened: ZipFile, entry: ZipInfo) -> dict:
+        # Opening a member checks its header, and that it is neither encrypted nor laid over another.
+        opened.open(entry).close()
+        source.seek(entry.header_offset)
+        lengths = struct.unpack(_LOCAL_HEADER, source.read(struct.calcsize(_LOCAL_HEADER)))
+        start, length = source.tell() + sum(lengths), entry.compress_size
+        packing = {"method": entry.compress_type, "crc": entry.CRC, "size": entry.file_size, "length": length}
+        if max(packing.values()) >= 2**63:
+            raise BadZipFile("the directory gives an impossible size")
+        if archive.get("location"):
+            return packing | {"start": start}
+        return packing | {"start": 0, "content": archive["content"][start : start + length]}
 
-def digests(archive: ZipFile) -> Iterator[dict]:
-    """The SHA-256 and length of each CSV member's unpacked bytes."""
-    for entry, member in _members(archive):
+    with _open(archive) as source:
+        yield from _map_entries(source, lambda table: table is not None and (not wanted or wanted(table)), extract)
+
+
+def digests(member: dict) -> Iterator[dict]:
+    """The SHA-256 and length of a member's unpacked bytes."""
+    with _unpacked(member) as stream:
         try:
-            with archive.open(entry) as stream:
-                digest = hashlib.file_digest(stream, "sha256").digest()
-                yield member | {"digest": digest, "size_bytes": stream.tell()}
+            yield {"digest": hashlib.file_digest(stream, "sha256").digest(), "size_bytes": stream.tell()}
         except _DAMAGE as error:
-            yield member | _fault("malformed", error)
+            yield _fault("malformed", error)
 
 
-def blocks(archive: ZipFile, wanted: TableFilter | None = None) -> Iterator[dict]:
-    """Each CSV member cut into blocks of whole records, so that other tasks can parse them.
+def blocks(member: dict) -> Iterator[dict]:
+    """A member cut into blocks of whole records, so that other tasks can parse them.
 
-    Members are streamed, so damage may show only after some blocks are out. It then adds a fault row.
+    It is streamed, so damage may show only after some blocks are out. That then adds a fault row.
     """
-    for entry, member in _members(archive):
-        if wanted and not wanted(member["table_name"]):
-            continue
+    with _unpacked(member) as stream:
         try:
-            with io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", newline="\n") as text:
-                for block in _cut_into_blocks(text):
-                    yield member | block
+            yield from _cut_into_blocks(io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n"))
         except _DAMAGE as error:
-            yield member | _fault("malformed", error)
+            yield _fault("malformed", error)
+
+
+def open_file_system(location: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a location as Hadoop spells it."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(location, safe="/:@")))
 
 
 def table_name(entry_name: str) -> str | None:
@@ -109,7 +133,7 @@ class _StoredFile(io.BufferedReader):
     """An archive that is read where it lies."""
 
     def __init__(self, location: str):
-        file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(location, safe="/:@")))
+        file_system, path = open_file_system(location)
         super().__init__(file_system.open_input_file(path), _FETCH_BYTES)
 
     def read(self, size: int = -1) -> bytes:
@@ -119,20 +143,36 @@ class _StoredFile(io.BufferedReader):
             raise StorageFailure(str(error)) from error
 
 
-def _read_archive(content: bytes | None, location: str | None, read: ArchiveReader) -> Iterator[dict]:
-    with _StoredFile(location) if location else io.BytesIO(content) as source:
-        try:
-            archive = ZipFile(source)
-        except _DAMAGE as error:
-            yield {"member_no": 0} | _fault("unreadable", error)
-        else:
-            yield from read(archive)
+def _open(row: dict) -> BinaryIO:
+    return _StoredFile(row["location"]) if row.get("location") else io.BytesIO(row["content"])
 
 
-def _members(archive: ZipFile) -> Iterator[tuple[ZipInfo, dict]]:
+def _map_entries(
+    source: BinaryIO, wanted: Callable[[str | None], bool], read: Callable[[ZipFile, ZipInfo], dict]
+) -> Iterator[dict]:
+    """A row for each entry whose table is wanted, or a fault of member 0 if the archive won't open."""
+    try:
+        archive = ZipFile(source)
+    except _DAMAGE as error:
+        yield {"member_no": 0} | _fault("unreadable", error)
+        return
     for member_no, entry in enumerate(archive.infolist(), start=1):
-        if (table := table_name(entry.orig_filename)) is not None:
-            yield entry, {"member_no": member_no, "table_name": table}
+        if wanted(table := table_name(entry.orig_filename)):
+            try:
+                found = read(archive, entry)
+            except _DAMAGE as error:
+                found = _fault("malformed", error)
+            yield {"member_no": member_no, "table_name": table} | found
+
+
+@contextmanager
+def _unpacked(member: dict) -> Iterator[BinaryIO]:
+    entry = ZipInfo(f"{member['table_name']}.csv")
+    entry.compress_type, entry.CRC = member["method"], member["crc"]
+    entry.compress_size, entry.file_size = member["length"], member["size"]
+    with _open(member) as source:
+        source.seek(member["start"])
+        yield ZipExtFile(source, "r", entry)
 
 
 def _fault(kind: str, error: Exception) -> dict:

@@ -26,7 +26,11 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current version. It stays readable after the table has been replaced."""
-        return self._versions.read(list(self._versions.finished().values())[-1:])
+        return self._versions.read(self.current())
+
+    def current(self) -> list[str]:
+        """The folder of the current version, if there is one."""
+        return list(self._versions.finished().values())[-1:]
 
 
 class DatedTable:

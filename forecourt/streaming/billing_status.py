@@ -16,10 +16,9 @@ from forecourt.functions.labels import flag
 from forecourt.functions.sorting import nulls_last
 from forecourt.operators.groups import with_totals
 from forecourt.operators.ordering import OrderedGroups
-from forecourt.operators.skew import is_small
 from forecourt.session import checkpoint
+from forecourt.sources.upserts import DEFAULT_BUCKETS, UpsertTable
 from forecourt.streaming.job import StreamingJob
-from forecourt.streaming.upserts import UpsertTable
 
 
 class BillingStatus(StreamingJob):
@@ -33,7 +32,7 @@ class BillingStatus(StreamingJob):
     TABLE = "billing_data"
     COLUMNS = ("dealer_id", *INVOICE_ORDER)
 
-    def __init__(self, spark: SparkSession, path: str, realm_map: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, realm_map: DataFrame, buckets: int = DEFAULT_BUCKETS):
         super().__init__(path)
         self._realm_map = realm_map
         self._tails = UpsertTable(
@@ -42,6 +41,7 @@ class BillingStatus(StreamingJob):
             ["dealer_id"],
             "dealer_id bigint, invoice_date date, invoice_no bigint, invoice_amount double, "
             "repeated boolean, change double",
+            buckets,
         )
         self._status = UpsertTable(
             spark,
@@ -49,6 +49,7 @@ class BillingStatus(StreamingJob):
             ["dealer_id"],
             "dealer_id bigint, realm_id bigint, invoices bigint, latest_invoice_no bigint, "
             f"{STATUS} string, {LAST_AMOUNT} double, low_billing int",
+            buckets,
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def history_tails(invoices: DataFrame) -> DataFrame:
     previous = dict(zip(["previous_date", "previous_no", "previous_amount"], INVOICE_ORDER))
     place, change = nulls_last(INVOICE_ORDER), amount_change()
     history = (
-        OrderedGroups.of(invoices if is_small(invoices) else checkpoint(invoices), "dealer_id", INVOICE_ORDER)
+        OrderedGroups.of(checkpoint(invoices), "dealer_id", INVOICE_ORDER)
         .with_previous(**previous)
         .with_final(F.least(nulls_last(list(previous), INVOICE_ORDER), place), tail_start=change >= 0)
     )

@@ -1,18 +1,41 @@
-"""Streams of table rows."""
+"""Streams of table rows and of landing objects."""
 
 import math
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.schemas import Columns, ddl
-from forecourt.sources.landing import stream_files
-from forecourt.sources.parts import list_paths
+from forecourt.sources.landing import read_landing_folder
+from forecourt.sources.parts import PartFolder, list_paths
 
 
 def read_feed(spark: SparkSession, folder: str, columns: Columns, files_per_batch: int) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under a folder, each file once."""
-    return stream_files(spark, folder, "parquet", ddl(columns), files_per_batch)
+    """The rows of the Parquet files anywhere under a folder, each file once.
+
+    Of a store's table only the parts that are finished by now count, so open the feed anew for each catch-up.
+    """
+    parts = PartFolder(spark, folder)
+    if parts.has_attempts():
+        folder = f"{parts.path}/{{{','.join(['none', *map(basename, parts.finished().values())])}}}"
+    # By default Spark would skip files that are dated over a week back.
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.load(folder, "parquet", ddl(columns), **options)
+
+
+def landing_feed(spark: SparkSession, folder: str, listings: str, files_per_batch: int) -> DataFrame:
+    """The files that a landing folder has received by now, each once, whatever their names and sizes.
+
+    The new ones are added to the table ``listings``, which is what the stream reads. Keep it with the job.
+    """
+    objects = read_landing_folder(spark, folder)
+    if is_started := bool(list_paths(spark, listings)):
+        objects = objects.join(spark.read.schema(objects.schema).parquet(listings), "object_key", "anti")
+    if not is_started or not objects.isEmpty():
+        in_order = objects.coalesce(1).sortWithinPartitions("last_modified", "object_key")
+        in_order.write.option("maxRecordsPerFile", files_per_batch).parquet(listings, mode="append")
+    return read_feed(spark, listings, dict(objects.dtypes), files_per_batch=1)
 
 
 def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """What all streaming jobs share."""
 
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -24,11 +25,17 @@ class StreamingJob(ABC):
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep looking at an interval such as '5 minutes'."""
+    def start(self, arrivals: DataFrame) -> StreamingQuery:
+        """Begin to process what has arrived. The query stops when it has caught up."""
         writer = self.transform(arrivals).writeStream.outputMode("update").foreachBatch(self.write_batch)
-        timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return timed.start(checkpointLocation=f"{self.path}/checkpoint")
+        return writer.trigger(availableNow=True).start(checkpointLocation=f"{self.path}/checkpoint")
+
+    def follow(self, open_feed: Callable[[], DataFrame], pause_seconds: float | None = None) -> None:
+        """Catch up once, or again after every pause. The feed is opened each time, to see what is finished by then."""
+        self.start(open_feed()).awaitTermination()
+        while pause_seconds is not None:
+            time.sleep(pause_seconds)
+            self.start(open_feed()).awaitTermination()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the job's table."""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.features.ads import PHOTO_COUNTS, has_photo_rule, photo_counts, photo_measures
 from forecourt.operators.groups import sum_per_key
+from forecourt.sources.upserts import DEFAULT_BUCKETS, UpsertTable
 from forecourt.streaming.job import StreamingJob
-from forecourt.streaming.upserts import UpsertTable
 
 # A version's fields in the order that decides which of two is newer.
 _VERSION = "struct<created_at: timestamp_ntz, dealer_id: bigint, photo_count: bigint, create_date: date>"
@@ -19,25 +19,25 @@ class AdPhotoMeans(StreamingJob):
 
     A newer version is added to its dealer's totals and the one that it replaces is taken out of its own
     dealer's. So a correction costs the same for a national dealer as for any other. Totals only hold for
-    their reporting date, so each date has a folder of its own.
+    their reporting date, so each date has a folder of its own. They are kept for every dealer under both photo
+    rules, so it does no harm if a dealer is listed, or changes its realm, after its ads have come.
     """
 
     TABLE = "ads_data"
     COLUMNS = ("ad_id", "created_at", "dealer_id", "photo_count", "create_date")
 
-    def __init__(self, spark: SparkSession, path: str, realm_map: DataFrame, as_of: date):
+    def __init__(
+        self, spark: SparkSession, path: str, realm_map: DataFrame, as_of: date, buckets: int = DEFAULT_BUCKETS
+    ):
         super().__init__(f"{path.rstrip('/')}/as_of={as_of}")
         self._ruled_dealers = realm_map.where(has_photo_rule())
         self._as_of = as_of
         self._ads = UpsertTable(
-            spark, f"{self.path}/ads", ["ad_id"], f"ad_id bigint, version {_VERSION}, replaced {_VERSION}"
+            spark, f"{self.path}/ads", ["ad_id"], f"ad_id bigint, version {_VERSION}, replaced {_VERSION}", buckets
         )
         counts = ", ".join(f"{name} bigint" for name in PHOTO_COUNTS)
         self._dealers = UpsertTable(
-            spark,
-            f"{self.path}/dealers",
-            ["dealer_id"],
-            f"dealer_id bigint, realm_id bigint, qualifying_ads bigint, photo_mean double, {counts}",
+            spark, f"{self.path}/dealers", ["dealer_id"], f"dealer_id bigint, {counts}", buckets
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -51,9 +51,8 @@ class AdPhotoMeans(StreamingJob):
 
         added = photo_counts(changed.select("version.*"), self._as_of)
         deltas = added.unionByName(photo_counts(changed.select("replaced.*"), self._as_of, weight=-1))
-        so_far = self._dealers.lookup(deltas, batch_id).select("dealer_id", *PHOTO_COUNTS).distinct()
-        totals = sum_per_key(["dealer_id"], deltas, so_far).join(self._ruled_dealers, "dealer_id")
-        self._dealers.upsert(batch_id, totals.withColumns(photo_measures()))
+        self._dealers.upsert(batch_id, sum_per_key(["dealer_id"], deltas, self._dealers.lookup(deltas, batch_id)))
 
     def read(self) -> DataFrame:
-        return self._dealers.read().where("qualifying_ads > 0").drop(*PHOTO_COUNTS)
+        means = self._dealers.read().join(self._ruled_dealers, "dealer_id").withColumns(photo_measures())
+        return means.where("qualifying_ads > 0").select("dealer_id", "realm_id", "qualifying_ads", "photo_mean")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.sources.upserts import DEFAULT_BUCKETS, UpsertTable
 from forecourt.streaming.job import StreamingJob
-from forecourt.streaming.upserts import UpsertTable
 
 GAP_MINUTES = 30
 _VISITOR = ["dealer_id", "visitor_id"]
@@ -20,12 +20,12 @@ class VisitorSessions(StreamingJob):
     TABLE = "omniture_data"
     COLUMNS = (*_VISITOR, "hit_date")
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(path)
         columns = (
             "dealer_id bigint, visitor_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, hits bigint"
         )
-        self._sessions = UpsertTable(spark, f"{self.path}/sessions", _VISITOR, columns)
+        self._sessions = UpsertTable(spark, f"{self.path}/sessions", _VISITOR, columns, buckets)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select(*self.COLUMNS).dropna()

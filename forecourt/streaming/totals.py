@@ -1,41 +1,46 @@
-"""Running totals that Spark's own streaming aggregations keep, and that are mirrored into stored tables."""
+"""Running totals by day and by window, kept in stored tables that are partitioned by time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import total
 from forecourt.operators.groups import sum_per_key
+from forecourt.sources.upserts import UpsertTable
 from forecourt.streaming.job import StreamingJob
-from forecourt.streaming.upserts import UpsertTable
 
 
 class DailyHits(StreamingJob):
-    """Web hits per dealer and day, both with and without hits that were delivered again."""
+    """Web hits per dealer and day, both with and without hits that were delivered again.
+
+    The ids seen so far are a table too. A batch reads only the ``days_per_partition`` around the days of its hits,
+    so its cost doesn't grow with history, and a hit of any age still counts.
+    """
 
     TABLE = "omniture_data"
     COLUMNS = ("id", "dealer_id", "hit_date")
     KEYS = ("dealer_id", "hit_day")
 
-    def __init__(self, spark: SparkSession, path: str, realm_map: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, realm_map: DataFrame, days_per_partition: int = 30):
         super().__init__(path)
         self._realm_map = realm_map
-        columns = "dealer_id bigint, hit_day date, realm_id bigint, hits bigint, distinct_hits bigint"
-        self._days = UpsertTable(spark, f"{self.path}/days", self.KEYS, columns)
+        period, keys = _period("hit_day", days_per_partition), "dealer_id bigint, hit_day date"
+        columns = f"{keys}, realm_id bigint, hits bigint, distinct_hits bigint"
+        self._days = UpsertTable(spark, f"{self.path}/days", self.KEYS, columns, period)
+        self._seen = UpsertTable(spark, f"{self.path}/seen", [*self.KEYS, "id"], f"{keys}, id bigint", period)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """Streams have no distinct count, so first sightings of a hit are counted beside all sightings.
+        return arrivals.selectExpr("dealer_id", "to_date(hit_date) AS hit_day", "id").dropna(subset=self.KEYS)
 
-        Sightings are shuffled by hit id, so a large dealer's are spread over all tasks.
-        """
-        hits = arrivals.selectExpr("dealer_id", "to_date(hit_date) AS hit_day", "id").dropna(subset=self.KEYS)
-        return sum_per_key(
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Tasks drop their own copies of a hit first, and the rest are shuffled by id, which spreads a large dealer."""
+        unseen = batch.dropna().distinct().join(self._seen.lookup(batch, batch_id), batch.columns, "anti")
+        totals = sum_per_key(
             self.KEYS,
-            hits.selectExpr(*self.KEYS, "1 AS hits"),
-            hits.dropDuplicates().selectExpr(*self.KEYS, "1 AS distinct_hits"),
+            batch.selectExpr(*self.KEYS, "1 AS hits"),
+            self._seen.upsert(batch_id, unseen).selectExpr(*self.KEYS, "1 AS distinct_hits"),
+            self._days.lookup(batch, batch_id).drop("realm_id").distinct(),
         )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.upsert(batch_id, batch.join(self._realm_map, "dealer_id", "left"))
+        self._days.upsert(batch_id, totals.join(self._realm_map, "dealer_id", "left"))
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -52,7 +57,8 @@ class ActivityWindows(StreamingJob):
         columns = (
             "dealer_id bigint, window_start date, window_end date, row_count bigint, visits bigint, time_spent bigint"
         )
-        self._windows = UpsertTable(spark, f"{self.path}/windows", ["dealer_id", "window_start"], columns)
+        keys, period = ["dealer_id", "window_start"], _period("window_start", 90)
+        self._windows = UpsertTable(spark, f"{self.path}/windows", keys, columns, period)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """Windows are laid over zoneless timestamps, so that their bounds are midnights in any time zone."""
@@ -74,3 +80,7 @@ class ActivityWindows(StreamingJob):
 
     def read(self) -> DataFrame:
         return self._windows.read()
+
+
+def _period(day: str, days: int) -> Column:
+    return F.floor(F.unix_date(day) / days)

@@ -152,12 +152,12 @@ def typed_row(record, columns):
 
 
 @cache
-def read_deliveries(folder):
+def read_deliveries(folder, table="landing_objects", before=datetime.max):
     """A folder's landing objects. Members are in arrival order, and an unreadable archive is member 0."""
-    objects = pq.read_table(f"{folder}/landing_objects.parquet").to_pylist()
+    objects = pq.read_table(f"{folder}/{table}.parquet").to_pylist()
     found = Deliveries([], [], [])
     for arrived, key, content in sorted((o["last_modified"], o["object_key"], o["content"]) for o in objects):
-        if not key.endswith(".zip"):
+        if not key.endswith(".zip") or arrived >= before:
             continue
         found.archives.append(key)
         try:

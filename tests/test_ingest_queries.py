@@ -5,11 +5,11 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 from forecourt.ingest import queries
-from forecourt.ingest.inference import delivered_names
 from forecourt.ingest.load import Load
 from forecourt.plans.queries import nightly_run
 from forecourt.schemas import AUDIT_COLUMNS, DECLARED_TABLES, quoted
 from forecourt.sources import queries as sources
+from forecourt.sources.inference import delivered_names
 from forecourt.sources.tables import LANDING_TABLE, read_table
 from forecourt.streaming.queries import stream_ingest_archives
 from tests.delivery_model import read_deliveries, typed_row

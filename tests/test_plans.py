@@ -4,21 +4,23 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from forecourt.catalog import ready_made_queries
 from forecourt.cli import main
-from forecourt.ingest.upsert import start_current_table, upsert_deliveries
+from forecourt.features.queries import payment_features
+from forecourt.ingest.upsert import CurrentTable
 from forecourt.operators.columns import MissingColumns
 from forecourt.plans.backfill import backfill_features
 from forecourt.plans.publish import OUTPUT_TABLES, Publication, publish_features
-from forecourt.plans.refresh import build_billing_changes, refresh_billing_changes
+from forecourt.plans.refresh import BillingChanges
 from forecourt.schemas import DECLARED_TABLES
 from forecourt.sources.database import embedded_database
-from forecourt.sources.store import FileStore
+from forecourt.sources.store import FileStore, MissingTable
 from forecourt.sources.tables import LANDING_TABLE, read_tables
-from forecourt.sources.versions import DatedTable, VersionedTable
+from forecourt.sources.versions import DatedTable
 from forecourt.streaming.billing_status import BillingStatus
-from tests.support import AS_OF, RUN_TS, assert_same_rows, files_under, rows_of, zipped
+from tests.support import AS_OF, RUN_TS, assert_same_rows, files_under, landing, rows_of, zipped
 from tests.unruly_tables import DEALERS
 
 
@@ -67,23 +69,65 @@ def test_backfilling_a_date_again_leaves_the_others(spark, tables, tmp_path):
 
 
 def test_refreshing_twice_changes_nothing(spark, tables, tmp_path):
-    changes, billing, results = VersionedTable(spark, str(tmp_path)), tables["billing_data"], []
-    build_billing_changes(changes, billing.where("created_at < '2024-06-12'"))
+    changes, billing, results = BillingChanges(spark, str(tmp_path)), tables["billing_data"], []
+    changes.build(billing.where("created_at < '2024-06-12'"))
     for _ in range(2):
-        refresh_billing_changes(changes, billing, datetime(2024, 6, 12))
+        changes.refresh(billing, datetime(2024, 6, 12))
         results.append(rows_of(changes.read()))
     assert_same_rows(*results)
 
 
 def test_merging_twice_changes_nothing(spark, tables, tmp_path):
-    invoices, results = VersionedTable(spark, str(tmp_path)), []
-    start_current_table(invoices, "billing_data", tables["billing_data"])
+    invoices, results = CurrentTable(spark, str(tmp_path), "billing_data"), []
+    invoices.start(tables["billing_data"])
     for _ in range(2):
-        upsert_deliveries(invoices, "billing_data", tables[LANDING_TABLE], RUN_TS)
+        invoices.merge(tables[LANDING_TABLE], RUN_TS)
         results.append(rows_of(invoices.read()))
     assert_same_rows(*results)
 
 
+def test_a_small_refresh_or_merge_writes_only_what_it_changes(spark, tables, tmp_path):
+    def rows_written(folder):
+        [part] = (tmp_path / folder).glob("batch*1.*")
+        assert len(list(part.glob("part=*"))) == 1
+        return spark.read.parquet(str(part)).count()
+
+    billing, changes = tables["billing_data"], BillingChanges(spark, f"{tmp_path}/changes")
+    invoices = CurrentTable(spark, f"{tmp_path}/invoices", "billing_data")
+    changes.build(billing)
+    invoices.start(billing)
+    before = files_under(tmp_path)
+    changes.refresh(billing.where("dealer_id = 5"), datetime(2020, 1, 1))
+    invoices.merge(landing(spark, zipped(("billing_data.csv", "invoice_no,invoice_amount\n7,1\n"))), RUN_TS)
+    assert before.items() <= files_under(tmp_path).items()
+    assert rows_written("changes") == billing.where("dealer_id = 5").count() and rows_written("invoices") == 1
+
+
+def test_an_absent_input_table_is_named_before_anything_is_written(spark, tmp_path):
+    with pytest.raises(MissingTable, match="dealer_master"):
+        publish_features(FileStore(spark, str(tmp_path), history=f"{tmp_path}/mistyped").tables(), str(tmp_path), AS_OF)
+    assert not files_under(tmp_path)
+
+
+def test_a_query_names_a_column_that_its_table_lacks(spark, tables, tmp_path):
+    for name in ("billing_data", "dealer_master", "realm_type"):
+        tables[name].drop("payment_date").write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(AnalysisException, match="payment_date"):
+        payment_features(spark, str(tmp_path))
+
+
+def test_load_command_narrows_a_landing_table_and_doubles_nothing(spark, store, tmp_path, capsys):
+    archive = zipped(("category.csv", "id\n1\n"))
+    landing(spark, archive, archive, zipped(("zzz.csv", ""))).write.parquet(f"{tmp_path}/landing.parquet")
+    for day, pattern, rows in [(15, "1.*", 1), (16, "nothing", 1), (17, "*", 2)]:
+        capsys.readouterr()
+        command = f"load --landing {tmp_path}/landing.parquet --store {store.root} --as-of 2024-06-{day}"
+        main([*command.split(), "--pattern", pattern])
+        assert store.read("category").count() == rows
+    shown = capsys.readouterr().out
+    assert shown.index("zzz") < shown.index("category")
+
+
 @pytest.mark.parametrize("into_database", [False, True])
 def test_nightly_command(spark, inbox, tmp_path, capsys, into_database):
     command = f"nightly --landing {inbox} --store {tmp_path}/store --as-of {AS_OF}"

@@ -5,7 +5,6 @@ import random
 import re
 import zipfile
 from datetime import UTC, datetime
-from io import BytesIO
 from unittest.mock import patch
 
 import pytest
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.csv_fields import TYPE_PATTERNS, fits, split_fields
 from forecourt.sources import unzip
-from forecourt.sources.archives import text_blocks
+from forecourt.sources.archives import member_digests, text_blocks
 from forecourt.sources.deliveries import read_zipped_csv
-from forecourt.sources.landing import manifest, read_landing_folder
+from forecourt.sources.landing import manifest, matching, read_landing_folder
 from forecourt.sources.parts import PartFolder
 from forecourt.sources.store import RejectedWrite, folder_name
 from forecourt.sources.versions import VersionedTable
@@ -37,8 +36,9 @@ def parsed_or_none(text):
 @settings(max_examples=2000, database=None)
 @given(st.text('a,"\n\r', max_size=14), st.integers(1, 15))
 def test_records_end_where_a_naive_parser_ends_them(text, block_chars):
-    with zipfile.ZipFile(BytesIO(zipped(("t.csv", text)))) as archive, patch.object(unzip, "BLOCK_CHARS", block_chars):
-        blocks = list(unzip.blocks(archive))
+    [member] = unzip.packed_members({"content": zipped(("t.csv", text))})
+    with patch.object(unzip, "BLOCK_CHARS", block_chars):
+        blocks = list(unzip.blocks(member))
     expected = parsed_or_none(text)
     if not expected:
         assert blocks[-1]["fault"].startswith("malformed")
@@ -105,8 +105,23 @@ def test_a_bulk_member_is_parsed_and_typed_by_all_tasks(spark):
         assert largest_share(read_zipped_csv(objects, "t", {"id": "bigint"})) < 0.3
 
 
-@pytest.mark.parametrize("max_inline_bytes", [0, 10**6])
-def test_a_folder_of_files_is_a_landing_area(spark, tmp_path, max_inline_bytes):
+def test_the_members_of_one_archive_are_inflated_by_many_tasks(spark, tmp_path):
+    bulk = zipped(*((f"t{number}.csv", f"id\n{number}\n") for number in range(200)))
+    (tmp_path / "bulk.zip").write_bytes(bulk)
+    for objects in (landing(spark, bulk), read_landing_folder(spark, str(tmp_path))):
+        assert largest_share(member_digests(objects)) < 0.3
+
+
+@pytest.mark.parametrize(
+    "pattern, expected",
+    [("", "abcd"), ("x", "ab"), ("*/1.zip", "ac"), ("**/2.zi?", "b"), ("{y,x.y}/", "cd"), ("[!x]", "c"), ("none", "")],
+)
+def test_a_pattern_picks_keys_and_folders(spark, pattern, expected):
+    objects = frame(spark, "object_key string, id string", zip(["x/1.zip", "x/y/2.zip", "y/1.zip", "x.y"], "abcd"))
+    assert "".join(sorted(row[1] for row in rows_of(matching(objects, pattern)))) == expected
+
+
+def test_a_folder_of_files_is_a_landing_area(spark, tmp_path):
     folder, content = tmp_path / "in box é", zipped(("t.csv", "id\n1\n"))
     keys = ["a.zip", "day=1/b c+d%20é.zip", "day=2/deep/e.zip", "day=2/note.txt"]
     arrived = datetime(2024, 4, 7, 2, 30)
@@ -115,7 +130,7 @@ def test_a_folder_of_files_is_a_landing_area(spark, tmp_path, max_inline_bytes):
         (folder / key).write_bytes(content)
         os.utime(folder / key, (0, arrived.replace(tzinfo=UTC).timestamp()))
 
-    objects = read_landing_folder(spark, str(folder), max_inline_bytes=max_inline_bytes)
+    objects = read_landing_folder(spark, str(folder))
     listed = rows_of(manifest(objects), "object_key", "last_modified", "size_bytes")
     assert_same_rows(listed, [(key, arrived, len(content)) for key in keys])
     assert_same_rows(rows_of(read_zipped_csv(objects, "t", {"id": "bigint"})), [(key, 1, 1, 1) for key in keys[:3]])

@@ -6,21 +6,21 @@ from itertools import pairwise, permutations, product
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from forecourt.catalog import plain_sql
 from forecourt.features.queries import dealer_realm_map
 from forecourt.schemas import stored_columns
-from forecourt.sources.landing import stream_landing_folder
 from forecourt.sources.parts import PartFolder
 from forecourt.sources.store import FileStore
+from forecourt.sources.upserts import UpsertTable
 from forecourt.streaming.archives import ContinuousLoad
 from forecourt.streaming.billing_status import BillingStatus
-from forecourt.streaming.feeds import read_feed
+from forecourt.streaming.feeds import landing_feed, read_feed
 from forecourt.streaming.photo_means import AdPhotoMeans
 from forecourt.streaming.sessions import VisitorSessions
 from forecourt.streaming.totals import ActivityWindows, DailyHits
-from forecourt.streaming.upserts import UpsertTable
-from tests.support import AS_OF, assert_same_rows, duckdb_over, frame, rows_of, zipped
+from tests.support import AS_OF, assert_same_rows, duckdb_over, frame, landing, rows_of, zipped
 
 JOBS = {
     "stream_web_hits_daily": DailyHits,
@@ -65,7 +65,8 @@ def test_a_job_resumes_in_the_middle_of_a_batch(spark, unruly, tmp_path, monkeyp
 
 def test_archives_are_loaded_once_across_a_stop(spark, store, tmp_path, monkeypatch):
     def catch_up():
-        return ContinuousLoad(FileStore(spark, store.root)).catch_up(stream_landing_folder(spark, str(inbox), 1))
+        arrivals = landing_feed(spark, str(inbox), str(tmp_path / "listings"), files_per_batch=1)
+        return ContinuousLoad(FileStore(spark, store.root)).catch_up(arrivals)
 
     inbox, archive = tmp_path / "inbox", zipped(("category.csv", "id\n1\n"), ("notes.csv", "text\nhello\nNA\n"))
     inbox.mkdir()
@@ -110,10 +111,51 @@ def test_billing_status_holds_for_every_arrival_order(spark, tmp_path):
 
 
 def test_compaction_keeps_the_rows_and_bounds_the_parts(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["id"], "id bigint, value int", compact_every=2)
+    table = UpsertTable(spark, str(tmp_path), ["id"], "id bigint, value int", partition=1, compact_every=2)
     for batch_id in [0, 1, 2, 3, 3, 4, 5]:
         rows = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS value")
         assert rows_of(table.lookup(rows, batch_id)) == ([(batch_id, batch_id - 1)] if batch_id else [])
         table.upsert(batch_id, rows)
     assert_same_rows(rows_of(table.read()), [(key, min(key, 5)) for key in range(7)])
-    assert len(list(tmp_path.iterdir())) == 4
+    assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_lookups_and_compaction_leave_other_partitions_alone(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], "id bigint", partition=F.col("id") % 4, compact_every=3)
+    table.upsert(0, spark.range(8))
+    for batch_id in range(1, 5):
+        assert all("part=1" in path for path in table.lookup(spark.range(1, 2), batch_id).inputFiles())
+        table.upsert(batch_id, spark.range(1, 2))
+    assert [len(list(tmp_path.glob(f"*/part={number}"))) for number in (0, 2, 3)] == [1, 1, 1]
+    assert list(tmp_path.glob("*_whole.*/part=1")) and table.read().count() == 8
+
+
+@pytest.mark.parametrize("values", [("007", "A1"), ("A1", "007")])
+def test_delivered_text_is_kept_in_any_arrival_order(spark, store, values):
+    for batch_id, value in enumerate(values):
+        ContinuousLoad(store).write_batch(landing(spark, zipped(("leads.csv", f"zone\n{value}"))), batch_id)
+    assert sorted(rows_of(store.read("leads"), "zone")) == [("007",), ("A1",)]
+
+
+def test_photo_means_hold_when_a_dealer_is_listed_after_its_ads(spark, tmp_path):
+    schema = "ad_id bigint, created_at timestamp_ntz, dealer_id bigint, photo_count bigint, create_date date"
+    batches = [
+        ([], [(1, "2024-06-01", 9, 8, AS_OF), (2, "2024-06-01", 9, 2, AS_OF)]),
+        ([(9, 1)], [(1, "2024-06-02", 9, 4, AS_OF)]),
+    ]
+    for batch_id, (dealers, ads) in enumerate(batches):
+        job = AdPhotoMeans(spark, str(tmp_path), frame(spark, "dealer_id bigint, realm_id bigint", dealers), AS_OF)
+        job.write_batch(job.transform(frame(spark, schema, ads)), batch_id)
+    assert rows_of(job.read()) == [(9, 1, 2, 3.0)]
+
+
+def test_an_unfinished_part_of_the_store_is_never_streamed(spark, store, tmp_path):
+    invoice = frame(spark, "invoice_no bigint, dealer_id bigint", [(1, 1)])
+    folder = tmp_path / "store/tables/billing_data"
+    job, counts = BillingStatus(spark, f"{tmp_path}/job", frame(spark, "dealer_id bigint, realm_id bigint", [])), []
+    store.append("billing_data", invoice, "load")
+    next(folder.rglob("_SUCCESS")).unlink()
+    for load_id in ("load", "next", "next"):
+        counts.append(rows_of(job.catch_up(read_feed(spark, str(folder), stored_columns(job.TABLE), 9)), "invoices"))
+        store.append("billing_data", invoice, load_id)
+    assert counts == [[], [(1,)], [(2,)]]

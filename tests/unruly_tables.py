@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from forecourt.periods import midnight
 from forecourt.schemas import DECLARED_TABLES, LANDING_COLUMNS, stored_columns
-from forecourt.sources.tables import LANDING_TABLE
+from forecourt.sources.tables import LANDING_HISTORY, LANDING_TABLE
 from tests.support import zipped
 
 HOT_DEALER = 1
@@ -112,6 +112,7 @@ def write_unruly_tables(folder, seed=1):
         "rep_master": stamped(enumerate(["Rep", "Rep", None, ""])),
         "manager_master": stamped(enumerate(["North", "South", None])),
         LANDING_TABLE: _deliveries(),
+        LANDING_HISTORY: _nightly_deliveries(),
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)
@@ -119,7 +120,7 @@ def write_unruly_tables(folder, seed=1):
 
 
 def write_empty_tables(folder):
-    for name in [*DECLARED_TABLES, LANDING_TABLE]:
+    for name in [*DECLARED_TABLES, LANDING_TABLE, LANDING_HISTORY]:
         write_table(folder, name, [])
     return str(folder)
 
@@ -129,7 +130,7 @@ def write_table(folder, name, rows):
 
 
 def arrow_table(name, rows):
-    columns = LANDING_COLUMNS if name == LANDING_TABLE else stored_columns(name)
+    columns = stored_columns(name) if name in DECLARED_TABLES else LANDING_COLUMNS
     schema = pa.schema((column, ARROW_TYPES[data_type]) for column, data_type in columns.items())
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
 
@@ -208,3 +209,32 @@ def _deliveries():
         "c/folder/": b"",
     }
     return [(key, datetime(2024, 6, 14, len(key) % 3), content) for key, content in contents.items()]
+
+
+def _nightly_deliveries():
+    """Three nights with archives, one without, and an archive that comes too late for the last."""
+    invoice = zipped(("billing_data.csv", "invoice_no,dealer_id,invoice_amount\n9000,125,10\n"))
+    arrivals = {
+        "2024-06-14 23:59:59": [
+            zipped(
+                ("leads.csv", "zone,hot\n007,TRUE\n7,true\n"),
+                ("dealer_master.csv", "dealer_id,realm_name\n125,bikes\n1,boats\n1,bikes\n"),
+            ),
+            invoice,
+        ],
+        "2024-06-15 00:00:00": [
+            zipped(
+                ("leads.csv", "zone,cost ${usd}\n1.5,1\n"),
+                ("dealer_master.csv", "dealer_id,dealer_name\n125,New\n"),
+                ("dealer_master.csv", "dealer_id,realm_name\n125,trucks\n"),
+            ),
+            b"",
+        ],
+        "2024-06-17 12:00:00": [zipped(("leads.csv", "hot,zone\nmaybe,A1\n"), ("unused.csv", "id")), invoice],
+        "2024-06-18 00:00:00": [invoice],
+    }
+    return [
+        (f"{moment}/_{number}.zip", datetime.fromisoformat(moment), content)
+        for moment, contents in arrivals.items()
+        for number, content in enumerate(contents)
+    ]
