@@ -11,13 +11,14 @@ from forecourt import rules
 from forecourt.features.activity import portal_counts
 from forecourt.features.ads import photo_counts, photo_measures
 from forecourt.features.billing import is_low, standing_amounts
-from forecourt.features.dimensions import dealer_realm_map
+from forecourt.features.dimensions import dealer_realm_map, has_cancelled
 from forecourt.features.payments import paid_late
 from forecourt.features.web import click_counts
+from forecourt.functions.dates import zoneless
 from forecourt.functions.labels import by_realm, first_match, flag
 from forecourt.functions.numbers import ratio_or_zero
 from forecourt.operators.groups import with_totals
-from forecourt.periods import previous_month_end
+from forecourt.periods import midnight, previous_month_end
 from forecourt.session import checkpoint
 from forecourt.sources.tables import Tables
 
@@ -62,8 +63,13 @@ def health_index(tables: Tables, as_of: date) -> DataFrame:
     it is low or there is none, and payments score their on-time share, if there are invoices. Volumes have
     no natural scale, so they are set against the realm's other dealers: 0.5 is typical, and 0 and 1 lie two
     standard deviations away. That is done on logarithms, so that a few national dealers don't set the scale.
+
+    A dealer that has cancelled by ``as_of`` is no one's peer. It has the band 'cancelled' and no score.
     """
-    rows = checkpoint(_indicator_rows(tables, as_of))
+    left = tables["dealer_master"].groupBy("dealer_id").agg(F.bool_or(has_cancelled(as_of)).alias("has_left"))
+    all_rows = checkpoint(_indicator_rows(tables, as_of).join(left, "dealer_id"))
+    rows = all_rows.where("NOT has_left")
+    cancelled = all_rows.where("has_left").selectExpr("dealer_id", "realm_id", "'cancelled' AS health_band").distinct()
     value = F.col("parameter_value")
     volume = F.log1p(F.greatest(value, F.lit(0)))
     # The rules list the realms and their parameters, so this table has a fixed, small number of rows.
@@ -90,6 +96,38 @@ def health_index(tables: Tables, as_of: date) -> DataFrame:
             F.expr("max(IF(loss > 0, struct(loss, parameter_name), NULL)).parameter_name AS weakest_parameter"),
         )
         .withColumn("health_band", band)
+        .unionByName(cancelled, allowMissingColumns=True)
+    )
+
+
+def indicator_changes(tables: Tables, earlier: date, later: date) -> DataFrame:
+    """The parameters that are in warning on just one of two reporting dates, each as it was known at its midnight.
+
+    A billing flag warns at 1, an on-time share below 1, and any other parameter at 0 or less. Only dealers that
+    were stored before the earlier date are compared, whether they have cancelled or not.
+    """
+    dealers = tables["dealer_master"].where(F.col("created_at") < zoneless(midnight(earlier)))
+    value, keys = F.col("parameter_value"), ["dealer_id", "realm_id", "parameter_name"]
+    warnings = [(F.col("indicator") == "low_billing", value == 1), (F.col("indicator") == "on_time_share", value < 1)]
+    warns = F.coalesce(first_match(warnings, value <= 0), F.lit(False))
+
+    def known_on(day: date, name: str) -> DataFrame:
+        now, facts = zoneless(midnight(day)), ("ads_data", "dealer_activity", "billing_data", "omniture_data")
+        known = {table: tables[table].where(F.col("created_at") < now) for table in facts}
+        paid = F.when(F.col("payment_date") < now, F.col("payment_date"))
+        known["billing_data"] = known["billing_data"].withColumn("payment_date", paid)
+        rows = _indicator_rows(known | {"dealer_master": dealers, "realm_type": tables["realm_type"]}, day)
+        return rows.select(*keys, value.alias(f"{name}_value"), warns.alias(f"{name}_warns"))
+
+    crossed = known_on(earlier, "earlier").join(known_on(later, "later"), keys).where("earlier_warns != later_warns")
+    return crossed.join(dealers, "dealer_id").selectExpr(
+        "dealer_id",
+        "realm_id",
+        "cancel_date",
+        "parameter_name",
+        "earlier_value",
+        "later_value",
+        "IF(later_warns, 'raised', 'cleared') AS direction",
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.features import activity, ads, billing, dimensions, indicators, payments, snapshots, web
-from forecourt.periods import DEFAULT_AS_OF
+from forecourt.periods import DEFAULT_AS_OF, add_months
 from forecourt.sources.tables import read_table, read_tables
 
 
@@ -100,3 +100,10 @@ def dealer_health_index(spark: SparkSession, folder: str, as_of: date = DEFAULT_
 def dealer_feature_snapshot(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """One wide row per dealer with its recent measures and its standing within its realm."""
     return snapshots.feature_snapshot(read_tables(spark, folder), as_of)
+
+
+def dealer_indicator_changes(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, earlier: date | None = None
+) -> DataFrame:
+    """The indicators that have crossed a warning threshold since an earlier reporting date, by default a month ago."""
+    return indicators.indicator_changes(read_tables(spark, folder), earlier or add_months(as_of, -1), as_of)

@@ -14,7 +14,7 @@ from forecourt.operators.joins import attach
 def web_hits_60_90(hits: DataFrame, realm_map: DataFrame, as_of: date) -> DataFrame:
     """The hits in the band on dealers of the realm that is judged by traffic, with ``realm_id``."""
     banded = hits.where(F.isnotnull("dealer_id") & in_band("hit_date", as_of))
-    return attach(banded, _web_dealers(realm_map), "dealer_id", "inner")
+    return attach(banded, web_dealers(realm_map), "dealer_id", "inner")
 
 
 def click_counts(hits: DataFrame, as_of: date) -> DataFrame:
@@ -24,8 +24,9 @@ def click_counts(hits: DataFrame, as_of: date) -> DataFrame:
 
 def web_clicks(hits: DataFrame, realm_map: DataFrame, as_of: date) -> DataFrame:
     """The number of ``web_hits_60_90`` for each dealer of that realm, 0 if it had none."""
-    return with_totals(_web_dealers(realm_map).select("dealer_id"), ["dealer_id"], click_counts(hits, as_of))
+    return with_totals(web_dealers(realm_map).select("dealer_id"), ["dealer_id"], click_counts(hits, as_of))
 
 
-def _web_dealers(realm_map: DataFrame) -> DataFrame:
+def web_dealers(realm_map: DataFrame) -> DataFrame:
+    """The dealers of the realm that is judged by traffic."""
     return realm_map.where(F.col("realm_id") == rules.WEB_REALM)

@@ -1,7 +1,7 @@
 """Learn which dealers will cancel within three months, and why.
 
 An example is one dealer on one day, described only by what had happened up to that day. The model that
-scores a day is trained on the days three and six months earlier, whose outcomes were known by then.
+scores a day is trained on ``training_days`` earlier ones, three months apart, whose outcomes were known by then.
 """
 
 from collections.abc import Sequence
@@ -49,27 +49,30 @@ _MONTH_OFFSETS = {"day": 0, "month_ago": -1, "quarter_ago": -3, "half_year_ago":
 _SPANS = {"month": "dated > month_ago", "quarter": "dated > quarter_ago", "before": "dated <= quarter_ago"}
 
 
-def churn_scores(tables: Tables, day: date) -> DataFrame:
+def churn_scores(tables: Tables, day: date, training_days: int = TRAINING_DAYS) -> DataFrame:
     """Each dealer under contract on ``day``, its ``churn_score``, and whether it has since ``churned``."""
-    dealers, model = _train(tables, day)
+    dealers, model = _train(tables, day, training_days)
     return dealers.select("dealer_id", "churned", model.probability().alias("churn_score"))
 
 
-def churn_reasons(tables: Tables, day: date, most: int = 3) -> DataFrame:
+def churn_reasons(tables: Tables, day: date, most: int = 3, training_days: int = TRAINING_DAYS) -> DataFrame:
     """For each dealer under contract, the indicators that raise its churn risk most, strongest first.
 
     ``odds_factor`` tells how much an indicator multiplies the dealer's odds of leaving, compared with an
-    average dealer. A dealer whose risk no indicator raises has one row without a reason.
+    average dealer. A dealer whose risk no indicator raises has one row without a reason. ``rep_id`` and
+    ``manager_id`` are those who hold the dealer on ``day``, and null if nobody does.
     """
-    dealers, model = _train(tables, day)
+    dealers, model = _train(tables, day, training_days)
     effects = [
         F.struct(F.exp(model.contribution(features)).alias("odds_factor"), F.lit(indicator).alias("indicator"))
         for indicator, features in _FEATURES.items()
     ]
     strongest = F.slice(F.sort_array(F.array(*effects), asc=False), 1, most)
     reasons = F.posexplode_outer(F.filter(strongest, lambda effect: effect["odds_factor"] > 1))
-    return dealers.select("dealer_id", "realm_id", model.probability().alias("churn_score"), reasons).selectExpr(
-        "dealer_id", "realm_id", "churn_score", "pos + 1 AS reason_rank", "col.indicator", "col.odds_factor"
+    held = dealers.join(assignments_on(tables["dealer_rep_manager_mapping"], day), "dealer_id", "left")
+    shown = ["rep_id", "manager_id", "dealer_id", "realm_id"]
+    return held.select(*shown, model.probability().alias("churn_score"), reasons).selectExpr(
+        *shown, "churn_score", "pos + 1 AS reason_rank", "col.indicator", "col.odds_factor"
     )
 
 
@@ -84,9 +87,9 @@ def score_calibration(scores: DataFrame) -> DataFrame:
     )
 
 
-def revenue_at_risk(tables: Tables, day: date) -> DataFrame:
+def revenue_at_risk(tables: Tables, day: date, training_days: int = TRAINING_DAYS) -> DataFrame:
     """Per manager and rep: their dealers' billing of the last quarter, and the part expected to cancel."""
-    dealers, model = _train(tables, day)
+    dealers, model = _train(tables, day, training_days)
     return (
         dealers.withColumn("churn_score", model.probability())
         .join(assignments_on(tables["dealer_rep_manager_mapping"], day), "dealer_id", "left")
@@ -100,9 +103,9 @@ def revenue_at_risk(tables: Tables, day: date) -> DataFrame:
     )
 
 
-def _train(tables: Tables, day: date) -> tuple[DataFrame, LogisticModel]:
+def _train(tables: Tables, day: date, training_days: int) -> tuple[DataFrame, LogisticModel]:
     """The examples of ``day``, and a model that has seen none of their outcomes."""
-    days = [add_months(day, -HORIZON_MONTHS * back) for back in range(TRAINING_DAYS + 1)]
+    days = [add_months(day, -HORIZON_MONTHS * back) for back in range(training_days + 1)]
     features = {name: formula for formulas in _FEATURES.values() for name, formula in formulas.items()}
     columns = [f"double({formula}) AS {name}" for name, formula in features.items()]
     shown = ["dealer_id", "realm_id", "day", "churned", "cents_quarter / 100 AS charged"]

@@ -25,14 +25,16 @@ FEATURES = {
 }
 
 
-def late_payment_scores(billing: DataFrame, realm_map: DataFrame, cutoff: date) -> DataFrame:
+def late_payment_scores(
+    billing: DataFrame, realm_map: DataFrame, cutoff: date, training_months: int = TRAINING_MONTHS
+) -> DataFrame:
     """Score every invoice dated from ``cutoff`` on, knowing only the payments made before that day.
 
     An invoice is judged by its dealer's record at the cutoff, its amount and its realm. Training mirrors
-    that: the invoices of the six months before are judged by the record at the start of those months.
+    that: the invoices of the ``training_months`` before are judged by the record at the start of those months.
     Invoices whose grace period was still running are left out, as only their early payers would show.
     """
-    start = add_months(cutoff, -TRAINING_MONTHS)
+    start = add_months(cutoff, -training_months)
     invoices = billing.withColumn("paid_late", paid_late())
     tallies = invoices.where(F.col("payment_date") < cutoff).selectExpr(
         "dealer_id",

@@ -83,8 +83,9 @@ def ad_hits_by_photo_count(spark: SparkSession, folder: str, as_of: date = DEFAU
 
 
 def dealer_click_quality(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """How many of each dealer's hits two to three months ago were redelivered or came from crawlers."""
-    return traffic.click_quality(read_table(spark, folder, "omniture_data"), as_of)
+    """How many of the hits behind each dealer's web indicator were redelivered or came from crawlers."""
+    tables = read_tables(spark, folder)
+    return traffic.click_quality(tables["omniture_data"], dealer_realm_map(tables), as_of)
 
 
 def approx_dealer_visitors(spark: SparkSession, folder: str) -> DataFrame:

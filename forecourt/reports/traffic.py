@@ -6,9 +6,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.features.web import web_dealers
 from forecourt.functions.dates import in_band, month_number, month_start
 from forecourt.functions.numbers import total
-from forecourt.operators.groups import current_versions
+from forecourt.operators.groups import current_versions, with_totals
 
 EXPOSURE_DAYS = 30
 
@@ -47,27 +48,27 @@ def hits_by_photo_count(ads: DataFrame, hits: DataFrame, realm_map: DataFrame, a
     )
 
 
-def click_quality(hits: DataFrame, as_of: date, share: float = HEAVY_SHARE) -> DataFrame:
+def click_quality(hits: DataFrame, realm_map: DataFrame, as_of: date, share: float = HEAVY_SHARE) -> DataFrame:
     """Split the hits behind each dealer's web indicator into redelivered ones, crawlers' and shoppers'.
 
-    A crawler is a visitor with at least ``share`` of all hits in the band. There can be no more than
-    1 / ``share`` of them, so they are broadcast.
+    Every dealer of the realm that has this indicator gets a row. A crawler is a visitor with at least ``share`` of
+    all realms' hits in the band. There can be no more than 1 / ``share`` of them, so they are broadcast.
     """
     banded = hits.where(in_band("hit_date", as_of)).select("id", "dealer_id", "visitor_id")
     crawlers = banded.groupBy("visitor_id").count().where(F.col("count") >= share * banded.count())
-    return (
-        banded.where("dealer_id IS NOT NULL")
-        .join(F.broadcast(crawlers), "visitor_id", "left")
+    clicks = (
+        banded.join(F.broadcast(crawlers), "visitor_id", "left")
         .groupBy("dealer_id", "id")
-        .agg(F.expr("count(*) AS deliveries"), F.expr("bool_or(count IS NOT NULL) AS by_crawler"))
-        .groupBy("dealer_id")
-        .agg(
-            F.expr("sum(deliveries) AS clicks"),
-            F.expr("sum(deliveries - 1) AS redelivered_clicks"),
-            F.expr("count_if(by_crawler) AS crawler_clicks"),
-            F.expr("count_if(NOT by_crawler) AS shopper_clicks"),
+        .agg(F.expr("count(*) AS clicks"), F.expr("bool_or(count IS NOT NULL) AS by_crawler"))
+        .selectExpr(
+            "dealer_id",
+            "clicks",
+            "clicks - 1 AS redelivered_clicks",
+            "int(by_crawler) AS crawler_clicks",
+            "int(NOT by_crawler) AS shopper_clicks",
         )
     )
+    return with_totals(web_dealers(realm_map).select("dealer_id"), ["dealer_id"], clicks)
 
 
 def dealer_visitors(hits: DataFrame) -> DataFrame:
