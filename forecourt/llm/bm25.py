@@ -11,7 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 
-from forecourt.llm.arrays import offsets_of, owners, positions_in, ranges, starts_run
+from forecourt.llm.arrays import owners, positions_in, ranges, starts_run
 
 BLOCK_ENTRIES = 8
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import mix, offsets_of, pack, starts_run, unpack
+from forecourt.llm.arrays import mix, pack, starts_run, unpack
 from forecourt.llm.frames import stored
 from forecourt.operators.skew import SLICES_PER_PARTITION, shuffle_partitions
 

@@ -19,7 +19,7 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
     faulty = {30: None, 31: "", 32: "123 !!", 33: "Accept all cookies", 34: f"{clean[3]} more", 35: clean[4]}
     faulty[36] = f"{prose(40, 50)} {ITEM}"
     texts = {number: f"Accept all cookies\n{text}" for number, text in clean.items()} | faulty
-    rows = [(number, text, "en" if number % 7 else None, ["a", None][number % 2], None) for number, text in texts.items()]
+    rows = [(key, text, "en" if key % 7 else None, ["a", None][key % 2], None) for key, text in texts.items()]
     write_tables(spark, tmp_path, [*rows, rows[0]])
     docs, removed = spark.read.parquet(f"{tmp_path}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -14,7 +14,8 @@ def naive_losses(texts, in_target, order, prior):
     """Train both models anew, without the document, for each document."""
     uses = Counter(word for text, chosen in zip(texts, in_target) if chosen for word in words_of(text))
     known = {word for word, count in uses.items() if count >= 2}
-    tokens = [[0, *(word if word in known else 1 for word in words), 0] if words else [] for words in map(words_of, texts)]
+    tokens = [[word if word in known else 1 for word in words_of(text)] for text in texts]
+    tokens = [[0, *row, 0] if row else [] for row in tokens]
     grams = [
         Counter(tuple(row[end - n : end]) for end in range(2, len(row) + 1) for n in range(min(order, end) + 1))
         for row in tokens

@@ -89,4 +89,5 @@ def test_just_the_sample_documents_that_quote_an_item_are_flagged(spark, sample)
 
     items = plain("benchmark").values()
     expected = {doc_id: any(item in text for item in items) for doc_id, text in plain("documents").items()}
-    assert any(expected.values()) and dict(rows_of(benchmark_leaks(spark, sample), "doc_id", "contaminated")) == expected
+    assert any(expected.values())
+    assert dict(rows_of(benchmark_leaks(spark, sample), "doc_id", "contaminated")) == expected

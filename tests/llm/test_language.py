@@ -36,7 +36,8 @@ def naive_guess(text):
     words, totals = re.findall(r"[^\W\d_]+", text.lower()), dict.fromkeys(LESSONS, 0.0)
     for word in words:
         for length in (0, 5, 4, 3, 2, 1):
-            if known := [seen for seen in features(word, length) if any(counts[lang, length][seen] for lang in LESSONS)]:
+            known = [seen for seen in features(word, length) if any(counts[lang, length][seen] for lang in LESSONS)]
+            if known:
                 for lang in LESSONS:
                     own = counts[lang, length]
                     totals[lang] += sum(math.log(own[seen] / own.total() or 1e-7) for seen in known) / len(known)

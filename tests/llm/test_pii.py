@@ -39,8 +39,8 @@ def spans_of(spark, texts):
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     draw = random.Random(3)
-    pieces = ["a", "b.c", "@", "@x.y", "_", ".", "-", " ", "+", "+1 (", ")", "1", "25", "256", "0007", "1.2.3", "😀", "٣"]
-    pieces += ["4111 1111 1111 1111", "4222222222222", "\n"]
+    pieces = ["a", "b.c", "@", "@x.y", "_", ".", "-", " ", "+", "+1 (", ")", "1", "25", "256", "0007", "1.2.3"]
+    pieces += ["😀", "٣", "4111 1111 1111 1111", "4222222222222", "\n"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(3000))]
     found = [[span[:3] for span in spans if span[0] in BASE_KINDS] for spans in spans_of(spark, texts)]
     assert found == list(map(naive_base_spans, texts))

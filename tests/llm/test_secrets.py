@@ -36,7 +36,7 @@ def naive_spans(text):
 
 
 def spans_of(found):
-    return [[tuple(span.values()) for span in spans] for _, spans in rows_of(found.orderBy("doc_id"), "doc_id", "secrets")]
+    return [[tuple(span.values()) for span in spans] for (spans,) in rows_of(found.orderBy("doc_id"), "secrets")]
 
 
 def test_spans_equal_those_of_a_naive_scan(spark):

@@ -85,9 +85,9 @@ def test_equal_payloads_of_100_bytes_revisit_the_smallest_page(spark, tmp_path,
         str(tmp_path / "pages.parquet")
     )
     expected = [
-        (number, len(payload), hashlib.sha256(payload).hexdigest(), *(("revisit", 0) if again else ("response", None)), 1)
+        (number, len(body), hashlib.sha256(body).hexdigest(), *(("revisit", 0) if again else ("response", None)), 1)
         for number, html in enumerate(pages)
-        for payload, again in [((html or "").encode(), number > 0 and html == pages[0])]
+        for body, again in [((html or "").encode(), number > 0 and html == pages[0])]
     ]
     assert sorted(rows_of(archived_pages(spark, str(tmp_path)))) == expected
 
