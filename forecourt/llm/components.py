@@ -15,29 +15,29 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import mix
 from forecourt.llm.frames import stored
 
-EDGES_AT_ONCE = 1_000_000
+EDGES_PER_TASK = 100_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each node of ``edges``, two bigint columns without nulls: returns ``node`` and ``component``.
 
-    The label is one of the component's nodes, but no particular one. A node with a large share of the edges is
-    split over tasks, and every pass is written to the shared folder.
+    The label is one of the component's nodes, but no particular one. A pass has a task for each ``edges_per_task``
+    that are left, up to the number of shuffle partitions, and a task never merges many more at once. A node with
+    a large share of the edges is split. ``edges`` is read twice, and every pass is written to the shared folder.
     """
     edges, passes = edges.toDF("a", "b"), []
-    while not passes or not edges.isEmpty():
+    while (count := edges.count()) or not passes:
         both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        neighbourhoods = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
-        merge = partial(_merge_locally, seed=len(passes))
-        stars = stored(neighbourhoods.mapInArrow(merge, "node bigint, root bigint, rank bigint"))
-        passes.append(stars.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
-        apart = stars.join(passes[-1], "node").where(F.col("root") != F.col("component"))
-        edges = stored(apart.select("root", "component").distinct().toDF("a", "b"))
-    labels = passes.pop()
+        neighbourhoods = both_ways.hint("rebalance", "a").coalesce(count // edges_per_task + 1)
+        merge = partial(_merge_locally, seed=len(passes), limit=4 * edges_per_task)
+        stars = neighbourhoods.sortWithinPartitions("a").mapInArrow(merge, "node bigint, root bigint, rank bigint")
+        merged = [F.min_by("root", "rank").alias("component"), F.collect_set("root").alias("roots")]
+        passes.append(stored(stars.groupBy("node").agg(*merged)))
+        edges = passes[-1].selectExpr("component AS a", "explode(roots) AS b").where("a != b")
+    labels = passes.pop().drop("roots")
     for earlier in reversed(passes):
-        later = stored(labels.toDF("component", "merged"))
-        merged = F.coalesce("merged", "component").alias("component")
-        labels = earlier.join(later, "component", "left").select("node", merged)
+        relabelled = earlier.join(labels.toDF("component", "merged"), "component", "left")
+        labels = relabelled.select("node", F.coalesce("merged", "component").alias("component"))
     return labels
 
 
@@ -52,11 +52,11 @@ def first_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _merge_locally(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _merge_locally(batches: Iterable[pa.RecordBatch], seed: int, limit: int) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= EDGES_AT_ONCE:
+        if sum(map(len, held)) >= limit:
             yield _stars(pa.Table.from_batches(held), seed)
             held = []
     if held:

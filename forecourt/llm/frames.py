@@ -31,6 +31,15 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
+    """Join rows to an aggregate that has each of their keys, in such a way that Spark can split a hot key.
+
+    It only does that if both sides come straight from a shuffle. Packing the keys gives the totals one more.
+    """
+    packed = {"keys": F.struct(*keys)}
+    return rows.withColumns(packed).join(totals.withColumns(packed).drop(*keys), "keys").drop("keys")
+
+
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
     """Put all given columns into the struct ``row``, so that no working column can clash with one of them."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

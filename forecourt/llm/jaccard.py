@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import offsets_of, owners, pack, unpack
 from forecourt.llm.components import connected_components, first_reachable
-from forecourt.llm.frames import stored, text_chunks, unwrapped, wrapped
+from forecourt.llm.frames import join_totals, stored, text_chunks, unwrapped, wrapped
 from forecourt.llm.partenum import signatures
 from forecourt.llm.tallies import CorpusCounts, map_with_corpus_counts, numbered_chunks
 from forecourt.llm.words import shingle_sets, spaced_words
@@ -98,13 +98,13 @@ def _distinct_sets(chunks: DataFrame, measure: "_Similarity") -> DataFrame:
 def _links(sets: DataFrame, measure: "_Similarity", block_sets: int, count_links: bool) -> DataFrame:
     """Rows of ``set_no``, a ``root`` that it is connected with, and a part of its number of ``links``."""
     members = _bucket_members(sets)
-    groups = connected_components(members.select("set_no", "first").distinct()).toDF("set_no", "group")
+    groups = connected_components(members.select("set_no", "first")).toDF("set_no", "group")
     places = sets.select("set_no", F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places"))
-    candidates = stored(groups.join(places, "set_no")).withColumn("in_core", F.lit(False))
-    if count_links:
-        return _verify(_meetings(members, _in_blocks(candidates, block_sets)), sets, measure)
-    cores = _cores(members, _in_blocks(candidates, block_sets), sets, measure)
-    marked = candidates.join(cores, "set_no", "left").withColumn("in_core", F.isnotnull("root"))
+    placed = _in_blocks(groups.join(places, "set_no").withColumn("in_core", F.lit(False)), block_sets)
+    if count_links or placed.where(F.col("blocks") > 1).isEmpty():
+        return _verify(_meetings(members, placed), sets, measure)
+    cores = _cores(members, placed, sets, measure)
+    marked = placed.drop("blocks").join(cores, "set_no", "left").withColumn("in_core", F.isnotnull("root"))
     return _verify(_meetings(members, _in_blocks(marked, block_sets)), sets, measure).unionByName(cores)
 
 
@@ -121,26 +121,24 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
 def _in_blocks(candidates: DataFrame, block_sets: int) -> DataFrame:
     """Deal each group's sets into as many ``blocks`` as they need. A core's ``block`` numbers are negative."""
     needed = candidates.groupBy("group", "in_core").agg(F.ceil(F.sum("places") / block_sets).alias("blocks"))
-    crowded = stored(needed.where(F.col("blocks") > 1))
     number = F.pmod(F.xxhash64("set_no"), "blocks")
     block = F.when(F.col("in_core"), -1 - number).otherwise(number)
-    placed = candidates.join(crowded, ["group", "in_core"], "left").fillna({"blocks": 1})
-    return placed.select("set_no", "group", "blocks", block.alias("block"))
+    return stored(join_totals(candidates, needed, "group", "in_core").withColumn("block", block))
 
 
 def _meetings(members: DataFrame, placed: DataFrame) -> DataFrame:
     """Send each set to meet every block that one of its buckets reaches, unless both are in the core."""
     seated = members.select("set_no", "bucket").join(placed, "set_no")
-    reach = stored(seated.groupBy("bucket").agg(F.collect_set("block").alias("reach")))
+    reach = seated.groupBy("bucket").agg(F.collect_set("block").alias("reach"))
     reached = F.array_distinct(F.flatten(F.collect_set("reach"))).alias("reach")
-    partners = seated.join(reach, "bucket").groupBy("set_no", "group", "block").agg(reached)
+    partners = join_totals(seated, reach, "bucket").groupBy("set_no", "group", "block").agg(reached)
     meetings = partners.select("set_no", "group", "block", F.explode("reach").alias("other"))
     return meetings.where(F.greatest("block", "other") >= 0).withColumn("is_anchor", F.lit(False))
 
 
 def _cores(members: DataFrame, placed: DataFrame, sets: DataFrame, measure: "_Similarity") -> DataFrame:
     """In groups of several blocks, the sets that their own block connects with the group's most central set."""
-    crowded = placed.where(F.col("blocks") > 1)
+    crowded = placed.where(F.col("blocks") > 1).select("set_no", "group", "blocks", "block")
     centrality = members.groupBy("set_no").agg(F.sum("members").alias("centrality"))
     central = F.max_by("set_no", F.struct("centrality", "set_no")).alias("set_no")
     anchors = stored(crowded.join(centrality, "set_no").groupBy("group", "blocks").agg(central))
@@ -148,7 +146,7 @@ def _cores(members: DataFrame, placed: DataFrame, sets: DataFrame, measure: "_Si
     seats = crowded.withColumn("is_anchor", F.lit(False)).unionByName(guests.withColumn("is_anchor", F.lit(True)))
     connected = _verify(seats.withColumn("other", F.col("block")), sets, measure)
     cores = connected.join(anchors.select(F.col("set_no").alias("root")), "root", "semi")
-    return stored(cores.select("set_no", "root", F.lit(0).cast("bigint").alias("links")).distinct())
+    return cores.select("set_no", "root", F.lit(0).cast("bigint").alias("links")).distinct()
 
 
 def _verify(meetings: DataFrame, sets: DataFrame, measure: "_Similarity") -> DataFrame:
@@ -172,8 +170,8 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    names = stored(labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    return labelled.join(names, "component").select("fingerprint", "component_id", "n_links")
+    names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return join_totals(labelled, names, "component").select("fingerprint", "component_id", "n_links")
 
 
 @dataclass(frozen=True)

@@ -101,6 +101,6 @@ def test_sets_at_the_threshold_share_a_signature(overlap, twentieths, draw):
 def test_components_of_a_long_chain_and_a_large_star(spark):
     edges = [(node, node + 1) for node in range(500)] + [(-1, node) for node in range(1000, 3000)] + [(9999, 9999)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        labels = rows_of(connected_components(frame(spark, "a bigint, b bigint", edges)))
+        labels = rows_of(connected_components(frame(spark, "a bigint, b bigint", edges), edges_per_task=40))
     assert sorted(Counter(label for _, label in labels).values()) == [1, 501, 2001]
     assert len(dict(labels)) == len(labels)
