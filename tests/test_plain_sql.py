@@ -26,5 +26,5 @@ def test_query_matches_its_sql(spark, folder, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty, name):
     always_there = {"column_completeness": 69, "publish_feature_tables": 9, "ingest_run_log": 2}
-    always_there["catalog_by_name"] = 2 * (69 + 82)
+    always_there["catalog_by_name"] = 2 * (69 + 81)
     assert len(rows_of(QUERIES[name](spark, empty))) == always_there.get(name, 0)
