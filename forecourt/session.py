@@ -21,6 +21,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars. A class loader per session would only make generated code compile again, and slower.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One night, or one batch of a stream, generates more classes than the default cache keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A job that runs for weeks must let go of the checkpoints that it no longer uses.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with history, so it belongs on disk, with only its changes sent to the checkpoint.

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from forecourt.operators.columns import select_existing
 from forecourt.operators.skew import shuffle_partitions
 from forecourt.sources import unzip
-from forecourt.sources.landing import is_archive
+from forecourt.sources.landing import is_archive, s3_options
 
 cloudpickle.register_pickle_by_value(unzip)
 
@@ -62,4 +62,5 @@ def _packed_members(objects: DataFrame, wanted: unzip.TableFilter | None = None)
 
 def _flat_map(rows: DataFrame, read: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
     schema = StructType.fromDDL(f"{_ORIGIN_SCHEMA}, {columns}")
-    return rows.mapInArrow(partial(unzip.flat_map, read=read, schema=to_arrow_schema(schema)), schema)
+    task = partial(unzip.flat_map, read=read, schema=to_arrow_schema(schema), s3_options=s3_options(rows.sparkSession))
+    return rows.mapInArrow(task, schema)

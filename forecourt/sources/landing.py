@@ -13,6 +13,15 @@ from forecourt.sources.unzip import open_file_system
 
 _GLOB_SYNTAX = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 
+# PyArrow's options for S3, and the Hadoop settings that mean the same.
+_S3_SETTINGS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
+
 
 def read_landing(spark: SparkSession, path: str, pattern: str = "") -> DataFrame:
     """The objects of a ``.parquet`` table, or else the files of a folder, whose keys match a pattern."""
@@ -25,11 +34,11 @@ def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "") ->
     """All files under a folder or bucket as landing objects, keyed by their path below that folder.
 
     Spark's file sources pass over empty files and names that start with '.' or '_', and can't read part of a
-    binary file. So the folder is listed, and files of every size are read, through PyArrow's file systems, which
-    take their credentials from the environment. An object has a ``location`` in place of its ``content``.
+    binary file. So the folder is listed, and files of every size are read, through PyArrow's file systems.
+    An object has a ``location`` in place of its ``content``.
     """
     root = qualified_path(spark, folder).rstrip("/")
-    file_system, path = open_file_system(root)
+    file_system, path = open_file_system(root, s3_options(spark))
     files = [entry for entry in file_system.get_file_info(FileSelector(path, recursive=True)) if entry.is_file]
     keys = [file.path[len(path) + 1 :] for file in files]
     arrivals = [file.mtime.astimezone(UTC).replace(tzinfo=None) for file in files]
@@ -43,6 +52,12 @@ def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "") ->
     return matching(spark.createDataFrame(pa.table(listing), schema), pattern)
 
 
+def s3_options(spark: SparkSession) -> dict[str, str]:
+    """Spark's own endpoint and keys for S3. Whatever isn't set there, PyArrow takes from the environment."""
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    return {option: value for option, name in _S3_SETTINGS.items() if (value := settings.get(name))}
+
+
 def matching(objects: DataFrame, pattern: str) -> DataFrame:
     """The objects whose key, or a folder of it, matches a glob such as '*/2024-06-1[45]'. An empty one keeps all."""
     is_match = F.col("object_key").rlike(rf"(?s)\A{_regex(pattern.rstrip('/'))}(/|\z)")

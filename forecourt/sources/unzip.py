@@ -16,7 +16,7 @@ from urllib.parse import quote
 from zipfile import BadZipFile, ZipExtFile, ZipFile, ZipInfo
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow import fs
 
 TableFilter = Callable[[str], bool]
 """Tells by its table name whether a member is wanted."""
@@ -48,14 +48,14 @@ _ALL_QUOTES_CLOSED = re.compile(rf"{_FIELD}(?:,{_FIELD})*+")
 
 
 def flat_map(
-    batches: Iterable[pa.RecordBatch], read: Callable[[dict], Iterable[dict]], schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], read: Callable[[dict], Iterable[dict]], schema: pa.Schema, s3_options: dict
 ) -> Iterator[pa.RecordBatch]:
     """Turn each row into one for every change that ``read`` gives for it. A row with a fault stays as it is."""
     rows, size = [], 0
     for batch in batches:
         for number in range(len(batch)):
             [given] = batch.slice(number, 1).to_pylist()
-            for change in [{}] if given.get("fault") else read(given):
+            for change in [{}] if given.get("fault") else read(given | {"s3_options": s3_options}):
                 rows.append(given | {"content": None} | change)
                 size += len(change.get("content") or b"")
                 if len(rows) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
@@ -115,9 +115,13 @@ def blocks(member: dict) -> Iterator[dict]:
             yield _fault("malformed", error)
 
 
-def open_file_system(location: str) -> tuple[FileSystem, str]:
+def open_file_system(location: str, s3_options: dict) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system and path for a location as Hadoop spells it."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(location, safe="/:@")))
+    if in_bucket := re.fullmatch("(?s)s3[an]?://(.*)", location):
+        is_placed = "region" in s3_options or "endpoint_override" in s3_options
+        region = {} if is_placed else {"region": fs.resolve_s3_region(in_bucket[1].partition("/")[0])}
+        return fs.S3FileSystem(**s3_options, **region), in_bucket[1]
+    return fs.FileSystem.from_uri(quote(location, safe="/:@"))
 
 
 def table_name(entry_name: str) -> str | None:
@@ -132,8 +136,8 @@ class StorageFailure(Exception):
 class _StoredFile(io.BufferedReader):
     """An archive that is read where it lies."""
 
-    def __init__(self, location: str):
-        file_system, path = open_file_system(location)
+    def __init__(self, location: str, s3_options: dict):
+        file_system, path = open_file_system(location, s3_options)
         super().__init__(file_system.open_input_file(path), _FETCH_BYTES)
 
     def read(self, size: int = -1) -> bytes:
@@ -144,7 +148,7 @@ class _StoredFile(io.BufferedReader):
 
 
 def _open(row: dict) -> BinaryIO:
-    return _StoredFile(row["location"]) if row.get("location") else io.BytesIO(row["content"])
+    return _StoredFile(row["location"], row["s3_options"]) if row.get("location") else io.BytesIO(row["content"])
 
 
 def _map_entries(

@@ -153,7 +153,8 @@ def test_health_index_weighs_the_indicators_of_the_realm(spark, empty):
     tables = read_tables(spark, empty)
     tables["realm_type"] = frame(spark, "id bigint, name string", [(2, "campers"), (4, "machines"), (5, "boats")])
     realms = ["machines"] * 4 + ["campers"] * 2 + ["boats"]
-    tables["dealer_master"] = frame(spark, "dealer_id bigint, realm_name string", enumerate(realms, start=1))
+    dealers = [(dealer, realm, None) for dealer, realm in enumerate(realms, start=1)] + [(8, "campers", AS_OF)]
+    tables["dealer_master"] = frame(spark, "dealer_id bigint, realm_name string, cancel_date date", dealers)
     prompt, late = ("2024-01-01", "2024-01-02"), ("2024-01-01", "2024-03-01")
     invoices = [(1, 900, prompt), (2, 900, late), (3, 100, prompt), (5, 900, prompt), (6, 900, prompt)]
     tables["billing_data"] = frame(
@@ -171,5 +172,6 @@ def test_health_index_weighs_the_indicators_of_the_realm(spark, empty):
             (4, 4, 0, 1, "last30_billing_325", "at_risk"),
             (5, 2, round(100 * (2 * 0.75 + 3 + 2 * 0.5) / 7, 4), 3, "clicks_dealer_website_60_90", "healthy"),
             (6, 2, round(100 * (2 * 0.25 + 3 + 2 * 0.5) / 7, 4), 3, "tot_posted_ad_5pic_last3mon_per", "watch"),
+            (8, 2, None, None, None, "cancelled"),
         ],
     )

@@ -18,7 +18,7 @@ from forecourt.functions.csv_fields import TYPE_PATTERNS, fits, split_fields
 from forecourt.sources import unzip
 from forecourt.sources.archives import member_digests, text_blocks
 from forecourt.sources.deliveries import read_zipped_csv
-from forecourt.sources.landing import manifest, matching, read_landing_folder
+from forecourt.sources.landing import manifest, matching, read_landing_folder, s3_options
 from forecourt.sources.parts import PartFolder
 from forecourt.sources.store import RejectedWrite, folder_name
 from forecourt.sources.versions import VersionedTable
@@ -121,6 +121,20 @@ def test_a_pattern_picks_keys_and_folders(spark, pattern, expected):
     assert "".join(sorted(row[1] for row in rows_of(matching(objects, pattern)))) == expected
 
 
+def test_a_bucket_is_reached_with_the_sessions_settings(spark):
+    # The keys are made up for the test, and nothing is sent anywhere.
+    given = {"fs.s3a.endpoint.region": "eu-west-3", "fs.s3a.access.key": "made", "fs.s3a.secret.key": "up"}
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    for name, value in given.items():
+        hadoop.set(name, value)
+    options = s3_options(spark)
+    for name in given:
+        hadoop.unset(name)
+    with patch("pyarrow.fs.S3FileSystem") as opened:
+        assert unzip.open_file_system("s3a://bucket/in box/_a.zip", options)[1] == "bucket/in box/_a.zip"
+    opened.assert_called_once_with(region="eu-west-3", access_key="made", secret_key="up")
+
+
 def test_a_folder_of_files_is_a_landing_area(spark, tmp_path):
     folder, content = tmp_path / "in box é", zipped(("t.csv", "id\n1\n"))
     keys = ["a.zip", "day=1/b c+d%20é.zip", "day=2/deep/e.zip", "day=2/note.txt"]
