@@ -22,7 +22,7 @@ MIN_BOILERPLATE_DOCUMENTS = 5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that are in none of them or have no letters."""
+    """Learn the labelled languages, and drop the documents that have no letters or don't clearly favour one."""
     return LanguageIdentifier.fit(docs).drop_unidentified(docs)
 
 
