@@ -65,8 +65,8 @@ def find_leaks(
 
     Each has the part that ``leaked`` ('question', 'answer' or 'both'), its best BM25 ``score``, and its
     ``question_overlap`` and ``answer_overlap``, which are null for a part without words. Case and punctuation
-    don't matter. The corpus is never shuffled: the items are measured, and sent to the tasks in indexes of about
-    ``index_bytes`` of text each. A larger benchmark makes several, each a BM25 collection of its own.
+    don't matter. The corpus is never shuffled: the items are measured, and sent to the tasks as an index of about
+    ``index_bytes`` of text at most. A larger benchmark takes several passes, each with a BM25 collection of its own.
 
     A null or empty text leaks nothing. A null question or answer is empty, and an item with fewer words than one
     run can't be told from chance, so it is never reported. Repeated items count once, and repeated documents each
@@ -77,12 +77,13 @@ def find_leaks(
     parts = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("question", "answer")]
     items = stored(items.select(F.col("item_id").cast("bigint"), *parts).distinct())
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
-    shards, found = math.ceil(size / index_bytes), [F.array().cast(from_arrow_type(_LEAKS))]
+    shards, found = math.ceil(size / index_bytes), docs.withColumn("leaks", F.array().cast(from_arrow_type(_LEAKS)))
     for shard in range(shards):
         chosen = items.where(F.pmod(F.xxhash64("*"), F.lit(shards)) == shard).toArrow()
         if usable := _parse_items(chosen.sort_by("question"), rules):
-            found.append(map_text(F.col("text"), _LeakFinder(usable, rules).find, _LEAKS))
-    return docs.withColumn("leaks", F.sort_array(F.concat(*found)))
+            leaks = map_text(F.col("text"), _LeakFinder(usable, rules).find, _LEAKS)
+            found = (stored(found) if shard else found).withColumn("leaks", F.sort_array(F.concat("leaks", leaks)))
+    return found
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
