@@ -25,7 +25,9 @@ SOURCE_WEIGHTS = (1, 2, 3)
 def quality_cross_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document against a target of those labelled as good and a background of all."""
     good = _table(spark, folder, "labels").groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("is_good"))
-    return cross_entropy_difference(_texts(spark, folder).join(good, "doc_id", "left"), F.col("is_good"))
+    # Labels grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    labelled = _texts(spark, folder).join(good.hint("shuffle_hash"), "doc_id", "left")
+    return cross_entropy_difference(labelled, F.col("is_good"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
