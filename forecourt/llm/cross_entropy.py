@@ -6,6 +6,7 @@ one vocabulary, one order and one smoothing, and the background's counts are sca
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,12 @@ def _vocabulary(target: DataFrame, size: int, min_count: int) -> np.ndarray:
             yield pa.record_batch({"word": words.distinct_hashes().view(np.int64), "uses": words.distinct_counts()})
 
     counts = target.select("text").mapInArrow(count_words, "word bigint, uses bigint")
-    frequent = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count)
-    chosen = stored(frequent.orderBy(F.desc("uses"), "word").limit(size))
+    frequent = stored(counts.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count))
+    # Finding the least count that is needed spares every task from sending its own best words to be ranked.
+    histogram = frequent.groupBy("uses").count().orderBy(F.desc("uses")).limit(size).collect()
+    filled = accumulate(words for _, words in histogram)
+    least = next((uses for (uses, _), words in zip(histogram, filled) if words >= size), min_count)
+    chosen = frequent.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word").limit(size)
     return np.sort(chosen.toArrow()["word"].to_numpy().view(np.uint64))
 
 

@@ -58,6 +58,12 @@ def test_a_text_longer_than_a_chunk_is_scored_to_its_end(spark):
     assert good[2] == bad[2] == 600_151 and good[-1] < bad[-1]
 
 
+def test_words_beyond_the_vocabulary_count_as_one_unknown_word(spark):
+    docs = documents(spark, ["a a a a a b b b b c c c d d"] * 3 + ["b", "c", "d", "never"])
+    scores = [row[-1] for row in sorted(rows_of(cross_entropy_difference(docs, F.col("doc_id") < 3, 2, 2)))]
+    assert scores[3] != scores[4] == scores[5] == scores[6]
+
+
 def test_odd_ids_each_get_a_row_and_no_target_gives_zero(spark):
     docs = frame(spark, "doc_id bigint, text string", [(None, "a b"), (1, "a b"), (1, "a b")])
     scored = cross_entropy_difference(docs, F.lit(None).cast("boolean"))
