@@ -2,12 +2,17 @@
 
 The counts are too many to broadcast, and a row per key costs several times the text itself. So each chunk
 totals its own keys and sends them, packed, to the shards that own them. A shard adds up what it gets and
-answers in the order it was asked, which spares sending the keys back. A key that is in every document
-reaches its shard once per chunk, and the number of shards grows with the corpus.
+answers in the order it was asked, which spares sending the keys back.
+
+Chunks and shards both grow in number with the corpus. If they all met directly, messages would dwindle to single
+keys, and a key that is in every document would bring its shard a message from every chunk. So keys travel in as
+many hops as bound each receiver's senders: a relay adds up some keys for a group of senders and asks in their place.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +31,15 @@ CorpusCounts = Callable[[np.ndarray], np.ndarray]
 
 KEYS_PER_SHARD = 1_000_000
 
+MAX_SENDERS = 16_384
+"""About the most messages that a receiver gets. With more, a chunk's messages would be mostly their addresses."""
+
 # A count travels as one byte. This value of the byte says that the count follows in ``large``.
 _LARGE = 255
 
+_ANSWERS = "sender bigint, receiver bigint, small binary, large binary"
+_QUESTIONS = f"{_ANSWERS}, keys binary"
+
 
 def numbered_chunks(chunks: DataFrame) -> DataFrame:
     """Number the rows as ``chunk`` and store them, so that a retried task finds the chunks that were counted.
@@ -51,53 +62,91 @@ def map_with_corpus_counts(
 
     Both functions get a chunk as a table of one row. Keys of one shard that are equal as ``key_type`` count as one.
     """
-    keys = chunks.agg(F.sum("n_keys")).first()[0] or 0
-    shards = max(keys // KEYS_PER_SHARD + 1, SLICES_PER_PARTITION * shuffle_partitions(chunks.sparkSession))
-    exchange = _Exchange(shards, counts_per_key, key_type)
+    senders, keys = chunks.agg(F.count("*"), F.sum("n_keys")).first()
+    shards = max((keys or 0) // KEYS_PER_SHARD + 1, SLICES_PER_PARTITION * shuffle_partitions(chunks.sparkSession))
+    *relays, last = route(senders, shards)
+    # A relay needs whole keys to tell where they go next.
+    hops = [*(_Hop(*layout, counts_per_key, np.uint64) for layout in relays), _Hop(*last, counts_per_key, key_type)]
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, number in enumerate(batch["chunk"]):
-                yield exchange.questions(number, *own_counts(pa.table(batch.slice(row, 1))))
-
-    def answer(questions: pa.Table) -> pa.Table:
-        return exchange.answers(questions)
+                yield hops[0].questions(number, *own_counts(pa.table(batch.slice(row, 1))))
 
     def conclude(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(chunk, lambda asked: exchange.totals(asked, answers))
+        return finish(chunk, lambda asked: hops[0].totals(asked, answers))
+
+    answers = _answered(chunks.mapInArrow(ask, _QUESTIONS), *hops)
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("sender")).applyInArrow(conclude, schema)
+
+
+def route(chunks: int, shards: int) -> list[tuple[int, int]]:
+    """For each hop, into how many groups it deals the senders and into how many shards the keys.
+
+    Each hop merges groups and splits shards by the same factors, until one group has at least ``shards``.
+    """
+    hops = next(hops for hops in count(1) if MAX_SENDERS**hops >= chunks)
+    merged, split = (math.ceil(total ** (1 / hops)) for total in (chunks, shards))
+    return [(merged ** (hops - hop), split**hop) for hop in range(1, hops + 1)]
+
+
+def _answered(questions: DataFrame, hop: "_Hop", *onward: "_Hop") -> DataFrame:
+    """The answers to the questions of a hop. Its receivers are relays if there are hops ``onward``."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        numbers = pa.array(hop.keys(asked)).dictionary_encode().indices.to_numpy()
+        return hop.answers(asked, hop.sums(asked, numbers)[numbers])
 
-    message = "chunk bigint, shard bigint, small binary, large binary"
-    answers = chunks.mapInArrow(ask, f"{message}, keys binary").groupBy("shard").applyInArrow(answer, message)
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(conclude, schema)
+    # A relay's keys are sorted, so that it finds the same order both ways, however its messages arrive.
+    def ask_onward(asked: pa.Table) -> pa.Table:
+        keys, numbers = np.unique(hop.keys(asked), return_inverse=True)
+        return pa.table(onward[0].questions(asked["receiver"][0], keys, hop.sums(asked, numbers)))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, numbers = np.unique(hop.keys(asked), return_inverse=True)
+        return hop.answers(asked, onward[0].totals(keys, answers)[numbers])
+
+    received = questions.groupBy("receiver")
+    if not onward:
+        return received.applyInArrow(answer, _ANSWERS)
+    answers = _answered(received.applyInArrow(ask_onward, _QUESTIONS), *onward)
+    return received.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
 
 
 @dataclass(frozen=True)
-class _Exchange:
-    """The messages between chunks and shards."""
+class _Hop:
+    """The messages of one hop, which has a receiver for each group of senders and shard of keys."""
 
+    groups: int
     shards: int
     counts_per_key: int
     key_type: type
 
-    def questions(self, chunk: pa.Scalar, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def questions(self, sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         order, shards = self._by_shard(keys)
         starts = np.flatnonzero(starts_run(shards))
         offsets = np.append(starts, len(keys))
-        address = {"chunk": pa.repeat(chunk, len(starts)), "shard": shards[starts].astype(np.int64)}
+        group = mix(np.array([sender.as_py()])).item() % self.groups
+        receivers = shards[starts].astype(np.int64) * self.groups + group
+        address = {"sender": pa.repeat(sender, len(starts)), "receiver": receivers}
         asked = {"keys": pack(keys[order].astype(self.key_type), offsets)}
         return pa.record_batch(address | self._pack_counts(counts[order], offsets) | asked)
 
-    def answers(self, questions: pa.Table) -> pa.Table:
-        keys, offsets = unpack(questions["keys"], self.key_type)
-        numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
-        totals = [np.bincount(numbers, counts).astype(np.int64)[numbers] for counts in self._counts(questions).T]
-        address = {"chunk": questions["chunk"], "shard": questions["shard"]}
-        return pa.table(address | self._pack_counts(np.column_stack(totals), offsets))
+    def keys(self, questions: pa.Table) -> np.ndarray:
+        return unpack(questions["keys"], self.key_type)[0]
+
+    def sums(self, questions: pa.Table, numbers: np.ndarray) -> np.ndarray:
+        """A row of summed counts for each distinct key, given which of them each asked key is."""
+        return np.column_stack([np.bincount(numbers, counts).astype(np.int64) for counts in self._counts(questions).T])
+
+    def answers(self, questions: pa.Table, totals: np.ndarray) -> pa.Table:
+        address = {"sender": questions["sender"], "receiver": questions["receiver"]}
+        return pa.table(address | self._pack_counts(totals, unpack(questions["keys"], self.key_type)[1]))
 
     def totals(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         totals = np.empty((len(keys), self.counts_per_key), np.int64)
         if len(keys):
-            totals[self._by_shard(keys)[0]] = self._counts(answers.sort_by("shard"))
+            totals[self._by_shard(keys)[0]] = self._counts(answers.sort_by("receiver"))
         return totals
 
     def _by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
