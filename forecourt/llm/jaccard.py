@@ -127,13 +127,17 @@ def _in_blocks(candidates: DataFrame, block_sets: int) -> DataFrame:
 
 
 def _meetings(members: DataFrame, placed: DataFrame) -> DataFrame:
-    """Send each set to meet every block that one of its buckets reaches, unless both are in the core."""
+    """Send each set to meet every block that one of its buckets reaches, unless both are in the core.
+
+    A set of the core never even gets the list of the core's blocks, which grows with the core itself.
+    """
     seated = members.select("set_no", "bucket").join(placed, "set_no")
-    reach = seated.groupBy("bucket").agg(F.collect_set("block").alias("reach"))
+    buckets = seated.groupBy("bucket").agg(F.collect_set("block").alias("reach"))
+    to_meet = F.filter("reach", lambda block: (block >= 0) | ~F.col("in_core"))
+    reach = buckets.withColumn("in_core", F.explode(F.lit([False, True]))).withColumn("reach", to_meet)
     reached = F.array_distinct(F.flatten(F.collect_set("reach"))).alias("reach")
-    partners = join_totals(seated, reach, "bucket").groupBy("set_no", "group", "block").agg(reached)
-    meetings = partners.select("set_no", "group", "block", F.explode("reach").alias("other"))
-    return meetings.where(F.greatest("block", "other") >= 0).withColumn("is_anchor", F.lit(False))
+    partners = join_totals(seated, reach, "bucket", "in_core").groupBy("set_no", "group", "block").agg(reached)
+    return partners.selectExpr("set_no", "group", "block", "explode(reach) AS other", "false AS is_anchor")
 
 
 def _cores(members: DataFrame, placed: DataFrame, sets: DataFrame, measure: "_Similarity") -> DataFrame:
