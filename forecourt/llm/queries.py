@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from forecourt.sources.tables import table_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
+# What two of the queries return, in DuckDB's dialect. It is written to be evidently right rather than to scale.
+NEAR_DUPLICATE_COMPONENTS_SQL = resources.files(__package__).joinpath("near_duplicate_components.sql").read_text()
+ARCHIVED_PAGES_SQL = resources.files(__package__).joinpath("archived_pages.sql").read_text()
+
 
 def quality_cross_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document against a target of those labelled as good and a background of all."""
