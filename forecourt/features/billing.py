@@ -72,18 +72,21 @@ def changes_in_realm(invoices: DataFrame, realm_map: DataFrame) -> DataFrame:
 
     Loads only append, so the map may list a dealer twice, and then its history holds each invoice twice.
     The repeat is no change, which makes even a final decrease the standing amount. Applying that rule
-    after the join lets the history be ordered straight from the stored table.
+    after the join lets the history be ordered straight from the stored table. Listings are counted before
+    they are shuffled, so a dealer brings its window only one row per realm.
     """
-    listed = realm_map.selectExpr(
+    listed = realm_map.groupBy("dealer_id", "realm_id").agg(F.count("*").alias("copies")).selectExpr(
         "*",
-        "row_number() OVER (PARTITION BY dealer_id ORDER BY realm_id NULLS LAST) AS listing_no",
-        "count(*) OVER (PARTITION BY dealer_id) AS listings",
+        "sum(copies) OVER (PARTITION BY dealer_id ORDER BY realm_id NULLS LAST) AS last_listing_no",
+        "sum(copies) OVER (PARTITION BY dealer_id) AS listings",
     )
+    listing_no = F.explode_outer(F.expr("sequence(last_listing_no - copies + 1, last_listing_no)"))
     repeats = {
         "previous_amount": F.expr("IF(listing_no > 1, invoice_amount, previous_amount)"),
         "standing_amount": F.expr("IF(listings > 1, final_amount, standing_amount)"),
     }
-    rows = _history_with_outcome(invoices).with_lookup(listed).rows().withColumns(repeats)
+    joined = _history_with_outcome(invoices).with_lookup(listed, lookup_like=realm_map).rows()
+    rows = joined.withColumn("listing_no", listing_no).withColumns(repeats)
     return _with_changes(rows).select(*invoices.columns, "realm_id", CHANGE, STATUS, LAST_AMOUNT)
 
 

@@ -82,13 +82,14 @@ class OrderedGroups:
         whole = self._frame(until=Window.unboundedFollowing)
         return self._with(rows, {name: _unboxed(_carried(name), _last(box).over(whole)) for name, box in boxes.items()})
 
-    def with_lookup(self, lookup: DataFrame) -> Self:
+    def with_lookup(self, lookup: DataFrame, lookup_like: DataFrame | None = None) -> Self:
         """Left join a flat table on the key, as the last step and without shuffling the rows again.
 
         It is broadcast if it fits. Otherwise its rows go to the tasks that hold their keys' slices.
+        ``lookup_like`` is a table with at least as many rows that is cheaper to count.
         """
         key = self.hot_keys.key
-        if fits_broadcast(lookup):
+        if fits_broadcast(lookup, lookup_like):
             return replace(self, _rows=null_safe_join(self._rows, F.broadcast(lookup), key, "left"))
         typed = lookup.withColumn(key, F.col(key).cast(self._rows.schema[key].dataType))
         sliced = _grouped(typed.withColumn(SLICE, F.explode(self._slices.of_key())), key)

@@ -127,6 +127,16 @@ def test_a_dealer_listed_twice_has_every_fact_twice(spark):
     assert rows_of(activity.activity_features(visits, twice, AS_OF), rules.VISITS_PARAMETER) == [(6,), (6,)]
 
 
+def test_only_the_first_of_a_dealers_listings_shows_its_change(spark, at_scale):
+    listings = frame(spark, REALM_MAP, [(1, None), (1, 3), (1, 2), (1, 2), *[(None, None)] * 5000])
+    rows = [(1, 1, 600, "2024-01-01"), (2, 1, 450, "2024-02-01"), (3, 9, 100, "2024-02-01")]
+    changes = billing.changes_in_realm(frame(spark, INVOICES.format("date"), rows), listings)
+    assert_same_rows(
+        rows_of(changes.where("invoice_no > 1"), "invoice_no", "realm_id", billing.STATUS),
+        [(2, 2, "D"), (2, 2, "A"), (2, 3, "A"), (2, None, "A"), (3, None, "A")],
+    )
+
+
 def test_payment_features(spark, realm_map):
     cases = {
         (1, 1, "2024-01-01", "2024-01-31"): (0, "on time", "on_time_payments_1"),
