@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import zoneless
 from forecourt.ingest import checks, journal
 from forecourt.ingest.history import DealerHistory
-from forecourt.ingest.load import REJECTED, Load
+from forecourt.ingest.load import Load
 from forecourt.ingest.reconcile import describe_new_tables, new_table_values, reconcile
 from forecourt.ingest.run_log import run_logged
 from forecourt.ingest.upsert import CurrentTable
@@ -24,7 +24,7 @@ from forecourt.sources.database import DatabaseStore, embedded_database
 from forecourt.sources.deliveries import checked_blocks
 from forecourt.sources.landing import read_landing_folder
 from forecourt.sources.parts import empty_table
-from forecourt.sources.store import FileStore, RejectedWrite
+from forecourt.sources.store import FileStore
 from forecourt.sources.tables import LANDING_HISTORY, LANDING_TABLE, read_table
 
 
@@ -94,9 +94,8 @@ def sql_store_load(
     """Load the delivered ads into a SQL database, by default an embedded one, and scan them back."""
     database, store = database or embedded_database(spark), _new_store(spark)
     load = Load(store, midnight(as_of), target=database, wanted=lambda table: table == "ads_data")
-    report = load.run(read_table(spark, folder, LANDING_TABLE))
-    if not load.is_finished():
-        raise RejectedWrite(report.where(F.col("error").startswith(REJECTED)).first().error)
+    load.run(read_table(spark, folder, LANDING_TABLE))
+    load.require_all_writes()
     if database.exists("ads_data"):
         return database.read("ads_data")
     return empty_table(spark, ddl({**AUDIT_COLUMNS, **DECLARED_TABLES["ads_data"]}))

@@ -18,7 +18,8 @@ class ContinuousLoad(StreamingJob):
     """Every batch of landing objects is a ``Load`` of its own, so each archive is loaded exactly once.
 
     Rows are stamped with ``run_ts``, or else with the time of their batch in UTC. Streams that feed the
-    same store need different names.
+    same store need different names. A bad archive or member stops nothing. A table that can't be written
+    stops the stream before it moves past that batch, so that the next start retries the write.
     """
 
     TABLE = LANDING_TABLE
@@ -37,6 +38,7 @@ class ContinuousLoad(StreamingJob):
         run_ts = self._run_ts or datetime.now(UTC).replace(tzinfo=None)
         load = Load(self._store, run_ts, load_id=f"{self._name}-{batch_id:010d}")
         outcomes = archive_outcomes(batch, load.run(batch))
+        load.require_all_writes()
         journal.archive_audit(self._store).add(load.load_id, run_ts, outcomes)
 
     def read(self) -> DataFrame:

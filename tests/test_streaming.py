@@ -82,6 +82,23 @@ def test_archives_are_loaded_once_across_a_stop(spark, store, tmp_path, monkeypa
     assert store.read("category").count() == store.read("notes").count() == 2
 
 
+def test_the_archive_stream_retries_a_table_that_it_could_not_write(spark, store, tmp_path, monkeypatch):
+    def catch_up():
+        return ContinuousLoad(store).catch_up(landing_feed(spark, str(inbox), f"{tmp_path}/listings", 1))
+
+    def refuse(*arguments):
+        raise OSError("storage is away for the test")
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a.zip").write_bytes(zipped(("category.csv", "id\n1\n"), ("notes.csv", "text\nhello\n")))
+    with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="storage is away"):
+        outage.setattr(FileStore, "append", refuse)
+        catch_up()
+    assert rows_of(catch_up()) == [("a.zip", True, 2, 0, 2, 0)]
+    assert store.read("category").count() == store.read("notes").count() == 1
+
+
 def test_a_late_hit_unites_two_sessions(spark, tmp_path):
     job, schema = VisitorSessions(spark, str(tmp_path)), "dealer_id bigint, visitor_id bigint, hit_date timestamp_ntz"
     first, late, last, apart = (
