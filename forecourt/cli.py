@@ -110,7 +110,8 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
         feed = partial(landing_feed, spark, options.feed, f"{job.path}/listings", options.files_per_batch)
     else:
         feed = partial(read_feed, spark, options.feed, stored_columns(job.TABLE), options.files_per_batch)
-    job.follow(feed, options.pause)
+    views = _views(spark, options)
+    job.follow(feed, options.pause, partial(views.show_store, store) if views else None)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -180,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     backfilling.add_argument("--output", required=True)
     backfilling.add_argument("--months", type=int, default=12)
 
-    streaming = command(stream, dated)
+    streaming = command(stream, dated, catalog)
     streaming.add_argument("job", choices=STREAMING_JOBS)
     streaming.add_argument("--feed", required=True, help="folder in which archives or Parquet files arrive")
     streaming.add_argument("--files-per-batch", type=int, default=1000)

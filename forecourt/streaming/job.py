@@ -30,12 +30,20 @@ class StreamingJob(ABC):
         writer = self.transform(arrivals).writeStream.outputMode("update").foreachBatch(self.write_batch)
         return writer.trigger(availableNow=True).start(checkpointLocation=f"{self.path}/checkpoint")
 
-    def follow(self, open_feed: Callable[[], DataFrame], pause_seconds: float | None = None) -> None:
+    def follow(
+        self,
+        open_feed: Callable[[], DataFrame],
+        pause_seconds: float | None = None,
+        when_caught_up: Callable[[], None] | None = None,
+    ) -> None:
         """Catch up once, or again after every pause. The feed is opened each time, to see what is finished by then."""
-        self.start(open_feed()).awaitTermination()
-        while pause_seconds is not None:
-            time.sleep(pause_seconds)
+        while True:
             self.start(open_feed()).awaitTermination()
+            if when_caught_up:
+                when_caught_up()
+            if pause_seconds is None:
+                return
+            time.sleep(pause_seconds)
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the job's table."""

@@ -143,7 +143,8 @@ def test_nightly_command(spark, inbox, tmp_path, capsys, into_database):
 def test_stream_commands_feed_one_another(spark, inbox, tmp_path):
     store = FileStore(spark, f"{tmp_path}/store")
     shared = f"--store {store.root} --as-of {AS_OF}"
-    main(f"stream archives --feed {inbox} {shared}".split())
+    main(f"stream archives --feed {inbox} {shared} --namespace streamed".split())
+    assert rows_of(spark.table("streamed.billing_data"), "invoice_no") == [(1,)]
     main(f"stream billing-status --feed {store.root}/tables/billing_data {shared}".split())
     status = BillingStatus(spark, f"{store.root}/streams/billing-status", realm_map=None).read()
     assert rows_of(status) == [(1, 1, 1, 1, "A", 499.99, 1)]
