@@ -2,36 +2,38 @@
 
 This is the cross-entropy difference of Moore and Lewis (2010). The two n-gram models are matched: they have
 one vocabulary, one order and one smoothing, and the background's counts are scaled to the target's size.
+
+Vocabulary and counts both grow with the corpus, so neither is ever gathered in one place. Each chunk of documents
+asks the cluster twice: first which of its words are in the vocabulary, then how often its n-grams occur.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import offsets_of, owners, positions_in, unpack
-from forecourt.llm.frames import stored, text_chunks
+from forecourt.llm.arrays import mix, offsets_of, owners, unpack
+from forecourt.llm.frames import compressed, decompressed, stored, text_chunks
 from forecourt.llm.tallies import CorpusCounts, map_with_corpus_counts, numbered_chunks
 from forecourt.llm.words import spaced_words
 
-# No token is 0, so n-grams of different lengths never share a key, and the empty n-gram is 0.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+# The two tokens that are no word. A word's token is its 64-bit hash.
+_BOUNDARY, _UNKNOWN = 1, 2
+
+# Among the million keys of a shard, this many bytes confuse about one key in a million with another.
+_KEY_BYTES = 5
 
-_CHUNKS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, tokens binary, n_keys bigint"
+_CHUNKS = "documents binary, n_tokens bigint, n_keys bigint"
+_KNOWN_WORDS = "chunk bigint, is_known binary, vocabulary_share double"
 _SCORES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double, score double"
 
 
 def cross_entropy_difference(
-    docs: DataFrame,
-    in_target: Column,
-    order: int = 2,
-    vocabulary_size: int = 65_000,
-    min_count: int = 2,
-    prior: float = 500.0,
+    docs: DataFrame, in_target: Column, order: int = 2, min_count: int = 2, prior: float = 500.0
 ) -> DataFrame:
     """Score each row of ``docs`` (doc_id, text). The lower its ``score``, the more it is like the target.
 
@@ -40,48 +42,54 @@ def cross_entropy_difference(
     ``target_loss`` and ``background_loss`` are mean bits per token, and ``score`` is their difference.
 
     Tokens are the words between white space, with A to Z in lower case, and an end mark. The vocabulary holds
-    the target's ``vocabulary_size`` most frequent words of ``min_count`` or more, and is all that is
-    broadcast. Every other word counts as the unknown word. Each order is smoothed towards the next lower one
-    with the weight of ``prior`` observations, and single words by adding one.
+    every word that the target has ``min_count`` times or more, however many those are. Any other counts as the
+    unknown word. Each order is smoothed towards the next lower one with the weight of ``prior`` observations, and
+    single words by adding one. Words and n-grams are told apart by hashes, so about one in a million also gets
+    the count of another, at any size of corpus. ``docs`` is read once.
 
     A null or blank text has 0 tokens and null losses. A null ``in_target`` is false, and without a target all
     scores are 0. Ids only label rows, so null and repeated ones each count and get a row. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    if order < 1 or order * _token_bits(vocabulary_size) > 64 or prior <= 0:
-        raise ValueError("an n-gram of this order and vocabulary must fit in 64 bits, and the prior be positive")
+    if order < 1 or min_count < 1 or prior <= 0:
+        raise ValueError("order and min_count must be at least 1, and the prior positive")
     marked = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(in_target, F.lit(False)).alias("in_target"))
-    models = _Models(_vocabulary(marked.where("in_target"), vocabulary_size, min_count), order, prior)
-    return map_with_corpus_counts(
-        numbered_chunks(marked.mapInArrow(models.encode, _CHUNKS)),
-        models.count,
-        models.score,
-        _SCORES,
-        counts_per_key=2,
-        key_type=np.uint32 if order * _token_bits(vocabulary_size) <= 32 else np.uint64,
+    chunks = numbered_chunks(marked.mapInArrow(_chunks, _CHUNKS))
+    look_up = partial(_known_words, min_count=min_count)
+    known = stored(
+        map_with_corpus_counts(chunks, _target_uses, look_up, _KNOWN_WORDS, counts_per_key=1, key_bytes=_KEY_BYTES)
     )
+    models = _Models(round(known.agg(F.sum("vocabulary_share")).first()[0] or 0), order, prior)
+    # Scoring shuffles the chunks by their number anyway, and a merge join shares that shuffle.
+    readable = chunks.withColumn("n_keys", F.col("n_tokens") * order + 1).join(known.hint("merge"), "chunk")
+    return map_with_corpus_counts(readable, models.count, models.score, _SCORES, counts_per_key=2, key_bytes=_KEY_BYTES)
 
 
-def _token_bits(words: int) -> int:
-    return (words + _FIRST_WORD - 1).bit_length()
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        words = spaced_words(chunk["text"])
+        sizes = {"n_tokens": [len(words.indices) + len(chunk)], "n_keys": [len(words.distinct)]}
+        yield pa.record_batch({"documents": [compressed(chunk)]} | sizes)
 
 
-def _vocabulary(target: DataFrame, size: int, min_count: int) -> np.ndarray:
-    """The sorted hashes of the most frequent words. Equally frequent words go by their hashes."""
+def _target_uses(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A chunk's distinct words, and how often its target documents use each."""
+    documents = decompressed(chunk["documents"][0])
+    words = spaced_words(documents["text"])
+    in_target = documents["in_target"].to_numpy(zero_copy_only=False)[owners(words.offsets)]
+    return words.distinct_hashes(), np.bincount(words.indices[in_target], minlength=len(words.distinct))[:, None]
 
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = spaced_words(chunk["text"])
-            yield pa.record_batch({"word": words.distinct_hashes().view(np.int64), "uses": words.distinct_counts()})
 
-    counts = target.select("text").mapInArrow(count_words, "word bigint, uses bigint")
-    frequent = stored(counts.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count))
-    # Finding the least count that is needed spares every task from sending its own best words to be ranked.
-    histogram = frequent.groupBy("uses").count().orderBy(F.desc("uses")).limit(size).collect()
-    filled = accumulate(words for _, words in histogram)
-    least = next((uses for (uses, _), words in zip(histogram, filled) if words >= size), min_count)
-    chosen = frequent.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word").limit(size)
-    return np.sort(chosen.toArrow()["word"].to_numpy().view(np.uint64))
+def _known_words(chunk: pa.Table, corpus_counts: CorpusCounts, min_count: int) -> pa.Table:
+    """A bit for each distinct word of a chunk, which is set if the vocabulary holds it.
+
+    A chunk's share of a word is its part of the target's uses, so all shares add up to the vocabulary's size.
+    """
+    words, uses = _target_uses(chunk)
+    totals = corpus_counts(words)[:, 0]
+    is_known = totals >= min_count
+    bits, share = np.packbits(is_known).tobytes(), (uses[is_known, 0] / totals[is_known]).sum()
+    return pa.table({"chunk": chunk["chunk"], "is_known": [bits], "vocabulary_share": [share]})
 
 
 @dataclass(frozen=True)
@@ -93,66 +101,68 @@ class _Ngrams:
     numbers: np.ndarray
 
 
-@dataclass(frozen=True)
 class _Tokens:
     """A chunk's tokens. The token before a document's first is its own end mark, which so marks its start too."""
 
-    values: np.ndarray
-    document: np.ndarray
-    depth: np.ndarray
-    previous: np.ndarray
-    in_target: np.ndarray
+    def __init__(self, chunk: pa.Table):
+        self.documents = decompressed(chunk["documents"][0])
+        words = spaced_words(self.documents["text"])
+        is_known = np.unpackbits(unpack(chunk["is_known"], np.uint8)[0], count=len(words.distinct))
+        values = np.where(is_known, words.distinct_hashes(), _UNKNOWN)[words.indices]
+        has_words = np.diff(words.offsets) > 0
+        self.values = np.insert(values, words.offsets[1:][has_words], _BOUNDARY)
+        self.lengths = np.diff(words.offsets) + has_words
+        offsets, position = offsets_of(self.lengths), np.arange(len(self.values))
+        self.document = owners(offsets)
+        self.depth = position - offsets[self.document]
+        self.previous = np.where(self.depth > 0, position, offsets[self.document + 1]) - 1
+        self.in_target = self.documents["in_target"].to_numpy(zero_copy_only=False)[self.document]
+
+    def ngrams(self, order: int) -> Iterator[_Ngrams]:
+        """The n-grams of lengths 0 to ``order``. None reaches back beyond the mark that starts its document."""
+        keys = np.zeros(len(self.values), np.uint64)
+        for length in range(order + 1):
+            keys = mix(keys[self.previous] + self.values) if length else keys
+            positions = np.flatnonzero(self.depth >= length - 2)
+            encoded = pa.array(keys[positions]).dictionary_encode()
+            yield _Ngrams(encoded.dictionary.to_numpy(), positions, encoded.indices.to_numpy())
 
 
 @dataclass(frozen=True)
 class _Models:
     """What the two models have in common. Their counts stay spread over the cluster."""
 
-    vocabulary: np.ndarray
+    vocabulary_size: int
     order: int
     prior: float
 
-    @property
-    def token_type(self) -> np.dtype:
-        return np.min_scalar_type(len(self.vocabulary) + _FIRST_WORD)
-
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = spaced_words(chunk["text"])
-            known = positions_in(self.vocabulary, words.distinct_hashes())
-            tokens = np.where(known < 0, _UNKNOWN, known + _FIRST_WORD).astype(self.token_type)[words.indices]
-            lengths = np.diff(words.offsets)
-            tokens = np.insert(tokens, words.offsets[1:][lengths > 0], _BOUNDARY)
-            lists = {"doc_ids": chunk["doc_id"], "in_target": chunk["in_target"], "lengths": lengths + (lengths > 0)}
-            columns = {name: pa.ListArray.from_arrays([0, len(chunk)], values) for name, values in lists.items()}
-            yield pa.record_batch(columns | {"tokens": [tokens.tobytes()], "n_keys": [len(tokens) * self.order + 1]})
-
     def count(self, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The chunk's distinct n-grams of all lengths, and their counts in the target and in the background."""
-        tokens = self._tokens(chunk)
-        levels = list(self._ngrams(tokens))
+        tokens = _Tokens(chunk)
+        levels = list(tokens.ngrams(self.order))
         target = [np.bincount(level.numbers, tokens.in_target[level.positions]) for level in levels]
         background = [np.bincount(level.numbers) for level in levels]
         counts = np.column_stack([np.concatenate(target), np.concatenate(background)])
         return np.concatenate([level.keys for level in levels]), counts
 
     def score(self, chunk: pa.Table, corpus_counts: CorpusCounts) -> pa.Table:
-        tokens, lengths = self._tokens(chunk), chunk["lengths"][0].values.to_numpy()
+        tokens = _Tokens(chunk)
+        lengths = tokens.lengths
         target, background = (
             np.bincount(tokens.document, -np.log2(chances), len(lengths)) / np.maximum(lengths, 1)
             for chances in self._probabilities(tokens, corpus_counts)
         )
-        labels = {"doc_id": chunk["doc_ids"][0].values, "in_target": chunk["in_target"][0].values, "n_tokens": lengths}
+        labels = {name: tokens.documents[name] for name in ("doc_id", "in_target")} | {"n_tokens": lengths}
         losses = {"target_loss": target, "background_loss": background, "score": target - background}
         return pa.table(labels | {name: pa.array(values, mask=lengths == 0) for name, values in losses.items()})
 
     def _probabilities(self, tokens: _Tokens, corpus_counts: CorpusCounts) -> np.ndarray:
         """Each token's probability under the target model (first row) and the background model (second row)."""
-        outcomes = len(self.vocabulary) + _FIRST_WORD - 1
+        outcomes = self.vocabulary_size + len({_BOUNDARY, _UNKNOWN})
         chances = np.full((2, len(tokens.values)), 1 / outcomes)
         if not len(tokens.values):
             return chances
-        levels = list(self._ngrams(tokens))
+        levels = list(tokens.ngrams(self.order))
         totals = corpus_counts(np.concatenate([level.keys for level in levels]))
         scale = 1, totals[0, 0] / totals[0, 1]
         contexts = None
@@ -169,24 +179,6 @@ class _Models:
             contexts = counts
         return chances
 
-    def _tokens(self, chunk: pa.Table) -> _Tokens:
-        values, _ = unpack(chunk["tokens"], self.token_type)
-        offsets = offsets_of(chunk["lengths"][0].values.to_numpy())
-        document, position = owners(offsets), np.arange(len(values))
-        depth = position - offsets[document]
-        previous = np.where(depth > 0, position, offsets[document + 1]) - 1
-        in_target = chunk["in_target"][0].values.to_numpy(zero_copy_only=False)[document]
-        return _Tokens(values, document, depth, previous, in_target)
-
-    def _ngrams(self, tokens: _Tokens) -> Iterator[_Ngrams]:
-        """The n-grams of lengths 0 to ``order``. None reaches back beyond the mark that starts its document."""
-        keys = np.zeros(len(tokens.values), np.uint64)
-        for length in range(self.order + 1):
-            positions = np.flatnonzero(tokens.depth >= length - 2)
-            encoded = pa.array(keys[positions]).dictionary_encode()
-            yield _Ngrams(encoded.dictionary.to_numpy(), positions, encoded.indices.to_numpy())
-            keys = keys[tokens.previous] << _token_bits(len(self.vocabulary)) | tokens.values
-
 
 def _repeats(values: np.ndarray) -> np.ndarray:
     """For each value, how often it occurs."""

@@ -60,6 +60,19 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             yield batch[rows]
 
 
+def compressed(rows: pa.RecordBatch) -> bytes:
+    """A chunk's rows as one value, which is stored and shuffled in less than half their size."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def decompressed(value: pa.BinaryScalar) -> pa.RecordBatch:
+    """The rows that ``compressed`` was given."""
+    return pa.ipc.open_stream(value.as_py()).read_next_batch()
+
+
 def map_text(text: Column, function: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:
     """Apply a function from texts to as many results, a chunk at a time."""
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import offsets_of, owners, pack, unpack
 from forecourt.llm.components import connected_components, first_reachable
-from forecourt.llm.frames import join_totals, stored, text_chunks, unwrapped, wrapped
+from forecourt.llm.frames import compressed, decompressed, join_totals, stored, text_chunks, unwrapped, wrapped
 from forecourt.llm.partenum import signatures
 from forecourt.llm.tallies import CorpusCounts, map_with_corpus_counts, numbered_chunks
 from forecourt.llm.words import shingle_sets, spaced_words
@@ -84,9 +84,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
 
 def _distinct_sets(chunks: DataFrame, measure: "_Similarity") -> DataFrame:
     """The different sets that have copies or may have links, each with a ``set_no`` and its smallest doc_id."""
-    linkable = map_with_corpus_counts(
-        chunks, measure.count, measure.linkable, _LINKABLE, counts_per_key=1, key_type=np.uint32
-    )
+    linkable = map_with_corpus_counts(chunks, measure.count, measure.linkable, _LINKABLE, counts_per_key=1, key_bytes=4)
     distinct = linkable.groupBy("fingerprint").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
@@ -192,7 +190,8 @@ class _Similarity:
             fields = [chunk["doc_id"], np.diff(offsets), _fingerprints(shingles, offsets)]
             documents = pa.StructArray.from_arrays(fields, ["doc_id", "n_shingles", "fingerprint"])
             listed = pa.ListArray.from_arrays([0, len(chunk)], documents)
-            yield pa.record_batch({"documents": listed, "texts": [_compressed(chunk)], "n_keys": [len(shingles)]})
+            texts = compressed(chunk.select(["text"]))
+            yield pa.record_batch({"documents": listed, "texts": [texts], "n_keys": [len(shingles)]})
 
     def count(self, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         distinct, counts = np.unique(self._sets(chunk)[0], return_counts=True)
@@ -245,8 +244,7 @@ class _Similarity:
         return pa.table({"set_no": numbers[links > 0], "root": roots[links > 0], "links": links[links > 0]})
 
     def _sets(self, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        texts = pa.ipc.open_stream(chunk["texts"][0].as_py()).read_next_batch()["text"]
-        return shingle_sets(spaced_words(texts), self.width)
+        return shingle_sets(spaced_words(decompressed(chunk["texts"][0])["text"]), self.width)
 
     def _reaches(self, overlap: np.ndarray, union: np.ndarray) -> np.ndarray:
         return overlap * self.threshold.denominator >= union * self.threshold.numerator
@@ -257,13 +255,6 @@ def _fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(members) if len(members) else None for members in sets], pa.binary())
 
 
-def _compressed(chunk: pa.RecordBatch) -> bytes:
-    sink, texts = pa.BufferOutputStream(), chunk.select(["text"])
-    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(texts)
-    return sink.getvalue().to_pybytes()
-
-
 def _overlaps(shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many shingles each left set shares with each different right set, as products of membership matrices."""
     _, numbers, holders = np.unique(shingles, return_inverse=True, return_counts=True)

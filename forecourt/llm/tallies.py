@@ -36,6 +36,7 @@ MAX_SENDERS = 16_384
 
 # A count travels as one byte. This value of the byte says that the count follows in ``large``.
 _LARGE = 255
+_WHOLE_KEY = 8
 
 _ANSWERS = "sender bigint, receiver bigint, small binary, large binary"
 _QUESTIONS = f"{_ANSWERS}, keys binary"
@@ -56,17 +57,17 @@ def map_with_corpus_counts(
     schema: str,
     *,
     counts_per_key: int,
-    key_type: type,
+    key_bytes: int,
 ) -> DataFrame:
     """Count the keys of all ``numbered_chunks``, then turn each chunk and its corpus counts into rows of ``schema``.
 
-    Both functions get a chunk as a table of one row. Keys of one shard that are equal as ``key_type`` count as one.
+    Both functions get a chunk as a table of one row. Keys of one shard whose lowest ``key_bytes`` agree count as one.
     """
     senders, keys = chunks.agg(F.count("*"), F.sum("n_keys")).first()
     shards = max((keys or 0) // KEYS_PER_SHARD + 1, SLICES_PER_PARTITION * shuffle_partitions(chunks.sparkSession))
     *relays, last = route(senders, shards)
     # A relay needs whole keys to tell where they go next.
-    hops = [*(_Hop(*layout, counts_per_key, np.uint64) for layout in relays), _Hop(*last, counts_per_key, key_type)]
+    hops = [*(_Hop(*layout, counts_per_key, _WHOLE_KEY) for layout in relays), _Hop(*last, counts_per_key, key_bytes)]
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +121,7 @@ class _Hop:
     groups: int
     shards: int
     counts_per_key: int
-    key_type: type
+    key_bytes: int
 
     def questions(self, sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         order, shards = self._by_shard(keys)
@@ -129,11 +130,13 @@ class _Hop:
         group = mix(np.array([sender.as_py()])).item() % self.groups
         receivers = shards[starts].astype(np.int64) * self.groups + group
         address = {"sender": pa.repeat(sender, len(starts)), "receiver": receivers}
-        asked = {"keys": pack(keys[order].astype(self.key_type), offsets)}
+        shortened = keys[order].astype("<u8").view(np.uint8).reshape(-1, _WHOLE_KEY)[:, : self.key_bytes]
+        asked = {"keys": pack(shortened.ravel(), offsets * self.key_bytes)}
         return pa.record_batch(address | self._pack_counts(counts[order], offsets) | asked)
 
     def keys(self, questions: pa.Table) -> np.ndarray:
-        return unpack(questions["keys"], self.key_type)[0]
+        shortened = unpack(questions["keys"], np.uint8)[0].reshape(-1, self.key_bytes)
+        return np.pad(shortened, [(0, 0), (0, _WHOLE_KEY - self.key_bytes)]).ravel().view("<u8")
 
     def sums(self, questions: pa.Table, numbers: np.ndarray) -> np.ndarray:
         """A row of summed counts for each distinct key, given which of them each asked key is."""
@@ -141,7 +144,7 @@ class _Hop:
 
     def answers(self, questions: pa.Table, totals: np.ndarray) -> pa.Table:
         address = {"sender": questions["sender"], "receiver": questions["receiver"]}
-        return pa.table(address | self._pack_counts(totals, unpack(questions["keys"], self.key_type)[1]))
+        return pa.table(address | self._pack_counts(totals, unpack(questions["keys"], np.uint8)[1] // self.key_bytes))
 
     def totals(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         totals = np.empty((len(keys), self.counts_per_key), np.int64)

@@ -39,7 +39,7 @@ def naive_losses(texts, in_target, order, prior):
     ]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_losses_equal_those_of_naive_models(spark, order):
     texts = [prose(seed, 5 + seed * 3, 12 if seed % 3 == 0 else 40) for seed in range(30)]
     texts += [*ODD_TEXTS, texts[0], texts[1], "w1 W2 " * 400]
@@ -58,12 +58,21 @@ def test_a_text_longer_than_a_chunk_is_scored_to_its_end(spark):
     assert good[2] == bad[2] == 600_151 and good[-1] < bad[-1]
 
 
-def test_words_beyond_the_vocabulary_count_as_one_unknown_word(spark):
+def test_words_that_are_rare_in_the_target_count_as_one_unknown_word(spark):
     docs = documents(spark, ["a a a a a b b b b c c c d d"] * 3 + ["b", "c", "d", "never"])
-    scores = [row[-1] for row in sorted(rows_of(cross_entropy_difference(docs, F.col("doc_id") < 3, 2, 2)))]
+    scores = [row[-1] for row in sorted(rows_of(cross_entropy_difference(docs, F.col("doc_id") < 3, min_count=12)))]
     assert scores[3] != scores[4] == scores[5] == scores[6]
 
 
+def test_the_vocabulary_holds_every_repeated_word_of_the_target_whichever_chunks_they_are_in(spark):
+    words = [f"w{number}" for number in range(70_000)]
+    texts = [" ".join(words), " ".join(reversed(words)), "once " + prose(0, 50), prose(1, 300, 100_000)]
+    docs = frame(spark, "doc_id bigint, text string", enumerate(texts)).repartitionByRange(len(texts), "doc_id")
+    scored = sorted(rows_of(cross_entropy_difference(docs, F.col("doc_id") < 3, prior=5)))
+    expected = naive_losses(texts, [True, True, True, False], order=2, prior=5)
+    assert [row[3:5] for row in scored] == [pytest.approx(losses, rel=1e-9) for losses in expected]
+
+
 def test_odd_ids_each_get_a_row_and_no_target_gives_zero(spark):
     docs = frame(spark, "doc_id bigint, text string", [(None, "a b"), (1, "a b"), (1, "a b")])
     scored = cross_entropy_difference(docs, F.lit(None).cast("boolean"))
@@ -71,9 +80,15 @@ def test_odd_ids_each_get_a_row_and_no_target_gives_zero(spark):
     assert cross_entropy_difference(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_an_order_that_does_not_fit_a_key_is_refused(spark):
-    with pytest.raises(ValueError, match="64 bits"):
-        cross_entropy_difference(documents(spark, ["a"]), F.lit(True), order=5)
+def test_a_chunk_without_words_gives_null_scores(spark):
+    scored = cross_entropy_difference(documents(spark, [None, "", " "], partitions=1), F.lit(True))
+    assert rows_of(scored, "n_tokens", "score") == [(0, None)] * 3
+
+
+@pytest.mark.parametrize("setting", ["order", "min_count", "prior"])
+def test_a_setting_of_zero_is_refused(spark, setting):
+    with pytest.raises(ValueError, match=setting):
+        cross_entropy_difference(documents(spark, ["a"]), F.lit(True), **{setting: 0})
 
 
 def test_documents_labelled_as_poor_score_worse(spark, sample):

@@ -29,7 +29,7 @@ def test_every_chunk_learns_the_exact_counts_over_any_number_of_hops(spark, monk
     assert len(route(len(corpus), 32)) == hops
     chunks = numbered_chunks(frame(spark, "keys array<bigint>, n_keys bigint", [(keys, len(keys)) for keys in corpus]))
     schema = "key bigint, uses bigint, holders bigint"
-    told = map_with_corpus_counts(chunks, own_counts, finish, schema, counts_per_key=2, key_type=np.uint32)
+    told = map_with_corpus_counts(chunks, own_counts, finish, schema, counts_per_key=2, key_bytes=5)
     uses = Counter(key for keys in corpus for key in keys)
     holders = Counter(key for keys in corpus for key in set(keys))
     assert sorted(rows_of(told)) == sorted((key, uses[key], holders[key]) for key in holders.elements())
