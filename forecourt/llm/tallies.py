@@ -31,6 +31,9 @@ CorpusCounts = Callable[[np.ndarray], np.ndarray]
 
 KEYS_PER_SHARD = 1_000_000
 
+KEYS_PER_MESSAGE = 256
+"""Shards are only added for the sake of idle tasks while the mean message keeps this many keys."""
+
 MAX_SENDERS = 16_384
 """About the most messages that a receiver gets. With more, a chunk's messages would be mostly their addresses."""
 
@@ -64,8 +67,7 @@ def map_with_corpus_counts(
     Both functions get a chunk as a table of one row. Keys of one shard whose lowest ``key_bytes`` agree count as one.
     """
     senders, keys = chunks.agg(F.count("*"), F.sum("n_keys")).first()
-    shards = max((keys or 0) // KEYS_PER_SHARD + 1, SLICES_PER_PARTITION * shuffle_partitions(chunks.sparkSession))
-    *relays, last = route(senders, shards)
+    *relays, last = route(senders, shard_count(senders, keys or 0, shuffle_partitions(chunks.sparkSession)))
     # A relay needs whole keys to tell where they go next.
     hops = [*(_Hop(*layout, counts_per_key, _WHOLE_KEY) for layout in relays), _Hop(*last, counts_per_key, key_bytes)]
 
@@ -81,6 +83,12 @@ def map_with_corpus_counts(
     return chunks.groupBy("chunk").cogroup(answers.groupBy("sender")).applyInArrow(conclude, schema)
 
 
+def shard_count(chunks: int, keys: int, partitions: int) -> int:
+    """Enough shards that each fits in a task, and more to fill all partitions if the chunks are large enough."""
+    affordable = keys // (max(chunks, 1) * KEYS_PER_MESSAGE)
+    return max(keys // KEYS_PER_SHARD + 1, min(SLICES_PER_PARTITION * partitions, affordable))
+
+
 def route(chunks: int, shards: int) -> list[tuple[int, int]]:
     """For each hop, into how many groups it deals the senders and into how many shards the keys.
 

@@ -8,7 +8,7 @@ import pytest
 
 from forecourt.llm import tallies
 from forecourt.llm.frames import CHUNK_BYTES
-from forecourt.llm.tallies import MAX_SENDERS, map_with_corpus_counts, numbered_chunks, route
+from forecourt.llm.tallies import MAX_SENDERS, map_with_corpus_counts, numbered_chunks, route, shard_count
 from tests.support import frame, rows_of
 
 
@@ -26,6 +26,7 @@ def test_every_chunk_learns_the_exact_counts_over_any_number_of_hops(spark, monk
     draw = random.Random(0)
     corpus = [[], *([7] * 300 + draw.choices(range(2000), k=draw.randrange(400)) for _ in range(25))]
     monkeypatch.setattr(tallies, "MAX_SENDERS", max_senders)
+    monkeypatch.setattr(tallies, "KEYS_PER_MESSAGE", 1)
     assert len(route(len(corpus), 32)) == hops
     chunks = numbered_chunks(frame(spark, "keys array<bigint>, n_keys bigint", [(keys, len(keys)) for keys in corpus]))
     schema = "key bigint, uses bigint, holders bigint"
@@ -35,6 +36,13 @@ def test_every_chunk_learns_the_exact_counts_over_any_number_of_hops(spark, monk
     assert sorted(rows_of(told)) == sorted((key, uses[key], holders[key]) for key in holders.elements())
 
 
+@pytest.mark.parametrize("partitions", [8, 200, 5000])
+def test_more_partitions_do_not_multiply_the_messages_of_a_small_corpus(partitions):
+    keys = 20 * tallies.KEYS_PER_SHARD
+    shards = shard_count(chunks=partitions, keys=keys, partitions=partitions)
+    assert shards > 20 and partitions * shards <= max(keys // tallies.KEYS_PER_MESSAGE, partitions * 21)
+
+
 @pytest.mark.parametrize("corpus_bytes", [0, 10**6, 10**10, 10**12, 10**14, 10**16])
 def test_the_messages_of_a_sender_and_of_a_receiver_are_bounded_at_any_size(corpus_bytes):
     chunks = corpus_bytes // CHUNK_BYTES
