@@ -1,16 +1,26 @@
 """The landing area: one row per delivered object, with its key, its arrival time, and its bytes or their place."""
 
 import re
-from datetime import UTC
+from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from forecourt.operators.columns import union_by_name
+from forecourt.operators.skew import shuffle_partitions
+from forecourt.session import checkpoint
+from forecourt.sources import unzip
 from forecourt.sources.parts import qualified_path
-from forecourt.sources.unzip import open_file_system
 
+cloudpickle.register_pickle_by_value(unzip)
+
+# Folders are dealt out to tasks down to this depth. Whatever lies deeper is listed along with its folder there.
+_SPREAD_DEPTH = 3
+
+_LISTING_SCHEMA = "object_key string, last_modified timestamp_ntz, size_bytes bigint, location string"
 _GLOB_SYNTAX = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 # PyArrow's options for S3, and the Hadoop settings that mean the same.
@@ -36,20 +46,21 @@ def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "") ->
     Spark's file sources pass over empty files and names that start with '.' or '_', and can't read part of a
     binary file. So the folder is listed, and files of every size are read, through PyArrow's file systems.
     An object has a ``location`` in place of its ``content``.
+
+    Tasks list the folders level by level, and skip those that the pattern's fixed start rules out. Each level is
+    checkpointed, so files that arrive later never show up in the result, not even if a task is run again.
     """
+    fixed_start, key = F.lit(re.match(r"[^*?{\[]*", pattern)[0]), F.col("object_key")
     root = qualified_path(spark, folder).rstrip("/")
-    file_system, path = open_file_system(root, s3_options(spark))
-    files = [entry for entry in file_system.get_file_info(FileSelector(path, recursive=True)) if entry.is_file]
-    keys = [file.path[len(path) + 1 :] for file in files]
-    arrivals = [file.mtime.astimezone(UTC).replace(tzinfo=None) for file in files]
-    listing = {
-        "object_key": pa.array(keys, pa.string()),
-        "last_modified": pa.array(arrivals, pa.timestamp("us")),
-        "size_bytes": pa.array([file.size for file in files], pa.int64()),
-        "location": pa.array([f"{root}/{key}" for key in keys], pa.string()),
-    }
-    schema = "object_key string, last_modified timestamp_ntz, size_bytes bigint, location string"
-    return matching(spark.createDataFrame(pa.table(listing), schema), pattern)
+    folders, files = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(root)).toDF("object_key", "location"), []
+    for depth in range(_SPREAD_DEPTH + 1):
+        found = checkpoint(_folder_entries(folders, recursive=depth == _SPREAD_DEPTH))
+        files.append(found.where(~key.endswith("/")))
+        folders = found.where(key.endswith("/") & (key.startswith(fixed_start) | fixed_start.startswith(key)))
+        if folders.isEmpty():
+            break
+        folders = folders.repartition(shuffle_partitions(spark), key)
+    return matching(union_by_name(files), pattern).repartition(shuffle_partitions(spark), key)
 
 
 def s3_options(spark: SparkSession) -> dict[str, str]:
@@ -83,6 +94,13 @@ def manifest(objects: DataFrame) -> DataFrame:
     )
 
 
+def _folder_entries(folders: DataFrame, recursive: bool) -> DataFrame:
+    schema, read = StructType.fromDDL(_LISTING_SCHEMA), partial(unzip.folder_entries, recursive=recursive)
+    options = s3_options(folders.sparkSession)
+    task = partial(unzip.flat_map, read=read, schema=to_arrow_schema(schema), s3_options=options)
+    return folders.mapInArrow(task, schema)
+
+
 def _regex(glob: str) -> str:
     def translated(piece: str) -> str:
         if len(piece) > 1 and piece[0] == "{":

@@ -1,4 +1,4 @@
-"""The one step that Spark has no function for: opening ZIP archives. It runs inside tasks.
+"""The steps that Spark has no function for: finding and opening ZIP archives. They run inside tasks.
 
 This module is sent to the executors with the job, so it must not import the rest of the package.
 """
@@ -11,6 +11,7 @@ import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import UTC
 from typing import BinaryIO, TextIO
 from urllib.parse import quote
 from zipfile import BadZipFile, ZipExtFile, ZipFile, ZipInfo
@@ -64,6 +65,19 @@ def flat_map(
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def folder_entries(folder: dict, recursive: bool) -> Iterator[dict]:
+    """The files and folders in a folder, whatever their names and sizes. A folder's key ends in '/'."""
+    file_system, path = open_file_system(folder["location"], folder["s3_options"])
+    for entry in file_system.get_file_info(fs.FileSelector(path, recursive=recursive)):
+        name = entry.path[len(path) + 1 :]
+        key, location = folder["object_key"] + name, f"{folder['location']}/{name}"
+        if entry.is_file:
+            arrived = entry.mtime.astimezone(UTC).replace(tzinfo=None)
+            yield {"object_key": key, "last_modified": arrived, "size_bytes": entry.size, "location": location}
+        elif entry.type == fs.FileType.Directory:
+            yield {"object_key": f"{key}/", "location": location}
+
+
 def entries(archive: dict) -> Iterator[dict]:
     """Everything that the directory lists. Nothing is unpacked."""
 

@@ -33,7 +33,7 @@ def landing_feed(spark: SparkSession, folder: str, listings: str, files_per_batc
     if is_started := bool(list_paths(spark, listings)):
         objects = objects.join(spark.read.schema(objects.schema).parquet(listings), "object_key", "anti")
     if not is_started or not objects.isEmpty():
-        in_order = objects.coalesce(1).sortWithinPartitions("last_modified", "object_key")
+        in_order = objects.orderBy("last_modified", "object_key")
         in_order.write.option("maxRecordsPerFile", files_per_batch).parquet(listings, mode="append")
     return read_feed(spark, listings, dict(objects.dtypes), files_per_batch=1)
 

@@ -151,6 +151,29 @@ def test_a_folder_of_files_is_a_landing_area(spark, tmp_path):
     assert_same_rows(rows_of(read_landing_folder(spark, str(folder), "*=2"), "object_key"), [(keys[2],), (keys[3],)])
 
 
+def test_a_deep_landing_folder_is_listed_whole_and_only_once(spark, tmp_path):
+    keys = [f"{'_in/' * depth}{number}.zip" for depth in range(7) for number in range(30)]
+    for key in keys:
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).touch()
+    (tmp_path / "folder.zip").mkdir()
+    objects = read_landing_folder(spark, str(tmp_path))
+    (tmp_path / "_in/later.zip").touch()
+    assert sorted(row[0] for row in rows_of(objects)) == sorted(keys)
+    assert largest_share(objects) < 0.3
+    assert read_landing_folder(spark, str(tmp_path / "folder.zip")).count() == 0
+
+
+def test_a_pattern_spares_listing_the_folders_that_it_rules_out(spark, tmp_path):
+    for day in ("2024/06/14", "2024/06/15", "2024/07/01"):
+        (tmp_path / day).mkdir(parents=True)
+        (tmp_path / day / "a.zip").touch()
+    with patch("forecourt.sources.landing.matching", wraps=matching) as filtered:
+        found = read_landing_folder(spark, str(tmp_path), "2024/06/1[56]")
+    assert rows_of(found, "object_key") == [("2024/06/15/a.zip",)]
+    assert_same_rows(rows_of(filtered.call_args.args[0], "object_key"), [("2024/06/14/a.zip",), ("2024/06/15/a.zip",)])
+
+
 @settings(database=None)
 @given(st.text(), st.text())
 def test_table_names_get_safe_and_separate_folders(name, other):
