@@ -1,6 +1,6 @@
 """An inverted index of short entries that retrieves, by block-max WAND, all whose BM25 score reaches a threshold.
 
-A score is given as a share of what the entry scores against itself, so one threshold suits all entries. Posting
+A score is given as a share of what the entry scores against itself, and so is its threshold. Posting
 lists are cut into blocks at the same entries (Ding and Suel, 2011; Dimopoulos, Nepomnyachiy and Suel, 2013). That
 lets a task bound all blocks for many queries at once, and move cursors only in the few that are left.
 """
@@ -19,21 +19,43 @@ _BOUNDS_AT_ONCE = 1_000_000
 _ROUNDING = 1e-9
 
 
+def word_shares(words: np.ndarray, offsets: np.ndarray, k1: float = 1.2, b: float = 0.75) -> np.ndarray:
+    """Each word's share of what its entry scores against itself. The repeats of a word divide its share evenly."""
+    lengths, entries = np.diff(offsets), owners(offsets)
+    terms = np.unique(words, return_inverse=True)[1]
+    postings, posting, repeats = np.unique(terms * len(lengths) + entries, return_inverse=True, return_counts=True)
+    holders = np.bincount(postings // len(lengths))[terms]
+    rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
+    weights = rarity * (k1 + 1) / (repeats[posting] + k1 * (1 - b + b * lengths[entries] / lengths.mean()))
+    return weights / np.bincount(entries, weights)[entries]
+
+
+def least_scores(shares: np.ndarray, offsets: np.ndarray, overlap: float) -> np.ndarray:
+    """For each entry, a score that every query reaches which has ``overlap`` of its words: that of the lightest."""
+    entries = owners(offsets)
+    is_needed = (np.arange(len(shares)) - offsets[entries]) / np.diff(offsets)[entries] < overlap
+    return np.bincount(entries, shares[np.lexsort((shares, entries))] * is_needed)
+
+
 class Bm25Index:
-    """Entries given as word hashes and the offsets that part them. None of them may be empty."""
+    """Entries given as word hashes and the offsets that part them. None of them may be empty.
+
+    The ``threshold`` is above 0, and one for all entries or one for each. ``shares`` are their ``word_shares``.
+    """
 
-    def __init__(self, words: np.ndarray, offsets: np.ndarray, threshold: float, k1: float = 1.2, b: float = 0.75):
-        lengths = np.diff(offsets)
+    def __init__(
+        self, words: np.ndarray, offsets: np.ndarray, threshold: float | np.ndarray, shares: np.ndarray | None = None
+    ):
+        count = len(offsets) - 1
         self.vocabulary, numbers = np.unique(words, return_inverse=True)
-        self._threshold, self._blocks = threshold - _ROUNDING, len(lengths) // BLOCK_ENTRIES + 1
-        postings, repeats = np.unique(numbers * len(lengths) + owners(offsets), return_counts=True)
-        terms, entries = np.divmod(postings, len(lengths))
-        holders = np.bincount(terms)[terms]
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        weights = rarity * repeats * (k1 + 1) / (repeats + k1 * (1 - b + b * lengths[entries] / lengths.mean()))
-        impacts = weights / np.bincount(entries, weights)[entries]
+        self._thresholds, self._blocks = np.full(count, threshold * (1 - _ROUNDING)), count // BLOCK_ENTRIES + 1
+        postings, posting = np.unique(numbers * count + owners(offsets), return_inverse=True)
+        terms, entries = np.divmod(postings, count)
+        # Impacts are held as multiples of their entry's threshold, so every entry is retrieved at a sum of 1.
+        impacts = np.bincount(posting, word_shares(words, offsets) if shares is None else shares)
+        impacts /= self._thresholds[entries]
         self._index_blocks(terms, entries, impacts)
-        self._index_bounds(terms, entries, impacts, holders)
+        self._index_bounds(terms, entries, impacts, np.bincount(terms)[terms])
 
     def search(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Every (query, entry, score) that reaches the threshold.
@@ -64,9 +86,9 @@ class Bm25Index:
         An entry's commonest words, up to a third of the threshold, are simply taken to be in every query.
         """
         order = np.lexsort((-holders, entries))
-        is_common = np.empty(len(order), bool)
-        # Each entry's impacts add up to 1, so subtracting its number restarts the running sum.
-        is_common[order] = np.cumsum(impacts[order]) - entries[order] <= self._threshold / 3
+        is_common, thresholds = np.empty(len(order), bool), self._thresholds[entries[order]]
+        # Each entry's shares add up to 1, so subtracting its number restarts the running sum.
+        is_common[order] = np.cumsum(impacts[order] * thresholds) - entries[order] <= thresholds / 3
         granted = np.bincount(entries, impacts * is_common, self._blocks * BLOCK_ENTRIES)
         self._granted = granted.reshape(self._blocks, -1).max(axis=1)
         lists = (terms * self._blocks + entries // BLOCK_ENTRIES)[~is_common]
@@ -82,7 +104,7 @@ class Bm25Index:
         lists = ranges(starts, counts)
         cells = np.repeat(owners(offsets), counts) * self._blocks + self._bound_blocks[lists]
         bounds = np.bincount(cells, self._bound_maxima[lists], (len(offsets) - 1) * self._blocks)
-        return np.argwhere(bounds.reshape(-1, self._blocks) + self._granted >= self._threshold).tolist()
+        return np.argwhere(bounds.reshape(-1, self._blocks) + self._granted >= 1).tolist()
 
     def _wand(self, terms: np.ndarray, block: int) -> Iterator[tuple[int, float]]:
         """Skip to the first entry at which the lists so far could reach the threshold, and score only such entries."""
@@ -97,12 +119,12 @@ class Bm25Index:
             cursors = [(at, end, maximum) for at, end, maximum in moved if at < end]
             cursors.sort(key=lambda cursor: entries[cursor[0]])
             bounds = accumulate(maximum for _, _, maximum in cursors)
-            pivot = next((entries[at] for (at, _, _), bound in zip(cursors, bounds) if bound >= self._threshold), None)
+            pivot = next((entries[at] for (at, _, _), bound in zip(cursors, bounds) if bound >= 1), None)
             if pivot is None:
                 return
             target = pivot
             if entries[cursors[0][0]] == pivot:
                 score = sum(impacts[at] for at, _, _ in cursors if entries[at] == pivot)
-                if score >= self._threshold:
-                    yield pivot, score
+                if score >= 1:
+                    yield pivot, score * self._thresholds[pivot]
                 target += 1

@@ -1,8 +1,11 @@
 """Find the training documents that leak items of a benchmark.
 
-Questions and answers are cut into segments and indexed for BM25. Every passage of every document is a query, and
-passages overlap by a whole segment, so none is ever cut in two. An item that a passage retrieves is then verified
-by how much of its question and of its answer stands around that passage, word for word.
+Questions and answers are cut into segments and indexed for BM25. A document's query is all its words that lie in a
+run which some item has too. An item that the query retrieves is then verified by how much of its question and of its
+answer stands anywhere in the document, word for word, and scored against the passages that quote it.
+
+Retrieval loses no leak. A leaked part has the required overlap in at least one of its segments, those words are in the
+query, and a segment's threshold is the least that so many of its words can score.
 """
 
 import math
@@ -15,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from forecourt.llm.arrays import offsets_of, owners, positions_in, starts_run, window_hashes
-from forecourt.llm.bm25 import Bm25Index
+from forecourt.llm.arrays import offsets_of, owners, positions_in, ranges, window_hashes
+from forecourt.llm.bm25 import Bm25Index, least_scores, word_shares
 from forecourt.llm.expressions import SPACE
 from forecourt.llm.frames import map_text, stored, unwrapped, wrapped
 from forecourt.llm.words import plain_words
@@ -33,12 +36,10 @@ _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "leaked": pa.string()} | _ME
 class LeakRules:
     """When an item counts as leaked.
 
-    A passage retrieves a segment if it gets ``min_score`` of the BM25 score that the segment gets against itself.
     The overlap of a question or an answer is the share of its words that lie in a run of ``run_words`` which the
     document has too. It must reach ``min_overlap`` in both, or in one of them with ``min_words_alone`` such words.
     """
 
-    min_score: float = 0.7
     run_words: int = 4
     min_overlap: float = 0.5
     min_words_alone: int = 10
@@ -72,8 +73,8 @@ def find_leaks(
     run can't be told from chance, so it is never reported. Repeated items count once, and repeated documents each
     get their row. Either table may be empty. Other columns are kept, but for one that is named ``leaks``.
     """
-    if not 0 < rules.min_score <= 1:
-        raise ValueError("min_score must be above 0 and at most 1")
+    if not 0 < rules.min_overlap <= 1:
+        raise ValueError("min_overlap must be above 0 and at most 1")
     parts = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("question", "answer")]
     items = stored(items.select(F.col("item_id").cast("bigint"), *parts).distinct())
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
@@ -100,8 +101,12 @@ class _Item:
     asked: int
 
     def segments(self, min_words: int) -> list[np.ndarray]:
-        """A part that is too short to prove anything alone is indexed only if the other is too, and along with it."""
-        parts = [part for part in np.split(self.words, [self.asked]) if len(part) >= min_words] or [self.words]
+        """Cover all words. A part that is too short to prove anything alone takes the words next to it along."""
+        asked, length = self.asked, len(self.words)
+        if asked in (0, length) or max(asked, length - asked) < min_words:
+            parts = [self.words]
+        else:
+            parts = [self.words[: max(asked, min_words)], self.words[min(asked, length - min_words) :]]
         return [segment for part in parts for segment in np.array_split(part, math.ceil(len(part) / SEGMENT_WORDS))]
 
 
@@ -118,6 +123,10 @@ def _parse_items(items: pa.Table, rules: LeakRules) -> list[_Item]:
     ]
 
 
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    return window_hashes(words, np.arange(len(words) - width + 1), width)
+
+
 class _LeakFinder:
     """One index of items, as the tasks use it."""
 
@@ -125,43 +134,64 @@ class _LeakFinder:
         self._items, self._rules = items, rules
         by_item = [item.segments(rules.min_words_alone) for item in items]
         segments = [segment for own in by_item for segment in own]
-        self._item_of_segment = owners(offsets_of(list(map(len, by_item))))
-        self._index = Bm25Index(np.concatenate(segments), offsets_of(list(map(len, segments))), rules.min_score)
+        self._first_segment = offsets_of(list(map(len, by_item)))
+        self._item_of_segment = owners(self._first_segment)
+        self._words, self._offsets = np.concatenate(segments), offsets_of(list(map(len, segments)))
+        self._shares = word_shares(self._words, self._offsets)
+        thresholds = least_scores(self._shares, self._offsets, rules.min_overlap)
+        self._index = Bm25Index(self._words, self._offsets, thresholds, self._shares)
+        self._runs = np.unique(np.concatenate([_runs(item.words, rules.run_words) for item in items]))
 
     def find(self, texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
-        hashes = words.distinct_hashes()
-        first_passage = offsets_of(-(-np.diff(words.offsets) // _STRIDE))
-        terms = positions_in(self._index.vocabulary, hashes)[words.indices]
-        text_of_passage, retrieved = owners(first_passage), defaultdict(list)
-        for passage, segment, score in self._index.search(*self._passages(terms, words.offsets, first_passage)):
-            text = text_of_passage[passage]
-            retrieved[text, self._item_of_segment[segment]].append(((passage - first_passage[text]) * _STRIDE, score))
-        leaks = [[] for _ in range(len(texts))]
-        for (text, number), hits in retrieved.items():
-            item, (starts, scores) = self._items[number], zip(*hits)
-            around = slice(max(0, min(starts) - len(item.words)), max(starts) + PASSAGE_WORDS + len(item.words))
-            if leak := self._verify(item, hashes[words.indices[words.offsets[text] : words.offsets[text + 1]][around]]):
-                leaks[text].append(leak | {"item_id": item.item_id, "score": round(max(scores), 9)})
+        distinct = words.distinct_hashes()
+        hashes, terms = distinct[words.indices], positions_in(self._index.vocabulary, distinct)[words.indices]
+        starts, runs, first_run = self._shared_runs(hashes, terms >= 0, words.offsets)
+        retrieved, leaks = defaultdict(set), [[] for _ in range(len(texts))]
+        for text, segment, _ in self._index.search(*self._queries(terms, starts, first_run)):
+            retrieved[text].add(self._item_of_segment[segment])
+        for text, numbers in retrieved.items():
+            own, (first, end) = slice(*first_run[text : text + 2]), words.offsets[text : text + 2]
+            for number in numbers:
+                if leak := self._verify(self._items[number], runs[own]):
+                    score = self._score(number, hashes[first:end], starts[own] - first, runs[own])
+                    leaks[text].append(leak | {"item_id": self._items[number].item_id, "score": round(score, 9)})
         return pa.array(leaks, _LEAKS)
 
-    def _passages(self, terms: np.ndarray, offsets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each passage's distinct indexed terms. The first words of a stride also end the passage before."""
-        at, width = np.flatnonzero(terms >= 0), len(self._index.vocabulary)
-        text = owners(offsets)[at]
-        stride, place = np.divmod(at - offsets[text], _STRIDE)
-        keys = (first[text] + stride) * width + terms[at]
-        keys = np.sort(np.concatenate([keys, keys[(stride > 0) & (place < SEGMENT_WORDS)] - width]))
-        passages, terms = np.divmod(keys[starts_run(keys)], width)
-        return terms, np.searchsorted(passages, np.arange(first[-1] + 1))
-
-    def _verify(self, item: _Item, around: np.ndarray) -> dict | None:
+    def _shared_runs(self, hashes: np.ndarray, is_indexed: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The starts and hashes of the runs that an item has too, by text and hash, and the offsets of the texts."""
+        width, indexed = self._rules.run_words, offsets_of(is_indexed)
+        starts = np.flatnonzero(indexed[width:] - indexed[:-width] == width)
+        runs, text = window_hashes(hashes, starts, width), np.searchsorted(offsets, starts, "right") - 1
+        shared = np.flatnonzero((positions_in(self._runs, runs) >= 0) & (starts + width <= offsets[text + 1]))
+        shared = shared[np.lexsort((runs[shared], text[shared]))]
+        return starts[shared], runs[shared], np.searchsorted(text[shared], np.arange(len(offsets)))
+
+    def _queries(self, terms: np.ndarray, starts: np.ndarray, first_run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's distinct terms in the runs from these starts."""
+        size, places = len(self._index.vocabulary), starts + np.arange(self._rules.run_words)[:, None]
+        text, terms = np.divmod(np.unique(owners(first_run) * size + terms[places]), size)
+        return terms, np.searchsorted(text, np.arange(len(first_run)))
+
+    def _score(self, number: int, words: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> float:
+        """The best BM25 score of an item's segments against the passages in which one of its runs starts.
+
+        Passages overlap by a whole segment, so none is ever cut in two.
+        """
+        own = np.unique(_runs(self._items[number].words, self._rules.run_words))
+        firsts = np.searchsorted(runs, own)
+        quotes = starts[ranges(firsts, np.searchsorted(runs, own, "right") - firsts)]
+        passages = np.union1d(quotes // _STRIDE, np.maximum(quotes - SEGMENT_WORDS, 0) // _STRIDE) * _STRIDE
+        offsets = self._offsets[self._first_segment[number] : self._first_segment[number + 1] + 1]
+        indexed, segments = slice(offsets[0], offsets[-1]), owners(offsets)
+        held = (positions_in(np.sort(words[at : at + PASSAGE_WORDS]), self._words[indexed]) >= 0 for at in passages)
+        return max(np.bincount(segments, self._shares[indexed] * is_held).max() for is_held in held)
+
+    def _verify(self, item: _Item, runs: np.ndarray) -> dict | None:
+        """Apply the rules to an item and the sorted runs of a text."""
         rules = self._rules
-        own, other = (
-            window_hashes(words, np.arange(len(words) - rules.run_words + 1), rules.run_words)
-            for words in (item.words, around)
-        )
-        is_matched = np.convolve(positions_in(np.sort(other), own) >= 0, np.ones(rules.run_words)) > 0
+        own = _runs(item.words, rules.run_words)
+        is_matched = np.convolve(positions_in(runs, own) >= 0, np.ones(rules.run_words)) > 0
         halves = {"question": is_matched[: item.asked], "answer": is_matched[item.asked :]}
         parts = {name: part for name, part in halves.items() if len(part)}
         leaked = [name for name, part in parts.items() if part.mean() >= rules.min_overlap]

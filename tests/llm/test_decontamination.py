@@ -25,6 +25,30 @@ def naive_scores(entries, query):
         yield sum(weights.get(word, 0) for word in query) / sum(weights.values())
 
 
+def naive_leaks(items, text):
+    """The overlap rule applied to every item, without retrieval."""
+    words = text.split()
+    runs = {tuple(words[at : at + 4]) for at in range(len(words) - 3)}
+    for item_id, question, answer in items:
+        own, asked = f"{question} {answer}".split(), len(question.split())
+        matched = {at + step for at in range(len(own) - 3) if tuple(own[at : at + 4]) in runs for step in range(4)}
+        parts = {name: part for name, part in [("question", range(asked)), ("answer", range(asked, len(own)))] if part}
+        counts = {name: len(matched.intersection(part)) for name, part in parts.items()}
+        leaked = [name for name, part in parts.items() if 2 * counts[name] >= len(part)]
+        if len(leaked) == len(parts) or any(counts[name] >= 10 for name in leaked):
+            yield item_id, "both" if len(leaked) == 2 else leaked[0]
+
+
+def partial_quotes(items):
+    """Each item's head, middle and tail at several lengths, and its runs strewn far apart."""
+    for _, question, answer in items:
+        words = f"{question} {answer}".split()
+        for size in (math.ceil(len(words) * share) for share in (0.3, 0.4, 0.5, 2 / 3)):
+            for at in (0, (len(words) - size) // 2, len(words) - size):
+                yield " ".join([prose(97, 50 + at), *words[at : at + size], prose(98, 20)])
+        yield f" {prose(99, 150)} ".join(" ".join(words[at : at + 4]) for at in range(0, len(words), 6))
+
+
 def leaks_of(found):
     rows = rows_of(found.orderBy("doc_id"), "leaks")
     return [[(leak["item_id"], leak["leaked"]) for leak in leaks] for (leaks,) in rows]
@@ -66,6 +90,23 @@ def test_items_are_found_wherever_they_stand_and_however_they_are_written(spark,
     assert leaks_of(found) == [*([(at % 12, "both")] for at in range(200)), *cases.values()]
 
 
+@pytest.mark.parametrize("vocabulary", [12, 5000])
+def test_retrieval_loses_no_quote_that_the_overlap_rule_accepts(spark, vocabulary):
+    sizes = [(23, 7), (12, 3), (45, 14), (5, 40), (6, 6), (10, 1), (0, 9), (20, 0), (2, 2), (150, 70)]
+    items = [(n, prose(n, size, vocabulary), prose(200 + n, rest, vocabulary)) for n, (size, rest) in enumerate(sizes)]
+    texts = list(partial_quotes(items))
+    expected = [list(naive_leaks(items, text)) for text in texts]
+    assert any(expected) and not all(expected)
+    assert leaks_of(find_leaks(documents(spark, texts), frame(spark, ITEMS, items))) == expected
+
+
+def test_a_short_answer_is_scored_with_the_words_before_it(spark):
+    question, answer = prose(1, 23), prose(2, 7)
+    tail = " ".join(f"{question} {answer}".split()[10:])
+    found = find_leaks(documents(spark, [tail]), frame(spark, ITEMS, [(1, question, answer)]))
+    assert rows_of(found.selectExpr("inline(leaks)")) == [(1, "both", 1.0, pytest.approx(13 / 23), 1.0)]
+
+
 def test_odd_items_repeated_rows_and_empty_tables(spark):
     items = [(1, "What is the capital of France?", "Paris")] * 2 + [(2, None, None), (3, "the", "capital")]
     items = frame(spark, ITEMS, [*items, (None, None, "a stitch in time")])
