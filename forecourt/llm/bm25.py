@@ -7,6 +7,7 @@ lets a task bound all blocks for many queries at once, and move cursors only in
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -19,14 +20,30 @@ _BOUNDS_AT_ONCE = 1_000_000
 _ROUNDING = 1e-9
 
 
-def word_shares(words: np.ndarray, offsets: np.ndarray, k1: float = 1.2, b: float = 0.75) -> np.ndarray:
-    """Each word's share of what its entry scores against itself. The repeats of a word divide its share evenly."""
+@dataclass(frozen=True)
+class Collection:
+    """All entries, of which an index may hold a part: how many ``holders`` have each of that part's sorted words."""
+
+    size: int
+    mean_length: float
+    words: np.ndarray
+    holders: np.ndarray
+
+
+def word_shares(
+    words: np.ndarray, offsets: np.ndarray, collection: Collection | None = None, k1: float = 1.2, b: float = 0.75
+) -> np.ndarray:
+    """Each word's share of what its entry scores against itself. The repeats of a word divide its share evenly.
+
+    Without a ``collection``, these entries are all there are.
+    """
     lengths, entries = np.diff(offsets), owners(offsets)
-    terms = np.unique(words, return_inverse=True)[1]
+    vocabulary, terms = np.unique(words, return_inverse=True)
     postings, posting, repeats = np.unique(terms * len(lengths) + entries, return_inverse=True, return_counts=True)
-    holders = np.bincount(postings // len(lengths))[terms]
-    rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-    weights = rarity * (k1 + 1) / (repeats[posting] + k1 * (1 - b + b * lengths[entries] / lengths.mean()))
+    whole = collection or Collection(len(lengths), lengths.mean(), vocabulary, np.bincount(postings // len(lengths)))
+    holders = whole.holders[positions_in(whole.words, vocabulary)][terms]
+    rarity = np.log1p((whole.size - holders + 0.5) / (holders + 0.5))
+    weights = rarity * (k1 + 1) / (repeats[posting] + k1 * (1 - b + b * lengths[entries] / whole.mean_length))
     return weights / np.bincount(entries, weights)[entries]
 
 

@@ -10,6 +10,7 @@ query, and a segment's threshold is the least that so many of its words can scor
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from forecourt.llm.arrays import offsets_of, owners, positions_in, ranges, window_hashes
-from forecourt.llm.bm25 import Bm25Index, least_scores, word_shares
+from forecourt.llm.bm25 import Bm25Index, Collection, least_scores, word_shares
 from forecourt.llm.expressions import SPACE
 from forecourt.llm.frames import map_text, stored, unwrapped, wrapped
 from forecourt.llm.words import plain_words
@@ -67,7 +68,7 @@ def find_leaks(
     Each has the part that ``leaked`` ('question', 'answer' or 'both'), its best BM25 ``score``, and its
     ``question_overlap`` and ``answer_overlap``, which are null for a part without words. Case and punctuation
     don't matter. The corpus is never shuffled: the items are measured, and sent to the tasks as an index of about
-    ``index_bytes`` of text at most. A larger benchmark takes several passes, each with a BM25 collection of its own.
+    ``index_bytes`` of text at most. A larger benchmark takes several passes, with the same leaks and scores.
 
     A null or empty text leaks nothing. A null question or answer is empty, and an item with fewer words than one
     run can't be told from chance, so it is never reported. Repeated items count once, and repeated documents each
@@ -79,11 +80,9 @@ def find_leaks(
     items = stored(items.select(F.col("item_id").cast("bigint"), *parts).distinct())
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
     shards, found = math.ceil(size / index_bytes), docs.withColumn("leaks", F.array().cast(from_arrow_type(_LEAKS)))
-    for shard in range(shards):
-        chosen = items.where(F.pmod(F.xxhash64("*"), F.lit(shards)) == shard).toArrow()
-        if usable := _parse_items(chosen.sort_by("question"), rules):
-            leaks = map_text(F.col("text"), _LeakFinder(usable, rules).find, _LEAKS)
-            found = (stored(found) if shard else found).withColumn("leaks", F.sort_array(F.concat("leaks", leaks)))
+    for number, finder in enumerate(_finders(items, rules, shards) if shards else ()):
+        leaks = map_text(F.col("text"), finder.find, _LEAKS)
+        found = (stored(found) if number else found).withColumn("leaks", F.sort_array(F.concat("leaks", leaks)))
     return found
 
 
@@ -123,6 +122,34 @@ def _parse_items(items: pa.Table, rules: LeakRules) -> list[_Item]:
     ]
 
 
+def _finders(items: DataFrame, rules: LeakRules, shards: int) -> Iterator["_LeakFinder"]:
+    """An index of each shard that has usable items. All weigh their words by the segments of the whole benchmark."""
+    items = items.withColumn("shard", F.pmod(F.xxhash64("*"), F.lit(shards)))
+    segments = stored(_segment_table(items, rules))
+    size, length = segments.agg(F.count("*"), F.sum(F.size("words"))).first()
+    held = segments.select("shard", F.explode(F.array_distinct("words")).alias("word"))
+    counts = stored(held.groupBy("word").agg(F.count("*").alias("holders"), F.collect_set("shard").alias("shards")))
+    for shard in range(shards):
+        if usable := _parse_items(items.where(F.col("shard") == shard).toArrow().sort_by("question"), rules):
+            own = counts.where(F.array_contains("shards", shard)).drop("shards").toArrow()
+            words, order = np.unique(own["word"].to_numpy().view(np.uint64), return_index=True)
+            yield _LeakFinder(usable, rules, Collection(size, length / size, words, own["holders"].to_numpy()[order]))
+
+
+def _segment_table(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """A row for each segment, with its item's shard and the hashes of its words."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parsed = _parse_items(pa.Table.from_batches([batch]), rules)
+            rows = [(item.item_id, words) for item in parsed for words in item.segments(rules.min_words_alone)]
+            hashes = pa.array([words.view(np.int64) for _, words in rows], pa.list_(pa.int64()))
+            yield pa.record_batch({"shard": pa.array([shard for shard, _ in rows], pa.int64()), "words": hashes})
+
+    labelled = items.select(F.col("shard").alias("item_id"), "question", "answer")
+    return labelled.mapInArrow(cut, "shard bigint, words array<bigint>")
+
+
 def _runs(words: np.ndarray, width: int) -> np.ndarray:
     return window_hashes(words, np.arange(len(words) - width + 1), width)
 
@@ -130,14 +157,14 @@ def _runs(words: np.ndarray, width: int) -> np.ndarray:
 class _LeakFinder:
     """One index of items, as the tasks use it."""
 
-    def __init__(self, items: list[_Item], rules: LeakRules):
+    def __init__(self, items: list[_Item], rules: LeakRules, collection: Collection | None = None):
         self._items, self._rules = items, rules
         by_item = [item.segments(rules.min_words_alone) for item in items]
         segments = [segment for own in by_item for segment in own]
         self._first_segment = offsets_of(list(map(len, by_item)))
         self._item_of_segment = owners(self._first_segment)
         self._words, self._offsets = np.concatenate(segments), offsets_of(list(map(len, segments)))
-        self._shares = word_shares(self._words, self._offsets)
+        self._shares = word_shares(self._words, self._offsets, collection)
         thresholds = least_scores(self._shares, self._offsets, rules.min_overlap)
         self._index = Bm25Index(self._words, self._offsets, thresholds, self._shares)
         self._runs = np.unique(np.concatenate([_runs(item.words, rules.run_words) for item in items]))

@@ -107,6 +107,17 @@ def test_a_short_answer_is_scored_with_the_words_before_it(spark):
     assert rows_of(found.selectExpr("inline(leaks)")) == [(1, "both", 1.0, pytest.approx(13 / 23), 1.0)]
 
 
+@pytest.mark.parametrize("index_bytes", [10**6, 500])
+def test_scores_are_those_of_the_whole_benchmark_however_it_is_sharded(spark, index_bytes):
+    items = [(number, prose(number, 18 + number, 90), prose(200 + number, 10 + number, 90)) for number in range(10)]
+    entries = [part.split() for _, *parts in items for part in parts]
+    quotes = [question.split()[:-3] for _, question, _ in items]
+    scores = [max(list(naive_scores(entries, set(quote)))[2 * n : 2 * n + 2]) for n, quote in enumerate(quotes)]
+    found = find_leaks(documents(spark, map(" ".join, quotes)), frame(spark, ITEMS, items), index_bytes=index_bytes)
+    scored = sorted(rows_of(found.selectExpr("doc_id", "inline(leaks)"), "doc_id", "item_id", "score"))
+    assert scored == [(number, number, pytest.approx(score, abs=1e-8)) for number, score in enumerate(scores)]
+
+
 def test_odd_items_repeated_rows_and_empty_tables(spark):
     items = [(1, "What is the capital of France?", "Paris")] * 2 + [(2, None, None), (3, "the", "capital")]
     items = frame(spark, ITEMS, [*items, (None, None, "a stitch in time")])
