@@ -39,6 +39,10 @@ class CharacterClass:
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, min_entropy=3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=24, min_entropy=4.05),
+    # Smaller alphabets repeat more. Each threshold admits about 99 in 100 random tokens of 32 characters, as above.
+    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", window=24, min_entropy=3.7),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, window=24, min_entropy=3.75),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, window=24, min_entropy=3.75),
 )
 
 # What looks random but is no secret: numbers, UUIDs, integrity hashes, placeholders, spelled-out alphabets,

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -44,9 +45,19 @@ def test_spans_equal_those_of_a_naive_scan(spark):
     pieces = ["token", "Api_Key", "PASSWD", "toKen", "=", ": ", '"', " ", "\n", "😀", "AKIA", "ABCD1234", "abc"]
     pieces += ["0f1e2d3c", "b4a59687", "aaaaaaaaaaaa", RANDOM_KEY[:15], RANDOM_KEY[15:], "token=token: hunter22"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(300))]
+    texts += [RANDOM_KEY.lower(), RANDOM_KEY.upper(), re.sub("[89]", "", RANDOM_KEY.upper())]
     found = find_secrets(with_clashing_columns(documents(spark, texts), "secrets"), allow_list=())
     assert spans_of(found) == [naive_spans(text or "") for text in texts]
-    assert len({span[0] for spans in spans_of(found) for span in spans}) == 5
+    assert len({span[0] for spans in spans_of(found) for span in spans}) == 8
+
+
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize("digits", [string.digits, "234567"])
+def test_bare_tokens_of_smaller_alphabets_are_found(spark, letters, digits):
+    draw = random.Random(2)
+    tokens = ["".join(draw.choices(letters + digits, k=32)) for _ in range(2000)]
+    missed = find_secrets(documents(spark, tokens)).where("size(secrets) = 0").count()
+    assert missed <= 0.03 * len(tokens)
 
 
 def test_a_window_finds_a_key_that_padding_would_hide(spark):
