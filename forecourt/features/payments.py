@@ -25,15 +25,12 @@ def payment_features(billing: DataFrame, realm_map: DataFrame) -> DataFrame:
     An unpaid invoice is labelled 'on time' too. Its null ``payment_time`` tells it apart.
     """
     invoices = billing.select("invoice_no", "dealer_id", payment_time().alias("payment_time"))
-    days = F.col("payment_time")
-    return attach(invoices, realm_map, "dealer_id", "left").select(
-        "invoice_no",
-        "dealer_id",
-        "realm_id",
-        "payment_time",
-        number_or_label(days > 0, days, rules.ON_TIME).alias("on_time_payments"),
-        parameter_name(rules.PAYMENT_PARAMETERS),
-    )
+    return _labelled(attach(invoices, realm_map, "dealer_id", "left"))
+
+
+def features_in_realm(invoices: DataFrame) -> DataFrame:
+    """The ``payment_features`` of invoices that have been joined to the realm map already."""
+    return _labelled(invoices.withColumn("payment_time", payment_time()))
 
 
 def payment_scorecard(billing: DataFrame) -> DataFrame:
@@ -54,3 +51,15 @@ def payment_scorecard(billing: DataFrame) -> DataFrame:
             F.max(days_late).alias("max_days_late"),
         )
     )
+
+
+def _labelled(invoices: DataFrame) -> DataFrame:
+    days = F.col("payment_time")
+    return invoices.select(
+        "invoice_no",
+        "dealer_id",
+        "realm_id",
+        "payment_time",
+        number_or_label(days > 0, days, rules.ON_TIME).alias("on_time_payments"),
+        parameter_name(rules.PAYMENT_PARAMETERS),
+    )

@@ -56,6 +56,7 @@ def _write_readable(entries: DataFrame, stem: str) -> None:
     spark = entries.sparkSession
     origin = F.format_string("%s (%s, member %d)", F.coalesce("table_name", F.lit("-")), "object_key", "member_no")
     line = F.concat_ws(" : ", F.when(F.col("kind") == "failure", origin), "message")
-    lines = entries.select(F.regexp_replace(line, r"\R", " ")).toLocalIterator(prefetchPartitions=True)
+    # Each partition is fetched by a job of its own. Sorting again lets Spark merge the many small ones, in order.
+    lines = entries.orderBy("entry_no").select(F.regexp_replace(line, r"\R", " ")).toLocalIterator(prefetchPartitions=True)
     earlier = len(list_paths(spark, f"{stem}*.txt"))
     write_text(spark, f"{stem}.{earlier + 1}.txt" if earlier else f"{stem}.txt", (row[0] for row in lines))

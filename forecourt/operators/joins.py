@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import or_zero, total
 from forecourt.functions.sorting import nulls_last
-from forecourt.operators.skew import HotKeys, find_hot_keys
+from forecourt.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
+
+# A hash table can't spill, so a lookup is only hashed while a shuffle partition's share of it is this small.
+HASHED_BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 _LOOKUP_KEY = "_lookup_key"
 
@@ -25,12 +28,15 @@ def attach(
     """Join facts to a flat lookup table. ``how`` is 'inner', 'left', 'semi' or 'anti'.
 
     The lookup is measured first. If ``spark.sql.autoBroadcastJoinThreshold`` allows its size, it is
-    broadcast and the facts stay where they are; otherwise it goes through ``salted_join``. Where the lookup
-    is costly to count, pass as ``lookup_like`` a cheaper table with at least as many rows.
+    broadcast and the facts stay where they are; otherwise it goes through ``salted_join``, hashed if each task's
+    share is small. Where the lookup is costly to count, pass as ``lookup_like`` a cheaper table with at least as
+    many rows.
     """
-    if fits_broadcast(lookup, lookup_like):
+    spark, size = lookup.sparkSession, _measured_bytes(lookup, lookup if lookup_like is None else lookup_like)
+    if (limit := _broadcast_limit(spark)) > 0 and size <= limit:
         return null_safe_join(facts, F.broadcast(lookup), key, how)
-    return salted_join(facts, lookup, key, how, hot)
+    hashed = size <= HASHED_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    return salted_join(facts, lookup, key, how, hot, hashed=hashed)
 
 
 def fits_broadcast(lookup: DataFrame, lookup_like: DataFrame | None = None) -> bool:
@@ -39,16 +45,19 @@ def fits_broadcast(lookup: DataFrame, lookup_like: DataFrame | None = None) -> b
     return limit > 0 and _measured_bytes(lookup, lookup if lookup_like is None else lookup_like) <= limit
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys | None = None) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys | None = None, *, hashed: bool = False
+) -> DataFrame:
     """Join on ``key``, dealing each hot key's facts out to as many tasks as they need.
 
     Only the lookup rows of hot keys are repeated, so the shuffle hardly grows. Spark's own skew handling
     is no substitute: it skips full joins and joins whose lookup is an aggregate on the same key.
-    The facts are sampled for hot keys unless ``hot`` already names them.
+    The facts are sampled for hot keys unless ``hot`` already names them. With ``hashed``, each task holds its
+    share of the lookup in memory, which spares sorting the shuffled facts.
     """
     hot = find_hot_keys(facts, key) if hot is None else hot
     if not hot:
-        return null_safe_join(facts, lookup, key, how)
+        return null_safe_join(facts, lookup.hint("shuffle_hash") if hashed else lookup, key, how)
     salts = F.coalesce("_salts", F.lit(1))
     # Dealing by position parts exact copies too. Sorting first makes a retried task deal the same way.
     dealt = (
@@ -58,7 +67,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
         .drop("_salts")
     )
     repeated = _with_salt_counts(lookup, hot).withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = null_safe_join(dealt, repeated, key, how, salted=True)
+    joined = null_safe_join(dealt, repeated.hint("shuffle_hash") if hashed else repeated, key, how, salted=True)
     if how == "full":
         # A hot key has facts by definition, so a repeat that met none is not an unmatched lookup row.
         joined = joined.where(F.col("_salt").isNotNull() | F.col("_salts").isNull())

@@ -83,7 +83,7 @@ def publish_features(tables: Tables, output: str, as_of: date) -> Publication:
 
     Inputs are checked before anything is written. The realm map goes first and is read back, so that the
     other outputs share one copy of known size; they are then written side by side. The two billing tables
-    share one ordering of the invoices.
+    share one ordering of the invoices, and the payment table shares their join to the realm map.
     """
     spark = tables["dealer_master"].sparkSession
     run_concurrently(spark, lambda name: require_columns(tables[name], name, NEEDED_COLUMNS[name]), NEEDED_COLUMNS)
@@ -96,6 +96,7 @@ def publish_features(tables: Tables, output: str, as_of: date) -> Publication:
         return {
             "billing_features": billing.features_from_changes(changes, as_of),
             "billing_parameters": billing.parameters_from_changes(changes),
+            "payment_features": payments.features_in_realm(changes),
         }
 
     def write(derive: Callable[[], Tables]) -> None:
@@ -106,7 +107,6 @@ def publish_features(tables: Tables, output: str, as_of: date) -> Publication:
         lambda: {"ad_features": ads.ad_features(tables["ads_data"], realm_map, as_of)},
         lambda: {"activity_features": activity.activity_features(tables["dealer_activity"], realm_map, as_of)},
         lambda: {"web_hits_60_90": web.web_hits_60_90(tables["omniture_data"], realm_map, as_of)},
-        lambda: {"payment_features": payments.payment_features(invoices, realm_map)},
         lambda: {"dealer_dimension": dimensions.dealer_dimension(tables)},
         lambda: {"co_op_calendar": dimensions.co_op_calendar(tables["co_op_data"])},
     ]

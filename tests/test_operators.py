@@ -127,6 +127,18 @@ def test_a_lookup_is_broadcast_only_while_it_fits(spark):
     assert [is_salted(threshold) for threshold in ["16KB", "15k", "-1"]] == [False, True, True]
 
 
+@pytest.mark.parametrize("hot", [HotKeys("key"), HotKeys("key", slices={1: 8})])
+@pytest.mark.usefixtures("at_scale")
+def test_shuffled_facts_are_sorted_only_if_the_lookup_is_too_large_to_hash(spark, monkeypatch, hot):
+    facts, lookup = frame(spark, SCHEMA, skewed_rows(4)), spark.range(1000).selectExpr("id % 500 AS key", "id AS tag")
+    hashed = joins.attach(facts, lookup, "key", "left", hot=hot)
+    assert "ShuffledHashJoin" in plan_of(hashed) and "SortMergeJoin" not in plan_of(hashed)
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_PARTITION", 1000)
+    merged = joins.attach(facts, lookup, "key", "left", hot=hot)
+    assert "SortMergeJoin" in plan_of(merged)
+    assert_same_rows(rows_of(hashed), rows_of(merged))
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_sort_global_delivers_rows_in_order_and_keeps_copies_apart(spark):
     rows = skewed_rows(5, copies=2000)

@@ -2,12 +2,14 @@
 
 import json
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from forecourt.catalog import ready_made_queries
 from forecourt.cli import main
+from forecourt.features import payments
 from forecourt.features.queries import payment_features
 from forecourt.ingest.upsert import CurrentTable
 from forecourt.operators.columns import MissingColumns
@@ -20,7 +22,7 @@ from forecourt.sources.store import FileStore, MissingTable
 from forecourt.sources.tables import LANDING_TABLE, read_tables
 from forecourt.sources.versions import DatedTable
 from forecourt.streaming.billing_status import BillingStatus
-from tests.support import AS_OF, RUN_TS, assert_same_rows, files_under, landing, rows_of, zipped
+from tests.support import AS_OF, RUN_TS, assert_same_rows, files_under, landing, plan_of, rows_of, zipped
 from tests.unruly_tables import DEALERS
 
 
@@ -53,6 +55,18 @@ def test_publishing_again_replaces_that_date_only(spark, tables, unruly, tmp_pat
     assert set(rows_of(earlier.read("billing_features"), "event_date")) == {(date(2024, 4, 30),)}
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_payments_are_published_without_shuffling_the_invoices_again(tables, tmp_path):
+    dealers = tables["dealer_master"]
+    without_id = dealers.where("dealer_id < 3").drop("dealer_id")
+    tables["dealer_master"] = dealers.union(dealers).unionByName(without_id, allowMissingColumns=True)
+    with patch.object(Publication, "write", autospec=True, side_effect=Publication.write) as write:
+        publication = publish_features(tables, str(tmp_path), AS_OF)
+    assert "Exchange" not in plan_of(dict(call.args[1:] for call in write.call_args_list)["payment_features"])
+    joined = payments.payment_features(tables["billing_data"], publication.read("dealer_realm_map"))
+    assert_same_rows(rows_of(publication.read("payment_features")), rows_of(joined))
+
+
 def test_an_absent_input_column_is_named_before_anything_is_written(tables, tmp_path):
     tables["billing_data"] = tables["billing_data"].drop("payment_due_date")
     with pytest.raises(MissingColumns, match="billing_data .* payment_due_date"):
