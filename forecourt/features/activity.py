@@ -11,6 +11,7 @@ from forecourt.functions.labels import first_match
 from forecourt.functions.numbers import or_zero, sum_where, total
 from forecourt.operators.groups import sum_per_key
 from forecourt.operators.joins import attach
+from forecourt.operators.skew import HotKeys
 from forecourt.periods import add_months, band_cutoff
 
 BANDS = ("60_90", "30_60", "0_30")
@@ -26,8 +27,11 @@ def portal_counts(activity: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def activity_features(activity: DataFrame, realm_map: DataFrame, as_of: date) -> DataFrame:
-    """Every activity row, with its dealer's two totals where the row itself counts towards them, else 0."""
+def activity_features(activity: DataFrame, realm_map: DataFrame, as_of: date, hot: HotKeys | None = None) -> DataFrame:
+    """Every activity row, with its dealer's two totals where the row itself counts towards them, else 0.
+
+    ``hot`` names the rows' hot dealers, if they are known already.
+    """
     periods = {
         rules.VISITS_PARAMETER: is_recent("date", as_of),
         rules.TIME_SPENT_PARAMETER: in_band("date", as_of),
@@ -44,6 +48,7 @@ def activity_features(activity: DataFrame, realm_map: DataFrame, as_of: date) ->
         "dealer_id",
         "left",
         lookup_like=realm_map,
+        hot=hot,
     )
     return rows.withColumns({name: or_zero(F.when(in_realm & dated, F.col(name))) for name, dated in periods.items()})
 

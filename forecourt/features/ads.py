@@ -11,6 +11,7 @@ from forecourt.functions.labels import parameter_name
 from forecourt.functions.numbers import ratio_or_zero
 from forecourt.operators.groups import with_totals
 from forecourt.operators.joins import attach
+from forecourt.operators.skew import HotKeys
 
 _WELL_PICTURED = f"photo_count > {rules.FEW_PHOTOS}"
 
@@ -62,10 +63,11 @@ def photo_summary(ads: DataFrame, realm_map: DataFrame, as_of: date) -> DataFram
     return totals.withColumns(measures).select("dealer_id", "realm_id", "recent_ads", *measures)
 
 
-def ad_features(ads: DataFrame, realm_map: DataFrame, as_of: date) -> DataFrame:
+def ad_features(ads: DataFrame, realm_map: DataFrame, as_of: date, hot: HotKeys | None = None) -> DataFrame:
     """Every ad with its realm's label. Ads that qualify also show their dealer's mean photos per such ad.
 
     Each realm has its own mean column, which is 0 on all other rows. Missing numbers become 0 as well.
+    ``hot`` names the ads' hot dealers, if they are known already.
     """
     totals = with_totals(realm_map, ["dealer_id"], photo_counts(ads, as_of))
     rows = attach(
@@ -74,6 +76,7 @@ def ad_features(ads: DataFrame, realm_map: DataFrame, as_of: date) -> DataFrame:
         "dealer_id",
         "left",
         lookup_like=realm_map,
+        hot=hot,
     )
     realm = F.col("realm_id")
     qualifies = is_recent("create_date", as_of) & ((realm == rules.ANY_AD_REALM) | F.expr(_WELL_PICTURED))

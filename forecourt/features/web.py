@@ -9,12 +9,20 @@ from forecourt import rules
 from forecourt.functions.dates import in_band
 from forecourt.operators.groups import with_totals
 from forecourt.operators.joins import attach
+from forecourt.operators.skew import HotKeys
 
 
-def web_hits_60_90(hits: DataFrame, realm_map: DataFrame, as_of: date) -> DataFrame:
-    """The hits in the band on dealers of the realm that is judged by traffic, with ``realm_id``."""
-    banded = hits.where(F.isnotnull("dealer_id") & in_band("hit_date", as_of))
-    return attach(banded, web_dealers(realm_map), "dealer_id", "inner")
+def band_hits(hits: DataFrame, as_of: date) -> DataFrame:
+    """The hits in the band that have a dealer."""
+    return hits.where(F.isnotnull("dealer_id") & in_band("hit_date", as_of))
+
+
+def web_hits_60_90(hits: DataFrame, realm_map: DataFrame, as_of: date, hot: HotKeys | None = None) -> DataFrame:
+    """The hits in the band on dealers of the realm that is judged by traffic, with ``realm_id``.
+
+    ``hot`` names the band's hot dealers, if they are known already.
+    """
+    return attach(band_hits(hits, as_of), web_dealers(realm_map), "dealer_id", "inner", hot=hot)
 
 
 def click_counts(hits: DataFrame, as_of: date) -> DataFrame:

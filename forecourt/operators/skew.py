@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
+# A table of unknown size is sampled at this rate, which adds little to the shuffle that the sample steers.
+ROWS_PER_SAMPLE = 100
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,28 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return HotKeys(key, slice_rows, {value: math.ceil(count / per_slice) for value, count in frequent})
 
 
+def sample_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """Like ``find_hot_keys``, but a large table is read only once, because the sample also tells its size.
+
+    A table that is too small for the sample to be trusted is counted after all.
+    """
+    slice_count = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    largest = (
+        rows.select(key)
+        .sample(fraction=1 / ROWS_PER_SAMPLE, seed=0)
+        .rollup(key)
+        .agg(F.count("*").alias("samples"), F.grouping(key).alias("is_total"))
+        .where(F.col("samples") > SAMPLES_PER_SLICE)
+        .orderBy(F.desc("is_total"), F.desc("samples"))
+        .take(1 + slice_count)
+    )
+    per_slice = largest[0].samples // slice_count + 1 if largest else 0
+    if per_slice < SAMPLES_PER_SLICE:
+        return find_hot_keys(rows, key)
+    slices = {value: math.ceil(samples / per_slice) for value, samples, _ in largest[1:] if samples > per_slice}
+    return HotKeys(key, per_slice * ROWS_PER_SAMPLE, slices)
+
+
 def sample_slices(rows: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
     """A uniform sample, and the number of sampled rows that stand for one slice."""
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)

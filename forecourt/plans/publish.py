@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from forecourt.features import activity, ads, billing, dimensions, payments, web
 from forecourt.operators.columns import require_columns, select_existing, union_by_name
+from forecourt.operators.joins import fits_broadcast
+from forecourt.operators.skew import sample_hot_keys
 from forecourt.schemas import DECLARED_TABLES
-from forecourt.session import materialize, run_concurrently
+from forecourt.session import materialize, run_concurrently, scratch_folder
+from forecourt.sources.parts import PartFolder
 from forecourt.sources.tables import Tables
 from forecourt.sources.versions import VersionedTable
 
@@ -84,12 +87,27 @@ def publish_features(tables: Tables, output: str, as_of: date) -> Publication:
     Inputs are checked before anything is written. The realm map goes first and is read back, so that the
     other outputs share one copy of known size; they are then written side by side. The two billing tables
     share one ordering of the invoices, and the payment table shares their join to the realm map.
+
+    Where the dealers are too many to broadcast, each join must know its hot ones. One pass over its facts finds them.
+    The band of web hits is stored for that, so their whole history is read only once.
     """
     spark = tables["dealer_master"].sparkSession
     run_concurrently(spark, lambda name: require_columns(tables[name], name, NEEDED_COLUMNS[name]), NEEDED_COLUMNS)
     publication = Publication(spark, output, as_of)
     publication.write("dealer_realm_map", dimensions.dealer_realm_map(tables))
     realm_map, invoices = publication.read("dealer_realm_map"), tables["billing_data"]
+    # The web dealers are the smallest lookup, so if they don't fit, none does.
+    is_shuffled = not fits_broadcast(web.web_dealers(realm_map))
+    scratch = PartFolder(spark, scratch_folder(spark, "publication"))
+
+    def joined(features: Callable[..., DataFrame], facts: DataFrame) -> DataFrame:
+        return features(facts, realm_map, as_of, sample_hot_keys(facts, "dealer_id") if is_shuffled else None)
+
+    def web_outputs() -> Tables:
+        hits = tables["omniture_data"]
+        if is_shuffled:
+            hits = scratch.read([scratch.write("band", web.band_hits(hits, as_of))])
+        return {"web_hits_60_90": joined(web.web_hits_60_90, hits)}
 
     def billing_outputs() -> Tables:
         changes = materialize(billing.changes_in_realm(invoices, realm_map))
@@ -104,11 +122,13 @@ def publish_features(tables: Tables, output: str, as_of: date) -> Publication:
 
     derivations = [
         billing_outputs,
-        lambda: {"ad_features": ads.ad_features(tables["ads_data"], realm_map, as_of)},
-        lambda: {"activity_features": activity.activity_features(tables["dealer_activity"], realm_map, as_of)},
-        lambda: {"web_hits_60_90": web.web_hits_60_90(tables["omniture_data"], realm_map, as_of)},
+        lambda: {"ad_features": joined(ads.ad_features, tables["ads_data"])},
+        lambda: {"activity_features": joined(activity.activity_features, tables["dealer_activity"])},
+        web_outputs,
         lambda: {"dealer_dimension": dimensions.dealer_dimension(tables)},
         lambda: {"co_op_calendar": dimensions.co_op_calendar(tables["co_op_data"])},
     ]
     run_concurrently(spark, write, derivations)
+    for path in scratch.finished().values():
+        scratch.discard_own(path)
     return publication

@@ -68,6 +68,18 @@ def plan_of(table):
     return printed.getvalue()
 
 
+def counting_reads(table):
+    """The same rows, and an accumulator that goes up by one for each row that any job reads of them."""
+    reads = table.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(counted, table.schema), reads
+
+
 def files_under(folder):
     """Every file below a folder, with the time of its last change."""
     return {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -12,9 +12,18 @@ from forecourt.operators.columns import MissingColumns, add_audit_columns, requi
 from forecourt.operators.hierarchy import find_roots
 from forecourt.operators.ordering import OrderedGroups, sort_global, sort_within_key
 from forecourt.operators.queries import filter_equal
-from forecourt.operators.skew import HotKeys, find_hot_keys
+from forecourt.operators.skew import HotKeys, find_hot_keys, sample_hot_keys
 from forecourt.session import materialize
-from tests.support import RUN_TS, assert_same_rows, frame, largest_share, plan_of, rows_of, session_settings
+from tests.support import (
+    RUN_TS,
+    assert_same_rows,
+    counting_reads,
+    frame,
+    largest_share,
+    plan_of,
+    rows_of,
+    session_settings,
+)
 
 SCHEMA = "key bigint, day int, value double"
 
@@ -117,6 +126,22 @@ def test_copies_within_one_partition_are_dealt_out_the_same_way_in_any_order(spa
     assert_same_rows(*placements)
 
 
+@pytest.mark.parametrize("hot_key, every, slices", [(1, 5, 7), (None, 5, 7), (None, 1, 32)])
+def test_one_pass_finds_the_hot_keys_of_a_large_table(spark, hot_key, every, slices):
+    key = F.when(F.col("id") % every == 0, hot_key).otherwise(F.col("id"))
+    rows, reads = counting_reads(spark.range(320_000, numPartitions=4).select(key.alias("key")))
+    hot = sample_hot_keys(rows, "key")
+    assert reads.value == 320_000
+    assert hot.slices == {hot_key: pytest.approx(slices, abs=1)} and hot.slice_rows == pytest.approx(10_000, rel=0.1)
+
+
+@pytest.mark.parametrize("count, hot_keys", [(0, []), (10_000, [1])])
+def test_a_table_too_small_for_one_pass_is_counted(spark, count, hot_keys):
+    rows = frame(spark, SCHEMA, skewed_rows(0, count=count))
+    hot = sample_hot_keys(rows, "key")
+    assert list(hot.slices) == hot_keys and hot.slice_rows == find_hot_keys(rows, "key").slice_rows
+
+
 def test_a_lookup_is_broadcast_only_while_it_fits(spark):
     facts, lookup = frame(spark, SCHEMA, skewed_rows(4)), spark.range(1000).toDF("key")
 

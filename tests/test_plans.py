@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from forecourt.catalog import ready_made_queries
 from forecourt.cli import main
-from forecourt.features import payments
+from forecourt.features import activity, ads, payments, web
 from forecourt.features.queries import payment_features
 from forecourt.ingest.upsert import CurrentTable
 from forecourt.operators.columns import MissingColumns
@@ -17,12 +18,23 @@ from forecourt.plans.backfill import backfill_features
 from forecourt.plans.publish import OUTPUT_TABLES, Publication, publish_features
 from forecourt.plans.refresh import BillingChanges
 from forecourt.schemas import DECLARED_TABLES
+from forecourt.session import shared_folder
 from forecourt.sources.database import embedded_database
 from forecourt.sources.store import FileStore, MissingTable
 from forecourt.sources.tables import LANDING_TABLE, read_tables
 from forecourt.sources.versions import DatedTable
 from forecourt.streaming.billing_status import BillingStatus
-from tests.support import AS_OF, RUN_TS, assert_same_rows, files_under, landing, plan_of, rows_of, zipped
+from tests.support import (
+    AS_OF,
+    RUN_TS,
+    assert_same_rows,
+    counting_reads,
+    files_under,
+    landing,
+    plan_of,
+    rows_of,
+    zipped,
+)
 from tests.unruly_tables import DEALERS
 
 
@@ -67,6 +79,28 @@ def test_payments_are_published_without_shuffling_the_invoices_again(tables, tmp
     assert_same_rows(rows_of(publication.read("payment_features")), rows_of(joined))
 
 
+@pytest.mark.parametrize("source", ["unruly", "empty"])
+@pytest.mark.usefixtures("at_scale")
+def test_publishing_reads_the_web_hits_once_and_keeps_odd_rows(spark, request, tmp_path, source):
+    tables = read_tables(spark, request.getfixturevalue(source))
+    dealers, hits = tables["dealer_master"], tables["omniture_data"]
+    without_id = dealers.where("dealer_id < 3").drop("dealer_id")
+    tables["dealer_master"] = dealers.union(dealers).unionByName(without_id, allowMissingColumns=True)
+    tables["omniture_data"], reads = counting_reads(hits)
+    publication = publish_features(tables, str(tmp_path), AS_OF)
+    assert reads.value == hits.count()
+    assert not list(Path(shared_folder(spark)).glob("publication-*/*"))
+    realm_map = publication.read("dealer_realm_map")
+    expected = {
+        "ad_features": ads.ad_features(tables["ads_data"], realm_map, AS_OF),
+        "activity_features": activity.activity_features(tables["dealer_activity"], realm_map, AS_OF),
+        "web_hits_60_90": web.web_hits_60_90(hits, realm_map, AS_OF),
+    }
+    for name, rows in expected.items():
+        assert publication.read(name).dtypes == rows.dtypes
+        assert_same_rows(rows_of(publication.read(name)), rows_of(rows))
+
+
 def test_an_absent_input_column_is_named_before_anything_is_written(tables, tmp_path):
     tables["billing_data"] = tables["billing_data"].drop("payment_due_date")
     with pytest.raises(MissingColumns, match="billing_data .* payment_due_date"):
