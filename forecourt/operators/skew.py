compact_fact_tables: compare only the rows of ids that repeat

Symptom: Compaction copied each fact table, read it six times and shuffled all its columns twice, however few ids repeated.
Evidence: On 0.09 GB it read 46.0 million rows for 7.6 million stored ones and wrote 544 MB of shuffle.
Fix: The id column alone now finds the repeated and the hot ids. Repeats are ranked, only hot ids are still numbered in a copy, and all other rows are written as kept without a sort. Two session settings, restored afterwards, spare that sort and keep the id counts' partitions small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 916 -> 664 s, shuffle 5.82 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 2.32 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 3578 -> 2704 s, shuffle 35.78 -> 18.00 GB, spill 0.00 -> 0.00 GB, read 28.66 -> 9.32 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 892 -> 660 s, shuffle 5.74 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.28 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -8,19 +8,23 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.numbers import or_zero, total
+
 # Slices are hashed to partitions, so they must be a good deal smaller than one to fill them evenly.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
 # A table of unknown size is sampled at this rate, which adds little to the shuffle that the sample steers.
 ROWS_PER_SAMPLE = 100
+# A key that is known to have no more rows than this slows no task, whatever its share.
+MIN_SLICE_ROWS = 1000
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``key`` that fill more than one slice, and how many slices each of them needs.
 
-    A table is divided into at most ``MAX_SLICES`` slices, which bounds the size of this summary. It comes
+    A table is divided into at most ``MAX_SLICES`` slices, which bounds the size of this summary. It may come
     from a sample and only steers where rows are sent, so a poor estimate costs time but never changes a
     result.
     """
@@ -70,6 +74,15 @@ def sample_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return HotKeys(key, per_slice * ROWS_PER_SAMPLE, slices)
 
 
+def counted_hot_keys(counts: DataFrame, key: str) -> HotKeys:
+    """The hot keys of rows that needn't be read again, because a stored table has each key's ``count`` of them."""
+    slice_count = min(SLICES_PER_PARTITION * shuffle_partitions(counts.sparkSession), MAX_SLICES)
+    rows, most = counts.agg(total("count"), or_zero(F.max("count"))).first()
+    slice_rows = max(rows // slice_count + 1, MIN_SLICE_ROWS)
+    frequent = counts.where(F.col("count") > slice_rows).select(key, "count").collect() if most > slice_rows else []
+    return HotKeys(key, slice_rows, {value: math.ceil(count / slice_rows) for value, count in frequent})
+
+
 def sample_slices(rows: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
     """A uniform sample, and the number of sampled rows that stand for one slice."""
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)

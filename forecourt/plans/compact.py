@@ -1,14 +1,15 @@
 """Clean the append-only store: one current row per id in each fact table, with all other rows set aside."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import first_match
 from forecourt.functions.numbers import money_total
 from forecourt.operators.columns import union_by_name
 from forecourt.operators.joins import attach
+from forecourt.operators.skew import HotKeys, counted_hot_keys
 from forecourt.schemas import DECLARED_TABLES, row_id, stored_columns
-from forecourt.session import materialize, run_concurrently
+from forecourt.session import materialize, run_concurrently, using_settings
 from forecourt.sources.store import KEPT, FileStore
 
 # What a row of each fact table adds to its dealer's total.
@@ -20,28 +21,39 @@ MEASURES = {
     "co_op_data": "claim_amount",
 }
 
+_SETTINGS = {
+    # A task that may open more files than there are kinds needn't sort its rows by kind before it writes them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # An id takes a few bytes in a shuffle but about a hundred while it is counted, so only small partitions may merge.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+}
+
 
 def compact_facts(store: FileStore) -> None:
     """Compact all fact tables side by side."""
-    run_concurrently(store.spark, lambda table: compact_table(store, table), MEASURES)
+    with using_settings(store.spark, _SETTINGS):
+        run_concurrently(store.spark, lambda table: compact_table(store, table), MEASURES)
 
 
 def compact_table(store: FileStore, table: str) -> None:
     """Keep of each id the row that was loaded last, and the greatest of those. Without repeats nothing is changed.
 
     Another row is a 'copy' if it differs from the kept one in the audit columns at most, and else 'superseded'.
+    The id column alone tells which ids repeat and which are hot, and only their rows are compared in full.
     """
-    files, key, values = store.files(table), row_id(table), F.struct(*DECLARED_TABLES[table])
+    files, key = store.files(table), row_id(table)
     stored = store.read(table, files).select(*stored_columns(table))
-    # Equal rows can only be told apart by a number, which must be stored to stay the same.
-    rows = materialize(stored.withColumn("row_no", F.monotonically_increasing_id()))
-    version = F.struct("created_at", values.alias("values"), "last_updated_at", "row_no")
-    ids = rows.groupBy(key).agg(F.max(version).alias("newest"), F.count("*").alias("rows"))
-    repeated = materialize(ids.where("rows > 1").drop("rows"))
-    if not repeated.isEmpty():
-        is_kept = F.isnull("newest") | (F.col("row_no") == F.col("newest.row_no"))
-        kind = first_match([(is_kept, KEPT), (values == F.col("newest.values"), "copy")], "superseded")
-        store.rewrite(table, files, attach(rows, repeated, key, "left").select(*stored.columns, kind.alias("kind")))
+    repeated = materialize(stored.groupBy(key).count().where("count > 1"))
+    if repeated.isEmpty():
+        return
+    hot = counted_hot_keys(repeated, key)
+    ordinary = stored.where(~hot.is_hot.eqNullSafe(True)) if hot else stored
+    # The two joins share one shuffle of the rows, or need none if the ids can be broadcast.
+    single, repeats = (attach(ordinary, repeated.select(key), key, how, hot=HotKeys(key)) for how in ("anti", "semi"))
+    parts = [single.withColumn("kind", F.lit(KEPT)), _with_kind(repeats, table)]
+    if hot:
+        parts.append(_hot_with_kind(stored.where(hot.is_hot), table))
+    store.rewrite(table, files, union_by_name(parts))
 
 
 def inflation_report(store: FileStore) -> DataFrame:
@@ -56,3 +68,26 @@ def inflation_report(store: FileStore) -> DataFrame:
         money_total("measure").alias("total_before"),
         money_total(F.when(F.col("kind") == KEPT, F.col("measure"))).alias("total_after"),
     )
+
+
+def _with_kind(rows: DataFrame, table: str) -> DataFrame:
+    """Add each row's ``kind``. One task sorts all rows of an id."""
+    values = F.struct(*DECLARED_TABLES[table])
+    order = map(F.desc, ["created_at", *DECLARED_TABLES[table], "last_updated_at"])
+    newest_first = Window.partitionBy(row_id(table)).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select("*", _kind(F.row_number().over(newest_first) == 1, values == F.first(values).over(newest_first)))
+
+
+def _hot_with_kind(rows: DataFrame, table: str) -> DataFrame:
+    """Add each row's ``kind`` without bringing the rows of an id together."""
+    key, values = row_id(table), F.struct(*DECLARED_TABLES[table])
+    # Equal rows can only be told apart by a number, which must be stored to stay the same.
+    numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    version = F.struct("created_at", values.alias("values"), "last_updated_at", "row_no")
+    newest = materialize(numbered.groupBy(key).agg(F.max(version).alias("newest")))
+    kind = _kind(F.col("row_no") == F.col("newest.row_no"), values == F.col("newest.values"))
+    return attach(numbered, newest, key, "left").select(*rows.columns, kind)
+
+
+def _kind(is_kept: Column, is_copy: Column) -> Column:
+    return first_match([(is_kept, KEPT), (is_copy, "copy")], "superseded").alias("kind")
