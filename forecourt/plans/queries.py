@@ -63,6 +63,8 @@ def catalog_by_name(
     """What another session sees under the tables' catalog names, the day before a nightly run and after it."""
     store = FileStore(spark, scratch_folder(spark, "store"), history=folder)
     views, reader, seen = Views(spark, namespace, f"{store.root}/catalog"), spark.newSession(), f"{store.root}/seen"
+    # Counts shuffle one row per task and leave nothing to adapt, yet each finished table would have all planned again.
+    reader.conf.set("spark.sql.adaptive.enabled", "false")
 
     def look(day: date) -> None:
         kinds = {"stored": views.stored, "published": views.published}

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -16,12 +17,23 @@ from forecourt.plans.compact import compact_table
 from forecourt.plans.nightly import dealers_by_night, run_night
 from forecourt.plans.publish import OUTPUT_TABLES
 from forecourt.plans.queries import catalog_by_name
-from forecourt.plans.views import Views
+from forecourt.plans.views import Views, describe_views
 from forecourt.schemas import DECLARED_TABLES, FACT_DATES
 from forecourt.sources.store import FileStore
 from forecourt.sources.tables import LANDING_HISTORY, read_table
 from tests.delivery_model import read_deliveries, typed_row
-from tests.support import AS_OF, RUN_TS, assert_same_rows, duckdb_over, files_under, frame, landing, rows_of, zipped
+from tests.support import (
+    AS_OF,
+    RUN_TS,
+    assert_same_rows,
+    duckdb_over,
+    files_under,
+    frame,
+    landing,
+    plan_of,
+    rows_of,
+    zipped,
+)
 
 NIGHTS = run_dates(AS_OF, 4)
 
@@ -124,6 +136,15 @@ def test_another_session_sees_every_table_by_name_before_and_after_a_night(spark
     assert {"rate": "double", "flag": "boolean", "a.b `c`": "string"}.items() <= leads.items()
 
 
+def test_counts_by_name_are_planned_once_and_list_empty_tables_too(spark, empty):
+    with patch("forecourt.plans.queries.describe_views", wraps=describe_views) as described:
+        seen = catalog_by_name(spark, empty, namespace="nothing")
+    assert "AdaptiveSparkPlan" not in plan_of(describe_views(*described.call_args.args))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    counts = set(rows_of(seen, "table_name", "row_count", "filled_rows"))
+    assert counts == {(table, 0, 0) for table in [*DECLARED_TABLES, *OUTPUT_TABLES]}
+
+
 def test_a_name_shows_delivered_headers_unchanged_and_no_unfinished_write(spark, store):
     objects = landing(spark, zipped(("${env:HOME}.csv", "cost ${env:HOME}\n5\n"), ("category.csv", "id\n1\n")))
     for load_id in ("stopped", "whole"):
